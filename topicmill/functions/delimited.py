@@ -24,7 +24,7 @@ def field_value(field: Column) -> Column:
     """A field without its quotes and escapes; null if it is empty or missing."""
     unquoted = F.regexp_replace(F.regexp_extract(field, f'"({_QUOTED_TEXT})', 1), _ESCAPE, "$1")
     return (
-        F.when((field == "") | field.startswith('""'), None)
+        F.when(field.isin("", '"') | field.startswith('""'), None)
         .when(field.startswith('"'), unquoted)
         .otherwise(field)
     )

@@ -20,7 +20,7 @@ from topicmill.plans.inputs import article_vocabulary
 from topicmill.plans.mixtures import save_article_model
 from topicmill.sources.filesystem import is_finished
 from topicmill.sources.scratch import output_folder
-from topicmill.streaming.batches import append_available, arriving_deliveries
+from topicmill.streaming.batches import append_available, arriving_deliveries, pass_over
 
 
 def stream_count_vectors(
@@ -68,6 +68,8 @@ def stream_code_labels(
     classifier = NaiveBayesClassifier.load(spark, saved)
 
     def label(batch: DataFrame) -> DataFrame:
+        if classifier.n_train == 0:
+            pass_over(batch)
         return classifier.classify(delivered_documents(batch))
 
     return append_available(arriving_deliveries(spark, data_dir), folder, "labels", label)
