@@ -57,6 +57,12 @@ def write_collection(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: str, rows: list[tuple]) -> None:
+    """Add one more file of deliveries to a collection."""
+    folder = Path(data_dir) / "article_deliveries.parquet"
+    write_rows(folder / f"part-{len(list(folder.iterdir()))}.parquet", "article_deliveries", rows)
+
+
 def prose(chance: random.Random, code: str, length: int = 24) -> str:
     """Words of one theme, with a few stop words and words of other themes among them."""
     strays = ["the", "of", "Figure", "common,", *(words[0] for words in THEMES.values())]

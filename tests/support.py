@@ -1,15 +1,19 @@
-"""Running SQL in DuckDB, and comparing tables."""
+"""Helpers for running SQL in DuckDB, comparing tables and looking at plans."""
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from topicmill.operators.bounded import small_table
 from topicmill.sources.tables import SCHEMAS
 
 
@@ -33,6 +37,32 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in rows.collect()), key=repr)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: list) -> list:
+    """A column function's value for each of some strings."""
+    rows = small_table(spark, [{"text": text} for text in texts], "text STRING")
+    return [row[0] for row in rows.select(function(rows.text)).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Change some session settings for a while."""
+    before = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _plain_type(dtype: pa.DataType) -> str:
     if pa.types.is_list(dtype):
         return f"list<{_plain_type(dtype.value_type)}>"
@@ -58,4 +88,6 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def _close(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-8, abs_tol=1e-11)
+    if isinstance(ours, list) and isinstance(theirs, list):
+        return len(ours) == len(theirs) and all(map(_close, ours, theirs))
     return ours == theirs

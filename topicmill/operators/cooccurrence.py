@@ -20,7 +20,7 @@ from topicmill.operators.corpus import Corpus
 CELLS_PER_TASK = 1 << 24
 PAIRS_PER_TASK = 1 << 30
 _MIN_STRIPES = 8
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 1 << 20
 
 
@@ -63,6 +63,8 @@ def _pairs(term_ids: pa.Array, stripe: int, n_stripes: int) -> Iterator[tuple[np
     """Each term of the stripe, as its row there, with each later term of the same document."""
     terms, lengths = flat_values(term_ids).astype(np.intp), list_lengths(term_ids)
     owned = np.flatnonzero(terms % n_stripes == stripe)
+    # Going row by row keeps the counters that are in use within the cache.
+    owned = owned[np.argsort(terms[owned])]
     spans = np.repeat(np.cumsum(lengths), lengths)[owned] - owned - 1
     cuts = np.flatnonzero(np.diff(np.cumsum(spans) // _PAIRS_AT_ONCE)) + 1
     for places, sizes in zip(np.split(owned, cuts), np.split(spans, cuts)):

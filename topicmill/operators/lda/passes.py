@@ -34,7 +34,7 @@ _RESULT_FIELDS = [
 ]
 
 # A task with fewer vector entries than this spends longer starting than working.
-_MIN_ENTRIES_PER_TASK = 100_000
+MIN_ENTRIES_PER_TASK = 100_000
 
 
 def expected_term_counts(
@@ -57,7 +57,7 @@ def expected_term_counts(
         used = np.flatnonzero(total.any(axis=1))
         yield to_rows(used, total[used])
 
-    n_tasks = max(1, math.ceil(n_entries / _MIN_ENTRIES_PER_TASK))
+    n_tasks = max(1, math.ceil(n_entries / MIN_ENTRIES_PER_TASK))
     needed = [name for name in vectors.columns if name in (*VECTOR_COLUMNS, "topic_counts")]
     partial_rows = vectors.select(needed).coalesce(n_tasks).mapInArrow(count_partition, ROW_SCHEMA)
     return sum_rows(partial_rows, n_terms, width, max_rows_per_term=n_tasks)

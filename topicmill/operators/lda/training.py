@@ -17,6 +17,7 @@ from topicmill.operators.lda.model import TopicModel
 from topicmill.operators.lda.online import OnlineTrainer
 from topicmill.settings import EM, NEVER, LdaSettings
 from topicmill.sources import filesystem
+from topicmill.sources.scratch import cached
 from topicmill.sources.sinks import write_table
 
 Trainer = EmTrainer | OnlineTrainer
@@ -75,10 +76,11 @@ def fit_topics(
         _restore_newest(trainer, checkpoint_dir)
     resumed_from = trainer.iteration
     last = settings.max_iterations if stop_after is None else min(stop_after, settings.max_iterations)
-    while trainer.iteration < last:
-        trainer.step()
-        if interval != NEVER and trainer.iteration % interval == 0:
-            _save(trainer, checkpoint_dir)
+    with cached(corpus.vectors):
+        while trainer.iteration < last:
+            trainer.step()
+            if interval != NEVER and trainer.iteration % interval == 0:
+                _save(trainer, checkpoint_dir)
     model = TopicModel(corpus.vocabulary, trainer.term_counts, settings, corpus.extra_stopwords)
     return TopicFit(model, corpus, trainer, resumed_from)
 

@@ -26,12 +26,14 @@ POINTS_PER_CELL = 1 << 15
 # A cell with more points or visitors than this is salted into parts.
 ROWS_PER_GROUP = 1 << 17
 _POINTS_PER_LEAF = 768
+_SCORES_AT_ONCE = 1 << 17
 _SAMPLES_PER_CELL = 64
 # Gains in similarity below this are rounding noise and not searched for.
 _RESOLUTION = 1e-12
 _NO_SIMILARITY = -1.0
 
 _FOUND = "point_id BIGINT, related_ids ARRAY<BIGINT>, similarities ARRAY<DOUBLE>"
+_FOUND_AT_HOME = f"{_FOUND}, point ARRAY<DOUBLE>, floor DOUBLE, home INT, cells ARRAY<INT>"
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ def _search(visitors: pa.Table, residents: pa.Table, width: int, n: int) -> tupl
 
     def visit(leaf: int, rows: np.ndarray) -> None:
         members = np.flatnonzero(leaves == leaf)
-        for some in np.array_split(rows, len(rows) * len(members) // ROWS_PER_GROUP + 1):
+        for some in np.array_split(rows, len(rows) * len(members) // _SCORES_AT_ONCE + 1):
             scores = queries[some] @ points[members].T
             gaining = scores.max(axis=1) >= floors[some]
             some, scores = some[gaining], scores[gaining]
@@ -150,10 +152,9 @@ def _matches(points: DataFrame, width: int, n: int) -> DataFrame:
 
     def search_home(group: pa.Table) -> pa.Table:
         found, floors = _search(group, group, width, n)
-        finished = group["cell"][0].as_py() if group["resident_parts"][0].as_py() == 1 else None
-        reached = tree.reachable(to_matrix(group["point"], width), floors)
-        cells = _cells_per_row([each for each in reached if each[0] != finished], len(floors))
-        extra = {"point": group["point"], "floor": floors, "cells": cells}
+        reached = list(tree.reachable(to_matrix(group["point"], width), floors))
+        cells = _cells_per_row(reached, len(floors))
+        extra = {"point": group["point"], "floor": floors, "home": group["cell"], "cells": cells}
         return pa.table(dict(zip(found.column_names, found.columns)) | extra)
 
     def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -166,17 +167,26 @@ def _matches(points: DataFrame, width: int, n: int) -> DataFrame:
     at_home = (
         residents.withColumn("floor", F.lit(_NO_SIMILARITY))
         .groupBy("cell", "part")
-        .applyInArrow(search_home, f"{_FOUND}, point ARRAY<DOUBLE>, floor DOUBLE, cells ARRAY<INT>")
+        .applyInArrow(search_home, _FOUND_AT_HOME)
     )
     at_home = materialize(at_home, "home_matches")
 
-    visits = at_home.select("point_id", "point", "floor", F.explode("cells").alias("cell"))
+    visits = at_home.select("point_id", "point", "floor", "home", F.explode("cells").alias("cell"))
     visitor_parts = _parts_per_cell(visits, "visitor_parts")
-    visitors = visits.join(visitor_parts, "cell").join(resident_parts, "cell")
-    visitors = visitors.withColumns({"shift": _salt("visitor_parts"), "part": _each("resident_parts")})
+    visitors = (
+        visits.join(visitor_parts, "cell")
+        .join(resident_parts, "cell")
+        .withColumns({"shift": _salt("visitor_parts"), "part": _each("resident_parts")})
+        .where((F.col("cell") != F.col("home")) | (F.col("part") != _salt("resident_parts")))
+    )
     hosts = residents.join(visitor_parts, "cell").withColumn("shift", _each("visitor_parts"))
     group = ["cell", "part", "shift"]
-    abroad = visitors.groupBy(group).cogroup(hosts.groupBy(group)).applyInArrow(search_abroad, _FOUND)
+    abroad = (
+        visitors.select(*group, "point_id", "point", "floor")
+        .groupBy(group)
+        .cogroup(hosts.select(*group, "point_id", "point").groupBy(group))
+        .applyInArrow(search_abroad, _FOUND)
+    )
     return abroad.unionByName(at_home.select(abroad.columns))
 
 

@@ -49,8 +49,11 @@ def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("n_both", F.inline(both_ways))
         .join(terms.toDF("partner_id", "partner", "partner_df"), "partner_id")
     )
-    # For one term, lift grows with this fraction; 25 decimals tell any two such fractions apart.
-    closeness = F.col("n_both").cast("decimal(13)") / F.col("partner_df").cast("decimal(24)")
+    # For one term, lift grows with this fraction. Doubles tell any two such fractions apart while
+    # the denominators stay below 2 ** 26; beyond that it takes the 25 decimals of a slower type.
+    closeness = F.col("n_both") / F.col("partner_df")
+    if corpus.n_docs >= 1 << 26:
+        closeness = F.col("n_both").cast("decimal(13)") / F.col("partner_df").cast("decimal(24)")
     top = top_per_group(pairs, ["term_id"], [closeness.desc(), "partner"], PARTNERS_PER_TERM)
     lift = float(corpus.n_docs) * F.col("n_both") / (F.col("df").cast("double") * F.col("partner_df"))
     return top.join(terms, "term_id").select("term", "rank", "partner", "n_both", lift.alias("lift"))

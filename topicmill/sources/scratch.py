@@ -54,7 +54,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions use them, then release them."""
+    """Keep rows on the executors while several actions use them, then release them.
+
+    Rows that the caller has cached already stay as they are.
+    """
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
