@@ -1,4 +1,4 @@
-"""Arrays of numbers, such as topic shares and class scores."""
+"""Array expressions, mostly for topic shares and class scores."""
 
 from __future__ import annotations
 
@@ -11,16 +11,6 @@ def array_sum(values: Column | str, dtype: str = "double") -> Column:
     return F.aggregate(values, F.lit(0).cast(dtype), lambda total, value: total + value)
 
 
-def scaled_to(values: Column | str, target: Column) -> Column:
-    """An array of positive numbers, scaled so that it sums to ``target``."""
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda total, value: total + value,
-        lambda total: F.transform(values, lambda value: target * value / total),
-    )
-
-
 def argmax(values: Column | str) -> Column:
     """The position of the largest element, from 0; ties go to the first."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
@@ -32,3 +22,11 @@ def unrolled(element: str, width: int) -> Column:
     Unlike ``transform`` and ``zip_with``, this compiles to generated code and may hold aggregates.
     """
     return F.expr(f"array({', '.join(element.format(i=i) for i in range(width))})")
+
+
+def evaluated_once(expensive: Column) -> Column:
+    """The same value, made by a generator so that later filters do not compute it again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it.
+    """
+    return F.explode(F.array(expensive))

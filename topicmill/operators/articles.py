@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmill.errors import InvalidSettings
 from topicmill.functions import layout
+from topicmill.functions.arrays import evaluated_once
 from topicmill.functions.paths import matches_glob
 from topicmill.functions.text import first_word, word_count
 from topicmill.operators.terms import drop_missing_text
@@ -43,7 +44,7 @@ def assemble_documents(lines: DataFrame) -> DataFrame:
 
 def extract_bodies(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the body as ``text``, and drop the files that have none."""
-    bodies = files.withColumn("text", layout.extract_section("content"))
+    bodies = files.withColumn("text", evaluated_once(layout.extract_section("content")))
     return drop_missing_text(bodies.drop("content"))
 
 

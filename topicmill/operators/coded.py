@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.arrays import evaluated_once
 from topicmill.functions.delimited import field_value, is_blank, split_fields
 from topicmill.operators.bounded import lookup_join
 
@@ -36,17 +37,17 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     is_record = (
         F.col("accepted") & (F.col("line_no") > F.col("header_line_no")) & ~is_blank(F.col("line"))
     )
+    record = F.struct(
+        field_value(F.get("fields", 0)).alias("code"),
+        field_value(F.get("fields", 1)).alias("text"),
+        (F.size("fields") > RECORD_WIDTH).alias("was_cut"),
+    )
     return (
         lookup_join(lines, headers, ["file_name"], spread_by="line_no")
         .withColumns({"is_record": is_record, "fields": split_fields("line")})
-        .withColumns(
-            {
-                "code": field_value(F.get("fields", 0)),
-                "text": field_value(F.get("fields", 1)),
-                "was_cut": F.size("fields") > RECORD_WIDTH,
-            }
-        )
-        .drop("fields")
+        .withColumn("record", evaluated_once(record))
+        .select("*", "record.*")
+        .drop("fields", "record")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.arrays import evaluated_once
 from topicmill.functions.layout import extract_section, join_lines, split_lines
 from topicmill.functions.paths import is_hidden
 
@@ -42,8 +43,8 @@ def missing_body_reason() -> Column:
 
 def delivered_documents(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     """``delivery_id``, the given columns and the body as ``text``, for deliveries that have one."""
-    bodies = deliveries.select("delivery_id", *columns, delivered_body().alias("text"))
-    return bodies.where(F.col("text").isNotNull())
+    body = evaluated_once(delivered_body()).alias("text")
+    return deliveries.select("delivery_id", *columns, body).where(F.col("text").isNotNull())
 
 
 def newest_version(*columns: Column | str) -> Column:

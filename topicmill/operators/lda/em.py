@@ -13,11 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import scaled_to
 from topicmill.operators.bounded import fits_one_machine
 from topicmill.operators.corpus import Corpus
-from topicmill.operators.lda.kernels import MixtureRule
-from topicmill.operators.lda.matrix import TermMatrix, sum_rows, uniform_draws
+from topicmill.operators.lda.kernels import MixtureRule, uniform_draws
+from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms
 from topicmill.operators.lda.passes import expected_term_counts, with_topic_counts
 from topicmill.settings import LdaSettings
 from topicmill.sources.scratch import materialize
@@ -38,10 +37,10 @@ def term_probabilities(counts: TermMatrix, prior: float) -> TermMatrix:
     return counts.apply(lambda rows: smoothed_columns(rows, totals, size, prior))
 
 
-def with_random_split(terms: DataFrame, settings: LdaSettings) -> DataFrame:
-    """Add ``weights``: each term's ``tf`` split over the topics, uniformly on the simplex."""
-    draws = F.transform(uniform_draws(settings.k, settings.seed), lambda draw: -F.log(draw))
-    return terms.withColumn("weights", draws).withColumn("weights", scaled_to("weights", F.col("tf")))
+def random_split(term_ids: np.ndarray, frequencies: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Each term's frequency split over ``k`` topics, uniformly on the simplex."""
+    draws = -np.log(uniform_draws(term_ids, k, seed))
+    return draws * (frequencies / draws.sum(axis=1))[:, None]
 
 
 class EmTrainer:
@@ -71,8 +70,8 @@ class EmTrainer:
     @classmethod
     def from_random_start(cls, corpus: Corpus, settings: LdaSettings) -> EmTrainer:
         """A fit whose start depends only on the vocabulary and the seed."""
-        rows = with_random_split(corpus.vocabulary.table, settings).select("term_id", "weights")
-        start = sum_rows(rows, corpus.vocabulary.size, settings.k, max_rows_per_term=1)
+        split = partial(random_split, k=settings.k, seed=settings.seed)
+        start = matrix_of_terms(corpus.vocabulary, settings.k, split)
         smooth = partial(term_probabilities, prior=settings.term_prior)
         return cls(corpus.vectors, corpus.n_nonzero, start, settings.doc_prior, smooth)
 

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from topicmill.functions.arrays import unrolled
 from topicmill.operators.arrow import to_matrix
 from topicmill.operators.bounded import lookup_join
-from topicmill.operators.lda.em import EmTrainer, smoothed_columns, with_random_split
+from topicmill.operators.lda.em import EmTrainer, random_split, smoothed_columns
 from topicmill.operators.lda.kernels import MixtureRule, document_counts, term_counts
-from topicmill.operators.lda.matrix import TermMatrix, sum_rows
+from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms, sum_rows
 from topicmill.operators.lda.model import TOP_TERMS
 from topicmill.operators.lda.passes import read_batch
 from topicmill.operators.ranking import assign_dense_ids
 from topicmill.operators.terms import drop_missing_text, with_terms
 from topicmill.operators.vectors import count_vectors_by_join
-from topicmill.operators.vocabulary import group_vocabularies
+from topicmill.operators.vocabulary import Vocabulary, group_vocabularies
 from topicmill.settings import LdaSettings, VocabularyLimits
 from topicmill.sources.scratch import cached, materialize
 
@@ -105,7 +105,8 @@ def _fit_apart(
 
     def fit_group(group_vectors: pa.Table, group_terms: pa.Table) -> pa.Table:
         group_terms = group_terms.sort_by("term_id")
-        counts = to_matrix(group_terms["weights"], settings.k)
+        term_ids, frequencies = (group_terms[name].to_numpy() for name in ("term_id", "tf"))
+        counts = random_split(term_ids, frequencies, settings.k, settings.seed)
         batch = read_batch(group_vectors, settings.k)
         for _ in range(settings.max_iterations):
             factors = [smoothed_columns(counts, counts.sum(axis=0), len(counts), settings.term_prior)]
@@ -114,9 +115,8 @@ def _fit_apart(
             batch = replace(batch, start=topic_counts)
         return describe(group_terms, counts)
 
-    starts = with_random_split(terms, settings).groupBy(by)
     groups = vectors.select(by, "term_ids", "counts").groupBy(by)
-    return groups.cogroup(starts).applyInArrow(fit_group, schema)
+    return groups.cogroup(terms.groupBy(by)).applyInArrow(fit_group, schema)
 
 
 def _fit_together(
@@ -131,20 +131,20 @@ def _fit_together(
     shifted = F.transform("term_ids", lambda term_id: term_id + F.col("offset"))
     vectors = lookup_join(vectors, offsets, [by], spread_by="term_ids").withColumn("term_ids", shifted)
 
-    def to_stacked_matrix(rows: DataFrame) -> TermMatrix:
-        weights = rows.select("term_id", "weights")
-        return sum_rows(weights, n_groups * stride, settings.k, max_rows_per_term=1)
+    def start(term_ids: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        return random_split(term_ids % stride, frequencies, settings.k, settings.seed)
 
     def probabilities_per_group(counts: TermMatrix) -> TermMatrix:
         extra = f"{settings.term_prior - 1!r}D"
         total = f"sum(weights[{{i}}]) OVER (PARTITION BY `{by}`) + vocab_size * {extra}"
         smoothed = unrolled(f"(weights[{{i}}] + {extra}) / ({total})", settings.k)
-        return to_stacked_matrix(terms.join(counts.table, "term_id").withColumn("weights", smoothed))
+        rows = terms.join(counts.table, "term_id").select("term_id", smoothed.alias("weights"))
+        return sum_rows(rows, counts.n_terms, settings.k, max_rows_per_term=1)
 
     trainer = EmTrainer(
         materialize(vectors.drop("offset"), "stacked_vectors"),
         n_entries,
-        to_stacked_matrix(with_random_split(terms, settings)),
+        matrix_of_terms(Vocabulary(terms, n_groups * stride, local=None), settings.k, start),
         settings.doc_prior,
         probabilities_per_group,
     )

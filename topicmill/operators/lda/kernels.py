@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pandas.util import hash_array
 
 # A block of 256 tiles of 32 terms, with its factors, stays within a core's cache.
 _TILE_WIDTH = 32
@@ -25,6 +26,13 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(shifted) - 0.5 / shifted - series - sum(1 / (x + step) for step in range(6))
 
 
+def uniform_draws(term_ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """A row of numbers in (0, 1) per term. They are hashes, so every task draws the same ones."""
+    cells = term_ids.astype(np.int64)[:, None] * width + np.arange(width)
+    hashes = hash_array(hash_array(cells.ravel()) ^ hash_array(np.array([seed])))
+    return ((hashes >> np.uint64(12)) + 0.5).reshape(cells.shape) / 2.0**52
+
+
 def relative_exp(logarithms: np.ndarray) -> np.ndarray:
     """``exp`` of each row, scaled to a maximum of 1. Only ratios within a row affect a split."""
     return np.exp(logarithms - logarithms.max(axis=1, keepdims=True))

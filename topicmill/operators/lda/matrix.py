@@ -15,6 +15,7 @@ from topicmill.functions.arrays import unrolled
 from topicmill.operators.arrow import to_lists, to_matrix
 from topicmill.operators.bounded import fits_one_machine, small_table
 from topicmill.operators.ranking import top_per_group
+from topicmill.operators.vocabulary import Vocabulary
 from topicmill.sources.scratch import materialize
 
 ROW_SCHEMA = "term_id INT, weights ARRAY<DOUBLE>"
@@ -127,13 +128,18 @@ def summed_weights(width: int) -> Column:
     return unrolled("sum(weights[{i}])", width).alias("weights")
 
 
-def uniform_draws(width: int, seed: int) -> Column:
-    """An array of numbers in (0, 1) that depends only on the row's ``term`` and the seed."""
-    bits = 52
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda topic: (F.pmod(F.xxhash64(F.lit(seed), "term", topic), 1 << bits) + 0.5) / 2.0**bits,
+def matrix_of_terms(vocabulary: Vocabulary, width: int, make_rows: RowFunction) -> TermMatrix:
+    """A matrix whose rows are ``make_rows(term_ids, frequencies)`` for a vocabulary's terms."""
+
+    def rows_for(terms: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return make_rows(terms["term_id"].to_numpy(), terms["tf"].to_numpy())
+
+    if vocabulary.local is not None and fits_one_machine(vocabulary.size * width):
+        return SmallTermMatrix(vocabulary.table.sparkSession, rows_for(vocabulary.local))
+    rows = vocabulary.table.select("term_id", "tf").mapInArrow(
+        lambda batches: (to_rows(terms["term_id"], rows_for(terms)) for terms in batches), ROW_SCHEMA
     )
+    return sum_rows(rows, vocabulary.size, width, max_rows_per_term=1)
 
 
 def to_rows(term_ids: np.ndarray | pa.Array, values: np.ndarray) -> pa.RecordBatch:

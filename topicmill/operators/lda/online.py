@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.corpus import Corpus
-from topicmill.operators.lda.kernels import MixtureRule, digamma, relative_exp
-from topicmill.operators.lda.matrix import TermMatrix, sum_rows, uniform_draws
+from topicmill.operators.lda.kernels import MixtureRule, digamma, relative_exp, uniform_draws
+from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms
 from topicmill.operators.lda.passes import expected_term_counts
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.settings import LdaSettings
@@ -27,13 +28,13 @@ def geometric_means(posterior: TermMatrix) -> TermMatrix:
 
 
 def random_posterior(vocabulary: Vocabulary, settings: LdaSettings) -> TermMatrix:
-    """Parameters scattered closely around 1, which depend only on the terms and the seed."""
-    width = _START_DEVIATION * math.sqrt(12)
-    weights = F.transform(
-        uniform_draws(settings.k, settings.seed), lambda draw: 1 + width * (draw - 0.5)
-    )
-    rows = vocabulary.table.select("term_id", weights.alias("weights"))
-    return sum_rows(rows, vocabulary.size, settings.k, max_rows_per_term=1)
+    """Parameters scattered closely around 1, which depend only on the seed."""
+
+    def scattered(term_ids: np.ndarray, _frequencies: np.ndarray) -> np.ndarray:
+        draws = uniform_draws(term_ids, settings.k, settings.seed)
+        return 1 + _START_DEVIATION * math.sqrt(12) * (draws - 0.5)
+
+    return matrix_of_terms(vocabulary, settings.k, scattered)
 
 
 def in_mini_batch(keys: Sequence[str], number: int, fraction: float, seed: int) -> Column:

@@ -34,7 +34,7 @@ _RESULT_FIELDS = [
 ]
 
 # A task with fewer vector entries than this spends longer starting than working.
-MIN_ENTRIES_PER_TASK = 100_000
+MIN_ENTRIES_PER_TASK = 40_000
 
 
 def expected_term_counts(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ MAX_ITERATIONS = 30
 CONVERGENCE_TOLERANCE = 1e-3
 # The L2 penalty is that of a Gaussian prior with this variance, so it fades as the data grows.
 PRIOR_VARIANCE = 5.0
+_MIN_DOCS_PER_TASK = 2500
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,16 @@ def train_logistic(featured: DataFrame) -> LogisticClassifier:
         if len(codes) == 1:
             return LogisticClassifier(codes, None)
         label = F.array_position(code_array(codes), F.col("code")) - 1.0
+        n_docs = training.count()
+        labelled = training.withColumn("label", label).coalesce(math.ceil(n_docs / _MIN_DOCS_PER_TASK))
         estimator = LogisticRegression(
             family="multinomial",
             standardization=False,
-            regParam=1 / (PRIOR_VARIANCE * training.count()),
+            regParam=1 / (PRIOR_VARIANCE * n_docs),
             maxIter=MAX_ITERATIONS,
             tol=CONVERGENCE_TOLERANCE,
         )
-        return LogisticClassifier(codes, estimator.fit(training.withColumn("label", label)))
+        return LogisticClassifier(codes, estimator.fit(labelled))
 
 
 def tf_idf(vocabulary: Vocabulary, n_docs: int) -> PipelineModel:

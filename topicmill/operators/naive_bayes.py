@@ -15,7 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import array_sum, unrolled
+from topicmill.functions.arrays import array_sum, evaluated_once, unrolled
 from topicmill.operators.arrow import to_matrix
 from topicmill.operators.bounded import collect_bounded
 from topicmill.operators.codes import MAX_CODES, code_array
@@ -62,13 +62,14 @@ class NaiveBayesClassifier:
         n_codes = len(self.code_sizes)
         log_priors = [math.log((n + 1) / (self.n_train + n_codes)) for n in self.code_sizes.values()]
         evidence = unrolled("coalesce(sum(log_weights[{i}]), 0D)", n_codes).cast("array<double>")
-        scores = F.zip_with(evidence, F.lit(log_priors).cast("array<double>"), lambda a, b: a + b)
+        scores = F.zip_with("evidence", F.lit(log_priors).cast("array<double>"), lambda a, b: a + b)
         scored = (
             tokenized.where(F.lit(n_codes > 0))
             .select(*carried, F.explode_outer("terms").alias("term"))
             .join(self._log_weights, "term", "left")
             .groupBy(*carried)
-            .agg(scores.alias("scores"), F.count("log_weights").alias("n_known"))
+            .agg(evidence.alias("evidence"), F.count("log_weights").alias("n_known"))
+            .withColumn("scores", evaluated_once(scores))
             .withColumn("gaps", F.transform("scores", lambda score: score - F.array_max("scores")))
         )
         best = F.array_position(F.transform("gaps", lambda gap: gap >= -TIE_MARGIN), True).cast("int")

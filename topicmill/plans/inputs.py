@@ -20,7 +20,7 @@ from topicmill.operators.vocabulary import Vocabulary, build_vocabulary
 from topicmill.settings import TOPIC_VOCABULARY
 from topicmill.sources.files import Paths, scan_article_files, scan_text_lines
 from topicmill.sources.scratch import materialize
-from topicmill.sources.tables import read_table, read_text_table
+from topicmill.sources.tables import keep_spread, read_table, read_text_table
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +55,15 @@ def article_bodies(lines: DataFrame) -> DataFrame:
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``journal, file_name, text`` for every article of the collection that has a body."""
-    return article_bodies(read_table(spark, data_dir, "article_lines"))
+    bodies = article_bodies(read_table(spark, data_dir, "article_lines"))
+    return keep_spread(bodies, data_dir, "article_lines", FILE_KEYS)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name, line_no, code, text, was_cut`` for every record of the delimited files."""
     lines = read_table(spark, data_dir, "coded_lines")
-    return parse_records(lines.distinct(), file_headers(lines))
+    distinct = keep_spread(lines.distinct(), data_dir, "coded_lines", LINE_KEYS)
+    return parse_records(distinct, file_headers(lines))
 
 
 def coded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,8 @@ def abstracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery once."""
-    return distinct_deliveries(read_table(spark, data_dir, "article_deliveries"))
+    distinct = distinct_deliveries(read_table(spark, data_dir, "article_deliveries"))
+    return keep_spread(distinct, data_dir, "article_deliveries", ["delivery_id"])
 
 
 def extra_stopwords(spark: SparkSession, data_dir: str) -> frozenset[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,10 @@ SCHEMAS = {
     ),
 }
 
-# Below this much per core, a table may have fewer row groups than the cluster has cores.
-_SMALL_BYTES_PER_CORE = 32 << 20
+# Tokenizing costs far more than Spark expects of a byte. Below these sizes per core, a table may
+# have fewer row groups than there are cores, and a shuffle of it is merged into too few tasks.
+_SMALL_SCAN_BYTES_PER_CORE = 32 << 20
+_SMALL_SHUFFLE_BYTES_PER_CORE = 1 << 20
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -43,10 +46,20 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str, key: str) ->
 
     Only a small table is shuffled, by its unique ``key``; a large one has enough splits.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if filesystem.size_in_bytes(spark, _path(data_dir, name)) < cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, key)
-    return rows
+    rows = read_table(spark, data_dir, name)
+    return _spread_if_small(rows, _path(data_dir, name), _SMALL_SCAN_BYTES_PER_CORE, [key])
+
+
+def keep_spread(rows: DataFrame, data_dir: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Keep rows on all cores that were grouped by their unique ``keys`` from a small table."""
+    return _spread_if_small(rows, _path(data_dir, name), _SMALL_SHUFFLE_BYTES_PER_CORE, keys)
+
+
+def _spread_if_small(rows: DataFrame, path: str, per_core: int, keys: Sequence[str]) -> DataFrame:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = filesystem.size_in_bytes(spark, path) < cores * per_core
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def stream_table(
