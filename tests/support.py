@@ -78,7 +78,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any row order and up to floating-point noise."""
     ours, theirs = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    our_types, their_types = ([(f.name, _plain_type(f.type)) for f in t.schema] for t in (ours, theirs))
+    our_types = [(field.name, _plain_type(field.type)) for field in ours.schema]
+    their_types = [(field.name, _plain_type(field.type)) for field in theirs.schema]
     assert our_types == their_types, f"{our_types} != {their_types}"
     for our_row, their_row in zip(_sorted_rows(ours), _sorted_rows(theirs)):
         assert all(map(_close, our_row, their_row)), f"{our_row!r:.600} != {their_row!r:.600}"

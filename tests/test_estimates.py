@@ -21,6 +21,10 @@ def term_lists(documents, group, data_dir):
     return run_sql(sql, data_dir).to_pandas()
 
 
+def terms_of(articles, journal):
+    return articles.terms if journal is None else articles.terms[articles.name == journal]
+
+
 def about_distinct(terms):
     return pytest.approx(terms.explode().nunique(), rel=0.05, abs=2)
 
@@ -30,7 +34,7 @@ def test_distinct_terms(spark, data_dir):
     rows = estimates.approx_distinct_terms(spark, data_dir).collect()
     assert {row.journal for row in rows} == {None, *articles.name}
     for row in rows:
-        terms = articles.terms if row.journal is None else articles.terms[articles.name == row.journal]
+        terms = terms_of(articles, row.journal)
         assert (row.n_docs, row.n_terms) == (len(terms), terms.map(len).sum())
         assert row.distinct_terms == about_distinct(terms)
 
@@ -59,7 +63,7 @@ def test_length_quantiles(spark, data_dir):
     rows = estimates.approx_length_quantiles(spark, data_dir).collect()
     assert {row.journal for row in rows} == {None, *articles.name}
     for row in rows:
-        terms = articles.terms if row.journal is None else articles.terms[articles.name == row.journal]
+        terms = terms_of(articles, row.journal)
         lengths, n = sorted(terms.map(len)), len(terms)
         assert (row.n_docs, row.max_length) == (n, lengths[-1])
         for name, q in estimates.QUANTILES.items():

@@ -14,7 +14,6 @@ from topicmill.plans import inputs, stoplists
 from topicmill.plans.classification import classify_files
 from topicmill.plans.topics import model_files, write_topic_report
 from topicmill.settings import LdaSettings, VocabularyLimits
-from topicmill.sources.files import scan_text_lines
 from topicmill.sources.tables import read_table
 
 QUICK = LdaSettings(k=3, max_iterations=2)
@@ -65,7 +64,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(3001)] + ["last"]
     paths = [write(tmp_path / "big.txt", "\r\n".join(lines)), write(tmp_path / "b c.txt", "x\ry\n")]
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        found = sorted(scan_text_lines(spark, paths).collect())
+        found = sorted(inputs.scan_text_lines(spark, paths).collect())
     expected = [(f"file:{paths[1]}", 1, "x"), (f"file:{paths[1]}", 2, "y")]
     expected += [(f"file:{paths[0]}", number, line) for number, line in enumerate(lines, 1)]
     assert found == expected

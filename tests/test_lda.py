@@ -57,8 +57,8 @@ def test_digamma():
 
 def test_em_equals_a_dense_computation(corpus):
     settings = replace(EM, max_iterations=13, doc_concentration=1.7, topic_concentration=1.3)
-    counts, by_term = dense_counts(corpus.vectors, corpus.vocabulary.size), start_of(corpus, settings)
-    by_doc = np.outer(counts.sum(axis=1), np.full(3, 1 / 3))
+    counts = dense_counts(corpus.vectors, corpus.vocabulary.size)
+    by_term, by_doc = start_of(corpus, settings), np.outer(counts.sum(axis=1), np.full(3, 1 / 3))
     for _ in range(13):
         odds = ((by_term + 0.3) / (by_term + 0.3).sum(axis=0))[None] * (by_doc + 0.7)[:, None]
         portions = counts[:, :, None] * odds / odds.sum(axis=2, keepdims=True)
@@ -68,7 +68,8 @@ def test_em_equals_a_dense_computation(corpus):
 
     fit = fit_topics(corpus, settings)
     assert values(fit.model.term_counts) == pytest.approx(by_term, rel=1e-9)
-    assert fit.avg_log_likelihood == pytest.approx((counts * np.log(probabilities)).sum() / len(counts))
+    log_likelihood = (counts * np.log(probabilities)).sum()
+    assert fit.avg_log_likelihood == pytest.approx(log_likelihood / len(counts))
 
 
 def test_online_equals_a_dense_computation(corpus):
@@ -90,7 +91,8 @@ def test_online_equals_a_dense_computation(corpus):
             seen = seen + split(mixture)
         step, scale = (2 + number) ** -0.51, corpus.n_docs / np.ceil(fraction * corpus.n_docs)
         posterior = (1 - step) * posterior + step * (prior + scale * seen)
-    assert values(fit_topics(corpus, ONLINE).model.term_counts) == pytest.approx(posterior, rel=1e-8)
+    model = fit_topics(corpus, ONLINE).model
+    assert values(model.term_counts) == pytest.approx(posterior, rel=1e-8)
 
 
 @pytest.mark.parametrize("n_batches", [1, 3, 5])
@@ -158,7 +160,8 @@ class TestBothAlgorithms:
         settings = replace(settings, max_iterations=5, checkpoint_interval=2)
         fit_topics(corpus, settings, str(tmp_path), stop_after=4)
         (tmp_path / "iteration-00000004" / "_manifest.json").unlink()
-        resumed, unbroken = fit_topics(corpus, settings, str(tmp_path)), fit_topics(corpus, settings)
+        resumed = fit_topics(corpus, settings, str(tmp_path))
+        unbroken = fit_topics(corpus, settings)
         assert (resumed.resumed_from, resumed.iterations) == (2, 5)
         assert resumed.avg_log_likelihood == pytest.approx(unbroken.avg_log_likelihood)
         assert_same_table(resumed.model.describe_topics(), unbroken.model.describe_topics())
@@ -177,8 +180,8 @@ def test_a_checkpoint_of_another_run_is_refused(spark, awkward_dir, tmp_path):
 
 
 def test_losing_all_that_executors_hold_changes_nothing(spark, corpus):
-    trainer = EmTrainer.from_random_start(replace(corpus, vectors=corpus.vectors.alias("v").cache()), EM)
-    trainer.run_to(2)
+    held = replace(corpus, vectors=corpus.vectors.alias("held").cache())
+    trainer = EmTrainer.from_random_start(held, EM).run_to(2)
     spark.catalog.clearCache()
     expected = values(fit_topics(corpus, EM).model.term_counts)
     assert values(trainer.run_to(3).term_counts) == pytest.approx(expected)

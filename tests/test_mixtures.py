@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from tests.support import frame, run_sql
 from topicmill.plans import features_sql, mixtures
@@ -64,9 +63,11 @@ def test_topic_trends(spark, small_dir, tmp_path):
 def test_agreement_with_codes(spark, small_dir, tmp_path):
     rows = frame(mixtures.topic_code_agreement(spark, small_dir, str(tmp_path)))
     documents, shares = stored_mixtures(tmp_path)
-    table = pd.crosstab(documents.code, shares.idxmax(axis=1)).reindex(columns=range(20), fill_value=0)
+    table = pd.crosstab(documents.code, shares.idxmax(axis=1))
+    table = table.reindex(columns=range(20), fill_value=0)
     wide = rows.pivot(index="code", columns="topic")
-    assert np.array_equal(wide.n_docs, table) and np.array_equal(wide.code_docs[7], table.sum(axis=1))
+    assert np.array_equal(wide.n_docs, table)
+    assert np.array_equal(wide.code_docs[7], table.sum(axis=1))
     assert np.allclose(rows.purity, table.max().sum() / table.sum().sum())
 
 
@@ -83,7 +84,8 @@ def test_word_assignments(spark, awkward_dir, tmp_path):
     rows = frame(mixtures.word_topic_assignments(spark, awkward_dir, str(tmp_path)))
     documents, shares = stored_mixtures(tmp_path)
     weights = pd.read_parquet(tmp_path / "term_weights").pivot(index="term", columns="topic").weight
-    odds = shares.set_index(documents.doc_id).loc[rows.doc_id].values * weights.loc[rows.term].values
+    shares.index = documents.doc_id
+    odds = shares.loc[rows.doc_id].values * weights.loc[rows.term].values
     assert np.array_equal(rows.topic, odds.argmax(axis=1))
     assert np.allclose(rows.probability, odds.max(axis=1) / odds.sum(axis=1))
     counts = run_sql(features_sql.COUNT_VECTORS, awkward_dir).to_pandas()

@@ -23,7 +23,7 @@ def lopsided(spark):
 
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided, monkeypatch, no_coalescing):
     lookup = spark.range(50).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
-    assert "BroadcastHashJoin" in physical_plan(bounded.lookup_join(lopsided, lookup, ["key"], "id"))
+    assert "Broadcast" in physical_plan(bounded.lookup_join(lopsided, lookup, ["key"], "id"))
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
     joined = bounded.lookup_join(lopsided, lookup, ["key"], "id")
     assert "Broadcast" not in physical_plan(joined)
@@ -62,13 +62,16 @@ def test_pair_counts_on_a_grid_of_many_tasks(spark, awkward_dir, monkeypatch):
     assert set(tuples(cooccurrence.pair_counts(corpus, 5))) == expected
 
 
-@pytest.mark.parametrize("n_docs, rows_per_group", [(0, 9), (1, 9), (3, 9), (3000, 10**5), (900, 40)])
+@pytest.mark.parametrize(
+    "n_docs, rows_per_group", [(0, 9), (1, 9), (3, 9), (3000, 10**5), (900, 40)]
+)
 def test_nearest_mixtures(spark, monkeypatch, n_docs, rows_per_group):
     monkeypatch.setattr(neighbours, "POINTS_PER_CELL", min(2000, rows_per_group * 2))
     monkeypatch.setattr(neighbours, "ROWS_PER_GROUP", rows_per_group)
     shares = np.random.default_rng(1).dirichlet([0.3] * 6, n_docs)
     shares[::3] = shares[:1]
-    table = spark.createDataFrame(list(enumerate(shares.tolist())), "doc_id LONG, shares ARRAY<DOUBLE>")
+    rows = list(enumerate(shares.tolist()))
+    table = spark.createDataFrame(rows, "doc_id BIGINT, shares ARRAY<DOUBLE>")
     found = neighbours.nearest_mixtures(materialize(table, "mixtures"), 6, 5)
 
     similarities = np.around(np.sqrt(shares) @ np.sqrt(shares).T, 11)

@@ -43,7 +43,7 @@ def clean_by_hand(text):
         if len(text[start : start + 4]) == 4 and text[start : start + 4].isdecimal():
             return 4
         for length in (1, 2):
-            stands_alone = not is_word_character(start - 1) and not is_word_character(start + length)
+            stands_alone = not (is_word_character(start - 1) or is_word_character(start + length))
             if stands_alone and text[start : start + length].isalpha():
                 return length
         return 0

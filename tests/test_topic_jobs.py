@@ -42,7 +42,9 @@ def assert_well_formed(rows, k, n_terms):
         assert topic.weight.min() > 0 and topic.weight.sum() <= 1 + 1e-9
 
 
-@pytest.mark.parametrize("job, documents, stop_list", TOPIC_JOBS, ids=lambda v: getattr(v, "__name__", ""))
+@pytest.mark.parametrize(
+    "job, documents, stop_list", TOPIC_JOBS, ids=[job.__name__ for job, _, _ in TOPIC_JOBS]
+)
 def test_topic_report(spark, small_dir, tmp_path, job, documents, stop_list):
     rows = frame(job(spark, small_dir, str(tmp_path)))
     terms = vocabulary_of(documents, stop_list, small_dir)
@@ -91,7 +93,7 @@ def test_expected_counts_add_up_to_term_frequencies(spark, small_dir, tmp_path):
     rows = frame(topics.em_topic_term_counts(spark, small_dir, str(tmp_path)))
     terms = run_sql(features_sql.BUILD_VOCABULARY, small_dir).to_pandas().set_index("term")
     assert len(rows) == 20 * len(terms) and rows.expected_count.min() >= 0
-    assert list(rows.groupby("term").expected_count.sum()[terms.index]) == pytest.approx(list(terms.tf))
+    assert np.allclose(rows.groupby("term").expected_count.sum()[terms.index], terms.tf, rtol=1e-9)
     assert TopicModel.load(spark, f"{tmp_path}/model").settings.doc_concentration == 3.5
 
 
@@ -113,7 +115,8 @@ def test_requested_runs_are_fitted_once_and_refusals_explained(
     assert set(rows.run_id) == set(checks.index[checks.status == "ok"])
     for run_id, own in rows.groupby("run_id"):
         assert_well_formed(own, 3 if run_id == 0 else 2, int(checks.n_terms[run_id]))
-        assert set(zip(own.n_docs, own.n_terms)) == {(checks.n_docs[run_id], checks.n_terms[run_id])}
+        sizes = checks.n_docs[run_id], checks.n_terms[run_id]
+        assert set(zip(own.n_docs, own.n_terms)) == {sizes}
     assert (rows.avg_log_likelihood.isna() == (rows.algorithm == "online")).all()
     refused = frame(spark.read.parquet(f"{tmp_path}/refused"))
     assert sorted(refused.dropna().run_id) == sorted(checks.index[checks.status != "ok"])
@@ -153,7 +156,7 @@ def test_matched_topics_share_terms(spark, small_dir):
     rows = frame(diagnostics.match_em_online_topics(spark, small_dir))
     assert len(rows) == 400 and rows.cosine.between(0, 1).all()
     assert set(rows.index[rows.is_best]) == set(rows.groupby("em_topic").cosine.idxmax())
-    shared = [len(set(ours) & set(theirs)) for ours, theirs in zip(rows.em_terms, rows.online_terms)]
+    shared = [len(set(em) & set(online)) for em, online in zip(rows.em_terms, rows.online_terms)]
     assert list(rows.n_shared) == shared
     assert rows[rows.is_best].n_shared.mean() > 2 * rows[~rows.is_best].n_shared.mean()
 
@@ -162,9 +165,25 @@ def test_coherence_equals_a_count_by_hand(spark, small_dir):
     rows = frame(diagnostics.topic_coherence(spark, small_dir)).sort_values("rank")
     sql = f"""
         WITH {inputs_sql.ENGLISH}, {inputs_sql.ARTICLE_CORPUS}
-        SELECT term, list(journal || '/' || file_name) AS files FROM article_vectors GROUP BY term"""
+        SELECT term, list(journal || '/' || file_name) AS files
+        FROM article_vectors GROUP BY term"""
     holders = {row["term"]: set(row["files"]) for row in run_sql(sql, small_dir).to_pylist()}
     assert list(rows["rank"]) == list(range(1, 21)) and rows.coherence.is_monotonic_decreasing
     for terms, coherence in zip(rows.terms, rows.coherence):
         pairs = combinations((holders[term] for term in terms), 2)
         assert coherence == pytest.approx(sum(np.log((len(a & b) + 1) / len(a)) for a, b in pairs))
+
+
+def test_some_topics_come_back_from_every_seed(spark, small_dir):
+    rows = frame(diagnostics.topic_stability(spark, small_dir, n_refits=2))
+    assert sorted(rows.topic) == list(range(20))
+    assert ((0 < rows.min_cosine) & (rows.min_cosine < rows.mean_cosine)).all()
+    assert 0.8 < rows.min_cosine.max() < 1
+
+
+def test_distinctive_terms_belong_to_few_topics(spark, small_dir):
+    rows = frame(diagnostics.distinctive_topic_terms(spark, small_dir)).sort_values("rank")
+    terms = vocabulary_of("articles", "english", small_dir).set_index("term")
+    assert np.allclose(rows.lift, rows.weight * terms.tf.sum() / terms.tf[rows.term].values)
+    assert rows.groupby("topic").relevance.is_monotonic_decreasing.all()
+    assert len(rows) == 200 and rows.lift.min() > 1 and rows.term.nunique() > 150

@@ -20,7 +20,7 @@ def counter_table(spark, folder):
 
 
 def ones(spark, start, end):
-    return spark.range(start, end).select(F.col("id").alias("key"), F.lit(1).cast("long").alias("n"))
+    return spark.range(start, end).selectExpr("id AS key", "1L AS n")
 
 
 def test_upserts_are_versioned_repeatable_and_compacted(spark, tmp_path):

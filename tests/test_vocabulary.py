@@ -62,7 +62,7 @@ def test_the_same_terms_qualify_as_in_mllib(spark, small_dir):
     assert sorted(ours.local["term"].to_pylist()) == sorted(theirs)
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, awkward_dir, monkeypatch):
+def test_a_joined_vocabulary_gives_the_same_vectors(spark, awkward_dir, monkeypatch):
     broadcast = inputs.abstract_corpus(spark, awkward_dir, "code")
     monkeypatch.setattr(vocabulary, "MAX_BROADCAST_TERMS", 3)
     joined = inputs.abstract_corpus(spark, awkward_dir, "code")

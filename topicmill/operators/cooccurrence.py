@@ -25,7 +25,7 @@ _ROWS_AT_ONCE = 1 << 20
 
 
 def pair_counts(corpus: Corpus, min_count: int) -> DataFrame:
-    """``term_id, partner_id, n_both`` for pairs in ``min_count`` documents or more, low id first."""
+    """``term_id, partner_id, n_both`` of pairs in at least ``min_count`` documents, each once."""
     n_terms = max(corpus.vocabulary.size, 1)
     n_stripes = max(_MIN_STRIPES, math.ceil(n_terms * n_terms / CELLS_PER_TASK))
     length = F.size("term_ids").cast("double")
@@ -44,7 +44,7 @@ def pair_counts(corpus: Corpus, min_count: int) -> DataFrame:
         for some in np.array_split(kept, len(kept) // _ROWS_AT_ONCE + 1):
             owners, partners = np.divmod(some, n_terms)
             columns = [(owners * n_stripes + stripe).astype(np.int32), partners.astype(np.int32)]
-            yield pa.record_batch([*columns, cells[some]], names=["term_id", "partner_id", "n_both"])
+            yield pa.record_batch([*columns, cells[some]], ["term_id", "partner_id", "n_both"])
 
     stripes = F.array_distinct(F.transform("term_ids", lambda term_id: term_id % n_stripes))
     shard = F.pmod(F.hash(*corpus.keys), F.lit(n_shards))
@@ -59,7 +59,9 @@ def pair_counts(corpus: Corpus, min_count: int) -> DataFrame:
     )
 
 
-def _pairs(term_ids: pa.Array, stripe: int, n_stripes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairs(
+    term_ids: pa.Array, stripe: int, n_stripes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each term of the stripe, as its row there, with each later term of the same document."""
     terms, lengths = flat_values(term_ids).astype(np.intp), list_lengths(term_ids)
     owned = np.flatnonzero(terms % n_stripes == stripe)

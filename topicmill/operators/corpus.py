@@ -104,7 +104,7 @@ def require_terms(vocabulary: Vocabulary, n_docs: int) -> None:
         raise EmptyCorpus("the input holds no documents to learn from")
     if vocabulary.size == 0:
         raise EmptyCorpus(
-            f"the vocabulary is empty: no term of the {n_docs} documents is within min_df and max_df"
+            f"the vocabulary is empty: no term of {n_docs} documents is within min_df and max_df"
         )
 
 

@@ -77,8 +77,9 @@ class EmTrainer:
 
     def step(self) -> None:
         """Run one iteration."""
-        depth, cells = len(self._since_stored), self.term_counts.n_terms * self.term_counts.width
-        if depth >= MAX_REPLAYED_ITERATIONS or (depth and not fits_one_machine((depth + 1) * cells)):
+        depth = len(self._since_stored) + 1
+        cells = depth * self.term_counts.n_terms * self.term_counts.width
+        if depth > 1 and (depth > MAX_REPLAYED_ITERATIONS or not fits_one_machine(cells)):
             self.store_documents()
         self._since_stored.append(self._to_probabilities(self.term_counts))
         self.term_counts = expected_term_counts(

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.arrays import array_sum, evaluated_once
 from topicmill.operators.bounded import small_table
 from topicmill.operators.lda.model import TOP_TERMS, TopicModel
 
@@ -13,35 +14,37 @@ from topicmill.operators.lda.model import TOP_TERMS, TopicModel
 def coherence(model: TopicModel, vectors: DataFrame) -> DataFrame:
     """``topic, coherence``: how often a topic's top terms occur together (Mimno et al., 2011).
 
-    Each document is reduced to one bit pattern per topic, of the top terms that it holds. There are
-    at most 2 ** TOP_TERMS patterns, and their counts answer for every pair of terms.
+    Each document is reduced, per topic, to the subset of the top terms that it holds. There are at
+    most 2 ** TOP_TERMS subsets, and their counts answer for every pair of terms.
     """
-    bit = F.expr("shiftleft(1, rank - 1)").alias("bit")
-    top_terms = model.term_weights.leaders(TOP_TERMS).select("topic", "term_id", bit)
-    keys = [name for name in vectors.columns if name not in ("term_ids", "counts")]
-    patterns = (
-        vectors.select(*keys, F.explode("term_ids").alias("term_id"))
-        .join(F.broadcast(top_terms), "term_id")
-        .groupBy(*keys, "topic")
-        .agg(F.bit_or("bit").alias("pattern"))
-        .groupBy("topic", "pattern")
+    leaders = model.term_weights.leaders(TOP_TERMS).toArrow().to_pandas()
+    lists = leaders.sort_values("rank").groupby("topic").term_id.agg(list)
+    top_ids = F.from_json(F.lit(lists.to_json(orient="values")), "ARRAY<ARRAY<INT>>")
+    own_top_ids = evaluated_once(F.array_intersect("term_ids", F.flatten(top_ids)))
+    subsets = F.transform(top_ids, lambda ids: F.array_intersect(ids, "own_top_ids"))
+    counted = (
+        vectors.select(own_top_ids.alias("own_top_ids"))
+        .select(F.posexplode(subsets).alias("topic", "held"))
+        .groupBy("topic", "held")
         .agg(F.count("*").alias("n"))
         .groupBy("topic")
-        .agg(F.collect_list(F.struct("pattern", "n")).alias("patterns"))
+        .agg(F.collect_list(F.struct("held", "n")).alias("subsets"))
     )
 
-    def holding(bits: Column) -> Column:
-        matching = F.filter("patterns", lambda each: each.pattern.bitwiseAND(bits) == bits)
-        return F.aggregate(matching, F.lit(0).cast("bigint"), lambda total, each: total + each.n)
+    def holding(first: Column, second: Column) -> Column:
+        def count(subset: Column) -> Column:
+            both = F.array_contains(subset.held, first) & F.array_contains(subset.held, second)
+            return F.when(both, subset.n).otherwise(0)
 
-    def add_pair(total: Column, both: Column) -> Column:
-        heavier = both.bitwiseAND(-both)
-        return total + F.log((holding(both) + 1) / holding(heavier))
+        return array_sum(F.transform("subsets", count))
 
-    n_terms = min(TOP_TERMS, model.vocabulary.size)
-    pairs = [(1 << i) | (1 << j) for j in range(n_terms) for i in range(j)]
-    score = F.aggregate(F.lit(pairs).cast("array<int>"), F.lit(0.0), add_pair)
-    return patterns.select("topic", score.alias("coherence"))
+    def with_lighter_terms(term: Column, place: Column) -> Column:
+        lighter = F.slice(top_ids[F.col("topic")], place + 2, TOP_TERMS)
+        odds = F.transform(lighter, lambda other: (holding(term, other) + 1) / holding(term, term))
+        return array_sum(F.transform(odds, F.ln))
+
+    score = array_sum(F.transform(top_ids[F.col("topic")], with_lighter_terms))
+    return counted.select("topic", score.alias("coherence"))
 
 
 def topic_cosines(first: TopicModel, second: TopicModel) -> DataFrame:

@@ -7,39 +7,32 @@ take the same steps from the same start.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.errors import InvalidSettings
 from topicmill.functions.arrays import unrolled
 from topicmill.operators.arrow import to_matrix
 from topicmill.operators.bounded import lookup_join
 from topicmill.operators.lda.em import EmTrainer, random_split, smoothed_columns
 from topicmill.operators.lda.kernels import MixtureRule, document_counts, term_counts
-from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms, sum_rows
+from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms, sum_rows, summed_weights
 from topicmill.operators.lda.model import TOP_TERMS
 from topicmill.operators.lda.passes import read_batch
 from topicmill.operators.ranking import assign_dense_ids
 from topicmill.operators.terms import drop_missing_text, with_terms
 from topicmill.operators.vectors import count_vectors_by_join
 from topicmill.operators.vocabulary import Vocabulary, group_vocabularies
-from topicmill.settings import LdaSettings, VocabularyLimits
+from topicmill.settings import EM, LdaSettings, VocabularyLimits
 from topicmill.sources.scratch import cached, materialize
 
 # The most vector entries of a group that one task may hold: about 25 MB.
 MAX_ENTRIES_PER_TASK = 2_000_000
 
-_TOPIC_COLUMNS = (
-    "topic INT, rank INT, term STRING, weight DOUBLE, topic_tokens DOUBLE, "
-    "n_docs BIGINT, vocab_size BIGINT"
-)
-
-_Describe = Callable[[pa.Table, np.ndarray], pa.Table]
-
 
 def group_topics(
     documents: DataFrame,
@@ -48,44 +41,39 @@ def group_topics(
     settings: LdaSettings,
     top_n: int = TOP_TERMS,
 ) -> DataFrame:
-    """The top terms of each group's own topics. A group without a vocabulary has no rows."""
+    """The top terms of each group's own topics. A group without a vocabulary has no rows.
+
+    The groups are the values of the string column ``by``.
+    """
+    if settings.algorithm != EM:
+        raise InvalidSettings("topics per group are fitted by em only")
+    terms, vectors = _prepare_groups(documents, by, limits)
+    task = _GroupTask(by, settings, top_n)
+    is_small = F.col("n_entries") <= MAX_ENTRIES_PER_TASK
+    small, large = terms.where(is_small), terms.where(~is_small)
+    if large.isEmpty():
+        return _fit_apart(vectors, small, task)
+    small_vectors = lookup_join(vectors, _groups(small).select(by), [by], spread_by="spread")
+    fitted = _fit_together(vectors, large, by, limits.size, settings)
+    described = fitted.groupBy(by).applyInArrow(lambda rows: task.describe(rows), task.schema)
+    return _fit_apart(small_vectors, small, task).unionByName(described)
+
+
+def _prepare_groups(
+    documents: DataFrame, by: str, limits: VocabularyLimits
+) -> tuple[DataFrame, DataFrame]:
+    """Store each group's terms, with the group's sizes, and the vectors that are not empty."""
+    group = Window.partitionBy(by)
+    sizes = {"vocab_size": F.count("*").over(group), "n_entries": F.sum("df").over(group)}
+    spread = F.hash(*documents.drop("text").columns)
     with cached(with_terms(drop_missing_text(documents))) as tokenized:
-        group = Window.partitionBy(by)
-        sizes = {"vocab_size": F.count("*").over(group), "n_entries": F.sum("df").over(group)}
         terms = materialize(group_vocabularies(tokenized, [by], limits).withColumns(sizes), "terms")
-        vectors = count_vectors_by_join(tokenized, terms.select(by, "term", "term_id"))
-        vectors = vectors.where(F.col("n_tokens") > 0).drop("n_tokens", "n_unknown")
-        vectors = materialize(vectors, "vectors")
-
-    def describe(group_terms: pa.Table, counts: np.ndarray) -> pa.Table:
-        leaders = np.argsort(-counts, axis=0, kind="stable")[:top_n]
-        (places, topics), rows = np.indices(leaders.shape, np.int32).reshape(2, -1), leaders.ravel()
-        totals, named = counts.sum(axis=0)[topics], group_terms.take(rows)
-        return pa.table(
-            {
-                **{name: named[name] for name in (by, "term", "n_docs", "vocab_size")},
-                "topic": topics,
-                "rank": places + 1,
-                "weight": counts[rows, topics] / totals,
-                "topic_tokens": totals,
-            }
+        vectors = (
+            count_vectors_by_join(tokenized, terms.select(by, "term", "term_id"))
+            .where(F.col("n_tokens") > 0)
+            .withColumn("spread", spread)
         )
-
-    schema = f"`{by}` {terms.schema[by].dataType.simpleString()}, {_TOPIC_COLUMNS}"
-    is_small = F.col("n_entries") <= MAX_ENTRIES_PER_TASK
-    large_terms = terms.where(~is_small)
-    if large_terms.isEmpty():
-        return _fit_apart(vectors, terms, by, settings, describe, schema)
-    small_groups = _groups(terms.where(is_small)).select(by)
-    small_vectors = lookup_join(vectors, small_groups, [by], spread_by="term_ids")
-    apart = _fit_apart(small_vectors, terms.where(is_small), by, settings, describe, schema)
-    fitted = _fit_together(vectors, large_terms, by, limits.size, settings)
-
-    def describe_fitted(group_terms: pa.Table) -> pa.Table:
-        group_terms = group_terms.sort_by("term_id")
-        return describe(group_terms, to_matrix(group_terms["weights"], settings.k))
-
-    return apart.unionByName(fitted.groupBy(by).applyInArrow(describe_fitted, schema))
+        return terms, materialize(vectors, "vectors")
 
 
 def _groups(terms: DataFrame) -> DataFrame:
@@ -93,59 +81,98 @@ def _groups(terms: DataFrame) -> DataFrame:
     return terms.where(F.col("term_id") == 0)
 
 
-def _fit_apart(
-    vectors: DataFrame,
-    terms: DataFrame,
-    by: str,
-    settings: LdaSettings,
-    describe: _Describe,
-    schema: str,
-) -> DataFrame:
-    rule = MixtureRule(smoothing=settings.doc_prior - 1)
+@dataclass(frozen=True)
+class _GroupTask:
+    """What a task does with the rows of one group."""
 
-    def fit_group(group_vectors: pa.Table, group_terms: pa.Table) -> pa.Table:
-        group_terms = group_terms.sort_by("term_id")
-        term_ids, frequencies = (group_terms[name].to_numpy() for name in ("term_id", "tf"))
+    by: str
+    settings: LdaSettings
+    top_n: int
+
+    @property
+    def schema(self) -> str:
+        return (
+            f"`{self.by}` STRING, topic INT, rank INT, term STRING, weight DOUBLE, "
+            "topic_tokens DOUBLE, n_docs BIGINT, vocab_size BIGINT"
+        )
+
+    def fit(self, vectors: pa.Table, terms: pa.Table) -> pa.Table:
+        """The top terms of a whole fit to the group's vectors."""
+        settings, terms = self.settings, terms.sort_by("term_id")
+        rule, batch = MixtureRule(settings.doc_prior - 1), read_batch(vectors, settings.k)
+        term_ids, frequencies = terms["term_id"].to_numpy(), terms["tf"].to_numpy()
         counts = random_split(term_ids, frequencies, settings.k, settings.seed)
-        batch = read_batch(group_vectors, settings.k)
         for _ in range(settings.max_iterations):
-            factors = [smoothed_columns(counts, counts.sum(axis=0), len(counts), settings.term_prior)]
-            counts = term_counts(batch, factors, rule)
-            topic_counts, _ = document_counts(batch, factors, replace(rule, max_steps=1))
+            factors = smoothed_columns(counts, counts.sum(axis=0), len(counts), settings.term_prior)
+            counts = term_counts(batch, [factors], rule)
+            topic_counts, _ = document_counts(batch, [factors], replace(rule, max_steps=1))
             batch = replace(batch, start=topic_counts)
-        return describe(group_terms, counts)
+        return self._top_terms(terms, counts)
+
+    def describe(self, terms: pa.Table) -> pa.Table:
+        """The top terms of a group that has its fitted counts as ``weights``."""
+        terms = terms.sort_by("term_id")
+        return self._top_terms(terms, to_matrix(terms["weights"], self.settings.k))
 
-    groups = vectors.select(by, "term_ids", "counts").groupBy(by)
-    return groups.cogroup(terms.groupBy(by)).applyInArrow(fit_group, schema)
+    def _top_terms(self, terms: pa.Table, counts: np.ndarray) -> pa.Table:
+        leaders = np.argsort(-counts, axis=0, kind="stable")[: self.top_n]
+        places, topics = np.indices(leaders.shape, np.int32).reshape(2, -1)
+        named, totals = terms.take(leaders.ravel()), counts.sum(axis=0)[topics]
+        return pa.table(
+            {
+                **{name: named[name] for name in (self.by, "term", "n_docs", "vocab_size")},
+                "topic": topics,
+                "rank": places + 1,
+                "weight": counts[leaders.ravel(), topics] / totals,
+                "topic_tokens": totals,
+            }
+        )
+
+
+def _fit_apart(vectors: DataFrame, terms: DataFrame, task: _GroupTask) -> DataFrame:
+    groups = vectors.select(task.by, "term_ids", "counts").groupBy(task.by)
+    return groups.cogroup(terms.groupBy(task.by)).applyInArrow(
+        lambda own_vectors, own_terms: task.fit(own_vectors, own_terms), task.schema
+    )
 
 
 def _fit_together(
     vectors: DataFrame, terms: DataFrame, by: str, stride: int, settings: LdaSettings
 ) -> DataFrame:
-    """The groups' terms, with their expected counts as ``weights``."""
-    groups = assign_dense_ids(_groups(terms).select(by, "n_entries"), [by], "slot")
+    """The groups' terms with their fitted counts as ``weights``. Each group gets ``stride`` ids."""
+    groups = assign_dense_ids(_groups(terms).select(by, "vocab_size", "n_entries"), [by], "slot")
+    groups = groups.withColumn("offset", (F.col("slot") * stride).cast("int"))
     n_groups, n_entries = groups.agg(F.count("*"), F.sum("n_entries")).first()
-    offsets = groups.select(by, (F.col("slot") * stride).cast("int").alias("offset"))
-    terms = terms.join(offsets, by).withColumn("term_id", F.col("term_id") + F.col("offset"))
-    terms = materialize(terms, "stacked_terms")
-    shifted = F.transform("term_ids", lambda term_id: term_id + F.col("offset"))
-    vectors = lookup_join(vectors, offsets, [by], spread_by="term_ids").withColumn("term_ids", shifted)
+    offsets, offset = groups.select(by, "offset"), F.col("offset")
+    terms = terms.join(offsets, by).withColumn("term_id", F.col("term_id") + offset)
+    vectors = lookup_join(vectors, offsets, [by], spread_by="spread").withColumn(
+        "term_ids", F.transform("term_ids", lambda term_id: term_id + offset)
+    )
+    sizes = materialize(groups.select("offset", "vocab_size"), "groups")
 
     def start(term_ids: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         return random_split(term_ids % stride, frequencies, settings.k, settings.seed)
 
-    def probabilities_per_group(counts: TermMatrix) -> TermMatrix:
-        extra = f"{settings.term_prior - 1!r}D"
-        total = f"sum(weights[{{i}}]) OVER (PARTITION BY `{by}`) + vocab_size * {extra}"
-        smoothed = unrolled(f"(weights[{{i}}] + {extra}) / ({total})", settings.k)
-        rows = terms.join(counts.table, "term_id").select("term_id", smoothed.alias("weights"))
-        return sum_rows(rows, counts.n_terms, settings.k, max_rows_per_term=1)
-
     trainer = EmTrainer(
         materialize(vectors.drop("offset"), "stacked_vectors"),
         n_entries,
         matrix_of_terms(Vocabulary(terms, n_groups * stride, local=None), settings.k, start),
         settings.doc_prior,
-        probabilities_per_group,
+        lambda counts: _probabilities_per_group(counts, sizes, stride, settings.term_prior),
     )
     return terms.join(trainer.run_to(settings.max_iterations).term_counts.table, "term_id")
+
+
+def _probabilities_per_group(
+    counts: TermMatrix, sizes: DataFrame, stride: int, prior: float
+) -> TermMatrix:
+    """``smoothed_columns`` within each group's range of term ids."""
+    rows = counts.table.withColumn("offset", F.col("term_id") - F.col("term_id") % stride)
+    totals = rows.groupBy("offset").agg(summed_weights(counts.width).alias("totals"))
+    smoothed = unrolled("(weights[{i}] + extra) / (totals[{i}] + vocab_size * extra)", counts.width)
+    probabilities = (
+        rows.join(totals.join(sizes, "offset"), "offset")
+        .withColumn("extra", F.lit(prior - 1))
+        .select("term_id", smoothed.alias("weights"))
+    )
+    return sum_rows(probabilities, counts.n_terms, counts.width, max_rows_per_term=1)

@@ -134,11 +134,12 @@ def matrix_of_terms(vocabulary: Vocabulary, width: int, make_rows: RowFunction)
     def rows_for(terms: pa.RecordBatch | pa.Table) -> np.ndarray:
         return make_rows(terms["term_id"].to_numpy(), terms["tf"].to_numpy())
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (to_rows(terms["term_id"], rows_for(terms)) for terms in batches)
+
     if vocabulary.local is not None and fits_one_machine(vocabulary.size * width):
         return SmallTermMatrix(vocabulary.table.sparkSession, rows_for(vocabulary.local))
-    rows = vocabulary.table.select("term_id", "tf").mapInArrow(
-        lambda batches: (to_rows(terms["term_id"], rows_for(terms)) for terms in batches), ROW_SCHEMA
-    )
+    rows = vocabulary.table.select("term_id", "tf").mapInArrow(fill, ROW_SCHEMA)
     return sum_rows(rows, vocabulary.size, width, max_rows_per_term=1)
 
 

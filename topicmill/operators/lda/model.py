@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from topicmill.operators.lda.em import term_probabilities
 from topicmill.operators.lda.kernels import MixtureRule
 from topicmill.operators.lda.matrix import SmallTermMatrix, TermMatrix, sum_rows
-from topicmill.operators.lda.online import MIXTURE_TOLERANCE, geometric_means
+from topicmill.operators.lda.online import MIXTURE_TOLERANCE, geometric_means, variational_rule
 from topicmill.operators.lda.passes import with_shares, with_topic_counts
 from topicmill.operators.terms import drop_missing_text, with_terms
 from topicmill.operators.vectors import count_vectors
@@ -45,7 +45,7 @@ class TopicModel:
         return self.term_counts.apply(lambda rows: rows / totals)
 
     def describe_topics(self, top_n: int = TOP_TERMS) -> DataFrame:
-        """``topic, rank, term, weight`` for the heaviest terms; weights are not rescaled to them."""
+        """``topic, rank, term, weight`` of the heaviest terms, as shares of the whole topic."""
         leaders = F.broadcast(self.term_weights.leaders(top_n))
         named = self.vocabulary.table.join(leaders, "term_id")
         return named.select("topic", "rank", "term", "weight")
@@ -56,7 +56,7 @@ class TopicModel:
         return self.describe_topics(top_n).groupBy("topic").agg(ranked["term"].alias("terms"))
 
     def export(self, matrix: TermMatrix) -> DataFrame:
-        """Every cell of ``term_counts`` or ``term_weights``: ``topic, term_id, term, tf, weight``."""
+        """All of ``term_counts`` or ``term_weights`` as ``topic, term_id, term, tf, weight``."""
         named = matrix.cells().join(self.vocabulary.lookup("term_id", "term", "tf"), "term_id")
         return named.select("topic", "term_id", "term", "tf", "weight")
 
@@ -89,11 +89,11 @@ class TopicModel:
 
     @cached_property
     def _inference(self) -> tuple[TermMatrix, MixtureRule]:
-        settings, stop = self.settings, (_MAX_INFERENCE_STEPS, MIXTURE_TOLERANCE)
-        if settings.algorithm == EM:
-            factors = term_probabilities(self.term_counts, settings.term_prior)
-            return factors, MixtureRule(settings.doc_prior - 1, False, *stop)
-        return geometric_means(self.term_counts), MixtureRule(settings.doc_prior, True, *stop)
+        doc_prior, steps = self.settings.doc_prior, _MAX_INFERENCE_STEPS
+        if self.settings.algorithm == EM:
+            rule = MixtureRule(doc_prior - 1, max_steps=steps, tolerance=MIXTURE_TOLERANCE)
+            return term_probabilities(self.term_counts, self.settings.term_prior), rule
+        return geometric_means(self.term_counts), variational_rule(doc_prior, steps)
 
     def save(self, folder: str) -> None:
         """Write the topics, vocabulary, priors and stop words to a folder."""

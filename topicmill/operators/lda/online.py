@@ -21,6 +21,13 @@ _START_DEVIATION = 0.1
 _PLACES = 1 << 32
 
 
+def variational_rule(doc_prior: float, max_steps: int) -> MixtureRule:
+    """How a document's posterior is found under fixed topics."""
+    return MixtureRule(
+        smoothing=doc_prior, variational=True, max_steps=max_steps, tolerance=MIXTURE_TOLERANCE
+    )
+
+
 def geometric_means(posterior: TermMatrix) -> TermMatrix:
     """The term factors: ``exp(E[ln p])`` under each topic's Dirichlet posterior."""
     log_totals = digamma(posterior.totals)
@@ -61,12 +68,12 @@ def learn_from_batch(
 
     A batch without any vocabulary term changes nothing.
     """
-    rule = MixtureRule(settings.doc_prior, True, settings.schedule.document_steps, MIXTURE_TOLERANCE)
+    rule = variational_rule(settings.doc_prior, settings.schedule.document_steps)
     counts = expected_term_counts(vectors, [geometric_means(posterior)], rule, n_entries)
     if not counts.totals.any():
         return posterior
     step, prior = settings.schedule.step_size(iteration), settings.term_prior
-    return posterior.apply(lambda old, seen: (1 - step) * old + step * (prior + scale * seen), counts)
+    return posterior.apply(lambda old, new: (1 - step) * old + step * (prior + scale * new), counts)
 
 
 class OnlineTrainer:

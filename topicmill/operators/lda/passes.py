@@ -147,6 +147,7 @@ def _joined_partial_counts(
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            yield to_rows(np.unique(flat_values(rows["term_ids"])), term_counts(*unpack(rows), rule))
+            distinct_terms = np.unique(flat_values(rows["term_ids"]))
+            yield to_rows(distinct_terms, term_counts(*unpack(rows), rule))
 
     return joined.mapInArrow(count_batches, ROW_SCHEMA)

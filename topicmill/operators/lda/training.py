@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
@@ -72,10 +73,11 @@ def fit_topics(
     interval = settings.checkpoint_interval if checkpoint_dir else NEVER
     if interval != NEVER:
         sizes = [corpus.n_docs, corpus.vocabulary.size, corpus.n_nonzero, corpus.n_tokens]
-        claim_folder(trainer.term_counts.spark, checkpoint_dir, asdict(settings) | {"corpus": sizes})
+        identity = asdict(settings) | {"corpus": sizes}
+        claim_folder(corpus.vectors.sparkSession, checkpoint_dir, identity)
         _restore_newest(trainer, checkpoint_dir)
     resumed_from = trainer.iteration
-    last = settings.max_iterations if stop_after is None else min(stop_after, settings.max_iterations)
+    last = min(settings.max_iterations, math.inf if stop_after is None else stop_after)
     with cached(corpus.vectors):
         while trainer.iteration < last:
             trainer.step()

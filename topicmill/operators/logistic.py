@@ -21,7 +21,7 @@ from topicmill.operators.vectors import vectorizer
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.sources.scratch import cached
 
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 20
 CONVERGENCE_TOLERANCE = 1e-3
 # The L2 penalty is that of a Gaussian prior with this variance, so it fades as the data grows.
 PRIOR_VARIANCE = 5.0
@@ -47,7 +47,7 @@ class LogisticClassifier:
 
 
 def train_logistic(featured: DataFrame) -> LogisticClassifier:
-    """Learn from the rows that have a ``code``. Their ``features`` should have about unit length."""
+    """Learn from the rows that have a ``code``. Their ``features`` should have unit length."""
     with cached(featured.where(F.col("code").isNotNull()).select("code", "features")) as training:
         codes = distinct_codes(training)
         if not codes:
@@ -56,7 +56,8 @@ def train_logistic(featured: DataFrame) -> LogisticClassifier:
             return LogisticClassifier(codes, None)
         label = F.array_position(code_array(codes), F.col("code")) - 1.0
         n_docs = training.count()
-        labelled = training.withColumn("label", label).coalesce(math.ceil(n_docs / _MIN_DOCS_PER_TASK))
+        n_tasks = math.ceil(n_docs / _MIN_DOCS_PER_TASK)
+        labelled = training.withColumn("label", label).coalesce(n_tasks)
         estimator = LogisticRegression(
             family="multinomial",
             standardization=False,
@@ -72,4 +73,5 @@ def tf_idf(vocabulary: Vocabulary, n_docs: int) -> PipelineModel:
     counting = vectorizer(vocabulary).setOutputCol("raw_counts")
     rarity = Vectors.dense(np.log((n_docs + 1) / (vocabulary.local["df"].to_numpy() + 1)))
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="raw_counts", outputCol="weighted")
-    return PipelineModel([counting, weighting, Normalizer(inputCol="weighted", outputCol="features")])
+    scaling = Normalizer(inputCol="weighted", outputCol="features")
+    return PipelineModel([counting, weighting, scaling])

@@ -59,28 +59,32 @@ class NaiveBayesClassifier:
         documents predicts nothing.
         """
         carried = [name for name in tokenized.columns if name != "terms"]
-        n_codes = len(self.code_sizes)
-        log_priors = [math.log((n + 1) / (self.n_train + n_codes)) for n in self.code_sizes.values()]
-        evidence = unrolled("coalesce(sum(log_weights[{i}]), 0D)", n_codes).cast("array<double>")
-        scores = F.zip_with("evidence", F.lit(log_priors).cast("array<double>"), lambda a, b: a + b)
-        scored = (
-            tokenized.where(F.lit(n_codes > 0))
-            .select(*carried, F.explode_outer("terms").alias("term"))
-            .join(self._log_weights, "term", "left")
-            .groupBy(*carried)
-            .agg(evidence.alias("evidence"), F.count("log_weights").alias("n_known"))
-            .withColumn("scores", evaluated_once(scores))
-            .withColumn("gaps", F.transform("scores", lambda score: score - F.array_max("scores")))
-        )
-        best = F.array_position(F.transform("gaps", lambda gap: gap >= -TIE_MARGIN), True).cast("int")
+        gaps = F.transform("scores", lambda score: score - F.array_max("scores"))
+        is_best = F.transform("gaps", lambda gap: gap >= -TIE_MARGIN)
+        best = F.array_position(is_best, True).cast("int")
         probability = F.exp(F.element_at("gaps", best)) / array_sum(F.transform("gaps", F.exp))
-        return scored.select(
+        scored = self._scores(tokenized.where(F.lit(self.n_train > 0)), carried)
+        return scored.withColumn("gaps", gaps).select(
             *carried,
             F.element_at(code_array(self.code_sizes), best).alias("predicted"),
             probability.alias("probability"),
             "n_known",
         )
 
+    def _scores(self, tokenized: DataFrame, carried: list[str]) -> DataFrame:
+        """Per document, ``n_known`` and ``scores``: the log-probability of it and each code."""
+        sizes, n_codes = self.code_sizes.values(), len(self.code_sizes)
+        log_priors = F.lit([math.log((size + 1) / (self.n_train + n_codes)) for size in sizes])
+        evidence = unrolled("coalesce(sum(log_weights[{i}]), 0D)", n_codes).cast("array<double>")
+        scores = F.zip_with("evidence", log_priors, lambda terms, prior: terms + prior)
+        return (
+            tokenized.select(*carried, F.explode_outer("terms").alias("term"))
+            .join(self._log_weights, "term", "left")
+            .groupBy(*carried)
+            .agg(evidence.alias("evidence"), F.count("log_weights").alias("n_known"))
+            .withColumn("scores", evaluated_once(scores))
+        )
+
     @cached_property
     def _log_weights(self) -> DataFrame:
         vocabulary, n_codes = self.vocabulary, len(self.code_sizes)

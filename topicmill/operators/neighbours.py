@@ -2,15 +2,14 @@
 
 The square roots of a mixture's shares form a point on the unit sphere, and the similarity of two
 mixtures is the dot product of their points. A k-d tree over a sample cuts the sphere into cells.
-Each point first searches its own cell. That tells how far a better neighbour can be, and the point
-then visits only the cells within that distance. The sample shapes the cells, not the result.
+Each point first searches its own cell. That tells how far away a better neighbour can be, and the
+point then visits only the cells within that distance. The sample shapes the cells, not the result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,215 +18,159 @@ from pyspark.sql import functions as F
 
 from topicmill.operators import bounded
 from topicmill.operators.arrow import to_lists, to_matrix
+from topicmill.operators.kd_tree import (
+    NO_SIMILARITY,
+    POINTS_PER_LEAF,
+    RESOLUTION,
+    KdTree,
+    most_similar,
+)
 from topicmill.operators.ranking import top_per_group
 from topicmill.sources.scratch import materialize
 
 POINTS_PER_CELL = 1 << 15
-# A cell with more points or visitors than this is salted into parts.
+# A cell's residents are salted into parts of this size, and its visitors into shifts.
 ROWS_PER_GROUP = 1 << 17
-_POINTS_PER_LEAF = 768
-_SCORES_AT_ONCE = 1 << 17
 _SAMPLES_PER_CELL = 64
-# Gains in similarity below this are rounding noise and not searched for.
-_RESOLUTION = 1e-12
-_NO_SIMILARITY = -1.0
+_MIN_SAMPLES_PER_CELL = 4
 
 _FOUND = "point_id BIGINT, related_ids ARRAY<BIGINT>, similarities ARRAY<DOUBLE>"
 _FOUND_AT_HOME = f"{_FOUND}, point ARRAY<DOUBLE>, floor DOUBLE, home INT, cells ARRAY<INT>"
 
 
-@dataclass(frozen=True)
-class _Tree:
-    """A region of space: the leaf ``number``, or cut at ``cut`` on ``axis`` into two ``halves``."""
-
-    number: int
-    n_leaves: int = 1
-    axis: int = 0
-    cut: float = 0.0
-    halves: tuple[_Tree, ...] = ()
-
-    @classmethod
-    def grow(cls, points: np.ndarray, leaf_size: int, number: int = 0) -> _Tree:
-        """Cut the axis of most variance between its two clusters, until the leaves are small."""
-        if len(points) <= leaf_size:
-            return cls(number)
-        axis = int(points.var(axis=0).argmax())
-        values = points[:, axis]
-        if np.ptp(values) < _RESOLUTION:
-            return cls(number)
-        cut = (values.min() + values.max()) / 2
-        for _ in range(3):
-            cut = (values[values <= cut].mean() + values[values > cut].mean()) / 2
-        low = cls.grow(points[values <= cut], leaf_size, number)
-        high = cls.grow(points[values > cut], leaf_size, number + low.n_leaves)
-        return cls(number, low.n_leaves + high.n_leaves, axis, float(cut), (low, high))
-
-    def leaves_of(self, points: np.ndarray) -> np.ndarray:
-        """The number of the leaf that holds each point."""
-        numbers = np.full(len(points), self.number, np.int32)
-        if self.halves and len(points):
-            above = points[:, self.axis] > self.cut
-            for half, inside in zip(self.halves, (~above, above)):
-                numbers[inside] = half.leaves_of(points[inside])
-        return numbers
-
-    def reachable(self, points: np.ndarray, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the points that could find more than their floor of similarity in it."""
-        unbounded = np.tile([0.0, 1.0], (points.shape[1], 1))
-        pending = [(self, unbounded, np.arange(len(points)), np.ones(len(points)))]
-        while pending:
-            region, box, rows, ceilings = pending.pop()
-            hopeful = ceilings > floors[rows] + _RESOLUTION
-            rows, ceilings = rows[hopeful], ceilings[hopeful]
-            if len(rows) and not region.halves:
-                yield region.number, rows
-            for side, half in enumerate(region.halves if len(rows) else ()):
-                values, inner = points[rows, region.axis], box.copy()
-                inner[region.axis, 1 - side] = region.cut
-                old_gap, new_gap = (values - values.clip(*each[region.axis]) for each in (box, inner))
-                pending.append((half, inner, rows, ceilings - (new_gap**2 - old_gap**2) / 2))
-
-
-def _search(visitors: pa.Table, residents: pa.Table, width: int, n: int) -> tuple[pa.Table, np.ndarray]:
-    """Each visitor's ``n`` best residents above its ``floor``, and the floors that result."""
-    residents = residents.sort_by("point_id")
-    queries, points = (to_matrix(each["point"], width) for each in (visitors, residents))
-    ids, floors = residents["point_id"].to_numpy(), visitors["floor"].to_numpy().copy()
-    best, best_ids = np.full((len(queries), n), _NO_SIMILARITY), np.zeros((len(queries), n), np.int64)
-    tree = _Tree.grow(points, _POINTS_PER_LEAF)
-    leaves, homes = tree.leaves_of(points), tree.leaves_of(queries)
-
-    def visit(leaf: int, rows: np.ndarray) -> None:
-        members = np.flatnonzero(leaves == leaf)
-        for some in np.array_split(rows, len(rows) * len(members) // _SCORES_AT_ONCE + 1):
-            scores = queries[some] @ points[members].T
-            gaining = scores.max(axis=1) >= floors[some]
-            some, scores = some[gaining], scores[gaining]
-            found, found_ids = [best[some]], [best_ids[some]]
-            for _ in range(n):
-                top = scores.argmax(axis=1)[:, None]
-                found.append(np.take_along_axis(scores, top, 1))
-                found_ids.append(ids[members[top]])
-                np.put_along_axis(scores, top, _NO_SIMILARITY, 1)
-            merged, merged_ids = np.hstack(found), np.hstack(found_ids)
-            order = np.lexsort((merged_ids, -merged))[:, :n]
-            best[some], best_ids[some] = (np.take_along_axis(m, order, 1) for m in (merged, merged_ids))
-            floors[some] = np.maximum(floors[some], best[some, -1])
-
-    for leaf in np.unique(homes):
-        visit(leaf, np.flatnonzero(homes == leaf))
-    for leaf, rows in tree.reachable(queries, floors):
-        visit(leaf, rows[homes[rows] != leaf])
-    columns = [visitors["point_id"], to_lists(best_ids), to_lists(best)]
-    return pa.table(columns, names=["point_id", "related_ids", "similarities"]), floors
-
-
 def nearest_mixtures(mixtures: DataFrame, width: int, n: int) -> DataFrame:
     """``doc_id, rank, related_id, similarity`` for each document's ``n`` most similar others.
 
-    ``mixtures`` is a stored table of ``doc_id, shares``. Ties go to the smaller id. Documents with
-    equal shares are searched for once, and only the first ``n + 1`` of them can be anyone's answer.
+    ``mixtures`` is a stored table of ``doc_id, shares``. Ties go to the smaller id, so of any
+    number of documents with equal shares only the first ``n + 1`` take part in the search.
     """
     firsts = top_per_group(mixtures.select("doc_id", "shares"), ["shares"], ["doc_id"], n + 1)
     firsts = materialize(firsts.withColumnRenamed("doc_id", "point_id"), "points")
     points = firsts.select("point_id", F.transform("shares", F.sqrt).alias("point"))
-    answers = _best_matches(_matches(points, width, n + 1), n + 1)
-    by_mixture = materialize(firsts.where(F.col("rank") == 1).join(answers, "point_id"), "answers")
+
+    tree = _cell_tree(points, width)
+    located = materialize(_with_cells(points, tree, width), "cells")
+    at_home = materialize(_search_at_home(located, tree, width, n + 1), "home_matches")
+    abroad = _search_abroad(at_home, located, width, n + 1)
+    best = _best_matches(abroad.unionByName(at_home.select(abroad.columns)), n + 1)
+
+    answers = materialize(firsts.where(F.col("rank") == 1).join(best, "point_id"), "answers")
     others = F.slice(F.filter("matches", lambda match: match.related_id != F.col("doc_id")), 1, n)
+    rank = (F.col("position") + 1).alias("rank")
     return (
-        mixtures.join(by_mixture.select("shares", "matches"), "shares")
+        mixtures.join(answers.select("shares", "matches"), "shares")
         .select("doc_id", F.posexplode(others).alias("position", "match"))
-        .select("doc_id", (F.col("position") + 1).alias("rank"), "match.related_id", "match.similarity")
+        .select("doc_id", rank, "match.related_id", "match.similarity")
     )
 
 
-def _matches(points: DataFrame, width: int, n: int) -> DataFrame:
-    """Lists of candidates per point, which together hold its ``n`` best, itself included."""
-    tree = _cell_tree(points, width)
+def _cell_tree(points: DataFrame, width: int) -> KdTree:
+    """Cut space into enough cells for the data and the cluster, using a sample of bounded size."""
+    cores, n_points = points.sparkSession.sparkContext.defaultParallelism, points.count()
+    n_cells = max(math.ceil(n_points / POINTS_PER_CELL), min(cores, n_points // POINTS_PER_LEAF), 1)
+    size = min(n_cells * _SAMPLES_PER_CELL, bounded.MAX_LOCAL_CELLS // width)
+    sample = points.sample(min(1.0, size / max(n_points, 1)), seed=0).limit(size).toArrow()
+    leaf_size = max(size // n_cells, _MIN_SAMPLES_PER_CELL)
+    return KdTree.grow(to_matrix(sample["point"], width), leaf_size)
+
 
+def _with_cells(points: DataFrame, tree: KdTree, width: int) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             cells = tree.leaves_of(to_matrix(rows["point"], width))
             yield rows.append_column("cell", pa.array(cells))
 
-    def search_home(group: pa.Table) -> pa.Table:
-        found, floors = _search(group, group, width, n)
-        reached = list(tree.reachable(to_matrix(group["point"], width), floors))
-        cells = _cells_per_row(reached, len(floors))
-        extra = {"point": group["point"], "floor": floors, "home": group["cell"], "cells": cells}
-        return pa.table(dict(zip(found.column_names, found.columns)) | extra)
-
-    def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return _search(visitors if len(residents) else visitors[:0], residents, width, n)[0]
-
-    located = points.mapInArrow(locate, "point_id BIGINT, point ARRAY<DOUBLE>, cell INT")
-    located = materialize(located, "cells")
-    resident_parts = _parts_per_cell(located, "resident_parts")
-    residents = located.join(resident_parts, "cell").withColumn("part", _salt("resident_parts"))
-    at_home = (
-        residents.withColumn("floor", F.lit(_NO_SIMILARITY))
-        .groupBy("cell", "part")
-        .applyInArrow(search_home, _FOUND_AT_HOME)
-    )
-    at_home = materialize(at_home, "home_matches")
+    return points.mapInArrow(locate, "point_id BIGINT, point ARRAY<DOUBLE>, cell INT")
+
+
+def _search_at_home(located: DataFrame, tree: KdTree, width: int, n: int) -> DataFrame:
+    """Each point's best in its own part of its cell, and the ``cells`` that might hold better."""
+
+    def search(group: pa.Table) -> pa.Table:
+        found = _search(group, np.full(len(group), NO_SIMILARITY), group, width, n)
+        floors = to_matrix(found["similarities"], n)[:, -1]
+        visits = list(tree.reachable(to_matrix(group["point"], width), floors))
+        onward = {"floor": floors, "home": group["cell"], "cells": _cell_lists(visits, len(group))}
+        return pa.table({**found, "point": group["point"], **onward})
+
+    return _in_parts(located).groupBy("cell", "part").applyInArrow(search, _FOUND_AT_HOME)
+
+
+def _search_abroad(at_home: DataFrame, located: DataFrame, width: int, n: int) -> DataFrame:
+    """Each point's best in every other part of the cells within its reach."""
+
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        served = visitors if len(residents) else visitors.slice(length=0)
+        return pa.table(_search(served, served["floor"].to_numpy(), residents, width, n))
 
     visits = at_home.select("point_id", "point", "floor", "home", F.explode("cells").alias("cell"))
-    visitor_parts = _parts_per_cell(visits, "visitor_parts")
+    shifts, group = _groups_per_cell(visits, "n_shifts"), ["cell", "part", "shift"]
     visitors = (
-        visits.join(visitor_parts, "cell")
-        .join(resident_parts, "cell")
-        .withColumns({"shift": _salt("visitor_parts"), "part": _each("resident_parts")})
-        .where((F.col("cell") != F.col("home")) | (F.col("part") != _salt("resident_parts")))
+        visits.join(shifts, "cell")
+        .join(_groups_per_cell(located, "n_parts"), "cell")
+        .withColumns({"shift": _own("n_shifts"), "part": _each("n_parts")})
+        .where((F.col("cell") != F.col("home")) | (F.col("part") != _own("n_parts")))
+        .select(*group, "point_id", "point", "floor")
     )
-    hosts = residents.join(visitor_parts, "cell").withColumn("shift", _each("visitor_parts"))
-    group = ["cell", "part", "shift"]
-    abroad = (
-        visitors.select(*group, "point_id", "point", "floor")
-        .groupBy(group)
-        .cogroup(hosts.select(*group, "point_id", "point").groupBy(group))
-        .applyInArrow(search_abroad, _FOUND)
+    residents = (
+        _in_parts(located)
+        .join(shifts, "cell")
+        .withColumn("shift", _each("n_shifts"))
+        .select(*group, "point_id", "point")
     )
-    return abroad.unionByName(at_home.select(abroad.columns))
-
-
-def _cell_tree(points: DataFrame, width: int) -> _Tree:
-    """Cut space into enough cells for the data and the cluster, using a sample of bounded size."""
-    context, n_points = points.sparkSession.sparkContext, points.count()
-    busy_cores = min(context.defaultParallelism, n_points // _POINTS_PER_LEAF)
-    n_cells = max(math.ceil(n_points / POINTS_PER_CELL), busy_cores, 1)
-    size = min(n_cells * _SAMPLES_PER_CELL, bounded.MAX_LOCAL_CELLS // width)
-    sample = points.sample(min(1.0, size / max(n_points, 1)), seed=0).limit(size).toArrow()
-    return _Tree.grow(to_matrix(sample["point"], width), max(size // n_cells, 4))
+    return visitors.groupBy(group).cogroup(residents.groupBy(group)).applyInArrow(search, _FOUND)
 
 
-def _cells_per_row(visits: list[tuple[int, np.ndarray]], n_rows: int) -> pa.ListArray:
-    rows = np.concatenate([np.empty(0, np.intp), *(rows for _, rows in visits)])
-    cells = np.repeat([cell for cell, _ in visits], [len(rows) for _, rows in visits])
+def _search(
+    visitors: pa.Table, floors: np.ndarray, residents: pa.Table, width: int, n: int
+) -> dict[str, pa.Array]:
+    residents = residents.sort_by("point_id")
+    queries, points = to_matrix(visitors["point"], width), to_matrix(residents["point"], width)
+    positions, similarities = most_similar(queries, floors, points, n)
+    return {
+        "point_id": visitors["point_id"],
+        "related_ids": to_lists(residents["point_id"].to_numpy()[positions]),
+        "similarities": to_lists(similarities),
+    }
+
+
+def _cell_lists(visits: list[tuple[int, np.ndarray]], n_rows: int) -> pa.ListArray:
+    """Turn the rows of each cell into the cells of each row."""
+    rows = np.concatenate([np.empty(0, np.intp), *(visitors for _, visitors in visits)])
+    cells = np.repeat([cell for cell, _ in visits], [len(visitors) for _, visitors in visits])
     order = np.argsort(rows)
     offsets = np.searchsorted(rows[order], np.arange(n_rows + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), cells[order].astype(np.int32))
 
 
-def _parts_per_cell(rows: DataFrame, name: str) -> DataFrame:
-    """How many parts each cell's rows need. The tree's sample bounds the number of cells."""
-    parts = F.ceil(F.count("*") / ROWS_PER_GROUP).cast("int")
-    return F.broadcast(rows.groupBy("cell").agg(parts.alias(name)))
+def _in_parts(located: DataFrame) -> DataFrame:
+    counted = located.join(_groups_per_cell(located, "n_parts"), "cell")
+    return counted.withColumn("part", _own("n_parts"))
 
 
-def _salt(parts: str) -> Column:
-    return F.pmod(F.hash("point_id"), F.col(parts))
+def _groups_per_cell(rows: DataFrame, name: str) -> DataFrame:
+    """How many groups each cell's rows need. The tree's sample bounds the number of cells."""
+    groups = F.ceil(F.count("*") / ROWS_PER_GROUP).cast("int")
+    return F.broadcast(rows.groupBy("cell").agg(groups.alias(name)))
 
 
-def _each(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+def _own(groups: str) -> Column:
+    return F.pmod(F.hash("point_id"), F.col(groups))
+
+
+def _each(groups: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(groups) - 1))
 
 
 def _best_matches(found: DataFrame, n: int) -> DataFrame:
-    """``point_id, matches``: the best ``n`` of each point's candidates, in order."""
-    pairs = F.arrays_zip(F.col("related_ids").alias("related_id"), F.col("similarities").alias("raw"))
-    similarity = F.least(F.rint(F.col("raw") / _RESOLUTION) * _RESOLUTION, F.lit(1.0))
-    candidates = found.select("point_id", F.inline(pairs)).where(F.col("raw") > _NO_SIMILARITY)
-    scored = candidates.select("point_id", "related_id", similarity.alias("similarity"))
-    top = top_per_group(scored, ["point_id"], [F.desc("similarity"), "related_id"], n)
+    """``point_id, matches``: the best ``n`` of all that each point found, in order."""
+    pairs = F.inline(F.arrays_zip("related_ids", "similarities")).alias("related_id", "similarity")
+    without_noise = F.least(F.rint(F.col("similarity") / RESOLUTION) * RESOLUTION, F.lit(1.0))
+    candidates = (
+        found.select("point_id", pairs)
+        .where(F.col("similarity") > NO_SIMILARITY)
+        .withColumn("similarity", without_noise)
+    )
+    top = top_per_group(candidates, ["point_id"], [F.desc("similarity"), "related_id"], n)
     matches = F.sort_array(F.collect_list(F.struct("rank", "related_id", "similarity")))
     return top.groupBy("point_id").agg(matches.alias("matches"))

@@ -25,7 +25,7 @@ def drop_missing_text(documents: DataFrame) -> DataFrame:
 
 
 def with_terms(documents: DataFrame, extra_stopwords: Iterable[str] = ()) -> DataFrame:
-    """Replace ``text`` by ``terms``: its tokens without English and extra (lower-case) stop words."""
+    """Replace ``text`` by ``terms``: its tokens less English and extra (lower-case) stop words."""
     pieces = documents.withColumn("terms", token_pieces("text")).drop("text")
     stopwords = english_stopwords().union(extra_stopwords)
     return pieces.withColumn("terms", remove_stopwords("terms", stopwords))

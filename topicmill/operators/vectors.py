@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.errors import TooManyRows
-from topicmill.functions.arrays import array_sum
+from topicmill.functions.arrays import array_sum, evaluated_once
 from topicmill.operators.vocabulary import Vocabulary
 
 
@@ -25,9 +25,9 @@ def count_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     if vocabulary.local is None or vocabulary.size == 0:
         return count_vectors_by_join(documents, vocabulary.lookup("term", "term_id"))
     featured = vectorizer(vocabulary).transform(documents)
-    sparse = featured.withColumns({"features": F.unwrap_udt("features"), "n_terms": F.size("terms")})
-    vectors = sparse.withColumns(
+    vectors = featured.withColumn("features", F.unwrap_udt("features")).withColumns(
         {
+            "n_terms": F.size("terms"),
             "term_ids": F.col("features.indices"),
             "counts": F.col("features.values").cast("array<bigint>"),
         }
@@ -48,21 +48,26 @@ def vectorizer(vocabulary: Vocabulary) -> CountVectorizerModel:
 
 
 def count_vectors_by_join(documents: DataFrame, term_ids: DataFrame) -> DataFrame:
-    """As ``count_vectors``, for a table of ``term_id`` keyed by ``term`` and any group columns."""
+    """As ``count_vectors``, for a table of ``term_id`` keyed by ``term`` and any group columns.
+
+    Adaptive execution splits the join's partitions of frequent terms.
+    """
     on = [name for name in term_ids.columns if name != "term_id"]
     carried = [name for name in documents.columns if name != "terms"]
-    occurrences = documents.select(
-        *carried, F.size("terms").alias("n_terms"), F.explode_outer("terms").alias("term")
-    )
-    counted = occurrences.groupBy(*carried, "n_terms", "term").agg(F.count("*").alias("n"))
-    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "n"))
+    # In a document's sorted ids, each distinct id is a run whose length is its count.
+    places = F.transform("ids", lambda _, position: position + 1)
+    run_ends = F.filter(places, lambda end: ~F.get("ids", end).eqNullSafe(F.get("ids", end - 1)))
+    counts = F.transform("ends", lambda end, run: end - F.ifnull(F.get("ends", run - 1), F.lit(0)))
     vectors = (
-        counted.join(term_ids, on, "left")
-        .groupBy(*carried, "n_terms")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumns({"term_ids": F.col("entries.term_id"), "counts": F.col("entries.n")})
+        documents.withColumn("n_terms", F.size("terms"))
+        .select(*carried, "n_terms", F.explode_outer("terms").alias("term"))
+        .join(term_ids, on, "left")
+        .groupBy("n_terms", *carried)
+        .agg(F.sort_array(F.collect_list("term_id")).alias("ids"))
+        .withColumn("ends", evaluated_once(run_ends))
+        .withColumns({"term_ids": F.array_distinct("ids"), "counts": counts.cast("array<bigint>")})
     )
-    return _with_totals(vectors.drop("entries"))
+    return _with_totals(vectors.drop("ids", "ends"))
 
 
 def _with_totals(vectors: DataFrame) -> DataFrame:

@@ -55,8 +55,9 @@ def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     if corpus.n_docs >= 1 << 26:
         closeness = F.col("n_both").cast("decimal(13)") / F.col("partner_df").cast("decimal(24)")
     top = top_per_group(pairs, ["term_id"], [closeness.desc(), "partner"], PARTNERS_PER_TERM)
-    lift = float(corpus.n_docs) * F.col("n_both") / (F.col("df").cast("double") * F.col("partner_df"))
-    return top.join(terms, "term_id").select("term", "rank", "partner", "n_both", lift.alias("lift"))
+    df_product = F.col("df").cast("double") * F.col("partner_df")
+    lift = (float(corpus.n_docs) * F.col("n_both") / df_product).alias("lift")
+    return top.join(terms, "term_id").select("term", "rank", "partner", "n_both", lift)
 
 
 def phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,9 @@ def phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tokens = inputs.articles(spark, data_dir).select(tokenize("text").alias("tokens"))
     gapped = tokens.select(blank_stopwords("tokens", english_stopwords()).alias("gapped"))
-    pairs = F.transform("gapped", lambda term, i: F.concat(term, F.lit(" "), F.get("gapped", i + 1)))
+    pairs = F.transform(
+        "gapped", lambda term, place: F.concat(term, F.lit(" "), F.get("gapped", place + 1))
+    )
     stats = term_stats(gapped.select(F.array_compact(F.concat("gapped", pairs)).alias("terms")))
     is_pair, is_common = F.col("term").contains(" "), F.col("df") >= MIN_SHARED_DOCUMENTS
     stats = materialize(stats.where(~is_pair | is_common), "term_stats")

@@ -50,7 +50,8 @@ def classify_files(
     """Run ``classify_records`` on space-delimited files of a code and a quoted text per line."""
     records = inputs.file_documents(spark, paths, inputs.CODED).rows
     stopwords = inputs.scan_stopwords(spark, stopword_paths, extra_stopwords)
-    return classify_records(records, output_folder(spark, output_dir, "classify"), limits, stopwords)
+    folder = output_folder(spark, output_dir, "classify")
+    return classify_records(records, folder, limits, stopwords)
 
 
 def classify_records(
@@ -159,7 +160,7 @@ def save_record_classifier(
 
 
 def label_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each article a code learned from the delimited files; store ``classifier``, ``labels``."""
+    """Save a ``classifier`` of the delimited files, and its ``labels`` for all articles."""
     folder = output_folder(spark, output_dir, "label_articles")
     classifier = save_record_classifier(spark, data_dir, f"{folder}/classifier")
     return write_table(classifier.classify(inputs.articles(spark, data_dir)), folder, "labels")

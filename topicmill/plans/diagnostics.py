@@ -1,9 +1,10 @@
-"""Jobs that help to choose the settings of a topic model and to judge its topics."""
+"""Jobs that help to choose the settings of a topic model and to assess its topics."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 from typing import Any
 
@@ -11,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicmill.operators.bounded import small_table
-from topicmill.operators.corpus import prepare_corpus
+from topicmill.operators.corpus import Corpus, prepare_corpus
 from topicmill.operators.lda.em import EmTrainer
 from topicmill.operators.lda.evaluation import coherence, perplexity, topic_cosines
+from topicmill.operators.lda.model import TOP_TERMS, TopicModel
 from topicmill.operators.lda.training import fit_topics
+from topicmill.operators.ranking import top_per_group
 from topicmill.operators.vectors import vector_entries
 from topicmill.plans import inputs
 from topicmill.session import side_by_side
-from topicmill.settings import DEFAULT_EM, SHARP_TOPICS
+from topicmill.settings import DEFAULT_EM, SHARP_TOPICS, LdaSettings
+from topicmill.sources.scratch import cached
 
 
 def em_likelihood_trace(
@@ -47,14 +51,15 @@ def choose_topic_count(
     spark: SparkSession, data_dir: str, candidates: Sequence[int] = (5, 10, 20, 40)
 ) -> DataFrame:
     """Fit a model for each number of topics and mark the one that best explains held-out text."""
-    held_out = inputs.is_held_out("doc_id")
-    corpus = prepare_corpus(inputs.abstracts(spark, data_dir), inputs.DOC_KEYS, learn_from=~held_out)
+    abstracts, held_out = inputs.abstracts(spark, data_dir), inputs.is_held_out("doc_id")
+    corpus = prepare_corpus(abstracts, inputs.DOC_KEYS, learn_from=~held_out)
     training, test = corpus.where(~held_out).require_terms(), corpus.vectors.where(held_out)
 
     def held_out_perplexity(k: int) -> float | None:
         return perplexity(fit_topics(training, replace(SHARP_TOPICS, k=k)).model, test)
 
-    scores = dict(zip(candidates, side_by_side(spark, held_out_perplexity, candidates)))
+    with cached(training.vectors):
+        scores = dict(zip(candidates, side_by_side(spark, held_out_perplexity, candidates)))
     best = min(scores, key=lambda k: (scores[k] or 0, k))
     surprise = F.sum(-F.col("n") * F.log(F.col("tf") / training.n_tokens)) / F.sum("n")
     baseline = (
@@ -89,9 +94,7 @@ def prior_sweep(
     def measure(priors: tuple[float, float]) -> dict[str, Any]:
         chosen = dict(zip(("doc_concentration", "topic_concentration"), priors))
         lda = replace(DEFAULT_EM, **chosen)
-        documents = EmTrainer.from_random_start(corpus, lda).run_to(lda.max_iterations).documents(
-            ["n_tokens"]
-        )
+        documents = fit_topics(corpus, lda).trainer.documents(["n_tokens"])
         extra = lda.doc_prior - 1
         top_share = (F.array_max("topic_counts") + extra) / (F.col("n_tokens") + lda.k * extra)
         means = documents.agg(
@@ -100,7 +103,8 @@ def prior_sweep(
         )
         return {**chosen, "n_docs": corpus.n_docs, **means.first().asDict()}
 
-    rows = side_by_side(spark, measure, product(doc_concentrations, topic_concentrations))
+    with cached(corpus.vectors):
+        rows = side_by_side(spark, measure, product(doc_concentrations, topic_concentrations))
     schema = (
         "doc_concentration DOUBLE, topic_concentration DOUBLE, n_docs BIGINT, "
         "avg_log_likelihood DOUBLE, mean_top_share DOUBLE"
@@ -108,14 +112,18 @@ def prior_sweep(
     return small_table(spark, rows, schema)
 
 
+def _fit_each(corpus: Corpus, settings: Sequence[LdaSettings]) -> list[TopicModel]:
+    with cached(corpus.vectors) as vectors:
+        fits = side_by_side(vectors.sparkSession, lambda lda: fit_topics(corpus, lda), settings)
+    return [fit.model for fit in fits]
+
+
 def match_em_online_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each EM topic of the abstracts with each online topic, and mark its closest."""
     corpus = inputs.abstract_corpus(spark, data_dir)
     # EM takes smaller steps, so it gets more of them and a prior that lets documents specialise.
     settled_em = replace(DEFAULT_EM, max_iterations=20, doc_concentration=1.1)
-    em, online = side_by_side(
-        spark, lambda lda: fit_topics(corpus, lda).model, [settled_em, SHARP_TOPICS]
-    )
+    em, online = _fit_each(corpus, [settled_em, SHARP_TOPICS])
     closeness = Window.partitionBy("em_topic").orderBy(F.desc("cosine"), "online_topic")
     return (
         topic_cosines(em, online)
@@ -145,3 +153,46 @@ def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(coherence(model, corpus.vectors), "topic")
         .withColumns({"rank": rank, "n_docs": F.lit(corpus.n_docs).cast("bigint")})
     )
+
+
+def topic_stability(spark: SparkSession, data_dir: str, n_refits: int = 3) -> DataFrame:
+    """Tell the abstracts' real topics from accidents of the random start.
+
+    The model is fitted again from other seeds. Each topic gets the mean and the lowest cosine with
+    its closest counterpart in those fits.
+    """
+    corpus = inputs.abstract_corpus(spark, data_dir)
+    seeds = range(SHARP_TOPICS.seed, SHARP_TOPICS.seed + n_refits + 1)
+    model, *refits = _fit_each(corpus, [replace(SHARP_TOPICS, seed=seed) for seed in seeds])
+    cosines = [
+        topic_cosines(model, refit).withColumn("refit", F.lit(number))
+        for number, refit in enumerate(refits)
+    ]
+    agreement = (
+        reduce(DataFrame.union, cosines)
+        .groupBy(F.col("first_topic").alias("topic"), "refit")
+        .agg(F.max("cosine").alias("closest"))
+        .groupBy("topic")
+        .agg(F.avg("closest").alias("mean_cosine"), F.min("closest").alias("min_cosine"))
+    )
+    return model.top_terms().join(agreement, "topic")
+
+
+def distinctive_topic_terms(
+    spark: SparkSession, data_dir: str, weight_share: float = 0.6
+) -> DataFrame:
+    """Name each article topic by ten terms that are both heavy in it and peculiar to it.
+
+    Terms that are common everywhere head many topics by weight. ``relevance`` mixes the logarithms
+    of the weight and of its ``lift`` over the term's share of the corpus (Sievert and Shirley).
+    """
+    corpus = inputs.article_corpus(spark, data_dir)
+    model = fit_topics(corpus, SHARP_TOPICS).model
+    relevance = weight_share * F.log("weight") + (1 - weight_share) * F.log("lift")
+    scored = (
+        model.export(model.term_weights)
+        .withColumn("lift", F.col("weight") * corpus.n_tokens / F.col("tf"))
+        .withColumn("relevance", relevance)
+    )
+    top = top_per_group(scored, ["topic"], [F.desc("relevance"), "term"], TOP_TERMS)
+    return top.select("topic", "rank", "term", "weight", "lift", "relevance")

@@ -37,7 +37,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlimited_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article term that is not too common, numbered, with the share of text covered so far."""
+    """Every article term that is not too common, numbered, with the running share of the text."""
     stats, n_docs = count_terms(with_terms(inputs.articles(spark, data_dir)))
     eligible = vocabulary.filter_terms_by_df(stats, n_docs, replace(TOPIC_VOCABULARY, min_df=1))
     return assign_ids_and_coverage(eligible, vocabulary.frequency_order(), "term_id", weight="tf")
@@ -57,7 +57,8 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each abstract is inside and outside the vocabulary."""
     vectors = inputs.abstract_corpus(spark, data_dir).vectors
-    return vectors.select("doc_id", count_active_terms().alias("n_nonzero"), "n_tokens", "n_unknown")
+    n_nonzero = count_active_terms().alias("n_nonzero")
+    return vectors.select("doc_id", n_nonzero, "n_tokens", "n_unknown")
 
 
 def prepare_article_corpus(

@@ -97,7 +97,9 @@ def article_layout_audit(
     )
 
 
-def coded_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coded_file_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check each delimited file's header, and count the records that lose their code or text.
 
     The raw lines of rejected files, and of cut or textless records, go to the table ``quarantine``.

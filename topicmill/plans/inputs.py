@@ -14,11 +14,12 @@ from topicmill.operators.articles import FILE_KEYS, assemble_documents, extract_
 from topicmill.operators.coded import LINE_KEYS, RECORD_WIDTH, file_headers, parse_records
 from topicmill.operators.corpus import Corpus, prepare_corpus
 from topicmill.operators.deliveries import distinct_deliveries
+from topicmill.operators.lines import number_lines
 from topicmill.operators.stopwords import collect_stopwords
 from topicmill.operators.terms import count_terms, drop_missing_text, with_terms
 from topicmill.operators.vocabulary import Vocabulary, build_vocabulary
 from topicmill.settings import TOPIC_VOCABULARY
-from topicmill.sources.files import Paths, scan_article_files, scan_text_lines
+from topicmill.sources.files import Paths, scan_article_files, scan_lines
 from topicmill.sources.scratch import materialize
 from topicmill.sources.tables import keep_spread, read_table, read_text_table
 
@@ -135,6 +136,11 @@ def _unknown_route(route: str) -> InvalidSettings:
     return InvalidSettings(f"route must be {ARTICLES!r}, {CODED!r} or {LINES!r}, not {route!r}")
 
 
+def scan_text_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read text files as ``file_name, line_no, line``, where the name is the full path."""
+    return number_lines(scan_lines(spark, paths))
+
+
 def scan_coded_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read space-delimited files with a header as ``file_name, line_no, code, text``.
 
@@ -156,5 +162,5 @@ def scan_stopwords(
     spark: SparkSession, paths: Paths | None, more: Iterable[str] = ()
 ) -> frozenset[str]:
     """The words of stop-word files and any ``more``, in lower case. No path means no files."""
-    listed = collect_stopwords(scan_text_lines(spark, paths)) if paths else frozenset()
+    listed = collect_stopwords(scan_lines(spark, paths)) if paths else frozenset()
     return listed.union(word.lower() for word in more)

@@ -61,7 +61,12 @@ def counts(name: str, documents: str, stop_list: str = "english") -> str:
 
 
 def vocabulary(
-    name: str, counted: str, documents: str, size: int = 10_000, min_df: int = 5, max_df: float = 0.8
+    name: str,
+    counted: str,
+    documents: str,
+    size: int = 10_000,
+    min_df: int = 5,
+    max_df: float = 0.8,
 ) -> str:
     """A table of ``term_id, term, tf, df``."""
     return f"""{name} AS (

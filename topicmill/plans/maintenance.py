@@ -24,7 +24,9 @@ from topicmill.sources.scratch import materialize, output_folder
 from topicmill.sources.tables import read_table
 
 
-def merge_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the articles as the table ``collection`` and apply all deliveries to it.
 
     Each file's newest version replaces or adds it, or removes it if that version has no body. Run
@@ -55,7 +57,7 @@ def refresh_term_stats(
     both = materialize(old.join(new, "term", "full").fillna(0), "term_stats")
 
     def term_ids(side: str) -> DataFrame:
-        counts = both.select("term", F.col(f"{side}_tf").alias("tf"), F.col(f"{side}_df").alias("df"))
+        counts = both.select("term", f"{side}_tf", f"{side}_df").toDF("term", "tf", "df")
         vocabulary = build_vocabulary(*split_counts(counts), TOPIC_VOCABULARY)
         return vocabulary.lookup("term", F.col("term_id").alias(f"{side}_term_id"))
 
@@ -77,7 +79,8 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("first_week", F.min("week_start").over(Window.partitionBy("term")))
     )
     is_term = F.col("term") != EVERY_DOCUMENT
-    is_unknown, is_new = is_term & F.col("term_id").isNull(), is_term & F.col("in_articles").isNull()
+    is_unknown = is_term & F.col("term_id").isNull()
+    is_new = is_term & F.col("in_articles").isNull()
     most_used_first = F.struct(-F.col("df"), "term")
     weeks = weekly.groupBy("week_start").agg(
         F.sum(F.when(~is_term, F.col("df"))).alias("n_docs"),

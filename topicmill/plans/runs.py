@@ -72,7 +72,8 @@ class Run:
 
     def vocabulary(self, stats: DataFrame, n_docs: int) -> Vocabulary:
         """This run's vocabulary, from its route's term statistics."""
-        return build_vocabulary(stats.where(~is_listed("term", self.stopwords)), n_docs, self.limits)
+        allowed = stats.where(~is_listed("term", self.stopwords))
+        return build_vocabulary(allowed, n_docs, self.limits)
 
     def folder(self, output_dir: str) -> str:
         """Where this run's report and checkpoints go."""

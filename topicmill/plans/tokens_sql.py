@@ -30,7 +30,9 @@ TOKEN_FUNNEL = f"""
     SELECT journal, count(*) AS n_docs,
         sum(len({words("text")}))::BIGINT AS n_words,
         sum(len({tokens("text")}))::BIGINT AS n_tokens,
-        (SELECT coalesce(sum(n), 0)::BIGINT FROM article_counts WHERE journal = a.journal) AS n_terms,
-        (SELECT coalesce(sum(n), 0)::BIGINT FROM article_vectors WHERE journal = a.journal) AS n_kept
+        (SELECT coalesce(sum(n), 0)::BIGINT FROM article_counts WHERE journal = a.journal)
+            AS n_terms,
+        (SELECT coalesce(sum(n), 0)::BIGINT FROM article_vectors WHERE journal = a.journal)
+            AS n_kept
     FROM articles AS a
     GROUP BY journal"""

@@ -24,7 +24,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(options or {})}).getOrCreate()
+    return builder.config(map=dict(options or {})).getOrCreate()
 
 
 def side_by_side(

@@ -108,12 +108,12 @@ class LdaSettings:
     schedule: OnlineSchedule = OnlineSchedule()
 
     def __post_init__(self) -> None:
-        algorithm, interval = self.algorithm.lower(), self.checkpoint_interval
+        algorithm, every = self.algorithm.lower(), self.checkpoint_interval
         _require(algorithm in (EM, ONLINE), "algorithm", "'em' or 'online'", self.algorithm)
         object.__setattr__(self, "algorithm", algorithm)
         _require(self.k >= 2, "k", "2 or more", self.k)
         _require(self.max_iterations >= 0, "max_iterations", "0 or more", self.max_iterations)
-        _require(interval > 0 or interval == NEVER, "checkpoint_interval", "positive or -1", interval)
+        _require(every > 0 or every == NEVER, "checkpoint_interval", "positive or -1", every)
         floor = 1 if algorithm == EM else 0
         for name in ("doc_concentration", "topic_concentration"):
             value = getattr(self, name)

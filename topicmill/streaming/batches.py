@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,14 @@ from topicmill.sources.tables import stream_table
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
+# The ids of all deliveries so far would outgrow the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -34,14 +43,28 @@ def process_available(
 
     After a stop the last batch may come again under the same id, so ``handle`` must be repeatable.
     """
-    (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{folder}/stream_checkpoint")
         .trigger(availableNow=True)
         .foreachBatch(handle)
-        .start()
-        .awaitTermination()
     )
+    with _unless_set(stream.sparkSession, _STATE_ON_DISK):
+        query = writer.start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Lend a session the options that it lacks. A stream copies them when it starts."""
+    lent = [name for name in options if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
 
 
 def pass_over(batch: DataFrame) -> None:

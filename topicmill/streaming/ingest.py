@@ -77,5 +77,6 @@ def stream_current_articles(
         }
         return _newest_per_file(batch.withColumns(facts))
 
-    stream, table = batches.arriving_deliveries(spark, data_dir), current_articles_table(spark, folder)
+    stream = batches.arriving_deliveries(spark, data_dir)
+    table = current_articles_table(spark, folder)
     return batches.upsert_available(stream, folder, table, newest_of_batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ STREAM_SETTINGS = replace(DEFAULT_ONLINE, schedule=OnlineSchedule(offset=1.0, do
 
 # A large batch, such as a backlog, is learned in several steps, each from a part of its documents.
 MAX_STEPS_PER_BATCH = 5
-MIN_DOCS_PER_STEP = 256
+DOCS_PER_STEP = 512
 
 _VERSION = "batches"
 
@@ -74,7 +75,7 @@ class StreamLearner:
         with cached(self.model.vectorize(delivered_documents(batch))) as vectors:
             sizes = vectors.agg(F.count("*"), F.sum("n_tokens"), F.sum(count_active_terms()))
             n_docs, n_tokens, n_entries = (size or 0 for size in sizes.first())
-            n_steps = min(MAX_STEPS_PER_BATCH, max(1, n_docs // MIN_DOCS_PER_STEP)) if n_tokens else 0
+            n_steps = min(MAX_STEPS_PER_BATCH, math.ceil(n_docs / DOCS_PER_STEP))
             for step in range(n_steps):
                 topics = learn_from_batch(
                     topics,

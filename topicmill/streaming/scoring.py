@@ -51,8 +51,9 @@ def stream_topic_scores(
     model = TopicModel.load(spark, saved)
 
     def score(batch: DataFrame) -> DataFrame:
-        known, topic = F.col("n_tokens").alias("n_known"), argmax("shares").alias("topic")
-        return model.transform(delivered_documents(batch)).select("delivery_id", known, "shares", topic)
+        scored = model.transform(delivered_documents(batch))
+        n_known, topic = F.col("n_tokens").alias("n_known"), argmax("shares").alias("topic")
+        return scored.select("delivery_id", n_known, "shares", topic)
 
     return append_available(arriving_deliveries(spark, data_dir), folder, "scores", score)
 
@@ -60,7 +61,7 @@ def stream_topic_scores(
 def stream_code_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each arriving body's code, learned from the delimited files, to the table ``labels``."""
+    """Append each arriving body's code, as learned from the delimited files, to ``labels``."""
     folder = output_folder(spark, output_dir, "stream_code_labels")
     saved = f"{folder}/classifier"
     if not is_finished(spark, saved):

@@ -46,8 +46,9 @@ def stream_term_stats(
 
     def count_batch(batch: DataFrame) -> DataFrame:
         documents = with_terms(delivered_documents(batch, "modified_at"))
+        occurrences = term_occurrences(documents, ["modified_at"])
         seen = [F.min("modified_at").alias("first_seen"), F.max("modified_at").alias("last_seen")]
-        return term_occurrences(documents, ["modified_at"]).groupBy("term").agg(*frequencies(), *seen)
+        return occurrences.groupBy("term").agg(*frequencies(), *seen)
 
     stream = batches.arriving_deliveries(spark, data_dir)
     return batches.upsert_available(stream, folder, term_stats_table(spark, folder), count_batch)
