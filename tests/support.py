@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
@@ -27,6 +28,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def run_together(jobs: dict[Hashable, Callable[[], DataFrame]]) -> dict[Hashable, Future]:
+    """Run small jobs at the same time to save waiting. Each future holds a table or an error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job=job: job().toArrow()) for name, job in jobs.items()}
+
+
 def frame(rows: DataFrame) -> pd.DataFrame:
     """A Spark result as a pandas frame."""
     return rows.toArrow().to_pandas()

@@ -1,8 +1,10 @@
 """Every exact job against its SQL: on ordinary tables, on awkward ones and on empty ones."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, run_together
 from topicmill.errors import EmptyCorpus
 from topicmill.plans import (
     associations,
@@ -81,24 +83,22 @@ EXACT_JOBS = {
 NEED_DOCUMENTS = [features.prepare_article_corpus, classification.classify_coded_files]
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_ordinary_tables(spark, small_dir, job):
-    assert_same_table(job(spark, small_dir), run_sql(EXACT_JOBS[job], small_dir))
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_awkward_tables(spark, awkward_dir, job):
-    expected = run_sql(EXACT_JOBS[job], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_table(job(spark, awkward_dir), expected)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("job", [job for job in EXACT_JOBS if job not in NEED_DOCUMENTS])
-def test_empty_tables(spark, empty_dir, job):
-    assert_same_table(job(spark, empty_dir), run_sql(EXACT_JOBS[job], empty_dir))
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return run_together({job: partial(job, spark, data_dir) for job in EXACT_JOBS})
 
 
-@pytest.mark.parametrize("job", NEED_DOCUMENTS)
-def test_empty_tables_are_refused_clearly(spark, empty_dir, job):
-    with pytest.raises(EmptyCorpus, match="no documents"):
-        job(spark, empty_dir)
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_job_equals_its_sql(results, data_dir, empty_dir, job):
+    if data_dir == empty_dir and job in NEED_DOCUMENTS:
+        with pytest.raises(EmptyCorpus, match="no documents"):
+            results[job].result()
+    else:
+        expected = run_sql(EXACT_JOBS[job], data_dir)
+        assert expected.num_rows > 0 or data_dir == empty_dir
+        assert_same_table(results[job].result(), expected)

@@ -75,3 +75,11 @@ def test_held_out_codes_do_not_leak(spark, tmp_path, job):
     ]
     rows = frame(job(spark, samples.write_collection(tmp_path, {"abstracts": relabelled})))
     assert set(rows.get("candidate", rows.get("predicted"))) == {"ONLY"}
+
+
+def test_logistic_regression_without_terms_or_training_documents(spark, tmp_path, empty_dir):
+    abstracts = [(n, code, None, None, "the") for n, code in enumerate("xAABA")]
+    data_dir = samples.write_collection(tmp_path, {"abstracts": abstracts})
+    rows = frame(classification.logistic_codes(spark, data_dir)).sort_values("candidate")
+    assert list(rows.probability) == pytest.approx([0.75, 0.25], abs=0.02)
+    assert classification.logistic_codes(spark, empty_dir).isEmpty()

@@ -10,6 +10,7 @@ from topicmill.operators.corpus import Corpus, prepare_corpus
 from topicmill.operators.terms import count_terms, with_terms
 from topicmill.plans import features, inputs
 from topicmill.settings import VocabularyLimits
+from topicmill.sources.tables import read_table
 
 TEXTS = [
     "cell gene dose dose dose dose dose dose",
@@ -79,3 +80,9 @@ def test_a_prepared_corpus_can_be_opened_again(spark, tiny_dir, awkward_dir, tmp
     corpus = Corpus.load(spark, str(tmp_path))
     assert_same_table(corpus.vectors.select(rows.columns), rows)
     assert_same_table(corpus.vocabulary.table, inputs.article_vocabulary(spark, awkward_dir).table)
+
+
+def test_known_figures_of_the_document_table(spark, small_dir):
+    corpus = prepare_corpus(read_table(spark, small_dir, "documents"), ["doc_id"])
+    sizes = corpus.n_docs, corpus.vocabulary.size, corpus.n_nonzero, corpus.n_tokens
+    assert sizes == (1000, 8752, 131_046, 186_341)

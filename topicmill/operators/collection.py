@@ -96,19 +96,21 @@ def update_statistics(statistics: KeyedTable, collection: KeyedTable) -> None:
     The first load is counted in full, once. After that only the files that changed are tokenized:
     their old texts are subtracted and their new ones added.
     """
-    statistics.create(_signed_counts(collection.read(FIRST_VERSION), 1))
+    statistics.create(term_and_document_counts(with_terms(_texts(collection.read(FIRST_VERSION)))))
     counted, current = statistics.version(), collection.version()
-    if counted < current:
-        changed = collection.changed_keys(counted, current)
-        old, new = (
-            collection.read(version).join(changed, list(FILE_KEYS), "left_semi")
-            for version in (counted, current)
-        )
-        difference = _signed_counts(new, 1).unionByName(_signed_counts(old, -1))
-        statistics.upsert(_sum_per_term(difference), current)
+    if counted == current:
+        return
+    changed = collection.changed_keys(counted, current)
+
+    def changed_texts(version: int, sign: int) -> DataFrame:
+        files = collection.read(version).join(changed, list(FILE_KEYS), "left_semi")
+        return _texts(files).withColumn("sign", F.lit(sign))
+
+    texts = changed_texts(counted, -1).union(changed_texts(current, 1)).hint("rebalance")
+    counts = term_and_document_counts(with_terms(texts), ["sign"])
+    signed = counts.withColumns({name: F.col(name) * F.col("sign") for name in ("tf", "df")})
+    statistics.upsert(_sum_per_term(signed), current)
 
 
-def _signed_counts(files: DataFrame, sign: int) -> DataFrame:
-    texts = drop_missing_text(files.select(F.col("body").alias("text")))
-    counts = term_and_document_counts(with_terms(texts))
-    return counts.select("term", *((F.col(name) * sign).alias(name) for name in ("tf", "df")))
+def _texts(files: DataFrame) -> DataFrame:
+    return drop_missing_text(files.select(F.col("body").alias("text")))

@@ -48,15 +48,16 @@ def pair_counts(corpus: Corpus, min_count: int) -> DataFrame:
 
     stripes = F.array_distinct(F.transform("term_ids", lambda term_id: term_id % n_stripes))
     shard = F.pmod(F.hash(*corpus.keys), F.lit(n_shards))
-    return (
+    counts = (
         corpus.vectors.select(*corpus.keys, "term_ids", F.explode(stripes).alias("stripe"))
         .repartitionById(n_stripes * n_shards, shard * n_stripes + F.col("stripe"))
         .select("stripe", "term_ids")
         .mapInArrow(count_stripe, "term_id INT, partner_id INT, n_both BIGINT")
-        .groupBy("term_id", "partner_id")
-        .agg(F.sum("n_both").alias("n_both"))
-        .where(F.col("n_both") >= min_count)
     )
+    if n_shards == 1:
+        return counts
+    summed = counts.groupBy("term_id", "partner_id").agg(F.sum("n_both").alias("n_both"))
+    return summed.where(F.col("n_both") >= min_count)
 
 
 def _pairs(

@@ -19,7 +19,7 @@ from topicmill.operators.lda.kernels import MixtureRule, uniform_draws
 from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms
 from topicmill.operators.lda.passes import expected_term_counts, with_topic_counts
 from topicmill.settings import LdaSettings
-from topicmill.sources.scratch import materialize
+from topicmill.sources.scratch import cached, materialize
 from topicmill.sources.sinks import write_table
 
 # Beyond this many iterations, recomputing the documents' counts costs more than storing them.
@@ -75,22 +75,14 @@ class EmTrainer:
         smooth = partial(term_probabilities, prior=settings.term_prior)
         return cls(corpus.vectors, corpus.n_nonzero, start, settings.doc_prior, smooth)
 
-    def step(self) -> None:
-        """Run one iteration."""
-        depth = len(self._since_stored) + 1
-        cells = depth * self.term_counts.n_terms * self.term_counts.width
-        if depth > 1 and (depth > MAX_REPLAYED_ITERATIONS or not fits_one_machine(cells)):
-            self.store_documents()
-        self._since_stored.append(self._to_probabilities(self.term_counts))
-        self.term_counts = expected_term_counts(
-            self._vectors, self._since_stored, self._rule, self._n_entries
-        )
-        self.iteration += 1
-
     def run_to(self, iteration: int) -> EmTrainer:
         """Iterate until that many iterations are finished."""
         while self.iteration < iteration:
-            self.step()
+            if not self._can_replay_one_more():
+                self.store_documents()
+            with cached(self._vectors):
+                while self.iteration < iteration and self._can_replay_one_more():
+                    self._step()
         return self
 
     def documents(self, keep: Sequence[str] = ()) -> DataFrame:
@@ -116,5 +108,17 @@ class EmTrainer:
         """Go on from the documents' counts in a checkpoint."""
         self._rebase(self._vectors.sparkSession.read.parquet(f"{folder}/documents"))
 
+    def _step(self) -> None:
+        self._since_stored.append(self._to_probabilities(self.term_counts))
+        self.term_counts = expected_term_counts(
+            self._vectors, self._since_stored, self._rule, self._n_entries
+        )
+        self.iteration += 1
+
+    def _can_replay_one_more(self) -> bool:
+        depth = len(self._since_stored) + 1
+        cells = depth * self.term_counts.n_terms * self.term_counts.width
+        return depth == 1 or (depth <= MAX_REPLAYED_ITERATIONS and fits_one_machine(cells))
+
     def _rebase(self, stored: DataFrame) -> None:
         self._vectors, self._since_stored = stored, []

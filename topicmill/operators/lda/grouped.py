@@ -70,7 +70,8 @@ def _prepare_groups(
         terms = materialize(group_vocabularies(tokenized, [by], limits).withColumns(sizes), "terms")
         vectors = (
             count_vectors_by_join(tokenized, terms.select(by, "term", "term_id"))
-            .where(F.col("n_tokens") > 0)
+            .where(F.size("term_ids") > 0)
+            .drop("n_tokens", "n_unknown")
             .withColumn("spread", spread)
         )
         return terms, materialize(vectors, "vectors")
@@ -130,8 +131,10 @@ class _GroupTask:
 
 
 def _fit_apart(vectors: DataFrame, terms: DataFrame, task: _GroupTask) -> DataFrame:
-    groups = vectors.select(task.by, "term_ids", "counts").groupBy(task.by)
-    return groups.cogroup(terms.groupBy(task.by)).applyInArrow(
+    # Fitting costs far more than Spark expects of a byte, so it must not merge these partitions.
+    by, n_tasks = task.by, int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = vectors.select(by, "term_ids", "counts").repartition(n_tasks, by).groupBy(by)
+    return groups.cogroup(terms.repartition(n_tasks, by).groupBy(by)).applyInArrow(
         lambda own_vectors, own_terms: task.fit(own_vectors, own_terms), task.schema
     )
 

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 from pandas.util import hash_array
 
-# A block of 256 tiles of 32 terms, with its factors, stays within a core's cache.
-_TILE_WIDTH = 32
-_TILES_PER_BLOCK = 256
+# A block of this many terms, with their factors, stays within a core's cache.
+_SLOTS_PER_BLOCK = 8192
 _SMALLEST_DIVISOR = 1e-200
 
 
@@ -100,17 +99,25 @@ class _Tiles:
         return doc_factors * self.by_doc((ratios[:, None, :] @ term_factors)[:, 0])
 
 
+def _tile_width(mean_length: float) -> int:
+    """Wide tiles need fewer products, narrow ones less padding."""
+    return 8 if mean_length < 20 else 32 if mean_length < 400 else 128
+
+
 def _blocks(batch: Batch) -> Iterator[tuple[np.ndarray, _Tiles]]:
     """The positions and tiles of the documents that have terms, a cache-sized block at a time."""
     filled = np.flatnonzero(batch.lengths)
-    n_tiles, ends = -(-batch.lengths // _TILE_WIDTH), np.cumsum(batch.lengths)
-    cuts = np.flatnonzero(np.diff(np.cumsum(n_tiles[filled]) // _TILES_PER_BLOCK)) + 1
-    for docs in np.split(filled, cuts) if len(filled) else ():
+    if len(filled) == 0:
+        return
+    width = _tile_width(len(batch.terms) / len(filled))
+    n_tiles, ends = -(-batch.lengths // width), np.cumsum(batch.lengths)
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_tiles[filled]) * width // _SLOTS_PER_BLOCK)) + 1
+    for docs in np.split(filled, cuts):
         lengths, per_doc = batch.lengths[docs], n_tiles[docs]
         entries = slice(ends[docs[0]] - lengths[0], ends[docs[-1]])
-        padding = per_doc * _TILE_WIDTH - lengths
+        padding = per_doc * width - lengths
         slots = np.arange(lengths.sum()) + np.repeat(np.cumsum(padding) - padding, lengths)
-        shape = (per_doc.sum(), _TILE_WIDTH)
+        shape = (per_doc.sum(), width)
         tiles = _Tiles(per_doc, np.zeros(shape, np.intp), np.zeros(shape))
         tiles.terms.ravel()[slots] = batch.terms[entries]
         tiles.counts.ravel()[slots] = batch.counts[entries]
@@ -154,15 +161,17 @@ def _mixtures(
 
 def term_counts(batch: Batch, factors: Sequence[np.ndarray], rule: MixtureRule) -> np.ndarray:
     """Split all counts under the newest factors and sum the portions per term and topic."""
-    sums = np.zeros(factors[-1].shape[::-1])
-    for _, tiles, term_factors, topic_counts in _mixtures(batch, factors, rule):
-        doc_factors = rule.doc_factors(topic_counts)
-        used = tiles.counts > 0
-        ratios = (tiles.counts / tiles.products(term_factors, doc_factors))[used]
-        terms, lengths = tiles.terms[used], tiles.by_doc(used.sum(axis=1))
-        for topic_sums, topic_factors in zip(sums, doc_factors.T):
-            np.add.at(topic_sums, terms, ratios * np.repeat(topic_factors, lengths))
-    return sums.T * factors[-1]
+    n_terms, k = factors[-1].shape
+    doc_factors, pieces = np.zeros((len(batch.lengths), k)), [np.empty(0)]
+    for docs, tiles, term_factors, topic_counts in _mixtures(batch, factors, rule):
+        doc_factors[docs] = own_factors = rule.doc_factors(topic_counts)
+        pieces.append((tiles.counts / tiles.products(term_factors, own_factors))[tiles.counts > 0])
+    terms, ratios = batch.terms.astype(np.intp), np.concatenate(pieces)
+    sums = [
+        np.bincount(terms, ratios * np.repeat(topic_factors, batch.lengths), n_terms)
+        for topic_factors in doc_factors.T
+    ]
+    return np.column_stack(sums) * factors[-1]
 
 
 def document_counts(

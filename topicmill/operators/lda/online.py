@@ -15,6 +15,7 @@ from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms
 from topicmill.operators.lda.passes import expected_term_counts
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.settings import LdaSettings
+from topicmill.sources.scratch import cached
 
 MIXTURE_TOLERANCE = 1e-3
 _START_DEVIATION = 0.1
@@ -84,8 +85,14 @@ class OnlineTrainer:
         self.term_counts = random_posterior(corpus.vocabulary, settings)
         self._corpus, self._settings = corpus, settings
 
-    def step(self) -> None:
-        """Learn from the next mini-batch."""
+    def run_to(self, iteration: int) -> OnlineTrainer:
+        """Learn from one mini-batch after another until that many iterations are finished."""
+        with cached(self._corpus.vectors):
+            while self.iteration < iteration:
+                self._step()
+        return self
+
+    def _step(self) -> None:
         corpus, settings = self._corpus, self._settings
         fraction = settings.schedule.fraction(corpus.n_docs)
         drawn = in_mini_batch(corpus.keys, self.iteration, fraction, settings.seed)

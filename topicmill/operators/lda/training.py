@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
@@ -18,7 +17,6 @@ from topicmill.operators.lda.model import TopicModel
 from topicmill.operators.lda.online import OnlineTrainer
 from topicmill.settings import EM, NEVER, LdaSettings
 from topicmill.sources import filesystem
-from topicmill.sources.scratch import cached
 from topicmill.sources.sinks import write_table
 
 Trainer = EmTrainer | OnlineTrainer
@@ -70,19 +68,18 @@ def fit_topics(
         trainer: Trainer = EmTrainer.from_random_start(corpus, settings)
     else:
         trainer = OnlineTrainer(corpus, settings)
-    interval = settings.checkpoint_interval if checkpoint_dir else NEVER
-    if interval != NEVER:
+    last, interval, resumed_from = settings.max_iterations, settings.checkpoint_interval, 0
+    if stop_after is not None:
+        last = min(last, stop_after)
+    if checkpoint_dir and interval != NEVER:
         sizes = [corpus.n_docs, corpus.vocabulary.size, corpus.n_nonzero, corpus.n_tokens]
         identity = asdict(settings) | {"corpus": sizes}
         claim_folder(corpus.vectors.sparkSession, checkpoint_dir, identity)
         _restore_newest(trainer, checkpoint_dir)
-    resumed_from = trainer.iteration
-    last = min(settings.max_iterations, math.inf if stop_after is None else stop_after)
-    with cached(corpus.vectors):
-        while trainer.iteration < last:
-            trainer.step()
-            if interval != NEVER and trainer.iteration % interval == 0:
-                _save(trainer, checkpoint_dir)
+        resumed_from = trainer.iteration
+        for iteration in range(resumed_from + interval, last + 1, interval):
+            _save(trainer.run_to(iteration), checkpoint_dir)
+    trainer.run_to(last)
     model = TopicModel(corpus.vocabulary, trainer.term_counts, settings, corpus.extra_stopwords)
     return TopicFit(model, corpus, trainer, resumed_from)
 

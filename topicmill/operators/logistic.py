@@ -9,12 +9,11 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.errors import EmptyCorpus
 from topicmill.functions.arrays import argmax
 from topicmill.operators.codes import code_array, distinct_codes
 from topicmill.operators.vectors import vectorizer
@@ -36,10 +35,14 @@ class LogisticClassifier:
     model: LogisticRegressionModel | None
 
     def predict(self, featured: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``probabilities``, one per code, and the ``predicted`` code."""
+        """Replace ``features`` by ``probabilities``, one per code, and the ``predicted`` code.
+
+        A classifier that saw no training documents predicts nothing.
+        """
         carried = [name for name in featured.columns if name != "features"]
         if self.model is None:
-            scored = featured.select(*carried, F.array(F.lit(1.0)).alias("probabilities"))
+            certain = F.lit([1.0]).alias("probabilities")
+            scored = featured.where(F.lit(bool(self.codes))).select(*carried, certain)
         else:
             probabilities = vector_to_array(F.col("probability")).alias("probabilities")
             scored = self.model.transform(featured).select(*carried, probabilities)
@@ -50,9 +53,7 @@ def train_logistic(featured: DataFrame) -> LogisticClassifier:
     """Learn from the rows that have a ``code``. Their ``features`` should have unit length."""
     with cached(featured.where(F.col("code").isNotNull()).select("code", "features")) as training:
         codes = distinct_codes(training)
-        if not codes:
-            raise EmptyCorpus("there are no training documents with a code")
-        if len(codes) == 1:
+        if len(codes) < 2:
             return LogisticClassifier(codes, None)
         label = F.array_position(code_array(codes), F.col("code")) - 1.0
         n_docs = training.count()
@@ -68,10 +69,13 @@ def train_logistic(featured: DataFrame) -> LogisticClassifier:
         return LogisticClassifier(codes, estimator.fit(labelled))
 
 
-def tf_idf(vocabulary: Vocabulary, n_docs: int) -> PipelineModel:
-    """Stages from ``terms`` to ``features``: counts weighted by rarity, scaled to unit length."""
+def with_tf_idf(tokenized: DataFrame, vocabulary: Vocabulary, n_docs: int) -> DataFrame:
+    """Replace ``terms`` by ``features``: counts weighted by rarity, scaled to unit length."""
+    if vocabulary.size == 0:
+        return tokenized.drop("terms").withColumn("features", array_to_vector(F.lit([0.0])))
     counting = vectorizer(vocabulary).setOutputCol("raw_counts")
     rarity = Vectors.dense(np.log((n_docs + 1) / (vocabulary.local["df"].to_numpy() + 1)))
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="raw_counts", outputCol="weighted")
     scaling = Normalizer(inputCol="weighted", outputCol="features")
-    return PipelineModel([counting, weighting, scaling])
+    featured = PipelineModel([counting, weighting, scaling]).transform(tokenized)
+    return featured.drop("terms", "raw_counts", "weighted")

@@ -1,7 +1,7 @@
 """Multinomial naive Bayes with add-one smoothing of both terms and priors.
 
-Training is one aggregation of the terms by code, which yields the vocabulary too, and prediction
-is one join. So every text is read once, and no vectors are stored.
+Training is one aggregation of the terms by code, which yields the vocabulary too. So every text is
+read once, and no vectors are stored.
 """
 
 from __future__ import annotations
@@ -12,14 +12,19 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import array_sum, evaluated_once, unrolled
-from topicmill.operators.arrow import to_matrix
+from topicmill.operators.arrow import to_lists, to_matrix
 from topicmill.operators.bounded import collect_bounded
 from topicmill.operators.codes import MAX_CODES, code_array
 from topicmill.operators.terms import count_terms_by, drop_missing_text, with_terms
+from topicmill.operators.vectors import vectorizer
 from topicmill.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary, build_vocabulary
 from topicmill.session import side_by_side
 from topicmill.settings import COMPACT_VOCABULARY, VocabularyLimits
@@ -63,7 +68,10 @@ class NaiveBayesClassifier:
         is_best = F.transform("gaps", lambda gap: gap >= -TIE_MARGIN)
         best = F.array_position(is_best, True).cast("int")
         probability = F.exp(F.element_at("gaps", best)) / array_sum(F.transform("gaps", F.exp))
-        scored = self._scores(tokenized.where(F.lit(self.n_train > 0)), carried)
+        if self.vocabulary.local is not None and self.vocabulary.size > 0:
+            scored = self._scores_in_place(tokenized)
+        else:
+            scored = self._scores_by_join(tokenized.where(F.lit(self.n_train > 0)), carried)
         return scored.withColumn("gaps", gaps).select(
             *carried,
             F.element_at(code_array(self.code_sizes), best).alias("predicted"),
@@ -71,28 +79,41 @@ class NaiveBayesClassifier:
             "n_known",
         )
 
-    def _scores(self, tokenized: DataFrame, carried: list[str]) -> DataFrame:
-        """Per document, ``n_known`` and ``scores``: the log-probability of it and each code."""
+    def _scores_in_place(self, tokenized: DataFrame) -> DataFrame:
+        """Add ``n_known`` and ``scores``: the log-probability of the document with each code."""
+        scored = self._mllib_model.transform(vectorizer(self.vocabulary).transform(tokenized))
+        n_known = array_sum(F.unwrap_udt("features")["values"]).cast("bigint")
+        scores = evaluated_once(vector_to_array(F.col("rawPrediction")))
+        return scored.withColumn("n_known", n_known).withColumn("scores", scores)
+
+    @cached_property
+    def _mllib_model(self) -> NaiveBayesModel:
+        """The same model in MLlib, fitted to each code's mean document, weighted by its size."""
+        sizes = np.array(list(self.code_sizes.values()))
+        means = (to_matrix(self.vocabulary.local["code_counts"], len(sizes)) / sizes).T
+        rows = pa.table({"label": np.arange(len(sizes)), "size": sizes, "mean": to_lists(means)})
+        codes = self.vocabulary.table.sparkSession.createDataFrame(rows).coalesce(1)
+        featured = codes.withColumn("features", array_to_vector(F.col("mean")))
+        return NaiveBayes(smoothing=1.0, weightCol="size").fit(featured)
+
+    def _scores_by_join(self, tokenized: DataFrame, carried: list[str]) -> DataFrame:
+        """As ``_scores_in_place``, for a model that is empty or too large to broadcast."""
         sizes, n_codes = self.code_sizes.values(), len(self.code_sizes)
         log_priors = F.lit([math.log((size + 1) / (self.n_train + n_codes)) for size in sizes])
         evidence = unrolled("coalesce(sum(log_weights[{i}]), 0D)", n_codes).cast("array<double>")
         scores = F.zip_with("evidence", log_priors, lambda terms, prior: terms + prior)
         return (
             tokenized.select(*carried, F.explode_outer("terms").alias("term"))
-            .join(self._log_weights, "term", "left")
+            .join(self._log_weights(), "term", "left")
             .groupBy(*carried)
             .agg(evidence.alias("evidence"), F.count("log_weights").alias("n_known"))
             .withColumn("scores", evaluated_once(scores))
         )
 
-    @cached_property
     def _log_weights(self) -> DataFrame:
         vocabulary, n_codes = self.vocabulary, len(self.code_sizes)
-        if vocabulary.local is None:
-            totals = vocabulary.table.agg(unrolled("sum(code_counts[{i}])", n_codes)).first()[0]
-        else:
-            totals = to_matrix(vocabulary.local["code_counts"], max(n_codes, 1)).sum(0).tolist()
-        divisors = F.lit([float(total + vocabulary.size) for total in totals])
+        totals = vocabulary.table.agg(unrolled("ifnull(sum(code_counts[{i}]), 0)", n_codes)).first()
+        divisors = F.lit([float(total + vocabulary.size) for total in totals[0]])
         weights = F.zip_with("code_counts", divisors, lambda n, divisor: F.log((n + 1) / divisor))
         return vocabulary.lookup("term", weights.alias("log_weights"))
 
@@ -146,8 +167,9 @@ def _from_counts(
 ) -> NaiveBayesClassifier:
     sizes = dict(sorted(code_sizes.items()))
     code_counts = unrolled("sum(if(code_no = {i}, tf, 0))", len(sizes)).cast("array<bigint>")
+    code_no = F.array_position(code_array(sizes), F.col("code")) - 1
     per_term = (
-        stats.withColumn("code_no", F.array_position(code_array(sizes), F.col("code")) - 1)
+        stats.withColumn("code_no", evaluated_once(code_no))
         .groupBy("term")
         .agg(F.sum("tf").alias("tf"), F.sum("df").alias("df"), code_counts.alias("code_counts"))
     )

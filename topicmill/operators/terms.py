@@ -16,7 +16,7 @@ from topicmill.operators.stopwords import english_stopwords
 from topicmill.sources.scratch import materialize
 
 # No term is empty. Added once to each document, this stand-in's df is the number of documents.
-EVERY_DOCUMENT = ""
+_EVERY_DOCUMENT = ""
 
 
 def drop_missing_text(documents: DataFrame) -> DataFrame:
@@ -60,23 +60,34 @@ def term_stats(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def term_and_document_counts(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """As ``term_stats``, with one more row per group, for ``EVERY_DOCUMENT``."""
-    return term_stats(documents.withColumn("terms", F.array_append("terms", EVERY_DOCUMENT)), by)
+    """As ``term_stats``, with one more row per group, whose ``df`` is its number of documents."""
+    return term_stats(documents.withColumn("terms", F.array_append("terms", _EVERY_DOCUMENT)), by)
 
 
-def count_terms_by(documents: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Stored ``term_stats`` and each group's ``n_docs``, from a single pass over the documents."""
-    counts = materialize(term_and_document_counts(documents, by), "term_stats")
-    is_term = F.col("term") != EVERY_DOCUMENT
-    return counts.where(is_term), counts.where(~is_term).select(*by, F.col("df").alias("n_docs"))
+def count_terms_by(
+    documents: DataFrame, by: Sequence[str], min_df: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Stored ``term_stats`` from ``min_df`` up, and each group's ``n_docs``, in a single pass."""
+    counts = _stored_counts(documents, by, min_df)
+    sizes = counts.where(~is_term()).select(*by, F.col("df").alias("n_docs"))
+    return counts.where(is_term()), sizes
 
 
-def count_terms(documents: DataFrame) -> tuple[DataFrame, int]:
-    """Stored ``term_stats`` and the number of documents, from a single pass over them."""
-    return split_counts(materialize(term_and_document_counts(documents), "term_stats"))
+def count_terms(documents: DataFrame, min_df: int = 1) -> tuple[DataFrame, int]:
+    """Stored ``term_stats`` from ``min_df`` up, and the number of documents, in a single pass."""
+    return split_counts(_stored_counts(documents, (), min_df))
+
+
+def _stored_counts(documents: DataFrame, by: Sequence[str], min_df: int) -> DataFrame:
+    counts = term_and_document_counts(documents, by)
+    return materialize(counts.where(~is_term() | (F.col("df") >= min_df)), "term_stats")
+
+
+def is_term() -> Column:
+    """Whether a row of ``term_and_document_counts`` is about a real term."""
+    return F.col("term") != _EVERY_DOCUMENT
 
 
 def split_counts(counts: DataFrame) -> tuple[DataFrame, int]:
     """Split ungrouped ``term_and_document_counts`` into the terms and the number of documents."""
-    is_term = F.col("term") != EVERY_DOCUMENT
-    return counts.where(is_term), sum(row.df for row in counts.where(~is_term).collect())
+    return counts.where(is_term()), sum(row.df for row in counts.where(~is_term()).collect())

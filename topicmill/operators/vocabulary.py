@@ -117,7 +117,7 @@ def group_vocabularies(
     """A vocabulary for each group of tokenized documents: ``term_id, term, tf, df, n_docs``."""
     if limits.size == UNLIMITED:
         raise InvalidSettings("vocabularies per group need a limited size")
-    stats, sizes = count_terms_by(documents, by)
+    stats, sizes = count_terms_by(documents, by, limits.min_df)
     sized = bounded.lookup_join(stats, sizes, by, spread_by="term")
     eligible = filter_terms_by_df(sized, F.col("n_docs"), limits)
     top = top_per_group(eligible, by, frequency_order(), limits.size)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topicmill.operators.codes import accuracy, code_array, confusion_counts, precision_recall
 from topicmill.operators.corpus import prepare_corpus, require_terms
 from topicmill.operators.lda.training import fit_topics
-from topicmill.operators.logistic import tf_idf, train_logistic
+from topicmill.operators.logistic import train_logistic, with_tf_idf
 from topicmill.operators.naive_bayes import NaiveBayesClassifier, cross_validate, train_naive_bayes
 from topicmill.operators.terms import term_stats, with_terms
 from topicmill.operators.vocabulary import build_vocabulary
@@ -79,7 +79,10 @@ def write_predictions(
 def classify_coded_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict the code of the held-out and uncoded records of the collection's delimited files."""
+    """Predict the code of the held-out and uncoded records of the collection's delimited files.
+
+    ``classify_files`` is the same job on plain files, with its settings as arguments.
+    """
     report = classify_records(
         inputs.coded_texts(spark, data_dir),
         output_folder(spark, output_dir, "classify"),
@@ -120,16 +123,14 @@ def logistic_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(with_terms(abstracts.where(training), stopwords)) as tokenized:
         n_docs = tokenized.count()
         vocabulary = build_vocabulary(term_stats(tokenized), n_docs, COMPACT_VOCABULARY)
-        require_terms(vocabulary, n_docs)
-        features = tf_idf(vocabulary, n_docs)
-        classifier = train_logistic(features.transform(tokenized))
-    others = features.transform(with_terms(abstracts.where(~training), stopwords))
+        classifier = train_logistic(with_tf_idf(tokenized, vocabulary, n_docs))
+    others = with_tf_idf(with_terms(abstracts.where(~training), stopwords), vocabulary, n_docs)
     candidates = F.arrays_zip(
         code_array(classifier.codes).alias("candidate"), F.col("probabilities").alias("probability")
     )
     is_predicted = (F.col("candidate") == F.col("predicted")).alias("is_predicted")
     return (
-        classifier.predict(others.select("doc_id", "code", "features"))
+        classifier.predict(others)
         .select("doc_id", "code", "predicted", F.inline(candidates))
         .select("doc_id", "candidate", "code", "probability", is_predicted)
     )

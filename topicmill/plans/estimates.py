@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.terms import with_terms
 from topicmill.plans import inputs
+from topicmill.session import default_options
 from topicmill.sources.scratch import materialize
 
 # 2 ** 14 HyperLogLog registers have a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
+# By default a task holds 128 sketches, and sorts all its occurrences if it meets more groups.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
 # A term is dominant from this share of all occurrences. A sketch that tracks 40,000 terms
 # overcounts by less than 0.00006 of them.
@@ -40,7 +43,9 @@ def _total(name: str) -> Column:
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different terms each journal uses, and all together (journal null)."""
-    journals = materialize(_term_sketches(inputs.articles(spark, data_dir), "journal"), "sketches")
+    articles = inputs.articles(spark, data_dir)
+    with default_options(spark, _MANY_SKETCHES):
+        journals = materialize(_term_sketches(articles, "journal"), "sketches")
     total = journals.agg(
         _total("n_docs"), _total("n_terms"), F.hll_union_agg("sketch").alias("sketch")
     )

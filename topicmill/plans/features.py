@@ -24,8 +24,8 @@ def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_df_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of the coded texts that are in 2 documents or more, and in 90% or fewer."""
-    stopwords = inputs.extra_stopwords(spark, data_dir)
-    stats, n_docs = count_terms(with_terms(inputs.coded_texts(spark, data_dir), stopwords))
+    texts = with_terms(inputs.coded_texts(spark, data_dir), inputs.extra_stopwords(spark, data_dir))
+    stats, n_docs = count_terms(texts, COMPACT_VOCABULARY.min_df)
     return vocabulary.filter_terms_by_df(stats, n_docs, COMPACT_VOCABULARY)
 
 

@@ -28,7 +28,10 @@ _SOURCE_COLUMNS = {"journal": "string", "file_name": "string", "line_no": "int",
 
 
 def scan_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered lines of every delivered file that is not hidden."""
+    """The numbered lines of every delivered file that is not hidden.
+
+    ``inputs.scan_text_lines`` reads the same lines from a file, folder or glob.
+    """
     return delivered_lines(inputs.deliveries(spark, data_dir))
 
 
@@ -49,7 +52,10 @@ def article_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code and text of each record in the delimited files that have a two-field header."""
+    """The code and text of each record in the delimited files that have a two-field header.
+
+    ``inputs.scan_coded_files`` reads the same records from plain files.
+    """
     return inputs.records(spark, data_dir)
 
 

@@ -91,7 +91,7 @@ def extra_stopwords(spark: SparkSession, data_dir: str) -> frozenset[str]:
 
 def article_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     """The vocabulary of ``article_corpus``, without the work of making its vectors."""
-    stats, n_docs = count_terms(with_terms(articles(spark, data_dir)))
+    stats, n_docs = count_terms(with_terms(articles(spark, data_dir)), TOPIC_VOCABULARY.min_df)
     return build_vocabulary(stats, n_docs, TOPIC_VOCABULARY)
 
 

@@ -9,8 +9,8 @@ from topicmill.functions.dates import utc_date, week_start
 from topicmill.operators import collection
 from topicmill.operators.deliveries import delivered_documents
 from topicmill.operators.terms import (
-    EVERY_DOCUMENT,
     count_terms,
+    is_term,
     split_counts,
     term_and_document_counts,
     with_terms,
@@ -62,7 +62,7 @@ def refresh_term_stats(
         return vocabulary.lookup("term", F.col("term_id").alias(f"{side}_term_id"))
 
     old_ids, new_ids = side_by_side(spark, term_ids, ["old", "new"])
-    terms = both.where(F.col("term") != EVERY_DOCUMENT)
+    terms = both.where(is_term())
     return terms.join(old_ids, "term", "left").join(new_ids, "term", "left")
 
 
@@ -78,13 +78,12 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(known.select("term", F.lit(True).alias("in_articles")), "term", "left")
         .withColumn("first_week", F.min("week_start").over(Window.partitionBy("term")))
     )
-    is_term = F.col("term") != EVERY_DOCUMENT
-    is_unknown = is_term & F.col("term_id").isNull()
-    is_new = is_term & F.col("in_articles").isNull()
+    is_unknown = is_term() & F.col("term_id").isNull()
+    is_new = is_term() & F.col("in_articles").isNull()
     most_used_first = F.struct(-F.col("df"), "term")
     weeks = weekly.groupBy("week_start").agg(
-        F.sum(F.when(~is_term, F.col("df"))).alias("n_docs"),
-        F.sum(F.when(is_term, F.col("tf")).otherwise(0)).alias("n_terms"),
+        F.sum(F.when(~is_term(), F.col("df"))).alias("n_docs"),
+        F.sum(F.when(is_term(), F.col("tf")).otherwise(0)).alias("n_terms"),
         F.sum(F.when(is_unknown, F.col("tf")).otherwise(0)).alias("n_unknown"),
         F.count_if(is_new & (F.col("week_start") == F.col("first_week"))).alias("n_new_terms"),
         F.min(F.when(is_new, most_used_first))["term"].alias("top_new_term"),

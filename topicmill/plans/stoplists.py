@@ -19,7 +19,10 @@ JOURNALS_PER_CANDIDATE_USE = 2
 
 
 def stopword_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that each stop-word file lists, as written, and how often."""
+    """The words that each stop-word file lists, as written, and how often.
+
+    ``inputs.scan_stopwords`` reads the words of plain files by the same rule.
+    """
     listed = stopwords.listed_words(read_table(spark, data_dir, "stopword_lines"))
     return listed.groupBy("file_name", "word").agg(F.count("*").alias("n"))
 

@@ -1,9 +1,10 @@
-"""Starting a session, and running independent jobs side by side in it."""
+"""Starting and tuning a session, and running independent jobs side by side in it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,19 @@ def build_session(
     return builder.config(map=dict(options or {})).getOrCreate()
 
 
+@contextmanager
+def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Give a session, for one step, those of the options that its owner has not set."""
+    lent = [name for name in options if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

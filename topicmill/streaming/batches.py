@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicmill.operators.bounded import small_table
 from topicmill.operators.deliveries import distinct_deliveries
+from topicmill.session import default_options
 from topicmill.sources import filesystem
 from topicmill.sources.keyed_table import KeyedTable
 from topicmill.sources.tables import stream_table
@@ -49,24 +49,11 @@ def process_available(
         .trigger(availableNow=True)
         .foreachBatch(handle)
     )
-    with _unless_set(stream.sparkSession, _STATE_ON_DISK):
+    with default_options(stream.sparkSession, _STATE_ON_DISK):
         query = writer.start()
     query.awaitTermination()
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Lend a session the options that it lacks. A stream copies them when it starts."""
-    lent = [name for name in options if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
-
-
 def pass_over(batch: DataFrame) -> None:
     """Read a batch that needs no work, which Spark requires in order to commit its state."""
     batch.write.format("noop").mode("append").save()
