@@ -94,7 +94,8 @@ class NaiveBayesClassifier:
         rows = pa.table({"label": np.arange(len(sizes)), "size": sizes, "mean": to_lists(means)})
         codes = self.vocabulary.table.sparkSession.createDataFrame(rows).coalesce(1)
         featured = codes.withColumn("features", array_to_vector(F.col("mean")))
-        return NaiveBayes(smoothing=1.0, weightCol="size").fit(featured)
+        scores_only = {"predictionCol": "", "probabilityCol": ""}
+        return NaiveBayes(smoothing=1.0, weightCol="size", **scores_only).fit(featured)
 
     def _scores_by_join(self, tokenized: DataFrame, carried: list[str]) -> DataFrame:
         """As ``_scores_in_place``, for a model that is empty or too large to broadcast."""

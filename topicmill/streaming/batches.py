@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,7 +35,14 @@ def arriving_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     There is no watermark, because no delivery is too late to count. The state is one id each.
     """
     stream = stream_table(spark, data_dir, "article_deliveries", MAX_BYTES_PER_BATCH)
-    return distinct_deliveries(stream)
+    return distinct_deliveries(stream.mapInArrow(_drop_nearby_copies, stream.schema))
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream, Spark would shuffle every copy of a delivery to the one task with its id."""
+    for rows in batches:
+        _, firsts = np.unique(rows["delivery_id"], return_index=True)
+        yield rows if len(firsts) == len(rows) else rows.take(firsts)
 
 
 def process_available(
