@@ -11,7 +11,7 @@ from topicmill.operators import vocabulary
 from topicmill.operators.codes import code_array
 from topicmill.operators.naive_bayes import NaiveBayesClassifier, train_naive_bayes
 from topicmill.operators.terms import with_terms
-from topicmill.operators.vectors import vectorizer
+from topicmill.operators.vectors import count_vectors, vectorizer
 from topicmill.plans import classification, classification_sql, inputs
 
 
@@ -83,3 +83,10 @@ def test_logistic_regression_without_terms_or_training_documents(spark, tmp_path
     rows = frame(classification.logistic_codes(spark, data_dir)).sort_values("candidate")
     assert list(rows.probability) == pytest.approx([0.75, 0.25], abs=0.02)
     assert classification.logistic_codes(spark, empty_dir).isEmpty()
+
+
+def test_filtering_the_result_does_not_expose_null_texts_to_mllib(spark, awkward_dir):
+    assert classification.logistic_codes(spark, awkward_dir).where("is_predicted").count() > 0
+    tokenized = with_terms(inputs.abstracts(spark, awkward_dir))
+    vectors = count_vectors(tokenized, inputs.article_vocabulary(spark, awkward_dir))
+    assert vectors.where("get(term_ids, 0) IS NOT NULL").count() > 0

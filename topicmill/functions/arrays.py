@@ -27,6 +27,7 @@ def unrolled(element: str, width: int) -> Column:
 def evaluated_once(expensive: Column) -> Column:
     """The same value, made by a generator so that later filters do not compute it again.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it.
+    Spark pushes a filter below a projection by copying the projected expressions into it. There
+    they may also meet the very nulls that an earlier filter was meant to keep from them.
     """
     return F.explode(F.array(expensive))

@@ -14,7 +14,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import argmax
+from topicmill.functions.arrays import argmax, evaluated_once
 from topicmill.operators.codes import code_array, distinct_codes
 from topicmill.operators.vectors import vectorizer
 from topicmill.operators.vocabulary import Vocabulary
@@ -44,8 +44,8 @@ class LogisticClassifier:
             certain = F.lit([1.0]).alias("probabilities")
             scored = featured.where(F.lit(bool(self.codes))).select(*carried, certain)
         else:
-            probabilities = vector_to_array(F.col("probability")).alias("probabilities")
-            scored = self.model.transform(featured).select(*carried, probabilities)
+            chances = evaluated_once(vector_to_array(F.col("probability")))
+            scored = self.model.transform(featured).select(*carried, chances.alias("probabilities"))
         return scored.withColumn("predicted", code_array(self.codes)[argmax("probabilities")])
 
 

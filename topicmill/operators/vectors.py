@@ -25,7 +25,7 @@ def count_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     if vocabulary.local is None or vocabulary.size == 0:
         return count_vectors_by_join(documents, vocabulary.lookup("term", "term_id"))
     featured = vectorizer(vocabulary).transform(documents)
-    vectors = featured.withColumn("features", F.unwrap_udt("features")).withColumns(
+    vectors = featured.withColumn("features", evaluated_once(F.unwrap_udt("features"))).withColumns(
         {
             "n_terms": F.size("terms"),
             "term_ids": F.col("features.indices"),
