@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
 import io
 import math
 import os
 from collections.abc import Callable, Hashable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from functools import partial
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -34,6 +37,26 @@ def run_together(jobs: dict[Hashable, Callable[[], DataFrame]]) -> dict[Hashable
         return {name: pool.submit(lambda job=job: job().toArrow()) for name, job in jobs.items()}
 
 
+class FinishedJobs:
+    """The results of some jobs that ran together on one collection, and the folders they wrote."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: Path, jobs: list) -> None:
+        def call(job: Callable) -> Callable[[], DataFrame]:
+            writes = "output_dir" in inspect.signature(job).parameters
+            return partial(job, spark, data_dir, *([str(self.folder(job))] if writes else []))
+
+        self._root = root
+        self._results = run_together({job: call(job) for job in jobs})
+
+    def rows(self, job: Callable) -> pd.DataFrame:
+        """What a job returned, or the error that it raised."""
+        return self._results[job].result().to_pandas()
+
+    def folder(self, job: Callable) -> Path:
+        """Where a job stored its tables."""
+        return self._root / job.__name__
+
+
 def frame(rows: DataFrame) -> pd.DataFrame:
     """A Spark result as a pandas frame."""
     return rows.toArrow().to_pandas()

@@ -10,7 +10,7 @@ from topicmill.cli import main
 from topicmill.errors import EmptyCorpus, InvalidInput, InvalidSettings
 from topicmill.functions.paths import matches_glob
 from topicmill.operators.articles import select_files
-from topicmill.plans import inputs, stoplists
+from topicmill.plans import ingest, inputs, stoplists
 from topicmill.plans.classification import classify_files
 from topicmill.plans.topics import model_files, write_topic_report
 from topicmill.settings import LdaSettings, VocabularyLimits
@@ -166,6 +166,20 @@ def test_jobs_on_files_fail_clearly(spark, library, tmp_path):
         classify_files(spark, write(tmp_path / "uncoded.csv", 'code text\n"" "wave"'))
 
 
+def test_imported_tables_hold_the_documents_of_their_files(spark, library, tmp_path):
+    data_dir, articles = str(tmp_path), str(library / "articles")
+    assert main(["import", articles, "--output", data_dir]) == 0
+    from_files = inputs.file_documents(spark, articles, "articles").rows.drop("path")
+    assert_same_table(inputs.articles(spark, data_dir), from_files)
+
+    assert main(["import", f"{articles}/Beta", "--output", data_dir]) == 1
+    assert inputs.articles(spark, data_dir).count() == 24
+    with pytest.raises(InvalidInput, match="3 files would share"):
+        ingest.import_files(spark, articles, data_dir, "coded_lines")
+    ingest.import_files(spark, str(library / "coded"), data_dir, "coded_lines")
+    assert inputs.coded_texts(spark, data_dir).count() == 31
+
+
 def test_command_line(spark, library, tmp_path, capsys):
     articles, output = str(library / "articles"), ["--output", str(tmp_path)]
     assert main(["topics", articles, *output, "--k", "2", "--max-iterations", "1"]) == 0

@@ -2,11 +2,26 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from tests.support import frame, run_sql
+from tests.support import FinishedJobs, frame, run_sql
 from topicmill.plans import features_sql, mixtures
 
 
+@pytest.fixture(scope="module")
+def finished(spark, small_dir, tmp_path_factory):
+    jobs = [
+        mixtures.document_topic_mixtures,
+        mixtures.top_documents_per_topic,
+        mixtures.journal_topic_shares,
+        mixtures.topic_trends,
+        mixtures.topic_code_agreement,
+        mixtures.related_abstracts,
+        mixtures.score_with_saved_model,
+    ]
+    return FinishedJobs(spark, small_dir, tmp_path_factory.mktemp("jobs"), jobs)
+
+
 def stored_mixtures(folder):
     rows = pd.read_parquet(folder / "mixtures")
     rows = rows[rows.n_tokens > 0].reset_index(drop=True)
@@ -19,8 +34,9 @@ def gain_over_commonest_code(rows, data_dir):
     return (table.max(axis=1).sum() - table.sum().max()) / table.sum().sum()
 
 
-def test_main_topics_follow_the_codes(spark, small_dir, tmp_path):
-    rows = frame(mixtures.document_topic_mixtures(spark, small_dir, str(tmp_path)))
+def test_main_topics_follow_the_codes(finished, small_dir):
+    rows = finished.rows(mixtures.document_topic_mixtures)
+    folder = finished.folder(mixtures.document_topic_mixtures)
     sizes = run_sql(features_sql.ACTIVE_TERM_COUNTS, small_dir).to_pandas()
     main = rows[rows.is_main]
     assert len(rows) == 20 * len(sizes)
@@ -29,21 +45,23 @@ def test_main_topics_follow_the_codes(spark, small_dir, tmp_path):
     assert np.allclose(rows[rows.n_tokens == 0].share, 0.05)
     assert set(main[main.n_tokens == 0].topic) == {0}
     assert gain_over_commonest_code(main, small_dir) >= 0.2
-    assert len(pd.read_parquet(tmp_path / "topics")) == 200
+    assert len(pd.read_parquet(folder / "topics")) == 200
 
 
-def test_top_documents(spark, small_dir, tmp_path):
-    rows = frame(mixtures.top_documents_per_topic(spark, small_dir, str(tmp_path)))
-    documents, shares = stored_mixtures(tmp_path)
+def test_top_documents(finished):
+    rows = finished.rows(mixtures.top_documents_per_topic)
+    folder = finished.folder(mixtures.top_documents_per_topic)
+    documents, shares = stored_mixtures(folder)
     for topic in range(20):
         expected = [doc_id for _, doc_id in sorted(zip(-shares[topic], documents.doc_id))[:10]]
         assert list(rows[rows.topic == topic].sort_values("rank").doc_id) == expected
     assert pd.crosstab(rows.topic, rows.code).max(axis=1).sum() >= 0.55 * rows.code.count()
 
 
-def test_journal_shares(spark, small_dir, tmp_path):
-    rows = frame(mixtures.journal_topic_shares(spark, small_dir, str(tmp_path)))
-    documents, shares = stored_mixtures(tmp_path)
+def test_journal_shares(finished):
+    rows = finished.rows(mixtures.journal_topic_shares)
+    folder = finished.folder(mixtures.journal_topic_shares)
+    documents, shares = stored_mixtures(folder)
     wide = rows.pivot(index="journal", columns="topic")
     assert np.allclose(wide.mean_share, shares.groupby(documents.journal).mean())
     is_main = pd.DataFrame(np.eye(20)[shares.idxmax(axis=1)])
@@ -51,18 +69,20 @@ def test_journal_shares(spark, small_dir, tmp_path):
     assert (wide.mean_share[wide.n_docs[0] >= 5].max(axis=1) > 0.15).mean() > 0.5
 
 
-def test_topic_trends(spark, small_dir, tmp_path):
-    rows = frame(mixtures.topic_trends(spark, small_dir, str(tmp_path)))
-    documents, shares = stored_mixtures(tmp_path)
+def test_topic_trends(finished):
+    rows = finished.rows(mixtures.topic_trends)
+    folder = finished.folder(mixtures.topic_trends)
+    documents, shares = stored_mixtures(folder)
     means = shares.groupby(pd.to_datetime(documents.published).dt.year).mean()
     wide = rows.pivot(index="pub_year", columns="topic")
     assert np.allclose(wide.mean_share, means)
     assert np.allclose(wide.slope, np.polyfit(means.index, means, 1)[0])
 
 
-def test_agreement_with_codes(spark, small_dir, tmp_path):
-    rows = frame(mixtures.topic_code_agreement(spark, small_dir, str(tmp_path)))
-    documents, shares = stored_mixtures(tmp_path)
+def test_agreement_with_codes(finished):
+    rows = finished.rows(mixtures.topic_code_agreement)
+    folder = finished.folder(mixtures.topic_code_agreement)
+    documents, shares = stored_mixtures(folder)
     table = pd.crosstab(documents.code, shares.idxmax(axis=1))
     table = table.reindex(columns=range(20), fill_value=0)
     wide = rows.pivot(index="code", columns="topic")
@@ -71,9 +91,10 @@ def test_agreement_with_codes(spark, small_dir, tmp_path):
     assert np.allclose(rows.purity, table.max().sum() / table.sum().sum())
 
 
-def test_related_abstracts_are_the_true_nearest(spark, small_dir, tmp_path):
-    rows = frame(mixtures.related_abstracts(spark, small_dir, str(tmp_path)))
-    documents, shares = stored_mixtures(tmp_path)
+def test_related_abstracts_are_the_true_nearest(finished):
+    rows = finished.rows(mixtures.related_abstracts)
+    folder = finished.folder(mixtures.related_abstracts)
+    documents, shares = stored_mixtures(folder)
     similarities = np.sqrt(shares.values) @ np.sqrt(shares.values).T
     np.fill_diagonal(similarities, -1)
     found = rows.pivot(index="doc_id", columns="rank").similarity.loc[documents.doc_id]
@@ -92,8 +113,8 @@ def test_word_assignments(spark, awkward_dir, tmp_path):
     assert sorted(zip(rows.doc_id, rows.n)) == sorted(zip(counts.doc_id, counts.n))
 
 
-def test_a_model_of_the_articles_sorts_the_abstracts(spark, small_dir):
-    rows = frame(mixtures.score_with_saved_model(spark, small_dir))
+def test_a_model_of_the_articles_sorts_the_abstracts(finished, small_dir):
+    rows = finished.rows(mixtures.score_with_saved_model)
     sizes = run_sql(features_sql.ACTIVE_TERM_COUNTS, small_dir).to_pandas()
     lengths = dict(zip(sizes.doc_id, sizes.n_tokens + sizes.n_unknown))
     assert dict(zip(rows.doc_id, rows.n_known + rows.n_unknown)) == lengths

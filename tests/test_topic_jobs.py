@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support import assert_same_table, frame, run_sql
+from tests.support import FinishedJobs, assert_same_table, frame, run_sql
 from topicmill.errors import EmptyCorpus
 from topicmill.operators.lda.model import TopicModel
 from topicmill.plans import diagnostics, features_sql, inputs, inputs_sql, runs, runs_sql, topics
@@ -25,6 +25,23 @@ TOPIC_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def finished(spark, small_dir, tmp_path_factory):
+    jobs = [
+        *(job for job, _, _ in TOPIC_JOBS),
+        topics.per_journal_topics,
+        topics.em_topic_term_counts,
+        topics.online_topic_term_weights,
+        diagnostics.em_likelihood_trace,
+        diagnostics.choose_topic_count,
+        diagnostics.prior_sweep,
+        diagnostics.match_em_online_topics,
+        diagnostics.topic_coherence,
+        diagnostics.distinctive_topic_terms,
+    ]
+    return FinishedJobs(spark, small_dir, tmp_path_factory.mktemp("jobs"), jobs)
+
+
 def vocabulary_of(documents, stop_list, data_dir):
     sql = f"""
         WITH {inputs_sql.STOP_LISTS}, {inputs_sql.ARTICLES}, {inputs_sql.RECORDS},
@@ -45,8 +62,9 @@ def assert_well_formed(rows, k, n_terms):
 @pytest.mark.parametrize(
     "job, documents, stop_list", TOPIC_JOBS, ids=[job.__name__ for job, _, _ in TOPIC_JOBS]
 )
-def test_topic_report(spark, small_dir, tmp_path, job, documents, stop_list):
-    rows = frame(job(spark, small_dir, str(tmp_path)))
+def test_topic_report(finished, spark, small_dir, job, documents, stop_list):
+    rows = finished.rows(job)
+    folder = finished.folder(job)
     terms = vocabulary_of(documents, stop_list, small_dir)
     assert_well_formed(rows, 20, len(terms))
     assert set(rows.term) <= set(terms.term) and rows.term.nunique() > 10
@@ -56,8 +74,8 @@ def test_topic_report(spark, small_dir, tmp_path, job, documents, stop_list):
     if "avg_log_likelihood" in rows:
         one_topic = (terms.tf * np.log(terms.tf / terms.tf.sum())).sum() / terms.n_docs[0]
         assert 1.02 * one_topic <= rows.avg_log_likelihood[0] < 0
-    assert spark.read.parquet(f"{tmp_path}/summary").first().n_tokens == terms.tf.sum()
-    assert spark.read.parquet(f"{tmp_path}/topics").count() == len(rows)
+    assert spark.read.parquet(f"{folder}/summary").first().n_tokens == terms.tf.sum()
+    assert spark.read.parquet(f"{folder}/topics").count() == len(rows)
 
 
 @pytest.mark.parametrize("job", [job for job, _, _ in TOPIC_JOBS])
@@ -77,8 +95,8 @@ def test_two_starts_equal_one(spark, tiny_dir):
     assert row.avg_log_likelihood == pytest.approx(unbroken.avg_log_likelihood)
 
 
-def test_per_journal_topics(spark, small_dir):
-    rows = frame(topics.per_journal_topics(spark, small_dir))
+def test_per_journal_topics(finished, small_dir):
+    rows = finished.rows(topics.per_journal_topics)
     vocabularies = run_sql(features_sql.JOURNAL_VOCABULARIES, small_dir).to_pandas()
     assert set(rows.journal) == set(vocabularies.journal)
     for journal, terms in vocabularies.groupby("journal"):
@@ -89,21 +107,23 @@ def test_per_journal_topics(spark, small_dir):
         assert own[own["rank"] == 1].topic_tokens.sum() == pytest.approx(terms.tf.sum())
 
 
-def test_expected_counts_add_up_to_term_frequencies(spark, small_dir, tmp_path):
-    rows = frame(topics.em_topic_term_counts(spark, small_dir, str(tmp_path)))
+def test_expected_counts_add_up_to_term_frequencies(finished, spark, small_dir):
+    rows = finished.rows(topics.em_topic_term_counts)
+    folder = finished.folder(topics.em_topic_term_counts)
     terms = run_sql(features_sql.BUILD_VOCABULARY, small_dir).to_pandas().set_index("term")
     assert len(rows) == 20 * len(terms) and rows.expected_count.min() >= 0
     assert np.allclose(rows.groupby("term").expected_count.sum()[terms.index], terms.tf, rtol=1e-9)
-    assert TopicModel.load(spark, f"{tmp_path}/model").settings.doc_concentration == 3.5
+    assert TopicModel.load(spark, f"{folder}/model").settings.doc_concentration == 3.5
 
 
-def test_online_weights_are_distributions_that_follow_the_corpus(spark, small_dir, tmp_path):
-    rows = frame(topics.online_topic_term_weights(spark, small_dir, str(tmp_path)))
+def test_online_weights_are_distributions_that_follow_the_corpus(finished, spark):
+    rows = finished.rows(topics.online_topic_term_weights)
+    folder = finished.folder(topics.online_topic_term_weights)
     assert rows.weight.min() > 0
     assert list(rows.groupby("topic").weight.sum()) == pytest.approx([1] * 20)
     means = rows.groupby("term")[["tf", "weight"]].mean()
     assert means.tf.corr(means.weight) >= 0.5
-    assert TopicModel.load(spark, f"{tmp_path}/model").settings.term_prior == 0.01
+    assert TopicModel.load(spark, f"{folder}/model").settings.term_prior == 0.01
 
 
 def test_requested_runs_are_fitted_once_and_refusals_explained(
@@ -132,28 +152,28 @@ def test_no_requested_runs(spark, empty_dir):
     assert runs.requested_run_topics(spark, empty_dir).isEmpty()
 
 
-def test_likelihood_trace(spark, small_dir):
-    rows = frame(diagnostics.em_likelihood_trace(spark, small_dir)).sort_values("iteration")
+def test_likelihood_trace(finished):
+    rows = finished.rows(diagnostics.em_likelihood_trace).sort_values("iteration")
     assert list(rows.iteration) == [10, 20, 30, 40, 50]
     assert rows.avg_log_likelihood.is_monotonic_increasing
     assert 0.97 * rows.one_topic_value.iloc[0] <= rows.avg_log_likelihood.iloc[-1] < 0
 
 
-def test_choose_topic_count(spark, small_dir):
-    rows = frame(diagnostics.choose_topic_count(spark, small_dir)).sort_values("perplexity")
+def test_choose_topic_count(finished):
+    rows = finished.rows(diagnostics.choose_topic_count).sort_values("perplexity")
     assert sorted(rows.k) == [5, 10, 20, 40] and list(rows.is_best) == [True, False, False, False]
     assert 1 <= rows.perplexity.iloc[0] <= 0.9 * rows.one_topic_perplexity.iloc[0]
 
 
-def test_a_smaller_document_prior_gives_sharper_mixtures(spark, small_dir):
-    rows = frame(diagnostics.prior_sweep(spark, small_dir))
+def test_a_smaller_document_prior_gives_sharper_mixtures(finished):
+    rows = finished.rows(diagnostics.prior_sweep)
     assert len(rows) == 4 and (rows.avg_log_likelihood < 0).all()
     shares = rows.pivot(index="topic_concentration", columns="doc_concentration").mean_top_share
     assert ((0.05 < shares[3.5]) & (shares[3.5] < shares[1.1]) & (shares[1.1] < 1)).all()
 
 
-def test_matched_topics_share_terms(spark, small_dir):
-    rows = frame(diagnostics.match_em_online_topics(spark, small_dir))
+def test_matched_topics_share_terms(finished):
+    rows = finished.rows(diagnostics.match_em_online_topics)
     assert len(rows) == 400 and rows.cosine.between(0, 1).all()
     assert set(rows.index[rows.is_best]) == set(rows.groupby("em_topic").cosine.idxmax())
     shared = [len(set(em) & set(online)) for em, online in zip(rows.em_terms, rows.online_terms)]
@@ -161,8 +181,8 @@ def test_matched_topics_share_terms(spark, small_dir):
     assert rows[rows.is_best].n_shared.mean() > 2 * rows[~rows.is_best].n_shared.mean()
 
 
-def test_coherence_equals_a_count_by_hand(spark, small_dir):
-    rows = frame(diagnostics.topic_coherence(spark, small_dir)).sort_values("rank")
+def test_coherence_equals_a_count_by_hand(finished, small_dir):
+    rows = finished.rows(diagnostics.topic_coherence).sort_values("rank")
     sql = f"""
         WITH {inputs_sql.ENGLISH}, {inputs_sql.ARTICLE_CORPUS}
         SELECT term, list(journal || '/' || file_name) AS files
@@ -181,8 +201,8 @@ def test_some_topics_come_back_from_every_seed(spark, small_dir):
     assert 0.8 < rows.min_cosine.max() < 1
 
 
-def test_distinctive_terms_belong_to_few_topics(spark, small_dir):
-    rows = frame(diagnostics.distinctive_topic_terms(spark, small_dir)).sort_values("rank")
+def test_distinctive_terms_belong_to_few_topics(finished, small_dir):
+    rows = finished.rows(diagnostics.distinctive_topic_terms).sort_values("rank")
     terms = vocabulary_of("articles", "english", small_dir).set_index("term")
     assert np.allclose(rows.lift, rows.weight * terms.tf.sum() / terms.tf[rows.term].values)
     assert rows.groupby("topic").relevance.is_monotonic_decreasing.all()

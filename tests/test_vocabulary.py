@@ -56,6 +56,12 @@ def test_a_zero_vector_still_counts_as_a_document(documents):
     assert tuples(corpus.vectors.where("doc_id = 4")) == [(4, [], [], 0, 1)]
 
 
+def test_every_odd_term_is_found_again_by_the_vectorizer(spark, awkward_dir):
+    everything = VocabularyLimits(-1, 1, 10**6)
+    corpus = prepare_corpus(inputs.abstracts(spark, awkward_dir), ["doc_id"], everything)
+    assert corpus.vectors.where("n_unknown > 0").isEmpty()
+
+
 def test_the_same_terms_qualify_as_in_mllib(spark, small_dir):
     tokenized = with_terms(inputs.abstracts(spark, small_dir))
     theirs = CountVectorizer(inputCol="terms", minDF=5, maxDF=0.1).fit(tokenized).vocabulary

@@ -1,4 +1,4 @@
-"""The command line for the jobs that read plain files: ``topics``, ``classify`` and ``score``."""
+"""The command line for the jobs that read plain files."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from topicmill.operators.lda.model import TOP_TERMS
 from topicmill.operators.stopwords import SCHOLARLY_STOPWORDS
 from topicmill.plans import inputs
 from topicmill.plans.classification import classify_files
+from topicmill.plans.ingest import LINE_TABLES, import_files
 from topicmill.plans.mixtures import score_files
 from topicmill.plans.topics import TopicReport, model_files
 from topicmill.session import build_session
@@ -85,6 +86,10 @@ def _run_score(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"n_docs: {scores.count()}"
 
 
+def _run_import(spark: SparkSession, options: argparse.Namespace) -> str:
+    return f"n_lines: {import_files(spark, options.paths, options.output, options.table).count()}"
+
+
 def _vocabulary_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return {
         "limits": VocabularyLimits(options.vocab_size, options.min_df, options.max_df),
@@ -125,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     score.set_defaults(run=_run_score)
     _add_route(score)
     score.add_argument("--model", required=True, help="the folder 'model' of a topics run")
+
+    importing = command("import", "store files as one of a collection's line tables")
+    importing.set_defaults(run=_run_import)
+    importing.add_argument("--table", choices=LINE_TABLES, default=LINE_TABLES[0], help="to make")
     return parser
 
 

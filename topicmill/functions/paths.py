@@ -16,6 +16,16 @@ def decode_path(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def folder_name(path: Column | str) -> Column:
+    """The name of the folder that holds a file."""
+    return F.split_part(path, F.lit("/"), F.lit(-2))
+
+
+def base_name(path: Column | str) -> Column:
+    """A file's name without its folders."""
+    return F.split_part(path, F.lit("/"), F.lit(-1))
+
+
 def is_hidden(file_name: Column) -> Column:
     """Whether Spark's file readers would skip a file of this name."""
     return file_name.startswith("_") | file_name.startswith(".")

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 from pandas.util import hash_array
 
-# A block of this many terms, with their factors, stays within a core's cache.
+# A block of this many terms, with their factors, stays within a core's cache. Refining uses
+# larger blocks, because most of their documents finish and drop out after a few steps.
 _SLOTS_PER_BLOCK = 8192
+_SLOTS_PER_REFINED_BLOCK = 32_768
 _SMALLEST_DIVISOR = 1e-200
 
 
@@ -104,14 +106,14 @@ def _tile_width(mean_length: float) -> int:
     return 8 if mean_length < 20 else 32 if mean_length < 400 else 128
 
 
-def _blocks(batch: Batch) -> Iterator[tuple[np.ndarray, _Tiles]]:
-    """The positions and tiles of the documents that have terms, a cache-sized block at a time."""
+def _blocks(batch: Batch, n_slots: int) -> Iterator[tuple[np.ndarray, _Tiles]]:
+    """The positions and tiles of the documents that have terms, about ``n_slots`` at a time."""
     filled = np.flatnonzero(batch.lengths)
     if len(filled) == 0:
         return
     width = _tile_width(len(batch.terms) / len(filled))
     n_tiles, ends = -(-batch.lengths // width), np.cumsum(batch.lengths)
-    cuts = np.flatnonzero(np.diff(np.cumsum(n_tiles[filled]) * width // _SLOTS_PER_BLOCK)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_tiles[filled]) * width // n_slots)) + 1
     for docs in np.split(filled, cuts):
         lengths, per_doc = batch.lengths[docs], n_tiles[docs]
         entries = slice(ends[docs[0]] - lengths[0], ends[docs[-1]])
@@ -148,7 +150,8 @@ def _mixtures(
     """Split once under each earlier matrix of term factors, then refine under the newest."""
     *earlier, newest = factors
     k = newest.shape[1]
-    for docs, tiles in _blocks(batch):
+    n_slots = _SLOTS_PER_REFINED_BLOCK if rule.tolerance else _SLOTS_PER_BLOCK
+    for docs, tiles in _blocks(batch, n_slots):
         if batch.start is None:
             topic_counts = np.outer(tiles.by_doc(tiles.counts.sum(axis=1)), np.full(k, 1 / k))
         else:

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.errors import InvalidSettings
+from topicmill.errors import InvalidInput, InvalidSettings
+from topicmill.functions.paths import base_name, folder_name
 from topicmill.operators.articles import (
     FILE_KEYS,
     assemble_documents,
@@ -20,13 +21,35 @@ from topicmill.operators.deliveries import delivered_lines
 from topicmill.operators.ranking import assign_dense_ids
 from topicmill.plans import inputs
 from topicmill.session import side_by_side
+from topicmill.sources.files import Paths
 from topicmill.sources.scratch import materialize, output_folder
 from topicmill.sources.sinks import write_table
-from topicmill.sources.tables import read_table
+from topicmill.sources.tables import create_table, read_table
+
+LINE_TABLES = ("article_lines", "coded_lines", "stopword_lines")
 
 _SOURCE_COLUMNS = {"journal": "string", "file_name": "string", "line_no": "int", "code": "string"}
 
 
+def import_files(spark: SparkSession, paths: Paths, data_dir: str, table: str) -> DataFrame:
+    """Make one of a collection's line tables from files, folders or globs.
+
+    A table knows a file by its name, and an article also by its folder, so these must be unique.
+    """
+    if table not in LINE_TABLES:
+        raise InvalidSettings(f"table must be one of {LINE_TABLES}, not {table!r}")
+    lines = (
+        inputs.scan_text_lines(spark, paths)
+        .withColumnRenamed("file_name", "path")
+        .withColumns({"journal": folder_name("path"), "file_name": base_name("path")})
+    )
+    keys = FILE_KEYS if table == "article_lines" else ("file_name",)
+    files = lines.where(F.col("line_no") == 1).groupBy(*keys).agg(F.count("*").alias("n_paths"))
+    if clash := files.where(F.col("n_paths") > 1).first():
+        raise InvalidInput(f"{clash.n_paths} files would share the name {clash.file_name!r}")
+    return create_table(lines, data_dir, table)
+
+
 def scan_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every delivered file that is not hidden.
 

@@ -6,6 +6,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from topicmill.sources import filesystem
 
@@ -41,6 +42,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write a new table in its declared schema and read it back. An existing one is an error."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    rows.to(declared).write.parquet(_path(data_dir, name), mode="errorifexists")
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def read_text_table(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
     """Read a table whose rows are expensive to process, with work for every core.
 
