@@ -1,6 +1,8 @@
 """Both algorithms against plain dense arithmetic and MLlib, and what must not change a fit."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -179,6 +181,14 @@ def test_a_checkpoint_of_another_run_is_refused(spark, awkward_dir, tmp_path):
         topic_model(lines, EM, **folder)
 
 
+def test_a_long_fit_keeps_one_copy_of_the_documents_and_leaves_the_corpus(corpus):
+    trainer, files = EmTrainer.from_random_start(corpus, EM), corpus.vectors.inputFiles()[:1]
+    for iteration in (1, 2):
+        trainer.run_to(iteration).store_documents()
+        files += trainer.documents().inputFiles()[:1]
+    assert [Path(urlparse(uri).path).exists() for uri in files] == [True, False, True]
+
+
 def test_losing_all_that_executors_hold_changes_nothing(spark, corpus):
     held = replace(corpus, vectors=corpus.vectors.alias("held").cache())
     trainer = EmTrainer.from_random_start(held, EM).run_to(2)

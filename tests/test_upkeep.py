@@ -1,4 +1,6 @@
-"""Stored tables across reruns and stops."""
+"""Stored tables across reruns and stops, and what jobs leave behind in a session."""
+
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from tests.support import assert_same_table, run_sql, tuples
 from topicmill.errors import InvalidSettings
 from topicmill.operators.collection import collection_table, statistics_table
 from topicmill.plans import ingest, maintenance, maintenance_sql
+from topicmill.session import default_options
 from topicmill.sources.keyed_table import KeyedTable
 from topicmill.sources.scratch import cached, materialize, shared_folder
 
@@ -90,3 +93,17 @@ def test_a_cache_is_released_even_after_an_error(spark):
     with pytest.raises(RuntimeError), cached(rows):
         raise RuntimeError
     assert not rows.storageLevel.useMemory
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(InvalidSettings, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_default_options_yield_to_the_sessions_own_and_are_taken_back(spark):
+    own, lent = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_options(spark, {own: "3", lent: "5"}):
+        assert (spark.conf.get(own), spark.conf.get(lent)) == ("8", "5")
+    assert (spark.conf.get(own), spark.conf.get(lent, None)) == ("8", None)

@@ -12,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicmill.errors import TooManyRows
-from topicmill.sources import filesystem
-from topicmill.sources.scratch import scratch_path
+from topicmill.sources.scratch import ScratchTable
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_LOCAL_CELLS = 1 << 24
@@ -45,12 +44,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     The lookup table is stored and measured. If it is small it is broadcast. Otherwise the rows of
     each key are salted by the column ``spread_by``, so that no task receives a whole key.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "lookup")
-    lookup.write.parquet(path)
-    stored = spark.read.schema(lookup.schema).parquet(path)
-    if filesystem.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(stored), list(on))
+    stored = ScratchTable(lookup, "lookup")
+    if stored.size_in_bytes() <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored.rows), list(on))
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    copies = stored.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "salt"]).drop("salt")

@@ -19,7 +19,7 @@ from topicmill.operators.lda.kernels import MixtureRule, uniform_draws
 from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms
 from topicmill.operators.lda.passes import expected_term_counts, with_topic_counts
 from topicmill.settings import LdaSettings
-from topicmill.sources.scratch import cached, materialize
+from topicmill.sources.scratch import ScratchTable, cached
 from topicmill.sources.sinks import write_table
 
 # Beyond this many iterations, recomputing the documents' counts costs more than storing them.
@@ -66,6 +66,7 @@ class EmTrainer:
         self._rule = MixtureRule(smoothing=doc_prior - 1)
         self._to_probabilities = to_probabilities
         self._since_stored: list[TermMatrix] = []
+        self._scratch: ScratchTable | None = None
 
     @classmethod
     def from_random_start(cls, corpus: Corpus, settings: LdaSettings) -> EmTrainer:
@@ -86,7 +87,10 @@ class EmTrainer:
         return self
 
     def documents(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The columns ``keep`` with each document's ``topic_counts`` and ``log_likelihood`` now."""
+        """The columns ``keep`` with each document's ``topic_counts`` and ``log_likelihood`` now.
+
+        Read the result before the fit goes on.
+        """
         if not self._since_stored and "log_likelihood" in self._vectors.columns:
             return self._vectors.select(*keep, "topic_counts", "log_likelihood")
         factors = [*self._since_stored, self._to_probabilities(self.term_counts)]
@@ -99,10 +103,14 @@ class EmTrainer:
     def store_documents(self, folder: str | None = None) -> None:
         """Store the documents' counts, in a checkpoint or a scratch table, and go on from there."""
         rows = self.documents(self._vectors.drop("topic_counts", "log_likelihood").columns)
+        superseded, self._scratch = self._scratch, None
         if folder is None:
-            self._rebase(materialize(rows, "documents"))
+            self._scratch = ScratchTable(rows, "documents")
+            self._rebase(self._scratch.rows)
         else:
             self._rebase(write_table(rows, folder, "documents"))
+        if superseded is not None:
+            superseded.discard()
 
     def restore_documents(self, folder: str) -> None:
         """Go on from the documents' counts in a checkpoint."""

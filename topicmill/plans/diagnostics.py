@@ -34,7 +34,9 @@ def em_likelihood_trace(
     one_topic_value = corpus.one_topic_log_likelihood() / corpus.n_docs
     rows = []
     for iteration in sorted(iterations):
-        trainer.run_to(iteration).store_documents()
+        trainer.run_to(iteration)
+        if iteration < max(iterations):
+            trainer.store_documents()
         rows.append(
             {
                 "iteration": iteration,
@@ -50,7 +52,11 @@ def em_likelihood_trace(
 def choose_topic_count(
     spark: SparkSession, data_dir: str, candidates: Sequence[int] = (5, 10, 20, 40)
 ) -> DataFrame:
-    """Fit a model for each number of topics and mark the one that best explains held-out text."""
+    """Fit a model for each number of topics and mark the one that best explains held-out text.
+
+    Each held-out mixture is inferred from the very words that it then explains, which favours more
+    topics. So also look at where the perplexity stops falling quickly.
+    """
     abstracts, held_out = inputs.abstracts(spark, data_dir), inputs.is_held_out("doc_id")
     corpus = prepare_corpus(abstracts, inputs.DOC_KEYS, learn_from=~held_out)
     training, test = corpus.where(~held_out).require_terms(), corpus.vectors.where(held_out)

@@ -155,6 +155,7 @@ def requested_run_topics(
 
     summaries = read_all("summary", SUMMARY_SCHEMA).withColumnRenamed("vocab_size", "n_terms")
     figures = summaries.select("run_id", "algorithm", "n_docs", "n_terms", "avg_log_likelihood")
+    # There is one summary per run, and there are at most MAX_RUNS of those.
     return read_all("topics", TOPICS_SCHEMA).join(F.broadcast(figures), "run_id")
 
 

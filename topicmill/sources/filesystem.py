@@ -38,13 +38,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that is removed, with its contents, when the application ends."""
-    system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder that is removed, with its contents, when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
 
 
 def write_manifest(spark: SparkSession, folder: str, facts: dict[str, Any]) -> None:

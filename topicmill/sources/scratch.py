@@ -37,19 +37,28 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return requested or _unused_path(spark, job)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path for an intermediate table, which is removed when the application ends."""
-    folder = _unused_path(spark, "scratch")
-    filesystem.make_temporary_folder(spark, folder)
-    return f"{folder}/{label}"
+class ScratchTable:
+    """Rows that were computed once into the shared folder, and are read from there as ``rows``."""
+
+    def __init__(self, rows: DataFrame, label: str) -> None:
+        spark = rows.sparkSession
+        self._folder = filesystem.TemporaryFolder(spark, _unused_path(spark, "scratch"))
+        path = f"{self._folder.path}/{label}"
+        rows.write.parquet(path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def size_in_bytes(self) -> int:
+        """The size of the table's files."""
+        return filesystem.size_in_bytes(self.rows.sparkSession, self._folder.path)
+
+    def discard(self) -> None:
+        """Free the space before the application ends. The rows can no longer be read."""
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there, cutting their lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Cut the lineage of rows by storing them until the application ends."""
+    return ScratchTable(rows, label).rows
 
 
 @contextmanager
