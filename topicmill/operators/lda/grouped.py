@@ -151,6 +151,8 @@ def _fit_together(
     vectors = lookup_join(vectors, offsets, [by], spread_by="spread").withColumn(
         "term_ids", F.transform("term_ids", lambda term_id: term_id + offset)
     )
+    # In ranges, a task meets few groups and so returns few rows, while a large group still splits.
+    vectors = vectors.repartitionByRange("offset", "spread")
     sizes = materialize(groups.select("offset", "vocab_size"), "groups")
 
     def start(term_ids: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
