@@ -77,7 +77,13 @@ def _run_topics(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _run_classify(spark: SparkSession, options: argparse.Namespace) -> str:
-    report = classify_files(spark, options.paths, options.output, **_vocabulary_arguments(options))
+    report = classify_files(
+        spark,
+        options.paths,
+        options.output,
+        entity_model_dir=options.entity_model,
+        **_vocabulary_arguments(options),
+    )
     return "\n".join(f"{name}: {value}" for name, value in report.accuracy.first().asDict().items())
 
 
@@ -125,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     classify = command("classify", "learn and predict the codes of delimited files")
     classify.set_defaults(run=_run_classify)
     _add_vocabulary_options(classify, COMPACT_VOCABULARY)
+    classify.add_argument("--entity-model", help="a saved entity model, for further features")
 
     score = command("score", "give topics to new documents under a saved model")
     score.set_defaults(run=_run_score)

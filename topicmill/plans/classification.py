@@ -9,11 +9,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.operators.coded import LINE_KEYS
 from topicmill.operators.codes import accuracy, code_array, confusion_counts, precision_recall
 from topicmill.operators.corpus import prepare_corpus, require_terms
+from topicmill.operators.entities import EntityModel, with_entity_terms
 from topicmill.operators.lda.training import fit_topics
 from topicmill.operators.logistic import train_logistic, with_tf_idf
-from topicmill.operators.naive_bayes import NaiveBayesClassifier, cross_validate, train_naive_bayes
+from topicmill.operators.naive_bayes import (
+    NaiveBayesClassifier,
+    cross_validate,
+    train_naive_bayes,
+    train_on_terms,
+)
 from topicmill.operators.terms import term_stats, with_terms
 from topicmill.operators.vocabulary import build_vocabulary
 from topicmill.plans import inputs
@@ -46,23 +53,37 @@ def classify_files(
     limits: VocabularyLimits = COMPACT_VOCABULARY,
     stopword_paths: Paths | None = None,
     extra_stopwords: Iterable[str] = (),
+    entity_model_dir: str | None = None,
 ) -> ClassificationReport:
     """Run ``classify_records`` on space-delimited files of a code and a quoted text per line."""
+    entity_model = EntityModel.load(spark, entity_model_dir) if entity_model_dir else None
     records = inputs.file_documents(spark, paths, inputs.CODED).rows
     stopwords = inputs.scan_stopwords(spark, stopword_paths, extra_stopwords)
     folder = output_folder(spark, output_dir, "classify")
-    return classify_records(records, folder, limits, stopwords)
+    return classify_records(records, folder, limits, stopwords, entity_model)
 
 
 def classify_records(
-    records: DataFrame, folder: str, limits: VocabularyLimits, extra_stopwords: frozenset[str]
+    records: DataFrame,
+    folder: str,
+    limits: VocabularyLimits,
+    extra_stopwords: frozenset[str],
+    entity_model: EntityModel | None = None,
 ) -> ClassificationReport:
     """Learn from four in five coded records; predict the fifth and those that have no code."""
+
+    def featured(rows: DataFrame) -> DataFrame:
+        tokenized = with_terms(rows, extra_stopwords)
+        if entity_model is None:
+            return tokenized
+        return with_entity_terms(tokenized, entity_model.tag(rows, LINE_KEYS), LINE_KEYS)
+
     training = is_training("line_no")
-    classifier = train_naive_bayes(records.where(training), limits, extra_stopwords)
+    classifier = train_on_terms(featured(records.where(training)), limits, extra_stopwords)
     require_terms(classifier.vocabulary, classifier.n_train)
     classifier.save(f"{folder}/classifier")
-    return write_predictions(classifier.classify(records.where(~training)), classifier, folder)
+    predictions = classifier.predict(featured(records.where(~training)))
+    return write_predictions(predictions, classifier, folder)
 
 
 def write_predictions(
