@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import assert_same_table, run_sql, tuples
-from topicmill.errors import InvalidSettings
+from topicmill.errors import InvalidInput, InvalidSettings
 from topicmill.operators.collection import collection_table, statistics_table
 from topicmill.plans import ingest, maintenance, maintenance_sql
 from topicmill.session import default_options
@@ -78,6 +78,14 @@ def test_audits_store_what_they_find(spark, awkward_dir, tmp_path):
     assert (reasons["SEA"], reasons['SEA "extra" field']) == ("no_text", "cut")
 
 
+def test_a_folder_that_no_job_made_is_never_replaced(spark, awkward_dir, tmp_path):
+    (tmp_path / "bodies").mkdir()
+    (tmp_path / "bodies" / "notes.txt").write_text("someone's own")
+    with pytest.raises(InvalidInput, match="not the table of an earlier run"):
+        ingest.article_bodies(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "bodies" / "notes.txt").exists()
+
+
 def test_an_unknown_route_is_not_loaded(spark, awkward_dir):
     with pytest.raises(InvalidSettings, match="route"):
         ingest.load_corpus(spark, awkward_dir, routes=["xml"])

@@ -14,7 +14,7 @@ _MANIFEST = "_manifest.json"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -56,13 +56,13 @@ class TemporaryFolder:
 
 def write_manifest(spark: SparkSession, folder: str, facts: dict[str, Any]) -> None:
     """Describe a folder and thereby mark it as finished. Call this after all other writes."""
-    _write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(facts, indent=1))
+    write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(facts, indent=1))
 
 
 def mark_unfinished(spark: SparkSession, folder: str) -> None:
     """Blank the manifest of a folder that is about to be rewritten, if it has one."""
     if exists(spark, f"{folder}/{_MANIFEST}"):
-        _write_text(spark, f"{folder}/{_MANIFEST}", "")
+        write_text(spark, f"{folder}/{_MANIFEST}", "")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
@@ -97,7 +97,8 @@ def fingerprint(facts: dict[str, Any]) -> str:
     return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()[:16]
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from topicmill.errors import InvalidInput
+from topicmill.sources import filesystem
+
 # With these options a CSV table keeps blanks, quotes and line breaks, so it reads back unchanged.
 _FORMAT_OPTIONS = {
     "csv": {
@@ -19,8 +22,14 @@ _FORMAT_OPTIONS = {
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Write the table ``name`` of a job's folder, in place of an earlier run's, and read it back.
 
-    Nothing else in the folder is touched.
+    An empty file beside the table says that a job made it. Anything else of that name is refused
+    rather than replaced, and nothing else in the folder is touched.
     """
-    path, options = f"{folder}/{name}", _FORMAT_OPTIONS.get(file_format, {})
+    spark, path, claim = rows.sparkSession, f"{folder}/{name}", f"{folder}/_{name}.table"
+    if not filesystem.exists(spark, claim):
+        if filesystem.exists(spark, path):
+            raise InvalidInput(f"{path} exists, but is not the table of an earlier run")
+        filesystem.write_text(spark, claim, "")
+    options = _FORMAT_OPTIONS.get(file_format, {})
     rows.write.save(path, file_format, mode="overwrite", **options)
-    return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
+    return spark.read.load(path, file_format, rows.schema, **options)
