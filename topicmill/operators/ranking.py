@@ -55,6 +55,14 @@ def assign_ids_and_coverage(rows: DataFrame, order: Order, name: str, weight: st
     )
 
 
+def assign_offsets(rows: DataFrame, order: Order, name: str, weight: str) -> DataFrame:
+    """Add the sum of ``weight`` over all earlier rows: where each starts if laid end to end."""
+    totalled = _with_offsets(_sorted_ranges(rows, order), F.col(weight), "_weight")
+    so_far = F.sum(weight).over(Window.partitionBy("_range").orderBy("_position"))
+    offset = F.col("_weight_before") + so_far - F.col(weight)
+    return totalled.select(*rows.columns, offset.alias(name))
+
+
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Cut rows into sorted ranges. They are stored because the cuts come from a random sample."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -67,16 +73,12 @@ def mark_unfinished(spark: SparkSession, folder: str) -> None:
 
 def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     """A finished folder's description; None if it is missing or its writer stopped midway."""
-    system, location = _locate(spark, f"{folder}/{_MANIFEST}")
-    if not system.exists(location):
+    if not exists(spark, f"{folder}/{_MANIFEST}"):
         return None
-    stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, f"{folder}/{_MANIFEST}"))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -98,11 +100,26 @@ def fingerprint(facts: dict[str, Any]) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

@@ -37,15 +37,20 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return requested or _unused_path(spark, job)
 
 
+def scratch_folder(spark: SparkSession) -> filesystem.TemporaryFolder:
+    """A new shared folder that lasts until the application ends."""
+    return filesystem.TemporaryFolder(spark, _unused_path(spark, "scratch"))
+
+
 class ScratchTable:
     """Rows that were computed once into the shared folder, and are read from there as ``rows``."""
 
     def __init__(self, rows: DataFrame, label: str) -> None:
         spark = rows.sparkSession
-        self._folder = filesystem.TemporaryFolder(spark, _unused_path(spark, "scratch"))
-        path = f"{self._folder.path}/{label}"
-        rows.write.parquet(path)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
+        self._folder = scratch_folder(spark)
+        self.path = f"{self._folder.path}/{label}"
+        rows.write.parquet(self.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def size_in_bytes(self) -> int:
         """The size of the table's files."""

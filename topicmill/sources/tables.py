@@ -74,11 +74,18 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int
 ) -> DataFrame:
     """Read a table as a stream of its files, oldest first, with its declared schema."""
+    return stream_parquet(spark, _path(data_dir, name), SCHEMAS[name], max_bytes_per_batch)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int
+) -> DataFrame:
+    """Read a Parquet file, or a folder of them, as a stream in which no file is too old."""
     # A file stream wants a folder or a glob, so the name is a glob that matches only itself.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
+    folder, slash, name = re.sub(r"([*?\[\]{},\\])", r"\\\1", path.rstrip("/")).rpartition("/")
     return (
-        spark.readStream.schema(SCHEMAS[name])
+        spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", max_bytes_per_batch)
         .option("maxFileAge", "36500d")
-        .parquet(f"{folder}/{{{name}.parquet}}")
+        .parquet(f"{folder}{slash}{{{name}}}")
     )
