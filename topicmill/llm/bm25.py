@@ -8,24 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topicmill.llm.features import Counts, corpus_frequencies
-from topicmill.llm.texts import NOT_PUNCTUATION, Words, bounds_of, owners, ranges, run_sums
+from topicmill.llm.features import Counts, corpus_frequencies, count_terms
+from topicmill.llm.texts import bounds_of, owners, ranges, run_sums
 
 K1, B = 1.2, 0.75
-# Terms are told apart by a hash of this many bits. Their document frequencies share fewer buckets.
-TERM_BITS = 44
+# Document frequencies are counted in this many hash buckets, however many terms there are.
 DF_BUCKETS = 1 << 20
 # A posting list with more than this share of a shard's documents is kept as a dense row.
 _DENSE_SHARE = 1 / 16
 
 
-def count_terms(texts: pa.Array) -> Counts:
-    """How often each text has each of its words."""
-    words = Words(texts, NOT_PUNCTUATION)
-    terms = (words.hashes() >> (64 - TERM_BITS)).view(np.int64)
-    return Counts.of((owners(words.bounds) << TERM_BITS) | terms, TERM_BITS, len(texts))
-
-
 @dataclass(frozen=True)
 class Bm25:
     """The statistics that all shards share, so that their scores mean the same."""

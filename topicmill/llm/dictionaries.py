@@ -5,7 +5,7 @@ from __future__ import annotations
 import zstandard
 
 # With less than this the trainer refuses to work.
-_MIN_SAMPLES = 8
+_MIN_SAMPLES, _MIN_BYTES = 8, 1024
 
 
 def train_dictionary(samples: list[bytes], size: int, level: int, segment_bytes: int = 64) -> bytes:
@@ -13,7 +13,7 @@ def train_dictionary(samples: list[bytes], size: int, level: int, segment_bytes:
 
     Samples that are too few to choose from are themselves the dictionary.
     """
-    if len(samples) < _MIN_SAMPLES or sum(map(len, samples)) < _MIN_SAMPLES * segment_bytes:
+    if len(samples) < _MIN_SAMPLES or sum(map(len, samples)) < _MIN_BYTES:
         return (bytes(8) + b"".join(samples))[:size]
     trained = zstandard.train_dictionary(
         size, samples, k=segment_bytes, d=8, split_point=1.0, steps=1, level=level

@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.texts import slices
+from topicmill.llm.texts import NOT_PUNCTUATION, Words, owners, slices
 
 # Small enough for the features of a chunk to be sorted within the processor's cache.
 FEATURE_CHUNK_BYTES = 256 << 10
+# A term is this many bits of a word's hash.
+TERM_BITS = 44
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,17 @@ class Counts:
         return cls((distinct & ((1 << bits) - 1)).astype(np.int64), counts, bounds)
 
 
+def terms_of(words: Words) -> np.ndarray:
+    """The term of each word."""
+    return (words.hashes() >> (64 - TERM_BITS)).view(np.int64)
+
+
+def count_terms(texts: pa.Array) -> Counts:
+    """How often each text has each of its terms."""
+    words = Words(texts, NOT_PUNCTUATION)
+    return Counts.of((owners(words.bounds) << TERM_BITS) | terms_of(words), TERM_BITS, len(texts))
+
+
 @dataclass(frozen=True)
 class Frequencies:
     """How many documents and feature occurrences there are, and the ``df`` of each hash bucket."""

@@ -14,6 +14,7 @@ from topicmill.llm.packing import pack_by_retrieval
 from topicmill.llm.surrogates import replace_personal_data
 from topicmill.llm.token_store import write_token_store
 from topicmill.llm.tokenizer import read_definition
+from topicmill.llm.toxicity import train_toxicity_model
 from topicmill.llm.urls import ALLOW, BLOCK, Rule, judge_pages
 from topicmill.sources import filesystem
 from topicmill.sources.scratch import scratch_folder
@@ -116,7 +117,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as a token store, and describe each as it is read back from there."""
     docs, definition = read_documents(spark, data_dir), read_definition(WORD_TOKENIZER)
     store = write_token_store(docs, output_dir or scratch_folder(spark).path, definition, END_ID)
@@ -131,13 +134,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every document's group of equal texts. With a fixed ``output_dir``, only new files are read."""
+    """Every document's group of equal texts. A fixed ``output_dir`` keeps the state."""
     folder = output_dir or scratch_folder(spark).path
     report = deduplicate_stream(spark, f"{data_dir}/documents.parquet", folder)
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return report.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never sees the fifth which is ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), fold(5) == 0
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, links: DataFrame | None = None) -> DataFrame:
     """Whether to keep each page, by the rules or else by its host's place among the ``links``."""
     return judge_pages(read_table(spark, data_dir, "pages"), URL_RULES, links)
