@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topicmill.llm.features import Counts, corpus_frequencies, count_terms
-from topicmill.llm.texts import bounds_of, owners, ranges, run_sums
+from topicmill.llm.features import FEATURE_CHUNK_BYTES, Counts, corpus_frequencies, count_terms
+from topicmill.llm.texts import bounds_of, owners, ranges, run_sums, slices
 
 K1, B = 1.2, 0.75
 # Document frequencies are counted in this many hash buckets, however many terms there are.
@@ -55,29 +55,29 @@ class InvertedIndex:
     """The posting lists of one shard, whose documents are also its queries."""
 
     def __init__(self, texts: pa.Array, statistics: Bm25) -> None:
-        terms = count_terms(texts)
-        self._bounds, self._n_docs = terms.bounds, len(texts)
-        by_term = np.argsort(terms.features)
-        is_first = np.diff(terms.features[by_term], prepend=-1) != 0
-        list_of = np.cumsum(is_first) - 1
-        self._lists = np.empty_like(list_of)
-        self._lists[by_term] = list_of
-        self._sizes = np.bincount(list_of)
-        self._firsts = bounds_of(self._sizes)
-        self._docs = owners(terms.bounds)[by_term]
-        self._weights = statistics.weights(terms)[by_term]
-
-        self._is_dense = self._sizes > _DENSE_SHARE * self._n_docs
-        self._rows = np.cumsum(self._is_dense) - 1
-        self._dense = np.zeros((self._is_dense.sum(), self._n_docs), np.float32)
-        moved = np.flatnonzero(self._is_dense[list_of])
-        self._dense[self._rows[list_of[moved]], self._docs[moved]] = self._weights[moved]
+        terms = Counts.joined([count_terms(texts[p]) for p in slices(texts, FEATURE_CHUNK_BYTES)])
+        lists = pa.array(terms.features).dictionary_encode().indices.to_numpy().astype(np.intp)
+        docs, weights, sizes = owners(terms.bounds), statistics.weights(terms), np.bincount(lists)
+        is_dense = sizes > _DENSE_SHARE * len(texts)
+
+        dense = np.flatnonzero(is_dense[lists])
+        self._rows = (np.cumsum(is_dense) - 1)[lists[dense]]
+        self._row_bounds = np.searchsorted(dense, terms.bounds)
+        self._dense = np.zeros((is_dense.sum(), len(texts)), np.float32)
+        self._dense[self._rows, docs[dense]] = weights[dense]
+
+        # A term of a single document leads to no other, so it needs no list.
+        sizes[is_dense | (sizes == 1)] = 0
+        sparse = np.flatnonzero(sizes[lists])
+        self._firsts, self._sizes = bounds_of(sizes)[lists[sparse]], sizes[lists[sparse]]
+        self._list_bounds = np.searchsorted(sparse, terms.bounds)
+        by_list = np.sort((lists[sparse] << 32) | sparse) & 0xFFFFFFFF
+        self._docs, self._weights = docs[by_list], weights[by_list]
 
     def scores(self, query: int) -> np.ndarray:
-        """Every document's BM25 score for all distinct terms of the document ``query``."""
-        lists = self._lists[self._bounds[query] : self._bounds[query + 1]]
-        is_dense = self._is_dense[lists]
-        short = lists[~is_dense]
-        postings = ranges(self._firsts[short], self._sizes[short])
-        sparse = np.bincount(self._docs[postings], self._weights[postings], self._n_docs)
-        return sparse + self._dense[self._rows[lists[is_dense]]].sum(axis=0)
+        """Every other document's BM25 score for all distinct terms of the document ``query``."""
+        rows = self._rows[self._row_bounds[query] : self._row_bounds[query + 1]]
+        own = slice(self._list_bounds[query], self._list_bounds[query + 1])
+        postings = ranges(self._firsts[own], self._sizes[own])
+        dense = self._dense.take(rows, axis=0).sum(axis=0)
+        return dense + np.bincount(self._docs[postings], self._weights[postings], len(dense))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -143,7 +143,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 
 def _search_block(shards: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    windows = Shared(shards.sparkSession, _Windows(items.toArrow(), width))
+    windows = Shared(shards.sparkSession, partial(_Windows, items.toArrow(), width))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

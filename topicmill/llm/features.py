@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.texts import NOT_PUNCTUATION, Words, owners, slices
+from topicmill.llm.texts import NOT_PUNCTUATION, Words, bounds_of, owners, slices
 
 # Small enough for the features of a chunk to be sorted within the processor's cache.
 FEATURE_CHUNK_BYTES = 256 << 10
@@ -33,6 +33,13 @@ class Counts:
         bounds = np.searchsorted(distinct >> bits, np.arange(n_texts + 1, dtype=keys.dtype))
         return cls((distinct & ((1 << bits) - 1)).astype(np.int64), counts, bounds)
 
+    @classmethod
+    def joined(cls, parts: list[Counts]) -> Counts:
+        """The counts of several batches of texts, one after another."""
+        columns = zip(*((part.features, part.counts, np.diff(part.bounds)) for part in parts))
+        features, counts, lengths = map(np.concatenate, columns)
+        return cls(features, counts, bounds_of(lengths))
+
 
 def terms_of(words: Words) -> np.ndarray:
     """The term of each word."""

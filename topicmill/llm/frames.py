@@ -45,15 +45,21 @@ class Stored(ScratchTable):
 
 
 class Shared:
-    """A broadcast object that brings its class along, so executors need no copy of the library."""
+    """An object that each worker process makes once, and keeps for all tasks of a stage.
 
-    def __init__(self, spark: SparkSession, value: object) -> None:
-        self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    ``make`` is broadcast with its data and code, so executors need no copy of the library.
+    """
 
-    @cached_property
+    def __init__(self, spark: SparkSession, make: Callable[[], object]) -> None:
+        self._broadcast = spark.sparkContext.broadcast({"make": cloudpickle.dumps(make)})
+
+    @property
     def value(self) -> Any:
         """The object, inside a task."""
-        return cloudpickle.loads(self._broadcast.value)
+        held = self._broadcast.value
+        if "made" not in held:
+            held["made"] = cloudpickle.loads(held["make"])()
+        return held["made"]
 
     def destroy(self) -> None:
         """Free all copies. No task can use the object afterwards."""

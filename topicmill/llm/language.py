@@ -110,7 +110,7 @@ class LanguageModel:
 
 
 def _logits(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = Shared(docs.sparkSession, model)
+    shared = Shared(docs.sparkSession, lambda: model)
     return over_texts(
         F.col("text"), lambda: shared.value.logits, "ARRAY<DOUBLE>", FEATURE_CHUNK_BYTES
     )
@@ -169,7 +169,7 @@ class _Ftrl:
         """Train for all epochs, and give one row of weights per language."""
         n_learners = max(1, math.ceil(sample.n_rows / _DOCUMENTS_PER_LEARNER))
         for epoch in range(self._settings.epochs):
-            shared = Shared(sample.rows.sparkSession, self)
+            shared = Shared(sample.rows.sparkSession, lambda: self)
             shuffled = sample.rows.withColumn("turn", F.xxhash64(F.lit(epoch), "doc_id", "text"))
             dealt = shuffled.withColumn("learner", F.pmod("turn", F.lit(n_learners)))
             changes = _learn_side_by_side(dealt, shared)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,6 @@ from topicmill.operators.ranking import assign_offsets
 from topicmill.sources.scratch import materialize
 
 SHARD_BYTES = 4 << 20
-_ENCODE_BYTES = 1 << 20
 _SEQUENCES_PER_SHARD = 1 << 32
 _PIECES = pa.schema(
     {
@@ -58,37 +56,27 @@ def _retrieval_order(
             scores[doc] = -1
 
 
-class _ShardPacker:
-    """Packs shards. Those of one task share a tokenizer and what it remembers."""
-
-    def __init__(self, definition: str, end_id: int, window: int, statistics: Shared) -> None:
-        self._definition, self._end_id = definition, end_id
-        self._window, self._statistics = window, statistics
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer(self._definition)
-
-    def pack(self, shard: pa.Table) -> pa.Table:
-        """The pieces of one shard's documents."""
-        shard = shard.sort_by("doc_id")
-        texts, doc_ids = shard["text"].combine_chunks(), shard["doc_id"].to_pylist()
-        encoded = []
-        for part in slices(texts, _ENCODE_BYTES):
-            ids, bounds = self._tokenizer.encode_documents(texts[part], self._end_id)
-            encoded += np.split(ids, bounds[1:-1])
-        index = InvertedIndex(texts, self._statistics.value)
-        first_id, position, pieces = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD, 0, []
-        for doc, score in _retrieval_order(index, list(map(len, encoded)), self._window):
-            start, total = 0, len(encoded[doc])
-            while start < total:
-                sequence, offset = divmod(position + start, self._window)
-                ids = encoded[doc][start : start + self._window - offset]
-                place = (first_id + sequence, offset, score if offset else None)
-                pieces.append((doc_ids[doc], start, len(ids), total, *place, ids.tobytes()))
-                start += len(ids)
-            position += total
-        return pa.table(list(map(list, zip(*pieces))), schema=_PIECES)
+def _pack_shard(
+    shard: pa.Table, tokenizer: Tokenizer, statistics: Bm25, end_id: int, window: int
+) -> pa.Table:
+    shard = shard.sort_by("doc_id")
+    texts, doc_ids = shard["text"].combine_chunks(), shard["doc_id"].to_pylist()
+    encoded = []
+    for part in slices(texts):
+        ids, bounds = tokenizer.encode_documents(texts[part], end_id)
+        encoded += np.split(ids, bounds[1:-1])
+    index = InvertedIndex(texts, statistics)
+    first_id, position, pieces = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD, 0, []
+    for doc, score in _retrieval_order(index, list(map(len, encoded)), window):
+        start, total = 0, len(encoded[doc])
+        while start < total:
+            sequence, offset = divmod(position + start, window)
+            ids = encoded[doc][start : start + window - offset]
+            place = (first_id + sequence, offset, score if offset else None)
+            pieces.append((doc_ids[doc], start, len(ids), total, *place, ids.tobytes()))
+            start += len(ids)
+        position += total
+    return pa.table(list(map(list, zip(*pieces))), schema=_PIECES)
 
 
 def _assign_shards(docs: DataFrame, statistics: Shared, shard_bytes: int) -> Stored:
@@ -127,13 +115,17 @@ def pack_by_retrieval(
     """
     if window < 1 or shard_bytes < 1:
         raise InvalidSettings("window and shard_bytes must be positive")
-    docs = unique_documents(id_and_text(docs))
-    statistics = Shared(docs.sparkSession, Bm25.fit(docs))
+    spark, docs = docs.sparkSession, unique_documents(id_and_text(docs))
+    fitted = Bm25.fit(docs)
+    statistics = Shared(spark, lambda: fitted)
+    tokenizer = Shared(spark, lambda: Tokenizer(definition))
+
+    def pack(shard: pa.Table) -> pa.Table:
+        return _pack_shard(shard, tokenizer.value, statistics.value, end_id, window)
+
     shards = _assign_shards(docs, statistics, shard_bytes)
-    packer = _ShardPacker(definition, end_id, window, statistics)
     sharded = docs.withColumn("text", F.make_valid_utf8("text")).join(shards.for_join(), "doc_id")
-    schema = from_arrow_schema(_PIECES)
-    return sharded.groupBy("shard").applyInArrow(lambda rows: packer.pack(rows), schema)
+    return sharded.groupBy("shard").applyInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.errors import InvalidSettings
-from topicmill.llm.frames import over_texts
+from topicmill.llm.frames import Shared, over_texts
 from topicmill.llm.texts import as_lists, bounds_of
 from topicmill.llm.tokenizer import PROBE, PieceMemo, Tokenizer
 
@@ -149,9 +149,8 @@ def with_prefix_counts(docs: DataFrame, definition: str) -> DataFrame:
     expected = [len(counter.tokenizer.encode_whole(prefix)) for prefix in accumulate(PROBE)]
     if counter(pa.array([PROBE]))[0].as_py() != expected:
         raise InvalidSettings("the tokenizer forms words from more context than is followed here")
-    counts = over_texts(
-        F.col("text"), lambda: PrefixCounter(definition), "ARRAY<INT>", _CHUNK_BYTES
-    )
+    shared = Shared(docs.sparkSession, lambda: PrefixCounter(definition))
+    counts = over_texts(F.col("text"), lambda: shared.value, "ARRAY<INT>", _CHUNK_BYTES)
     return docs.withColumn("prefix_counts", counts)
 
 

@@ -113,14 +113,18 @@ class Words:
         return as_binaries(letters, bounds_of(self.lengths))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which is read eight bytes at a time."""
-        n_blocks = (self.lengths + 7) >> 3
-        done = ranges(0, n_blocks) << 3
+        """A 64-bit hash of each word: the sum of those of its blocks of eight bytes."""
         at_every_byte = np.ndarray(len(self._data), "<u8", self._data + bytes(8), strides=(1,))
-        blocks = at_every_byte[np.repeat(self._starts, n_blocks) + done]
-        left = (np.repeat(self.lengths, n_blocks) - done).view(np.uint64)
-        blocks <<= (8 - np.minimum(left, 8)) << 3
-        return run_sums(mix(blocks + left * _GOLDEN), bounds_of(n_blocks))
+
+        def of_blocks(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+            left = bytes_left.view(np.uint64)
+            return mix((at_every_byte[starts] << ((8 - np.minimum(left, 8)) << 3)) + left * _GOLDEN)
+
+        hashes, longer = of_blocks(self._starts, self.lengths), np.flatnonzero(self.lengths > 8)
+        n_more = (self.lengths[longer] - 1) >> 3
+        word, done = np.repeat(longer, n_more), ranges(1, n_more) << 3
+        np.add.at(hashes, word, of_blocks(self._starts[word] + done, self.lengths[word] - done))
+        return hashes
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of each run of ``width`` words, and their bounds by text.

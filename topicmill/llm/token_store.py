@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from topicmill.errors import InvalidInput
 from topicmill.llm.dictionaries import train_dictionary
-from topicmill.llm.frames import Stored, bounded_sample, id_and_text, unique_documents
+from topicmill.llm.frames import Shared, Stored, bounded_sample, id_and_text, unique_documents
 from topicmill.llm.texts import CHUNK_BYTES, as_binaries, bounds_of, slices
 from topicmill.llm.tokenizer import Tokenizer
 from topicmill.operators.ranking import assign_offsets
@@ -45,14 +45,13 @@ _PLACES = "doc_id BIGINT, n_tokens BIGINT, file STRING, offset BIGINT, size BIGI
 class _Serializer:
     """Turns texts into the bytes of their ids."""
 
-    definition: str
+    tokenizer: Shared
     end_id: int
     id_type: str
 
     def chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer(self.definition)
+            tokenizer = self.tokenizer.value
             for part in slices(batch["text"]):
                 ids, bounds = tokenizer.encode_documents(batch["text"][part], self.end_id)
                 ids = ids.astype(self.id_type)
@@ -115,9 +114,8 @@ class _FrameFiles:
             ids = np.frombuffer(b"".join(arrays), self.id_type)
             n_tokens = np.array([len(array) for array in arrays]) // ids.itemsize
             wide = as_binaries(ids.astype("<u4"), 4 * bounds_of(n_tokens)).cast(pa.binary())
-            yield pa.record_batch(
-                [run["doc_id"], run["start"], n_tokens, wide], ["doc_id", "start", "n_tokens", "ids"]
-            )
+            decoded = {"n_tokens": n_tokens, "ids": wide}
+            yield pa.record_batch({"doc_id": run["doc_id"], "start": run["start"], **decoded})
 
 
 def _neighbouring_frames(places: pa.RecordBatch) -> list[pa.RecordBatch]:
@@ -174,7 +172,8 @@ def write_token_store(
     if filesystem.child_names(spark, folder):
         raise InvalidInput(f"{folder} is not empty")
     largest = max(end_id, *Tokenizer(definition).library.get_vocab().values())
-    serializer = _Serializer(definition, end_id, "<u2" if largest < 1 << 16 else "<u4")
+    tokenizer = Shared(spark, lambda: Tokenizer(definition))
+    serializer = _Serializer(tokenizer, end_id, "<u2" if largest < 1 << 16 else "<u4")
 
     sample = bounded_sample(docs, F.lit(0), {0: docs.count()}, sample_size)
     blocks = sample.mapInArrow(serializer.blocks, "block BINARY")

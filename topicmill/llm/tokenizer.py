@@ -10,14 +10,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from topicmill.errors import InvalidSettings
 from topicmill.llm.texts import as_binaries, code_points, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_MEMO_BYTES = 80 << 20
-_ENTRY_BYTES = 150
+MAX_MEMO_BYTES = 48 << 20
 
 # A text with every kind of place at which texts are cut, to try a tokenizer file on.
 PROBE = "Don't stop,  12345678901 times!!'s\n\nÉcole.\nWe'll\tsee é (a+b)   中文。 "
@@ -47,19 +47,26 @@ class PieceMemo:
     """Remembers 32-bit numbers for pieces of text, and forgets them all when it is full."""
 
     def __init__(self) -> None:
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def look_up(self, pieces: list[str], compute: Callable[[str], list[int]]) -> pa.Array:
-        """The numbers of each piece, as bytes. New pieces are computed in alphabetical order."""
-        if self._size > MAX_MEMO_BYTES:
-            self._known, self._size = {}, 0
-        found = list(map(self._known.get, pieces))
-        for at in sorted((n for n, hit in enumerate(found) if hit is None), key=pieces.__getitem__):
-            piece = pieces[at]
-            found[at] = self._known[piece] = array("i", compute(piece)).tobytes()
-            self._size += _ENTRY_BYTES + len(piece) + len(found[at])
-        return pa.array(found, pa.large_binary())
+        self._forget()
+
+    def look_up(self, pieces: pa.Array, compute: Callable[[str], list[int]]) -> pa.Array:
+        """The numbers of distinct pieces, as bytes. New ones are computed in alphabetical order."""
+        if self._pieces.nbytes + self._numbers.nbytes > MAX_MEMO_BYTES:
+            self._forget()
+        # The last slot takes the remembered pieces that are not asked for.
+        rows = np.full(len(pieces) + 1, -1)
+        rows[pc.index_in(self._pieces, pieces).fill_null(-1)] = np.arange(len(self._pieces))
+        new = np.flatnonzero(rows[:-1] < 0)
+        new = new[pc.sort_indices(pieces.take(new))]
+        rows[new] = len(self._pieces) + np.arange(len(new))
+        texts = pieces.take(new).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        numbers = [array("i", compute(piece)).tobytes() for piece in texts]
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
+        self._numbers = pa.concat_arrays([self._numbers, pa.array(numbers, pa.large_binary())])
+        return self._numbers.take(rows[:-1])
+
+    def _forget(self) -> None:
+        self._pieces = self._numbers = pa.array([], pa.large_binary())
 
 
 class Tokenizer:
@@ -108,14 +115,13 @@ class Tokenizer:
     def map_pieces(
         self, texts: pa.Array, memo: PieceMemo, compute: Callable[[str], list[int]]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers that ``compute`` gives for each piece of the texts, and each text's bounds."""
+        """The numbers that ``compute`` gives for the texts' pieces, and each text's bounds."""
         points, bounds = code_points(texts)
         cuts = self._cuts(points, bounds)
         data, _ = flat_bytes(texts)
         first_bytes = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
         pieces = as_binaries(data, first_bytes[cuts]).dictionary_encode()
-        distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        values, offsets = flat_bytes(memo.look_up(distinct.tolist(), compute).take(pieces.indices))
+        values, offsets = flat_bytes(memo.look_up(pieces.dictionary, compute).take(pieces.indices))
         return np.frombuffer(values, np.int32), offsets[np.searchsorted(cuts, bounds)] // 4
 
     def _encode_piece(self, piece: str) -> list[int]:
