@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -78,52 +80,53 @@ class MinHash:
             ["n_shingles", "digest", "signature"],
         )
 
-    def screen(self, tile: pa.Table) -> pa.Table:
-        """The documents of a tile whose signature is close to one on the other side."""
-        left, right, is_close = self._close_signatures(tile)
-        return tile.take(np.union1d(left[is_close.any(axis=1)], right[is_close.any(axis=0)]))
-
-    def confirm(self, tile: pa.Table) -> pa.Table:
-        """Check close signatures on the full sets. Give only links that connect something new."""
-        left, right, is_close = self._close_signatures(tile)
-        sets = self.shingle_sets(tile["text"].combine_chunks())
-        distinct, shingles = np.unique(sets.values.to_numpy(), return_inverse=True)
-        bounds = sets.offsets.to_numpy().astype(np.int64)
-        sizes, doc_ids = np.diff(bounds), tile["doc_id"].to_pylist()
-        groups, is_own = tile["component"].to_numpy().copy(), np.zeros(len(distinct), bool)
+    def links(self, tile: pa.Table) -> pa.Table:
+        """Compare a tile's two sides by signature, and those that are close by their full sets.
+
+        Only links that connect two components are given, so there are fewer than documents.
+        """
+        groups, doc_ids = tile["component"].to_numpy().copy(), tile["doc_id"].to_pylist()
+        sets = cache(lambda: _NumberedSets(self.shingle_sets(tile["text"].combine_chunks())))
         links = []
-        for doc, candidates in zip(left, is_close):
-            others = right[candidates & (groups[right] != groups[doc])]
-            if not len(others):
-                continue
-            own = shingles[bounds[doc] : bounds[doc + 1]]
-            is_own[own] = True
-            is_shared = is_own[shingles[ranges(bounds[others], sizes[others])]]
-            is_own[own] = False
-            shared = np.add.reduceat(is_shared, bounds_of(sizes[others])[:-1], dtype=np.int64)
-            united = sizes[doc] + sizes[others] - shared
+        for doc, others in self._close_signatures(tile, groups):
+            shared, united = sets().overlaps(doc, others)
             for other in others[100 * shared >= self.min_percent * united]:
                 if groups[other] != groups[doc]:
                     groups[groups == groups[other]] = groups[doc]
                     links.append({"a": doc_ids[doc], "b": doc_ids[other]})
         return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
-    def _close_signatures(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows of both sides, and which of their pairs are worth a look at the texts.
-
-        A pair that also shares a band before the tile's ``band`` is left to that band's tile.
-        """
-        sides, groups = tile["side"].to_numpy(), tile["component"].to_numpy()
-        left, right = np.flatnonzero(sides & LEFT), np.flatnonzero(sides & RIGHT)
+    def _close_signatures(
+        self, tile: pa.Table, groups: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row on the left, with the rows on the right that are close and not in its group."""
         packed, _ = flat_bytes(tile["signature"].combine_chunks())
         signatures = np.frombuffer(packed, "<u2").reshape(len(tile), self.n_hashes)
-        expected, band = self.n_hashes * self.min_percent / 100, tile["band"][0].as_py()
+        expected = self.n_hashes * self.min_percent / 100
         needed = expected - _DEVIATIONS * math.sqrt(expected * (1 - self.min_percent / 100))
-        is_close, others = groups[left, None] != groups[right], signatures[right]
-        for doc, candidates in zip(left, is_close):
-            equal = others == signatures[doc]
-            candidates &= equal.sum(axis=1, dtype=np.int32) >= needed
-            if band and candidates.any():
-                earlier = equal[candidates].reshape(-1, self.bands, self.band_rows)[:, :band]
-                candidates[np.flatnonzero(candidates)] = ~earlier.all(axis=2).any(axis=1)
-        return left, right, is_close
+        sides = tile["side"].to_numpy()
+        right = np.flatnonzero(sides & RIGHT)
+        for doc in np.flatnonzero(sides & LEFT):
+            others = right[groups[right] != groups[doc]]
+            n_equal = (signatures[others] == signatures[doc]).sum(axis=1, dtype=np.int32)
+            if len(close := others[n_equal >= needed]):
+                yield doc, close
+
+
+class _NumberedSets:
+    """Some sets whose elements are numbered, so that one is compared with many in one pass."""
+
+    def __init__(self, sets: pa.ListArray) -> None:
+        distinct, self._elements = np.unique(sets.values.to_numpy(), return_inverse=True)
+        self._bounds = sets.offsets.to_numpy().astype(np.int64)
+        self._is_own = np.zeros(len(distinct), bool)
+
+    def overlaps(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The size of one set's intersection, and of its union, with each of some others."""
+        own = self._elements[self._bounds[one] : self._bounds[one + 1]]
+        sizes = self._bounds[others + 1] - self._bounds[others]
+        self._is_own[own] = True
+        is_shared = self._is_own[self._elements[ranges(self._bounds[others], sizes)]]
+        self._is_own[own] = False
+        shared = np.add.reduceat(is_shared, bounds_of(sizes)[:-1], dtype=np.int64)
+        return shared, len(own) + sizes - shared

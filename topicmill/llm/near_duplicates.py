@@ -1,10 +1,12 @@
 """Groups of near-duplicate documents, by MinHash banding, verification and connected components.
 
-No bucket is turned into all its pairs, and none is cut short:
+No bucket is turned into rows of pairs, and none is cut short:
 
 1. Documents with equal shingle sets are represented by one of them.
-2. Each member of a bucket is compared with the bucket's shortest, which connects most groups.
-3. A bucket that still spans several components is compared across them, in bounded tiles.
+2. A bucket's shortest member is its centre. The buckets of one centre form a neighbourhood, so that
+   a group which meets in many bands is looked at only a few times.
+3. Each centre is compared with its neighbours, which connects most groups.
+4. A neighbourhood that still spans several components is compared across them, in bounded tiles.
    Before that, a large one sheds the members that share too few shingles with any other component.
 """
 
@@ -23,14 +25,14 @@ from topicmill.llm.frames import (
     unique_documents,
 )
 from topicmill.llm.minhash import LEFT, RIGHT, VALUE_BYTES, MinHash
-from topicmill.sources.scratch import materialize
+from topicmill.sources.scratch import ScratchTable, materialize
 
-# A bucket is cut into blocks of about this many documents and shingles at most.
-BLOCK_DOCUMENTS = 256
+# A neighbourhood is cut into blocks of about this many documents and shingles at most.
+BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1 << 18
 
-_TILE = ["tile", "left_block", "right_block"]
-_MEMBER = ["bucket", "band", "doc_id", "n_shingles", "component"]
+_TILE = ["centre", "left_block", "right_block"]
+_MEMBER = ["centre", "doc_id", "n_shingles", "component"]
 
 
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -48,17 +50,18 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     sketches, copied = _sketch(docs, minhash)
     is_first = F.coalesce("first_id", "doc_id") == F.col("doc_id")
     with_copies = join_groups(sketches.where(F.col("n_shingles") > 0), copied, ["digest"], "left")
-    members = _bucket_members(with_copies.where(is_first), minhash)
+    neighbours = _neighbours(with_copies.where(is_first), minhash)
+    candidates = _candidates(neighbours, sketches, docs)
 
-    roots = connected_components(_links(_star_tiles(members), sketches, docs, minhash))
-    others = members.where(F.col("doc_id") != F.col("centre"))
-    unsettled = _unsettled(_with_root(others, roots, "doc_id", "component"))
+    roots = connected_components(_links(_star_tiles(neighbours), candidates, minhash))
+    unsettled = _unsettled(_with_root(neighbours, roots, "doc_id", "component"))
     if unsettled.figures["n_crowded"]:
-        unsettled = _unsettled(_able_to_link(unsettled.rows, docs, minhash))
+        unsettled = _unsettled(_able_to_link(unsettled.rows, candidates, minhash))
     if unsettled.n_rows:
-        more = Stored(_links(_block_tiles(unsettled.rows), sketches, docs, minhash), "links")
+        more = Stored(_links(_block_tiles(unsettled.rows), candidates, minhash), "links")
         if more.n_rows:
             roots = connected_components(more.rows.union(roots.rows))
+    candidates.discard()
 
     of_copies = Stored(_with_root(copied.rows, roots, "first_id", "shared"), "copied_roots")
     rooted = _with_root(sketches, roots, "doc_id", "own")
@@ -88,94 +91,117 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, Stored]:
     return sketches, Stored(sets.where(F.col("group_size") > 1), "copied_sets")
 
 
-def _n_blocks() -> Column:
-    by_size = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    return F.least(F.ceil(by_size), F.count("*")).cast("int").alias("n_blocks")
-
-
-def _own_block() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int")
-
-
-def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of all buckets with more than one, each with the shortest as its ``centre``."""
+def _neighbours(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """``centre, doc_id, n_shingles``: the other members of each centre's buckets, once each."""
     width = minhash.band_rows * VALUE_BYTES
     bands = F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))).alias("band")
-    values = F.substring("signature", F.col("band") * width + 1, width)
-    banded = sketches.select("doc_id", "n_shingles", "signature", bands).select(
-        F.xxhash64("band", values).alias("bucket"), "band", "doc_id", "n_shingles"
-    )
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+    banded = sketches.select("*", bands).select(bucket.alias("bucket"), "doc_id", "n_shingles")
     # Nearly all buckets have one member, so only bare keys are shuffled to find the others.
     counted = banded.groupBy("bucket").agg(group_size())
     shared = Stored(counted.where(F.col("group_size") > 1), "shared_buckets")
     members = materialize(join_groups(banded, shared, ["bucket"]).drop("group_size"), "members")
     centre = F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("centre")
-    buckets = Stored(members.groupBy("bucket").agg(centre, _n_blocks(), group_size()), "buckets")
-    return join_groups(members, buckets, ["bucket"])
+    centres = Stored(members.groupBy("bucket").agg(centre, group_size()), "centres")
+    others = join_groups(members, centres, ["bucket"]).where(F.col("doc_id") != F.col("centre"))
+    return materialize(others.select("centre", "doc_id", "n_shingles").distinct(), "neighbours")
 
 
-def _star_tiles(members: DataFrame) -> DataFrame:
-    """Tiles of one centre and a block of the documents that share a bucket with it."""
-    rays = members.where(F.col("doc_id") != F.col("centre")).groupBy("centre", "doc_id")
-    ends = F.array(
-        F.struct(F.col("centre").alias("doc_id"), F.lit(LEFT).alias("side")),
-        F.struct("doc_id", F.lit(RIGHT).alias("side")),
-    )
-    tiles = rays.agg(F.max("n_blocks").alias("n_blocks")).select(
-        F.col("centre").alias("tile"), _own_block().alias("right_block"), F.inline(ends)
+def _candidates(neighbours: DataFrame, sketches: DataFrame, docs: DataFrame) -> ScratchTable:
+    """The signature and text of all that have a neighbour. The corpus is not read after this."""
+    ids = neighbours.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
+    wanted = Stored(ids, "candidate_ids").for_join()
+    signatures = sketches.select("doc_id", "signature").join(wanted, "doc_id")
+    return ScratchTable(docs.join(wanted, "doc_id").join(signatures, "doc_id"), "candidates")
+
+
+def _n_blocks(n_docs: Column, n_shingles: Column) -> Column:
+    by_size = F.greatest(n_docs / BLOCK_DOCUMENTS, n_shingles / BLOCK_SHINGLES)
+    return F.least(F.ceil(by_size), n_docs)
+
+
+def _one_of(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), n_blocks)
+
+
+def _each_of(n_blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_blocks - 1))
+
+
+def _star_tiles(neighbours: DataFrame) -> DataFrame:
+    """One tile for each block of a centre's neighbours, with the centre on its other side."""
+    n_blocks = _n_blocks(F.count("*"), F.sum("n_shingles")).alias("n_blocks")
+    stars = Stored(neighbours.groupBy("centre").agg(n_blocks, group_size()), "stars")
+    rays = join_groups(neighbours, stars, ["centre"]).select(
+        "centre", _one_of("n_blocks").alias("right_block"), F.lit(RIGHT).alias("side"), "doc_id"
     )
-    constants = {"left_block": F.lit(0), "band": F.lit(0), "component": F.col("doc_id")}
-    return tiles.distinct().withColumns(constants)
+    centres = stars.rows.select("centre", _each_of(F.col("n_blocks")), F.lit(LEFT), "centre")
+    return rays.union(centres).withColumns({"left_block": F.lit(0), "component": F.col("doc_id")})
 
 
 def _block_tiles(members: DataFrame) -> DataFrame:
-    """One tile for each two blocks of a bucket, and for each block with itself."""
-    other_blocks = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    own, other = _own_block(), F.col("other_block")
+    """One tile for each outer block with itself and every other. Inner blocks never meet."""
+    is_inner, n_outer = F.col("component") == F.col("main"), F.col("n_outer")
+    own = F.when(is_inner, n_outer + _one_of("n_inner")).otherwise(_one_of("n_outer"))
+    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
+    other = F.col("other_block")
     side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(LEFT | RIGHT)
-    return members.withColumn("other_block", other_blocks).select(
-        F.col("bucket").alias("tile"),
+    return members.withColumn("other_block", _each_of(n_partners)).select(
+        "centre",
         F.least(own, other).alias("left_block"),
         F.greatest(own, other).alias("right_block"),
         side.alias("side"),
-        "band",
         "doc_id",
         "component",
     )
 
 
-def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Verify tiles on their signatures, and then on the texts of the documents that pass."""
-    signed = tiles.join(sketches.select("doc_id", "signature"), "doc_id")
-    screened = signed.groupBy(*_TILE).applyInArrow(lambda t: minhash.screen(t), signed.schema)
-    with_texts = docs.join(Stored(screened, "screened").for_join(), "doc_id")
-    return with_texts.groupBy(*_TILE).applyInArrow(lambda t: minhash.confirm(t), "a LONG, b LONG")
+def _links(tiles: DataFrame, candidates: ScratchTable, minhash: MinHash) -> DataFrame:
+    filled = tiles.join(candidates.rows, "doc_id").groupBy(*_TILE)
+    return filled.applyInArrow(lambda tile: minhash.links(tile), "a BIGINT, b BIGINT")
 
 
 def _unsettled(members: DataFrame) -> Stored:
-    """The members of the buckets that span more than one component."""
+    """The members of the neighbourhoods that span more than one component.
+
+    If one needs several blocks, its largest component is its ``main`` one and fills ``n_inner``
+    blocks of its own. All other members fill ``n_outer`` blocks.
+    """
     members = members.select(*_MEMBER)
-    buckets = members.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("is_open"),
-        F.min("n_shingles").alias("fewest"),
-        _n_blocks(),
-        group_size(),
+    parts = members.groupBy("centre", "component").agg(
+        group_size(), F.sum("n_shingles").alias("size"), F.min("n_shingles").alias("fewest")
+    )
+    wholes = parts.groupBy("centre").agg(
+        F.max(F.struct("group_size", "size", "component")).alias("largest"),
+        *(F.sum(name).alias(name) for name in ("group_size", "size")),
+        F.min("fewest").alias("fewest"),
+    )
+    n_docs, size = F.col("group_size"), F.col("size")
+    main = F.when(_n_blocks(n_docs, size) > 1, F.col("largest"))
+    main_docs, main_size = (F.coalesce(main[name], F.lit(0)) for name in ("group_size", "size"))
+    mixed = wholes.where(F.col("largest.group_size") < n_docs).select(
+        "centre",
+        "group_size",
+        "fewest",
+        main["component"].alias("main"),
+        _n_blocks(main_docs, main_size).alias("n_inner"),
+        _n_blocks(n_docs - main_docs, size - main_size).alias("n_outer"),
     )
-    still_open = Stored(buckets.where("is_open").drop("is_open"), "open_buckets")
-    rows = join_groups(members, still_open, ["bucket"])
-    return Stored(rows, "unsettled", n_crowded=F.count_if(F.col("n_blocks") > 1))
+    rows = join_groups(members, Stored(mixed, "mixed"), ["centre"])
+    return Stored(rows, "unsettled", n_crowded=F.count("main"))
 
 
-def _able_to_link(members: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Leave out the members of large buckets that provably have no link to another component.
+def _able_to_link(members: DataFrame, candidates: ScratchTable, minhash: MinHash) -> DataFrame:
+    """Leave out the members of large neighbourhoods that provably link to no other component.
 
     Boilerplate puts many unrelated documents into one bucket. A link needs an overlap of
     t / (1 + t) of both sets' sizes, and only shingles that another component has can be in it.
     """
-    is_crowded = F.col("n_blocks") > 1
+    is_crowded = F.col("main").isNotNull()
     crowd = Stored(members.where(is_crowded).select("doc_id", "component").distinct(), "crowd")
     own = over_texts(F.col("text"), lambda: minhash.shingle_sets, "ARRAY<BIGINT>").alias("own")
-    sets = Stored(docs.join(crowd.for_join(), "doc_id").select("doc_id", "component", own), "sets")
+    texts = candidates.rows.join(crowd.for_join(), "doc_id")
+    sets = ScratchTable(texts.select("doc_id", "component", own), "sets")
     shingles = sets.rows.select("doc_id", "component", F.explode("own").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(
         (F.min("component") < F.max("component")).alias("is_common"), group_size()
@@ -185,8 +211,7 @@ def _able_to_link(members: DataFrame, docs: DataFrame, minhash: MinHash) -> Data
     counts = Stored(by_doc.agg(F.count("*").alias("n_common")), "common_counts")
     sets.discard()
 
-    size, percent = F.col("n_shingles"), minhash.min_percent
-    overlap = F.col("n_common")
+    size, overlap, percent = F.col("n_shingles"), F.col("n_common"), minhash.min_percent
     is_able = (100 * overlap >= percent * size) & (
         (100 + percent) * overlap >= percent * (size + F.col("fewest"))
     )
