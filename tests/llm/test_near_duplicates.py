@@ -43,7 +43,7 @@ def plain_groups(texts):
         for shingle in own:
             holders[shingle].append(doc_id)
     touching = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    links = [(a, b) for a, b in touching if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in touching if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.75]
     roots = smallest_reachable(sets, links)
     return {n: (n, len(sets[n]), root, root == n) for n, root in roots.items()}
 

@@ -103,7 +103,8 @@ def test_shards_keep_themes_together_and_split_copies(spark, byte_bpe, as_if_lar
     sequences = grouped([p for p in pieces if p.doc_id < 1000], "sequence_id", "offset").values()
     alike = [(p.doc_id - seed.doc_id) % 20 == 0 for seed, *rest in sequences for p in rest]
     assert np.mean(alike) > 0.75
-    assert tuples(pack_by_retrieval(docs.repartition(7), byte_bpe, 1, 256, 20_000)) == tuples(packed)
+    again = pack_by_retrieval(docs.repartition(7), byte_bpe, 1, 256, shard_bytes=20_000)
+    assert tuples(again) == tuples(packed)
 
 
 def test_odd_rows_and_their_sequences(spark, byte_bpe):

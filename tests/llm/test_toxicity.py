@@ -40,7 +40,8 @@ def test_held_out_accuracy_on_the_documents(spark, medium_dir):
     for doc_id, row in found.items():
         assert row.held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    truth, scores = np.array([(y, found[n].score) for n, y in labels.items() if found[n].held_out]).T
+    held_out = [(label, found[n].score) for n, label in labels.items() if found[n].held_out]
+    truth, scores = np.transpose(held_out)
     assert np.mean(scores[truth == 1] >= 0.5) > 0.85 and np.mean(scores[truth == 0] >= 0.5) < 0.01
     assert scores.mean() == pytest.approx(truth.mean(), abs=0.03)
 

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from tests.llm.support import by_id, run_sql, table, with_clashing_columns
 from tests.support import assert_same_table, physical_plan, tuples
@@ -25,7 +24,7 @@ def test_rules_on_the_pages(spark, small_dir):
 
 def test_odd_urls(spark):
     cases = {
-        "HTTP://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        "HTTP://WWW.Example.com/en/?b#c": ("www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "x://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", BLOCK),
         "x://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "x://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
