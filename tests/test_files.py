@@ -1,15 +1,18 @@
 """The readers and jobs that take plain files. All file contents are made up."""
 
 import random
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import assert_same_table, evaluate, physical_plan, session_options, tuples
 from topicmill.cli import main
-from topicmill.errors import EmptyCorpus, InvalidInput, InvalidSettings
+from topicmill.errors import CheckpointMismatch, EmptyCorpus, InvalidInput, InvalidSettings
 from topicmill.functions.paths import matches_glob
 from topicmill.operators.articles import select_files
+from topicmill.operators.lda.model import TopicModel
 from topicmill.plans import ingest, inputs, stoplists
 from topicmill.plans.classification import classify_files
 from topicmill.plans.topics import model_files, write_topic_report
@@ -158,6 +161,9 @@ def test_jobs_on_files_fail_clearly(spark, library, tmp_path):
     articles = str(library / "articles")
     with pytest.raises(InvalidSettings, match="route"):
         model_files(spark, articles, route="xml")
+    for top_n in (0, 10**9):
+        with pytest.raises(InvalidSettings, match="top_n"):
+            model_files(spark, articles, top_n=top_n)
     with pytest.raises(EmptyCorpus, match="no documents"):
         model_files(spark, str(library / "stop.txt"))
     with pytest.raises(EmptyCorpus, match="vocabulary is empty"):
@@ -188,5 +194,35 @@ def test_command_line(spark, library, tmp_path, capsys):
     assert "n_docs: 8" in capsys.readouterr().out
     assert main(["classify", str(library / "coded"), *output, "--scholarly-stopwords"]) == 0
     assert "accuracy: 1.0" in capsys.readouterr().out
+    names = write(tmp_path / "names.csv", "entity,label\ncoral reef,place\n")
+    assert main(["names", names, "--output", f"{tmp_path}/entities"]) == 0
+    assert "n_names: 1" in capsys.readouterr().out
     assert main(["topics", articles, *output, "--algorithm", "gibbs"]) == 1
     assert "algorithm must be" in capsys.readouterr().err
+
+
+def test_a_checkpoint_is_refused_once_the_files_change(spark, library, tmp_path):
+    paths = [str(library / "articles"), str(tmp_path / "more")]
+    options = {"lda": QUICK, "checkpoint_dir": f"{tmp_path}/checkpoints"}
+    write(tmp_path / "more" / "first.txt", "========wave")
+    for _ in range(2):
+        assert model_files(spark, paths, **options).summary["n_docs"] == 25
+    for name in ("first.txt", "second.txt"):
+        write(tmp_path / "more" / name, "========wave tide")
+        with pytest.raises(CheckpointMismatch, match="files"):
+            model_files(spark, paths, **options)
+
+
+def test_a_failed_rerun_leaves_the_old_report_and_model(spark, library, tmp_path):
+    report = model_files(spark, str(library / "articles"), str(tmp_path), lda=QUICK)
+    model, topics = report.fit.model, report.topics.toArrow()
+    failing = F.when(F.col("term_id") == 0, F.raise_error("made-up fault")).otherwise(F.col("term"))
+    terms = replace(model.vocabulary, table=model.vocabulary.table.withColumn("term", failing))
+    broken = replace(report.fit, model=replace(model, vocabulary=terms))
+    with pytest.raises(Exception, match="made-up fault"):
+        broken.model.save(f"{tmp_path}/model")
+    with pytest.raises(Exception, match="made-up fault"):
+        write_topic_report(broken, str(tmp_path), top_n=99)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/topics"), topics)
+    assert_same_table(TopicModel.load(spark, f"{tmp_path}/model").describe_topics(), topics)
+    assert not list(tmp_path.rglob("_staging*"))

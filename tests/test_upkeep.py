@@ -12,7 +12,7 @@ from topicmill.operators.collection import collection_table, statistics_table
 from topicmill.plans import ingest, maintenance, maintenance_sql
 from topicmill.session import default_options
 from topicmill.sources.keyed_table import KeyedTable
-from topicmill.sources.scratch import cached, materialize, shared_folder
+from topicmill.sources.scratch import cached, materialize, offer_shared_folder, shared_folder
 
 
 def counter_table(spark, folder):
@@ -105,9 +105,16 @@ def test_a_cache_is_released_even_after_an_error(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    named = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: named[-1], setCheckpointDir=named.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(InvalidSettings, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session)
+    for folder in ("hdfs:///first", "hdfs:///second"):
+        offer_shared_folder(session, folder)
+        assert shared_folder(session) == "hdfs:///first"
 
 
 def test_default_options_yield_to_the_sessions_own_and_are_taken_back(spark):

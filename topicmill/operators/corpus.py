@@ -17,7 +17,7 @@ from topicmill.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary, build_
 from topicmill.settings import TOPIC_VOCABULARY, VocabularyLimits
 from topicmill.sources import filesystem
 from topicmill.sources.scratch import cached, materialize
-from topicmill.sources.sinks import write_table
+from topicmill.sources.sinks import write_tables
 
 
 @dataclass(frozen=True)
@@ -64,19 +64,15 @@ class Corpus:
         """
         if folder is None:
             return replace(self, vectors=materialize(self.vectors, "vectors"))
-        spark = self.vectors.sparkSession
-        filesystem.mark_unfinished(spark, folder)
-        vectors = write_table(self.vectors, folder, "vectors")
-        write_table(self.vocabulary.table, folder, "vocabulary")
         facts = {
             "keys": self.keys,
             "n_docs": self.n_docs,
             "vocab_size": self.vocabulary.size,
             "extra_stopwords": sorted(self.extra_stopwords),
-            "vector_schema": vectors.schema.jsonValue(),
+            "vector_schema": self.vectors.schema.jsonValue(),
         }
-        filesystem.write_manifest(spark, folder, facts)
-        return replace(self, vectors=vectors)
+        tables = {"vectors": self.vectors, "vocabulary": self.vocabulary.table}
+        return replace(self, vectors=write_tables(tables, folder, manifest=facts)["vectors"])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Corpus:

@@ -92,7 +92,7 @@ def claim_folder(spark: SparkSession, folder: str, identity: dict[str, Any]) ->
         filesystem.write_manifest(spark, folder, wanted)
     elif found != wanted:
         differing = sorted(key for key in wanted | found if wanted.get(key) != found.get(key))
-        raise CheckpointMismatch(f"{folder} was made with other settings: {', '.join(differing)}")
+        raise CheckpointMismatch(f"{folder} belongs to a run with other {', '.join(differing)}")
 
 
 def _save(trainer: Trainer, checkpoint_dir: str) -> None:

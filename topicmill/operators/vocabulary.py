@@ -16,7 +16,7 @@ from topicmill.operators.ranking import assign_dense_ids, top_per_group
 from topicmill.operators.terms import count_terms_by
 from topicmill.settings import UNLIMITED, VocabularyLimits
 from topicmill.sources import filesystem
-from topicmill.sources.sinks import write_table
+from topicmill.sources.sinks import write_tables
 
 # A vocabulary of up to this many terms is broadcast. A larger one stays a table and is joined.
 MAX_BROADCAST_TERMS = 1 << 18
@@ -39,9 +39,9 @@ class Vocabulary:
     local: pa.Table | None
 
     @classmethod
-    def from_table(cls, table: DataFrame, size: int, row_width: int = 1) -> Vocabulary:
-        """Wrap a table of ``size`` numbered terms, each with ``row_width`` numbers of its own."""
-        if not _fits_broadcast(size, row_width):
+    def from_table(cls, table: DataFrame, size: int) -> Vocabulary:
+        """Wrap a table of ``size`` numbered terms."""
+        if size > MAX_BROADCAST_TERMS:
             return cls(table, size, None)
         return cls.from_arrow(table.sparkSession, table.toArrow().sort_by("term_id"))
 
@@ -52,10 +52,7 @@ class Vocabulary:
 
     def save(self, folder: str) -> None:
         """Write the vocabulary to a folder."""
-        spark = self.table.sparkSession
-        filesystem.mark_unfinished(spark, folder)
-        write_table(self.table, folder, "terms")
-        filesystem.write_manifest(spark, folder, {"vocab_size": self.size})
+        write_tables({"terms": self.table}, folder, manifest={"vocab_size": self.size})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Vocabulary:
@@ -75,10 +72,6 @@ class Vocabulary:
         return self.table.agg(F.sum(column)).first()[0]
 
 
-def _fits_broadcast(size: int, row_width: int) -> bool:
-    return size <= MAX_BROADCAST_TERMS and bounded.fits_one_machine(size * row_width)
-
-
 def frequency_order() -> list[Column]:
     """Falling frequency, with ties broken by the term so that ids do not follow partitioning."""
     return [F.desc("tf"), F.asc("term")]
@@ -92,15 +85,10 @@ def filter_terms_by_df(
     return stats.where(F.col("df").between(limits.min_df, most))
 
 
-def build_vocabulary(
-    stats: DataFrame, n_docs: int, limits: VocabularyLimits, row_width: int = 1
-) -> Vocabulary:
-    """Number the most frequent of the terms that are within the document-frequency bounds.
-
-    If the statistics carry an array along with each term, ``row_width`` is its length.
-    """
+def build_vocabulary(stats: DataFrame, n_docs: int, limits: VocabularyLimits) -> Vocabulary:
+    """Number the most frequent of the terms that are within the document-frequency bounds."""
     eligible = filter_terms_by_df(stats, n_docs, limits)
-    if limits.size != UNLIMITED and _fits_broadcast(limits.size, row_width):
+    if limits.size != UNLIMITED and limits.size <= MAX_BROADCAST_TERMS:
         top = eligible.orderBy(*frequency_order()).limit(limits.size).toArrow()
         ids = pa.array(np.arange(top.num_rows, dtype=np.int32))
         return Vocabulary.from_arrow(stats.sparkSession, top.add_column(0, "term_id", ids))
@@ -108,7 +96,7 @@ def build_vocabulary(
     if limits.size != UNLIMITED:
         numbered = numbered.where(F.col("term_id") < limits.size)
     table = numbered.withColumn("term_id", F.col("term_id").cast("int"))
-    return Vocabulary.from_table(table, table.count(), row_width)
+    return Vocabulary.from_table(table, table.count())
 
 
 def group_vocabularies(

@@ -21,7 +21,7 @@ from topicmill.operators.vocabulary import Vocabulary, build_vocabulary
 from topicmill.settings import TOPIC_VOCABULARY
 from topicmill.sources.files import Paths, scan_article_files, scan_lines
 from topicmill.sources.scratch import materialize
-from topicmill.sources.tables import keep_spread, read_table, read_text_table
+from topicmill.sources.tables import keep_spread, read_table, read_text_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,12 @@ _REJECTED_FILES_SHOWN = 5
 
 @dataclass(frozen=True)
 class Documents:
-    """Raw texts, the columns that identify each, and a description of where they come from."""
+    """Raw texts, the columns that identify each, and how and from which files they are read."""
 
     rows: DataFrame
     keys: tuple[str, ...]
     source: str = ""
+    paths: Paths = ()
 
 
 def is_held_out(number: str) -> Column:
@@ -116,7 +117,8 @@ def table_documents(spark: SparkSession, data_dir: str, route: str) -> Documents
         rows, keys = lines.withColumnRenamed("line", "text"), (*FILE_KEYS, "line_no")
     else:
         raise _unknown_route(route)
-    return Documents(rows, keys, f"{route} of {data_dir}")
+    table = table_path(data_dir, "coded_lines" if route == CODED else "article_lines")
+    return Documents(rows, keys, f"{route} of {data_dir}", table)
 
 
 def file_documents(spark: SparkSession, paths: Paths, route: str) -> Documents:
@@ -129,7 +131,7 @@ def file_documents(spark: SparkSession, paths: Paths, route: str) -> Documents:
         rows, keys = scan_text_lines(spark, paths).withColumnRenamed("line", "text"), LINE_KEYS
     else:
         raise _unknown_route(route)
-    return Documents(rows, keys, f"{route} of {paths}")
+    return Documents(rows, keys, f"{route} of {paths}", paths)
 
 
 def _unknown_route(route: str) -> InvalidSettings:

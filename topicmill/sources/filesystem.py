@@ -44,6 +44,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class TemporaryFolder:
     """A new folder that is removed, with its contents, when the application ends at the latest."""
 
@@ -58,6 +66,7 @@ class TemporaryFolder:
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def write_manifest(spark: SparkSession, folder: str, facts: dict[str, Any]) -> None:

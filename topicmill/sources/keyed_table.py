@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.sources import filesystem
+from topicmill.sources.sinks import swap_in
 
 FIRST_VERSION = 0
 
@@ -98,5 +99,5 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
         path = self._path(kind, number)
-        rows.write.parquet(path, mode="overwrite")
+        swap_in({path.rpartition("/")[2]: rows}, self.folder)
         filesystem.write_manifest(self.spark, path, {"version": number, "keys": self.keys})

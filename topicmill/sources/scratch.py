@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
+from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.errors import InvalidSettings
@@ -17,15 +16,26 @@ from topicmill.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _named_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
+def offer_shared_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder the session's checkpoint folder, unless it has one."""
+    if not _named_folder(spark):
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+    """The session's checkpoint folder, which a cluster must have.
+
+    A local session without one uses the folder that Spark itself keeps until the session ends.
+    """
+    if folder := _named_folder(spark):
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise InvalidSettings(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="topicmill-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def _unused_path(spark: SparkSession, label: str) -> str:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from topicmill.errors import InvalidInput
@@ -20,16 +24,59 @@ _FORMAT_OPTIONS = {
 
 
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Write the table ``name`` of a job's folder, in place of an earlier run's, and read it back.
+    """Write one table of a job's folder, in place of an earlier run's, and read it back."""
+    return write_tables({name: rows}, folder, file_format)[name]
+
 
-    An empty file beside the table says that a job made it. Anything else of that name is refused
-    rather than replaced, and nothing else in the folder is touched.
+def write_tables(
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    file_format: str = "parquet",
+    manifest: dict[str, Any] | None = None,
+) -> dict[str, DataFrame]:
+    """Write tables that belong together, and then the folder's ``manifest``. Read them back.
+
+    If any write fails, all that an earlier run left stays readable. An empty file beside a table
+    says that a job made it; anything else of that name is refused rather than replaced.
     """
-    spark, path, claim = rows.sparkSession, f"{folder}/{name}", f"{folder}/_{name}.table"
-    if not filesystem.exists(spark, claim):
-        if filesystem.exists(spark, path):
-            raise InvalidInput(f"{path} exists, but is not the table of an earlier run")
-        filesystem.write_text(spark, claim, "")
+    spark = next(iter(tables.values())).sparkSession
+    for name in tables:
+        path, claim = f"{folder}/{name}", f"{folder}/_{name}.table"
+        if not filesystem.exists(spark, claim):
+            if filesystem.exists(spark, path):
+                raise InvalidInput(f"{path} exists, but is not the table of an earlier run")
+            filesystem.write_text(spark, claim, "")
+    swap_in(tables, folder, file_format, manifest)
     options = _FORMAT_OPTIONS.get(file_format, {})
-    rows.write.save(path, file_format, mode="overwrite", **options)
-    return spark.read.load(path, file_format, rows.schema, **options)
+    return {
+        name: spark.read.load(f"{folder}/{name}", file_format, rows.schema, **options)
+        for name, rows in tables.items()
+    }
+
+
+def swap_in(
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    file_format: str = "parquet",
+    manifest: dict[str, Any] | None = None,
+) -> None:
+    """Write tables beside a folder's own, and give them their names once all are complete.
+
+    What had those names is not deleted, but kept under ``_superseded``.
+    """
+    spark, run = next(iter(tables.values())).sparkSession, uuid.uuid4().hex
+    staging = filesystem.TemporaryFolder(spark, f"{folder}/_staging-{run}")
+    try:
+        for name, rows in tables.items():
+            options = _FORMAT_OPTIONS.get(file_format, {})
+            rows.write.save(f"{staging.path}/{name}", file_format, **options)
+        if manifest is not None:
+            filesystem.mark_unfinished(spark, folder)
+        for name in tables:
+            if filesystem.exists(spark, f"{folder}/{name}"):
+                filesystem.move(spark, f"{folder}/{name}", f"{folder}/_superseded/{run}/{name}")
+            filesystem.move(spark, f"{staging.path}/{name}", f"{folder}/{name}")
+        if manifest is not None:
+            filesystem.write_manifest(spark, folder, manifest)
+    finally:
+        staging.remove()

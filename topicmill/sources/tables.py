@@ -33,19 +33,20 @@ _SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 _SMALL_SHUFFLE_BYTES_PER_CORE = 1 << 20
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write a new table in its declared schema and read it back. An existing one is an error."""
     declared = StructType.fromDDL(SCHEMAS[name])
-    rows.to(declared).write.parquet(_path(data_dir, name), mode="errorifexists")
+    rows.to(declared).write.parquet(table_path(data_dir, name), mode="errorifexists")
     return read_table(rows.sparkSession, data_dir, name)
 
 
@@ -55,12 +56,12 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str, key: str) ->
     Only a small table is shuffled, by its unique ``key``; a large one has enough splits.
     """
     rows = read_table(spark, data_dir, name)
-    return _spread_if_small(rows, _path(data_dir, name), _SMALL_SCAN_BYTES_PER_CORE, [key])
+    return _spread_if_small(rows, table_path(data_dir, name), _SMALL_SCAN_BYTES_PER_CORE, [key])
 
 
 def keep_spread(rows: DataFrame, data_dir: str, name: str, keys: Sequence[str]) -> DataFrame:
     """Keep rows on all cores that were grouped by their unique ``keys`` from a small table."""
-    return _spread_if_small(rows, _path(data_dir, name), _SMALL_SHUFFLE_BYTES_PER_CORE, keys)
+    return _spread_if_small(rows, table_path(data_dir, name), _SMALL_SHUFFLE_BYTES_PER_CORE, keys)
 
 
 def _spread_if_small(rows: DataFrame, path: str, per_core: int, keys: Sequence[str]) -> DataFrame:
@@ -74,7 +75,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int
 ) -> DataFrame:
     """Read a table as a stream of its files, oldest first, with its declared schema."""
-    return stream_parquet(spark, _path(data_dir, name), SCHEMAS[name], max_bytes_per_batch)
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], max_bytes_per_batch)
 
 
 def stream_parquet(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmill.operators.bounded import small_table
@@ -14,6 +15,7 @@ from topicmill.operators.deliveries import distinct_deliveries
 from topicmill.session import default_options
 from topicmill.sources import filesystem
 from topicmill.sources.keyed_table import KeyedTable
+from topicmill.sources.sinks import swap_in
 from topicmill.sources.tables import stream_table
 
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -24,6 +26,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -35,14 +38,18 @@ def arriving_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     There is no watermark, because no delivery is too late to count. The state is one id each.
     """
     stream = stream_table(spark, data_dir, "article_deliveries", MAX_BYTES_PER_BATCH)
-    return distinct_deliveries(stream.mapInArrow(_drop_nearby_copies, stream.schema))
+    is_first_nearby = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    return distinct_deliveries(stream.where(is_first_nearby("delivery_id")))
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On a stream, Spark would shuffle every copy of a delivery to the one task with its id."""
-    for rows in batches:
-        _, firsts = np.unique(rows["delivery_id"], return_index=True)
-        yield rows if len(firsts) == len(rows) else rows.take(firsts)
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    """On a stream, Spark would shuffle every copy of a delivery to the one task with its id.
+
+    Only the ids come to Python; the contents stay in the JVM.
+    """
+    is_first = np.zeros(len(ids), bool)
+    is_first[np.unique(ids, return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def process_available(
@@ -70,7 +77,7 @@ def pass_over(batch: DataFrame) -> None:
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Add a batch to a table as a partition of its own, in place of an earlier attempt at it."""
-    rows.write.parquet(f"{table}/batch_id={batch_id}", mode="overwrite")
+    swap_in({f"batch_id={batch_id}": rows}, table)
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
