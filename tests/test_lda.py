@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tests.support import assert_same_table, frame, session_options
 from topicmill.errors import CheckpointMismatch, InvalidInput
 from topicmill.operators import bounded
 from topicmill.operators.corpus import prepare_corpus
-from topicmill.operators.lda import grouped, passes
+from topicmill.operators.lda import grouped, kernels, passes
 from topicmill.operators.lda.em import EmTrainer
 from topicmill.operators.lda.kernels import digamma
 from topicmill.operators.lda.matrix import SmallTermMatrix
@@ -24,7 +25,13 @@ from topicmill.operators.terms import with_terms
 from topicmill.operators.vectors import vectorizer
 from topicmill.plans import inputs
 from topicmill.plans.topics import topic_model
-from topicmill.settings import COMPACT_VOCABULARY, LdaSettings, OnlineSchedule, VocabularyLimits
+from topicmill.settings import (
+    COMPACT_VOCABULARY,
+    SHARP_TOPICS,
+    LdaSettings,
+    OnlineSchedule,
+    VocabularyLimits,
+)
 
 EM = LdaSettings(k=3, max_iterations=3)
 ONLINE = replace(EM, algorithm="online", schedule=OnlineSchedule(offset=1, batch_fraction=0.4))
@@ -86,7 +93,7 @@ def test_online_equals_a_dense_computation(corpus):
                 return counts[:, None] * odds / odds.sum(axis=1, keepdims=True)
 
             mixture = np.full(3, counts.sum() / 3)
-            for _ in range(100):
+            while True:
                 mixture, before = split(mixture).sum(axis=0), mixture
                 if np.abs(mixture - before).mean() < 1e-3:
                     break
@@ -208,3 +215,28 @@ def test_each_group_gets_the_model_it_would_get_alone(spark, awkward_dir, monkey
         alone = prepare_corpus(articles.where(own), ["file_name"], COMPACT_VOCABULARY)
         expected = fit_topics(alone, EM).model.describe_topics()
         assert_same_table(together.where(own).select(expected.columns), expected)
+
+
+def test_every_document_weighs_the_same_in_sharp_topics_at_any_size(corpus):
+    as_if_huge = replace(corpus, n_docs=10**12)
+    posterior = values(fit_topics(as_if_huge, SHARP_TOPICS).model.term_counts)
+    frequencies = corpus.vocabulary.local["tf"].to_numpy()
+    assert (posterior - SHARP_TOPICS.term_prior).sum(axis=1) == pytest.approx(frequencies)
+    assert posterior == pytest.approx(values(fit_topics(corpus, SHARP_TOPICS).model.term_counts))
+
+
+def test_a_mixture_that_does_not_converge_is_reported():
+    batch = kernels.Batch(np.array([2]), np.array([0, 1]), np.array([50.0, 40.0]))
+    hurried = kernels.MixtureRule(0.1, max_steps=2, tolerance=1e-9)
+    with pytest.warns(UserWarning, match="did not converge"):
+        kernels.document_counts(batch, [np.array([[0.6, 0.4], [0.4, 0.6]])], hurried)
+
+
+@pytest.mark.parametrize("settings", [EM, ONLINE], ids=["em", "online"])
+def test_a_fit_leaves_no_broadcast_behind(spark, corpus, settings, monkeypatch):
+    context = spark.sparkContext
+    alive, send, destroy = [], context.broadcast, Broadcast.destroy
+    monkeypatch.setattr(context, "broadcast", lambda v: alive.append(send(v)) or alive[-1])
+    monkeypatch.setattr(Broadcast, "destroy", lambda sent: alive.remove(sent) or destroy(sent))
+    fit = fit_topics(corpus, settings)
+    assert (fit.avg_log_likelihood is None) == (settings is ONLINE) and not alive

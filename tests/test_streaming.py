@@ -1,10 +1,12 @@
 """Streams over several starts, with a crash between a sink's write and the stream's commit."""
 
+import random
+
 import numpy as np
 import pytest
 
 from tests import samples
-from tests.support import assert_same_table, frame, run_sql
+from tests.support import assert_same_table, frame, run_sql, tuples
 from topicmill.operators.deliveries import delivered_documents
 from topicmill.operators.lda.model import TopicModel
 from topicmill.plans import inputs
@@ -63,7 +65,7 @@ def test_no_batch_is_learned_twice(spark, tmp_path):
     sizes = (len(vectors), vectors.counts.map(sum).sum())
     assert result.select("n_docs", "n_tokens").distinct().collect() == [sizes]
     saved = learning.StreamLearner.resume(spark, f"{tmp_path}/output/models")
-    assert saved.progress == learning.Progress(2, 2, *sizes)
+    assert saved.progress == learning.Progress(2, *sizes)
     assert_same_table(saved.model.describe_topics(), result.drop("n_docs", "n_tokens"))
 
 
@@ -74,3 +76,36 @@ def test_learned_topics_are_about_what_arrived(spark, small_dir):
     counts = arrived.tf.reindex(known, fill_value=0)
     assert len(rows) == 200 and rows.term.nunique() > 10
     assert (counts[rows.term] > counts.median()).mean() >= 0.6
+
+
+def test_one_article_after_a_backlog_moves_the_model_by_its_share(spark, tmp_path):
+    chance, day = random.Random(1), samples.MONDAY
+    texts = [samples.prose(chance, code) for code in ["SEA", "sea"] * 300 + ["ÄRT"]]
+    *backlog, last = [(n, "J", str(n), day, day, "========" + t) for n, t in enumerate(texts)]
+    tables = samples.awkward_tables() | {"article_deliveries": backlog}
+    data_dir, output = samples.write_collection(tmp_path, tables), f"{tmp_path}/output"
+    learning.stream_online_topics(spark, data_dir, output)
+    before = learning.StreamLearner.resume(spark, f"{output}/models").model.term_counts.values
+    samples.deliver(data_dir, [last])
+    learning.stream_online_topics(spark, data_dir, output)
+    after = learning.StreamLearner.resume(spark, f"{output}/models").model.term_counts.values
+    moved = np.abs(after / after.sum() - before / before.sum()).sum() / 2
+    assert moved == pytest.approx(1 / len(texts), rel=0.3)
+
+
+def test_unusable_deliveries_are_quarantined_once_with_their_reason(spark, tmp_path):
+    run_with_a_crash(spark, ingest.stream_article_bodies, tmp_path)
+    quarantine = spark.read.parquet(f"{tmp_path}/output/quarantine")
+    assert tuples(quarantine.select("file_name", "reason")) == [
+        (".hidden.txt", "hidden_file"),
+        ("_hidden.txt", "hidden_file"),
+        ("empty.txt", "empty_file"),
+        ("mark.txt", "empty_file"),
+        ("marks.txt", "too_few_markers"),
+        ("n2.txt", "too_few_markers"),
+    ]
+
+
+def test_arriving_articles_have_a_main_topic(spark, small_dir):
+    rows = frame(scoring.stream_topic_scores(spark, small_dir))
+    assert np.stack(rows.shares).max(axis=1).mean() > 0.15

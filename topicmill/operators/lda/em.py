@@ -66,6 +66,7 @@ class EmTrainer:
         self._rule = MixtureRule(smoothing=doc_prior - 1)
         self._to_probabilities = to_probabilities
         self._since_stored: list[TermMatrix] = []
+        self._in_use: list[TermMatrix] = []
         self._scratch: ScratchTable | None = None
 
     @classmethod
@@ -84,21 +85,24 @@ class EmTrainer:
             with cached(self._vectors):
                 while self.iteration < iteration and self._can_replay_one_more():
                     self._step()
+        self._release()
         return self
 
     def documents(self, keep: Sequence[str] = ()) -> DataFrame:
         """The columns ``keep`` with each document's ``topic_counts`` and ``log_likelihood`` now.
 
-        Read the result before the fit goes on.
+        Read the result before the fit goes on, or is asked for its likelihood.
         """
         if not self._since_stored and "log_likelihood" in self._vectors.columns:
             return self._vectors.select(*keep, "topic_counts", "log_likelihood")
-        factors = [*self._since_stored, self._to_probabilities(self.term_counts)]
-        return with_topic_counts(self._vectors, factors, self._rule, keep)
+        self._in_use = [*self._since_stored, self._to_probabilities(self.term_counts)]
+        return with_topic_counts(self._vectors, self._in_use, self._rule, keep)
 
     def log_likelihood(self) -> float:
         """The sum over all occurrences of their log-probability under their document's mixture."""
-        return self.documents().agg(F.sum("log_likelihood")).first()[0]
+        total = self.documents().agg(F.sum("log_likelihood")).first()[0]
+        self._release()
+        return total
 
     def store_documents(self, folder: str | None = None) -> None:
         """Store the documents' counts, in a checkpoint or a scratch table, and go on from there."""
@@ -129,4 +133,9 @@ class EmTrainer:
         return depth == 1 or (depth <= MAX_REPLAYED_ITERATIONS and fits_one_machine(cells))
 
     def _rebase(self, stored: DataFrame) -> None:
+        self._release()
         self._vectors, self._since_stored = stored, []
+
+    def _release(self) -> None:
+        for matrix in (*self._since_stored, *self._in_use):
+            matrix.release()

@@ -6,6 +6,7 @@ times a factor of the document. They differ only in how the two factors are made
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ _SLOTS_PER_BLOCK = 8192
 _SLOTS_PER_REFINED_BLOCK = 32_768
 _SMALLEST_DIVISOR = 1e-200
 
+# Far more refinements than a document needs to reach its tolerance. Running out is reported.
+SAFETY_STEPS = 100_000
+
 
 def digamma(x: np.ndarray) -> np.ndarray:
     """The digamma function of positive numbers, by recurrence and its asymptotic series."""
@@ -136,11 +140,13 @@ def _refine(
         topic_counts[active] = after = tiles.split(term_factors, rule.doc_factors(before))
         moving = np.abs(after - before).mean(axis=1) >= rule.tolerance
         if not moving.any():
-            break
+            return topic_counts
         if not moving.all():
             kept = tiles.by_tile(moving)
             tiles = _Tiles(tiles.per_doc[moving], tiles.terms[kept], tiles.counts[kept])
             term_factors, active = term_factors[kept], active[moving]
+    if rule.tolerance:
+        warnings.warn(f"{len(active)} documents' mixtures did not converge", stacklevel=2)
     return topic_counts
 
 

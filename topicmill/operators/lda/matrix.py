@@ -53,6 +53,9 @@ class TermMatrix:
         rows = materialize(aligned.mapInArrow(apply_to_batches, ROW_SCHEMA), "matrix")
         return TermMatrix(rows, self.n_terms, width)
 
+    def release(self) -> None:
+        """Free the copies that passes have sent to executors. Their results must be read first."""
+
     def cells(self) -> DataFrame:
         """The long form: ``term_id, topic, weight``."""
         return self.table.select("term_id", F.posexplode("weights").alias("topic", "weight"))
@@ -81,6 +84,11 @@ class SmallTermMatrix(TermMatrix):
         """The values, sent once to every executor."""
         return self.spark.sparkContext.broadcast(self.values)
 
+    def release(self) -> None:
+        if "broadcast" in vars(self):
+            self.broadcast.destroy()
+            del self.broadcast
+
     @cached_property
     def totals(self) -> np.ndarray:
         return self.values.sum(axis=0)

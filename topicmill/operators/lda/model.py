@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.lda.em import term_probabilities
-from topicmill.operators.lda.kernels import MixtureRule
+from topicmill.operators.lda.kernels import SAFETY_STEPS, MixtureRule
 from topicmill.operators.lda.matrix import SmallTermMatrix, TermMatrix, sum_rows
-from topicmill.operators.lda.online import MIXTURE_TOLERANCE, geometric_means, variational_rule
+from topicmill.operators.lda.online import geometric_means, variational_rule
 from topicmill.operators.lda.passes import with_shares, with_topic_counts
 from topicmill.operators.terms import drop_missing_text, with_terms
 from topicmill.operators.vectors import count_vectors
 from topicmill.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary
-from topicmill.settings import EM, LdaSettings, OnlineSchedule
+from topicmill.settings import EM, MIXTURE_TOLERANCE, LdaSettings, OnlineSchedule, check_top_n
 from topicmill.sources import filesystem
-from topicmill.sources.sinks import write_table
+from topicmill.sources.sinks import write_tables
 
 TOP_TERMS = 10
-_MAX_INFERENCE_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -46,6 +45,7 @@ class TopicModel:
 
     def describe_topics(self, top_n: int = TOP_TERMS) -> DataFrame:
         """``topic, rank, term, weight`` of the heaviest terms, as shares of the whole topic."""
+        check_top_n(top_n, self.term_counts.width)
         leaders = F.broadcast(self.term_weights.leaders(top_n))
         named = self.vocabulary.table.join(leaders, "term_id")
         return named.select("topic", "rank", "term", "weight")
@@ -89,17 +89,15 @@ class TopicModel:
 
     @cached_property
     def _inference(self) -> tuple[TermMatrix, MixtureRule]:
-        doc_prior, steps = self.settings.doc_prior, _MAX_INFERENCE_STEPS
+        doc_prior = self.settings.doc_prior
         if self.settings.algorithm == EM:
-            rule = MixtureRule(doc_prior - 1, max_steps=steps, tolerance=MIXTURE_TOLERANCE)
+            rule = MixtureRule(doc_prior - 1, max_steps=SAFETY_STEPS, tolerance=MIXTURE_TOLERANCE)
             return term_probabilities(self.term_counts, self.settings.term_prior), rule
-        return geometric_means(self.term_counts), variational_rule(doc_prior, steps)
+        return geometric_means(self.term_counts), variational_rule(doc_prior, MIXTURE_TOLERANCE)
 
     def save(self, folder: str) -> None:
         """Write the topics, vocabulary, priors and stop words to a folder."""
-        spark = self.term_counts.spark
-        filesystem.mark_unfinished(spark, folder)
-        write_table(self.vocabulary.table.join(self.term_counts.table, "term_id"), folder, "terms")
+        terms = self.vocabulary.table.join(self.term_counts.table, "term_id")
         priors = {
             "doc_concentration": self.settings.doc_prior,
             "topic_concentration": self.settings.term_prior,
@@ -109,13 +107,14 @@ class TopicModel:
             "vocab_size": self.vocabulary.size,
             "extra_stopwords": sorted(self.extra_stopwords),
         }
-        filesystem.write_manifest(spark, folder, facts)
+        write_tables({"terms": terms}, folder, manifest=facts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TopicModel:
         """Read a model that ``save`` wrote."""
         facts = filesystem.require_manifest(spark, folder, "lda", "topic model")
-        schedule = OnlineSchedule(**facts["lda"]["schedule"])
+        saved, known = facts["lda"]["schedule"], asdict(OnlineSchedule())
+        schedule = OnlineSchedule(**{name: saved[name] for name in known if name in saved})
         settings, size = LdaSettings(**facts["lda"] | {"schedule": schedule}), facts["vocab_size"]
         schema = f"{VOCABULARY_SCHEMA}, weights ARRAY<DOUBLE>"
         terms = spark.read.schema(schema).parquet(f"{folder}/terms")

@@ -10,23 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.corpus import Corpus
-from topicmill.operators.lda.kernels import MixtureRule, digamma, relative_exp, uniform_draws
+from topicmill.operators.lda.kernels import (
+    SAFETY_STEPS,
+    MixtureRule,
+    digamma,
+    relative_exp,
+    uniform_draws,
+)
 from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms
 from topicmill.operators.lda.passes import expected_term_counts
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.settings import LdaSettings
 from topicmill.sources.scratch import cached
 
-MIXTURE_TOLERANCE = 1e-3
 _START_DEVIATION = 0.1
 _PLACES = 1 << 32
 
 
-def variational_rule(doc_prior: float, max_steps: int) -> MixtureRule:
+def variational_rule(doc_prior: float, tolerance: float) -> MixtureRule:
     """How a document's posterior is found under fixed topics."""
-    return MixtureRule(
-        smoothing=doc_prior, variational=True, max_steps=max_steps, tolerance=MIXTURE_TOLERANCE
-    )
+    return MixtureRule(doc_prior, variational=True, max_steps=SAFETY_STEPS, tolerance=tolerance)
 
 
 def geometric_means(posterior: TermMatrix) -> TermMatrix:
@@ -56,25 +59,29 @@ def in_mini_batch(keys: Sequence[str], number: int, fraction: float, seed: int)
     return F.pmod(place - (number * arc) % _PLACES, _PLACES) < arc
 
 
-def learn_from_batch(
-    posterior: TermMatrix,
-    vectors: DataFrame,
-    settings: LdaSettings,
-    *,
-    iteration: int,
-    scale: float,
-    n_entries: int,
+def posterior_counts(
+    posterior: TermMatrix, vectors: DataFrame, settings: LdaSettings, n_entries: int
 ) -> TermMatrix:
-    """Move the topics towards what a corpus of ``scale`` such batches would give.
+    """The expected count of each term and topic in some documents, under the topics' posterior."""
+    rule = variational_rule(settings.doc_prior, settings.schedule.tolerance)
+    factors = geometric_means(posterior)
+    counts = expected_term_counts(vectors, [factors], rule, n_entries)
+    factors.release()
+    return counts
 
-    A batch without any vocabulary term changes nothing.
+
+def add_documents(
+    posterior: TermMatrix, vectors: DataFrame, settings: LdaSettings, n_entries: int
+) -> TermMatrix:
+    """The posterior after further documents, whose counts are added to those of all before.
+
+    This is streaming variational Bayes (Broderick et al., 2013): a batch of any size weighs as
+    much as its documents. Each iteration splits their counts anew, under the last one's sum.
     """
-    rule = variational_rule(settings.doc_prior, settings.schedule.document_steps)
-    counts = expected_term_counts(vectors, [geometric_means(posterior)], rule, n_entries)
-    if not counts.totals.any():
-        return posterior
-    step, prior = settings.schedule.step_size(iteration), settings.term_prior
-    return posterior.apply(lambda old, new: (1 - step) * old + step * (prior + scale * new), counts)
+    updated = posterior
+    for _ in range(settings.max_iterations):
+        updated = posterior.apply(np.add, posterior_counts(updated, vectors, settings, n_entries))
+    return updated
 
 
 class OnlineTrainer:
@@ -93,15 +100,16 @@ class OnlineTrainer:
         return self
 
     def _step(self) -> None:
+        """Move the topics towards what a corpus of such batches would give, if it has any term."""
         corpus, settings = self._corpus, self._settings
         fraction = settings.schedule.fraction(corpus.n_docs)
         drawn = in_mini_batch(corpus.keys, self.iteration, fraction, settings.seed)
+        batch = corpus.vectors.where(drawn) if fraction < 1 else corpus.vectors
+        counts = posterior_counts(self.term_counts, batch, settings, corpus.n_nonzero)
         self.iteration += 1
-        self.term_counts = learn_from_batch(
-            self.term_counts,
-            corpus.vectors.where(drawn),
-            settings,
-            iteration=self.iteration,
-            scale=corpus.n_docs / math.ceil(fraction * corpus.n_docs),
-            n_entries=corpus.n_nonzero,
-        )
+        if counts.totals.any():
+            step, prior = settings.schedule.step_size(self.iteration), settings.term_prior
+            scale = corpus.n_docs / math.ceil(fraction * corpus.n_docs)
+            self.term_counts = self.term_counts.apply(
+                lambda old, new: (1 - step) * old + step * (prior + scale * new), counts
+            )

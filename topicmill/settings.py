@@ -18,12 +18,23 @@ ONLINE = "online"
 EM_DOC_PSEUDO_COUNT = 50
 EM_TERM_PRIOR = 1.1
 
+# A document's mixture is final once its topic counts move by less than this on average.
+MIXTURE_TOLERANCE = 1e-3
+# A report of top terms is broadcast and printed. A model's export has all terms instead.
+MAX_REPORT_ROWS = 1 << 20
+
 
 def _require(holds: bool, name: str, rule: str, value: object) -> None:
     if not holds:
         raise InvalidSettings(f"{name} must be {rule}, not {value!r}")
 
 
+def check_top_n(top_n: int, k: int) -> None:
+    """Refuse a number of top terms that gives ``k`` topics an empty or oversized report."""
+    most = MAX_REPORT_ROWS // k
+    _require(1 <= top_n <= most, "top_n", f"from 1 to {most}", top_n)
+
+
 @dataclass(frozen=True)
 class VocabularyLimits:
     """Which terms a vocabulary keeps.
@@ -57,21 +68,21 @@ class OnlineSchedule:
         offset, decay: iteration t has the step size ``(offset + t) ** -decay``.
         batch_fraction, extra_docs: a mini-batch holds this share of the corpus plus this many
             documents, which keeps the batches of a small corpus from being empty.
-        document_steps: the most refinements of a document's mixture within one iteration.
+        tolerance: a document's mixture is refined until its topic counts move by less than this.
     """
 
     offset: float = 1024.0
     decay: float = 0.51
     batch_fraction: float = 0.05
     extra_docs: int = 1
-    document_steps: int = 100
+    tolerance: float = MIXTURE_TOLERANCE
 
     def __post_init__(self) -> None:
         _require(0 <= self.offset < math.inf, "offset", "finite and 0 or more", self.offset)
         _require(0 <= self.decay <= 1, "decay", "from 0 to 1", self.decay)
         _require(0 < self.batch_fraction <= 1, "batch_fraction", "in (0, 1]", self.batch_fraction)
         _require(self.extra_docs >= 0, "extra_docs", "0 or more", self.extra_docs)
-        _require(self.document_steps > 0, "document_steps", "positive", self.document_steps)
+        _require(self.tolerance > 0, "tolerance", "positive", self.tolerance)
 
     def fraction(self, n_docs: int) -> float:
         """The share of a corpus of ``n_docs`` documents that one mini-batch holds."""
@@ -138,11 +149,9 @@ class LdaSettings:
 DEFAULT_EM = LdaSettings()
 DEFAULT_ONLINE = LdaSettings(algorithm=ONLINE)
 
-# For jobs that go on to use the document mixtures. Ten default iterations leave topics blurred;
-# these larger steps separate them, and ten batches of a tenth or more visit every document.
+# For jobs that go on to use the document mixtures, which ten default iterations leave blurred.
+# Each of these reads the whole corpus, so all documents weigh the same at every size.
 SHARP_TOPICS = LdaSettings(
     algorithm=ONLINE,
-    schedule=OnlineSchedule(
-        offset=0.0, decay=0.1, batch_fraction=0.1, extra_docs=2000, document_steps=15
-    ),
+    schedule=OnlineSchedule(decay=0.0, batch_fraction=1.0, extra_docs=0, tolerance=0.1),
 )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +10,15 @@ from pyspark.sql import functions as F
 from topicmill.errors import EmptyCorpus
 from topicmill.operators.deliveries import delivered_documents
 from topicmill.operators.lda.model import TopicModel
-from topicmill.operators.lda.online import in_mini_batch, learn_from_batch, random_posterior
+from topicmill.operators.lda.online import add_documents, random_posterior
 from topicmill.operators.vectors import count_active_terms
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.plans.inputs import article_vocabulary
-from topicmill.settings import DEFAULT_ONLINE, OnlineSchedule
+from topicmill.settings import SHARP_TOPICS
 from topicmill.sources import filesystem
 from topicmill.sources.scratch import cached, output_folder
 from topicmill.streaming.batches import arriving_deliveries, pass_over, process_available
 
-STREAM_SETTINGS = replace(DEFAULT_ONLINE, schedule=OnlineSchedule(offset=1.0, document_steps=30))
-
-# A large batch, such as a backlog, is learned in several steps, each from a part of its documents.
-MAX_STEPS_PER_BATCH = 5
-DOCS_PER_STEP = 512
-
 _VERSION = "batches"
 
 
@@ -34,7 +27,6 @@ class Progress:
     """What a model has learned from so far."""
 
     n_batches: int = 0
-    n_steps: int = 0
     n_docs: int = 0
     n_tokens: int = 0
 
@@ -47,11 +39,12 @@ class StreamLearner:
 
     @classmethod
     def start(cls, folder: str, vocabulary: Vocabulary) -> StreamLearner:
-        """Begin with random topics over a vocabulary that then never changes."""
+        """Begin with the prior, slightly scattered to let topics part, over a fixed vocabulary."""
         if vocabulary.size == 0:
             raise EmptyCorpus("the vocabulary is empty, so no topics can be learned")
-        topics = random_posterior(vocabulary, STREAM_SETTINGS)
-        learner = cls(folder, TopicModel(vocabulary, topics, STREAM_SETTINGS), Progress())
+        scatter, prior = random_posterior(vocabulary, SHARP_TOPICS), SHARP_TOPICS.term_prior
+        topics = scatter.apply(lambda around_one: prior + prior * prior * (around_one - 1))
+        learner = cls(folder, TopicModel(vocabulary, topics, SHARP_TOPICS), Progress())
         learner._save()
         return learner
 
@@ -62,7 +55,8 @@ class StreamLearner:
         if number is None:
             return None
         version = filesystem.numbered_folder(folder, _VERSION, number)
-        progress = Progress(**filesystem.read_manifest(spark, version))
+        facts = filesystem.read_manifest(spark, version)
+        progress = Progress(**{name: facts[name] for name in asdict(Progress())})
         return cls(folder, TopicModel.load(spark, f"{version}/model"), progress)
 
     def learn(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,20 +69,11 @@ class StreamLearner:
         with cached(self.model.vectorize(delivered_documents(batch))) as vectors:
             sizes = vectors.agg(F.count("*"), F.sum("n_tokens"), F.sum(count_active_terms()))
             n_docs, n_tokens, n_entries = (size or 0 for size in sizes.first())
-            n_steps = min(MAX_STEPS_PER_BATCH, math.ceil(n_docs / DOCS_PER_STEP))
-            for step in range(n_steps):
-                topics = learn_from_batch(
-                    topics,
-                    vectors.where(in_mini_batch(["delivery_id"], step, 1 / n_steps, settings.seed)),
-                    settings,
-                    iteration=before.n_steps + step + 1,
-                    scale=(before.n_docs + n_docs) * n_steps / n_docs,
-                    n_entries=n_entries,
-                )
+            if n_tokens:
+                topics = add_documents(topics, vectors, settings, n_entries)
         self.model = replace(self.model, term_counts=topics)
         self.progress = Progress(
             n_batches=batch_id + 1,
-            n_steps=before.n_steps + n_steps,
             n_docs=before.n_docs + n_docs,
             n_tokens=before.n_tokens + n_tokens,
         )
@@ -105,7 +90,8 @@ def stream_online_topics(
 ) -> DataFrame:
     """Learn twenty topics from the deliveries as they arrive, over the articles' vocabulary.
 
-    The model is saved under ``models`` after every batch.
+    Every article weighs the same, whether it comes alone or in a backlog. The model is saved under
+    ``models`` after every batch.
     """
     folder = output_folder(spark, output_dir, "stream_online_topics")
     models = f"{folder}/models"
