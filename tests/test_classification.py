@@ -1,18 +1,23 @@
 """The classifiers that have no SQL, by held-out accuracy, and the edges of naive Bayes."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import assert_same_table, frame, run_sql
-from topicmill.operators import vocabulary
+from topicmill.operators import bounded, vocabulary
 from topicmill.operators.codes import code_array
+from topicmill.operators.logistic import train_logistic
 from topicmill.operators.naive_bayes import NaiveBayesClassifier, train_naive_bayes
 from topicmill.operators.terms import with_terms
 from topicmill.operators.vectors import count_vectors, vectorizer
 from topicmill.plans import classification, classification_sql, inputs
+from topicmill.streaming import scoring, scoring_sql
 
 
 def accuracy(codes, predicted):
@@ -40,6 +45,7 @@ def test_a_saved_or_joined_classifier_predicts_the_same(spark, awkward_dir, tmp_
     abstracts = inputs.abstracts(spark, awkward_dir, "code")
     expected = train_naive_bayes(abstracts, extra_stopwords=["wave"]).classify(abstracts)
     monkeypatch.setattr(vocabulary, "MAX_BROADCAST_TERMS", 3)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
     train_naive_bayes(abstracts, extra_stopwords=["wave"]).save(str(tmp_path))
     assert_same_table(NaiveBayesClassifier.load(spark, str(tmp_path)).classify(abstracts), expected)
 
@@ -90,3 +96,30 @@ def test_filtering_the_result_does_not_expose_null_texts_to_mllib(spark, awkward
     tokenized = with_terms(inputs.abstracts(spark, awkward_dir))
     vectors = count_vectors(tokenized, inputs.article_vocabulary(spark, awkward_dir))
     assert vectors.where("get(term_ids, 0) IS NOT NULL").count() > 0
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (classification.classify_coded_files, classification_sql.CLASSIFY_CODED_FILES),
+        (classification.label_articles, classification_sql.LABEL_ARTICLES),
+        (scoring.stream_code_labels, scoring_sql.STREAM_CODE_LABELS),
+    ],
+    ids=["records", "articles", "stream"],
+)
+def test_stray_lines_may_bring_any_number_of_codes(spark, tmp_path, job, sql):
+    chance, tables = random.Random(2), samples.awkward_tables()
+    strays = ["code text", *(f"word{n} {samples.prose(chance, 'SEA', 3)}" for n in range(1500))]
+    tables["coded_lines"] += [("strays.csv", n, line) for n, line in enumerate(strays, 1)]
+    data_dir = samples.write_collection(tmp_path, tables)
+    assert_same_table(job(spark, data_dir), run_sql(sql, data_dir))
+
+
+def test_logistic_regression_converges_or_says_so(spark, caplog):
+    features = array_to_vector(F.array(F.sin("id"), F.cos("id")))
+    code = F.when(F.sin(F.col("id") + 1) > 0, "A").otherwise("B")
+    featured = spark.range(200).select(code.alias("code"), features.alias("features"))
+    *_, before_last, last = train_logistic(featured).model.summary.objectiveHistory
+    assert last == pytest.approx(before_last, rel=1e-3) and "converge" not in caplog.text
+    train_logistic(featured, max_iterations=2)
+    assert "did not converge" in caplog.text

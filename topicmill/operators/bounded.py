@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,15 +38,21 @@ def small_table(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner-join rows to a table with one row per key, where one key may hold most of the rows.
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a lookup table (``inner`` or ``left``), where one key may hold most of the rows.
 
     The lookup table is stored and measured. If it is small it is broadcast. Otherwise the rows of
-    each key are salted by the column ``spread_by``, so that no task receives a whole key.
+    each key are salted by ``spread_by``, so that no task receives a whole key.
     """
     stored = ScratchTable(lookup, "lookup")
     if stored.size_in_bytes() <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(stored.rows), list(on))
+        return rows.join(F.broadcast(stored.rows), list(on), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = stored.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.bounded import collect_bounded
 
-# Models hold one number per term and code, so codes are classes, not free text.
-MAX_CODES = 1000
+# For the jobs whose model and result hold a number for every code with every term or document.
+MAX_CODES = 20_000
 
 
 def distinct_codes(documents: DataFrame) -> list[str]:
@@ -21,7 +22,7 @@ def distinct_codes(documents: DataFrame) -> list[str]:
 
 def code_array(codes: Iterable[str]) -> Column:
     """Codes as an array constant."""
-    return F.lit(list(codes)).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(codes))), "ARRAY<STRING>")
 
 
 def confusion_counts(predictions: DataFrame, *by: str) -> DataFrame:

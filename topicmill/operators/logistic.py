@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -20,7 +21,10 @@ from topicmill.operators.vectors import vectorizer
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.sources.scratch import cached
 
-MAX_ITERATIONS = 20
+log = logging.getLogger(__name__)
+
+# Far more iterations than a fit needs to converge. Running out is reported.
+SAFETY_ITERATIONS = 1000
 CONVERGENCE_TOLERANCE = 1e-3
 # The L2 penalty is that of a Gaussian prior with this variance, so it fades as the data grows.
 PRIOR_VARIANCE = 5.0
@@ -49,7 +53,9 @@ class LogisticClassifier:
         return scored.withColumn("predicted", code_array(self.codes)[argmax("probabilities")])
 
 
-def train_logistic(featured: DataFrame) -> LogisticClassifier:
+def train_logistic(
+    featured: DataFrame, max_iterations: int = SAFETY_ITERATIONS
+) -> LogisticClassifier:
     """Learn from the rows that have a ``code``. Their ``features`` should have unit length."""
     with cached(featured.where(F.col("code").isNotNull()).select("code", "features")) as training:
         codes = distinct_codes(training)
@@ -63,10 +69,13 @@ def train_logistic(featured: DataFrame) -> LogisticClassifier:
             family="multinomial",
             standardization=False,
             regParam=1 / (PRIOR_VARIANCE * n_docs),
-            maxIter=MAX_ITERATIONS,
+            maxIter=max_iterations,
             tol=CONVERGENCE_TOLERANCE,
         )
-        return LogisticClassifier(codes, estimator.fit(labelled))
+        model = estimator.fit(labelled)
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("logistic regression did not converge in %d iterations", max_iterations)
+    return LogisticClassifier(codes, model)
 
 
 def with_tf_idf(tokenized: DataFrame, vocabulary: Vocabulary, n_docs: int) -> DataFrame:

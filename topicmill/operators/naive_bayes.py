@@ -6,53 +6,53 @@ read once, and no vectors are stored.
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import array_sum, evaluated_once, unrolled
-from topicmill.operators.arrow import to_lists, to_matrix
-from topicmill.operators.bounded import collect_bounded
-from topicmill.operators.codes import MAX_CODES, code_array
+from topicmill.functions.arrays import array_sum, evaluated_once
+from topicmill.operators.arrow import to_lists
+from topicmill.operators.bounded import collect_bounded, fits_one_machine, lookup_join
+from topicmill.operators.codes import code_array
 from topicmill.operators.terms import count_terms_by, drop_missing_text, with_terms
-from topicmill.operators.vectors import vectorizer
-from topicmill.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary, build_vocabulary
+from topicmill.operators.vectors import count_vectors, vector_entries, vectorizer
+from topicmill.operators.vocabulary import Vocabulary, build_vocabulary
 from topicmill.session import side_by_side
 from topicmill.settings import COMPACT_VOCABULARY, VocabularyLimits
 from topicmill.sources import filesystem
-from topicmill.sources.sinks import write_table
+from topicmill.sources.scratch import materialize
+from topicmill.sources.sinks import write_tables
 
 # Scores this close to the best count as equal to it; the smallest code among them wins.
 TIE_MARGIN = 1e-9
+# Up to this many codes, a document is scored against all of them where it lies.
+MAX_CODES_IN_PLACE = 1000
 
 
 @dataclass(frozen=True)
 class NaiveBayesClassifier:
-    """A trained classifier.
+    """A trained classifier, for any number of codes and terms.
 
     Attributes:
-        code_sizes: the number of training documents of each code, in code point order.
-        vocabulary: has the extra column ``code_counts``, a term's occurrences under each code.
+        codes: ``code, n_docs``, with ``n_codes`` rows for ``n_train`` documents in all.
+        counts: ``term_id, code, tf`` for each vocabulary term that occurs under a code.
     """
 
-    code_sizes: Mapping[str, int]
+    codes: DataFrame
+    counts: DataFrame
     vocabulary: Vocabulary
+    n_codes: int
+    n_train: int
     extra_stopwords: frozenset[str] = frozenset()
 
-    @property
-    def n_train(self) -> int:
-        """The number of training documents."""
-        return sum(self.code_sizes.values())
-
     def classify(self, documents: DataFrame) -> DataFrame:
         """Replace raw ``text`` by ``predicted, probability, n_known``."""
         return self.predict(with_terms(drop_missing_text(documents), self.extra_stopwords))
@@ -64,14 +64,26 @@ class NaiveBayesClassifier:
         documents predicts nothing.
         """
         carried = [name for name in tokenized.columns if name != "terms"]
+        cells = self.n_codes * self.vocabulary.size
+        is_small = self.n_codes <= MAX_CODES_IN_PLACE and fits_one_machine(cells)
+        if is_small and cells and self.vocabulary.local is not None:
+            return self._predict_in_place(tokenized, carried)
+        return self._predict_by_join(tokenized, carried)
+
+    @cached_property
+    def code_sizes(self) -> dict[str, int]:
+        """The number of training documents of each of a few codes, in code point order."""
+        return dict(sorted(collect_bounded(self.codes, MAX_CODES_IN_PLACE, "codes")))
+
+    def _predict_in_place(self, tokenized: DataFrame, carried: list[str]) -> DataFrame:
+        scored = self._mllib_model.transform(vectorizer(self.vocabulary).transform(tokenized))
+        n_known = array_sum(F.unwrap_udt("features")["values"]).cast("bigint")
+        scores = evaluated_once(vector_to_array(F.col("rawPrediction")))
         gaps = F.transform("scores", lambda score: score - F.array_max("scores"))
         is_best = F.transform("gaps", lambda gap: gap >= -TIE_MARGIN)
         best = F.array_position(is_best, True).cast("int")
         probability = F.exp(F.element_at("gaps", best)) / array_sum(F.transform("gaps", F.exp))
-        if self.vocabulary.local is not None and self.vocabulary.size > 0:
-            scored = self._scores_in_place(tokenized)
-        else:
-            scored = self._scores_by_join(tokenized.where(F.lit(self.n_train > 0)), carried)
+        scored = scored.withColumn("n_known", n_known).withColumn("scores", scores)
         return scored.withColumn("gaps", gaps).select(
             *carried,
             F.element_at(code_array(self.code_sizes), best).alias("predicted"),
@@ -79,65 +91,102 @@ class NaiveBayesClassifier:
             "n_known",
         )
 
-    def _scores_in_place(self, tokenized: DataFrame) -> DataFrame:
-        """Add ``n_known`` and ``scores``: the log-probability of the document with each code."""
-        scored = self._mllib_model.transform(vectorizer(self.vocabulary).transform(tokenized))
-        n_known = array_sum(F.unwrap_udt("features")["values"]).cast("bigint")
-        scores = evaluated_once(vector_to_array(F.col("rawPrediction")))
-        return scored.withColumn("n_known", n_known).withColumn("scores", scores)
-
     @cached_property
     def _mllib_model(self) -> NaiveBayesModel:
         """The same model in MLlib, fitted to each code's mean document, weighted by its size."""
-        sizes = np.array(list(self.code_sizes.values()))
-        means = (to_matrix(self.vocabulary.local["code_counts"], len(sizes)) / sizes).T
+        cells, sizes = self.counts.toArrow(), np.array(list(self.code_sizes.values()))
+        labels = pc.index_in(cells["code"], pa.array(self.code_sizes)).to_numpy()
+        means = np.zeros((self.n_codes, self.vocabulary.size))
+        means[labels, cells["term_id"].to_numpy()] = cells["tf"].to_numpy() / sizes[labels]
         rows = pa.table({"label": np.arange(len(sizes)), "size": sizes, "mean": to_lists(means)})
-        codes = self.vocabulary.table.sparkSession.createDataFrame(rows).coalesce(1)
+        codes = self.codes.sparkSession.createDataFrame(rows).coalesce(1)
         featured = codes.withColumn("features", array_to_vector(F.col("mean")))
         scores_only = {"predictionCol": "", "probabilityCol": ""}
         return NaiveBayes(smoothing=1.0, weightCol="size", **scores_only).fit(featured)
 
-    def _scores_by_join(self, tokenized: DataFrame, carried: list[str]) -> DataFrame:
-        """As ``_scores_in_place``, for a model that is empty or too large to broadcast."""
-        sizes, n_codes = self.code_sizes.values(), len(self.code_sizes)
-        log_priors = F.lit([math.log((size + 1) / (self.n_train + n_codes)) for size in sizes])
-        evidence = unrolled("coalesce(sum(log_weights[{i}]), 0D)", n_codes).cast("array<double>")
-        scores = F.zip_with("evidence", log_priors, lambda terms, prior: terms + prior)
+    def _predict_by_join(self, tokenized: DataFrame, carried: list[str]) -> DataFrame:
+        """Pair a document only with the codes that it shares a term with.
+
+        Any other code's score depends on nothing but the document's length. A candidate's ``mass``
+        is what it adds to the sum over all codes, as a multiple of its own probability.
+        """
+        vectors = count_vectors(tokenized, self.vocabulary).withColumnRenamed("n_tokens", "n_known")
+        vectors = materialize(vectors, "vectors")
+        document, spread = [*carried, "n_known"], F.struct(*carried)
+        totals = self.counts.groupBy("code").agg(F.sum("tf").alias("code_tokens"))
+        codes = self.codes.join(totals, "code", "left").fillna(0, ["code_tokens"])
+        codes = materialize(codes.toDF("predicted", "code_docs", "code_tokens"), "codes")
+        counts = self.counts.withColumnRenamed("code", "predicted")
+        weights = lookup_join(counts, codes, ["predicted"], spread_by="term_id")
+
+        evidence = F.sum(F.col("n") * F.log1p("tf"))
+        shared = (
+            lookup_join(vector_entries(vectors, document), weights, ["term_id"], spread)
+            .groupBy(*document, *codes.columns)
+            .agg((self._baseline() + evidence).alias("score"), (-F.expm1(-evidence)).alias("mass"))
+            .drop("code_docs", "code_tokens")
+        )
+        by_length = self._best_without_evidence(codes, vectors)
+        unshared = lookup_join(vectors.select(document), by_length, ["n_known"], spread)
+        gap, own = F.col("gap"), Window.partitionBy(*document)
+        winner = F.min(F.when(gap >= -TIE_MARGIN, F.struct("predicted", gap)))
+        probability = F.exp(winner["gap"]) / F.sum(F.col("mass") * F.exp(gap))
         return (
-            tokenized.select(*carried, F.explode_outer("terms").alias("term"))
-            .join(self._log_weights(), "term", "left")
-            .groupBy(*carried)
-            .agg(evidence.alias("evidence"), F.count("log_weights").alias("n_known"))
-            .withColumn("scores", evaluated_once(scores))
+            shared.unionByName(unshared)
+            .withColumn("gap", F.col("score") - F.max("score").over(own))
+            .groupBy(*document)
+            .agg(winner["predicted"].alias("predicted"), probability.alias("probability"))
+            .select(*carried, "predicted", "probability", "n_known")
         )
 
-    def _log_weights(self) -> DataFrame:
-        vocabulary, n_codes = self.vocabulary, len(self.code_sizes)
-        totals = vocabulary.table.agg(unrolled("ifnull(sum(code_counts[{i}]), 0)", n_codes)).first()
-        divisors = F.lit([float(total + vocabulary.size) for total in totals[0]])
-        weights = F.zip_with("code_counts", divisors, lambda n, divisor: F.log((n + 1) / divisor))
-        return vocabulary.lookup("term", weights.alias("log_weights"))
+    def _baseline(self) -> Column:
+        """A code's score, less a constant, for a document with none of its terms."""
+        divisor = F.greatest(F.col("code_tokens") + self.vocabulary.size, F.lit(1))
+        return F.log1p("code_docs") - F.col("n_known") * F.log(divisor)
+
+    def _best_without_evidence(self, codes: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Per document length, the codes with the best baseline. They share the mass of all.
+
+        Codes of equal size count together. The longest document bounds the number of lengths.
+        """
+        sizes = codes.groupBy("code_docs", "code_tokens")
+        alike = sizes.agg(F.min("predicted").alias("predicted"), F.count("*").alias("n_codes"))
+        gap, length = F.col("gap"), Window.partitionBy("n_known")
+        is_best = gap >= -TIE_MARGIN
+        of_all = F.sum(F.col("n_codes") * F.exp(gap)).over(length)
+        return (
+            alike.withColumn("lengths", vectors.agg(F.collect_set("n_known")).scalar())
+            .withColumn("n_known", F.explode("lengths"))
+            .select("n_known", "predicted", "n_codes", self._baseline().alias("score"))
+            .withColumn("gap", F.col("score") - F.max("score").over(length))
+            .withColumn("mass", of_all / F.sum(F.when(is_best, F.exp(gap))).over(length))
+            .where(is_best)
+            .select("n_known", "predicted", "score", "mass")
+        )
 
     def save(self, folder: str) -> None:
         """Write the classifier with its vocabulary and stop words to a folder."""
-        spark = self.vocabulary.table.sparkSession
-        filesystem.mark_unfinished(spark, folder)
-        write_table(self.vocabulary.table, folder, "terms")
         facts = {
-            "code_sizes": self.code_sizes,
+            "n_codes": self.n_codes,
+            "n_train": self.n_train,
             "vocab_size": self.vocabulary.size,
             "extra_stopwords": sorted(self.extra_stopwords),
         }
-        filesystem.write_manifest(spark, folder, facts)
+        tables = {"terms": self.vocabulary.table, "codes": self.codes, "counts": self.counts}
+        write_tables(tables, folder, manifest=facts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NaiveBayesClassifier:
         """Read a classifier that ``save`` wrote."""
-        facts = filesystem.require_manifest(spark, folder, "code_sizes", "classifier")
-        schema = f"{VOCABULARY_SCHEMA}, code_counts ARRAY<BIGINT>"
-        terms = spark.read.schema(schema).parquet(f"{folder}/terms")
-        vocabulary = Vocabulary.from_table(terms, facts["vocab_size"], len(facts["code_sizes"]))
-        return cls(facts["code_sizes"], vocabulary, frozenset(facts["extra_stopwords"]))
+        facts = filesystem.require_manifest(spark, folder, "n_codes", "classifier")
+        return cls(
+            spark.read.schema("code STRING, n_docs BIGINT").parquet(f"{folder}/codes"),
+            spark.read.schema("term_id INT, code STRING, tf BIGINT").parquet(f"{folder}/counts"),
+            Vocabulary.load(spark, folder),
+            facts["n_codes"],
+            facts["n_train"],
+            frozenset(facts["extra_stopwords"]),
+        )
 
 
 def train_naive_bayes(
@@ -155,27 +204,24 @@ def train_on_terms(
     tokenized: DataFrame, limits: VocabularyLimits, extra_stopwords: frozenset[str] = frozenset()
 ) -> NaiveBayesClassifier:
     """Learn from coded documents that are tokenized already."""
-    stats, sizes = count_terms_by(tokenized, ["code"])
-    code_sizes = dict(collect_bounded(sizes, MAX_CODES, "codes"))
-    return _from_counts(stats, code_sizes, limits, extra_stopwords)
+    return _from_counts(*count_terms_by(tokenized, ["code"]), limits, extra_stopwords)
 
 
 def _from_counts(
     stats: DataFrame,
-    code_sizes: Mapping[str, int],
+    codes: DataFrame,
     limits: VocabularyLimits,
     extra_stopwords: frozenset[str] = frozenset(),
 ) -> NaiveBayesClassifier:
-    sizes = dict(sorted(code_sizes.items()))
-    code_counts = unrolled("sum(if(code_no = {i}, tf, 0))", len(sizes)).cast("array<bigint>")
-    code_no = F.array_position(code_array(sizes), F.col("code")) - 1
-    per_term = (
-        stats.withColumn("code_no", evaluated_once(code_no))
-        .groupBy("term")
-        .agg(F.sum("tf").alias("tf"), F.sum("df").alias("df"), code_counts.alias("code_counts"))
-    )
-    vocabulary = build_vocabulary(per_term, sum(sizes.values()), limits, row_width=len(sizes))
-    return NaiveBayesClassifier(sizes, vocabulary, extra_stopwords)
+    n_codes, n_train = (n or 0 for n in codes.agg(F.count("*"), F.sum("n_docs")).first())
+    vocabulary = build_vocabulary(_summed(stats, ["term"], "tf", "df"), n_train, limits)
+    known = stats.join(vocabulary.lookup("term", "term_id"), "term")
+    counts = known.select("term_id", "code", "tf")
+    return NaiveBayesClassifier(codes, counts, vocabulary, n_codes, n_train, extra_stopwords)
+
+
+def _summed(rows: DataFrame, by: list[str], *amounts: str) -> DataFrame:
+    return rows.groupBy(by).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def cross_validate(tokenized: DataFrame, n_folds: int, limits: VocabularyLimits) -> DataFrame:
@@ -185,14 +231,12 @@ def cross_validate(tokenized: DataFrame, n_folds: int, limits: VocabularyLimits)
     documents are read again for the predictions, so they should be cached.
     """
     stats, sizes = count_terms_by(tokenized, ["fold", "code"])
-    training_sizes: dict[int, Counter[str]] = defaultdict(Counter)
-    for row in collect_bounded(sizes, n_folds * MAX_CODES, "pairs of fold and code"):
-        for fold in set(range(n_folds)) - {row.fold}:
-            training_sizes[fold][row.code] += row.n_docs
 
     def predict_fold(fold: int) -> DataFrame:
-        classifier = _from_counts(stats.where(F.col("fold") != fold), training_sizes[fold], limits)
-        return classifier.predict(tokenized.where(F.col("fold") == fold))
+        is_other = F.col("fold") != fold
+        own_stats = _summed(stats.where(is_other), ["code", "term"], "tf", "df")
+        codes = _summed(sizes.where(is_other), ["code"], "n_docs")
+        return _from_counts(own_stats, codes, limits).predict(tokenized.where(~is_other))
 
     folds = side_by_side(tokenized.sparkSession, predict_fold, range(n_folds))
     return reduce(DataFrame.unionByName, folds)
