@@ -15,10 +15,40 @@ def documents(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")
 
 
-def test_names_are_learned_from_spelling_and_repeated_use(spark):
-    texts = ["IL-6, DNA and kinase WERE found", "IL-6 DNA kinase WERE p53", "were were were", None]
-    expected = [("DNA", "acronym"), ("IL-6", "symbol"), ("kinase", "enzyme")]
-    assert tuples(learn_names(documents(spark, texts))) == expected
+def test_learned_names_equal_labels_made_by_hand(spark, tmp_path):
+    labelled = {
+        "The disease may increase or decrease the release of IL-6, as the database shows.": [
+            ("IL-6", "symbol")
+        ],
+        "RESULTS: The results of the diagnosis are in Table2, and more results in Figure 3.": [],
+        "Women with breast cancer (BC) were seen in Boston and in New York.": [
+            ("breast cancer", "term"),
+            ("BC", "acronym"),
+            ("Boston", "name"),
+            ("New York", "name"),
+        ],
+        "Damage to DNA activates p53 in breast cancer, but not in the rest (NS).": [
+            ("DNA", "acronym"),
+            ("p53", "symbol"),
+            ("breast cancer", "term"),
+        ],
+        "We call this the Study. It is a study like any other study.": [],
+        None: [],
+    }
+    texts = documents(spark, labelled)
+    save_entity_model(learn_names(texts), str(tmp_path))
+    mentions = sorted(EntityModel.load(spark, str(tmp_path)).tag(texts, ["doc_id"]).collect())
+    for doc_id, expected in enumerate(labelled.values()):
+        assert [(m.entity, m.label) for m in mentions if m.doc_id == doc_id] == expected
+
+
+def test_the_classifier_learns_names_from_training_records_only(spark, tmp_path):
+    lines = ["code text", 'A "wave IL-6"', 'A "wave"', 'B "tide"', 'B "CD-8"', '"" "TP-53"']
+    rows = [("export.csv", number, line) for number, line in enumerate(lines, 1)]
+    data_dir = samples.write_collection(tmp_path, {"coded_lines": rows})
+    entities.classify_with_entities(spark, data_dir, f"{tmp_path}/output")
+    learned = EntityModel.load(spark, f"{tmp_path}/output/entity_model")
+    assert tuples(learned.names) == [("IL-6", "symbol")]
 
 
 @pytest.mark.parametrize("max_broadcast", [10**6, 0])
@@ -34,8 +64,10 @@ def test_a_curated_list_prefers_the_longest_name(spark, tmp_path, monkeypatch, m
 
 
 def test_mentions_equal_a_lookup_by_hand(spark, small_dir, tmp_path):
-    mentions = entities.tag_named_entities(spark, small_dir, str(tmp_path))
-    labels = dict(pd.read_parquet(tmp_path / "entity_model" / "names").values)
+    learned = entities.tag_named_entities(spark, small_dir)
+    save_entity_model(learned.where("NOT contains(entity, ' ')"), str(tmp_path))
+    mentions = entities.tag_named_entities(spark, small_dir, model_dir=str(tmp_path))
+    labels = dict(pd.read_parquet(tmp_path / "names").values)
     expected = {
         (record["file_name"], record["line_no"], position, word, labels[word])
         for record in run_sql(ingest_sql.CODED_RECORDS, small_dir).to_pylist()
@@ -44,7 +76,7 @@ def test_mentions_equal_a_lookup_by_hand(spark, small_dir, tmp_path):
         )
         if word in labels
     }
-    assert len(expected) > 1000 and tuples(mentions) == sorted(expected, key=repr)
+    assert len(expected) > 800 and tuples(mentions) == sorted(expected, key=repr)
 
 
 def test_entities_keep_names_apart_that_cleaning_makes_equal(spark, tmp_path):

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from topicmill.errors import TopicmillError
+from topicmill.operators.entities import EntityModel, save_entity_model
 from topicmill.operators.lda.model import TOP_TERMS
 from topicmill.operators.stopwords import SCHOLARLY_STOPWORDS
 from topicmill.plans import inputs
@@ -96,6 +97,11 @@ def _run_import(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"n_lines: {import_files(spark, options.paths, options.output, options.table).count()}"
 
 
+def _run_names(spark: SparkSession, options: argparse.Namespace) -> str:
+    save_entity_model(spark.read.csv(options.paths, header=True), options.output)
+    return f"n_names: {EntityModel.load(spark, options.output).names.count()}"
+
+
 def _vocabulary_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return {
         "limits": VocabularyLimits(options.vocab_size, options.min_df, options.max_df),
@@ -138,6 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_route(score)
     score.add_argument("--model", required=True, help="the folder 'model' of a topics run")
 
+    names = command("names", "make an entity model from CSV files with the columns entity, label")
+    names.set_defaults(run=_run_names)
+
     importing = command("import", "store files as one of a collection's line tables")
     importing.set_defaults(run=_run_import)
     importing.add_argument("--table", choices=LINE_TABLES, default=LINE_TABLES[0], help="to make")

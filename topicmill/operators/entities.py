@@ -1,8 +1,8 @@
 """Named entities, found by looking names up in a dictionary.
 
-A model is a stored table of names with their labels. It can be made from any curated list, or
-learned from a corpus by spelling. It does not look at context, so a name always has one label and
-an unlisted name is not found.
+A model is a stored table of names with their labels, best made from a curated list: only that can
+tell a drug from a disease. Without one, names can be learned from how a corpus writes them. Tagging
+does not look at context, so a name always has one label and an unlisted name is not found.
 """
 
 from __future__ import annotations
@@ -16,21 +16,21 @@ from pyspark.sql import functions as F
 from topicmill.operators import bounded
 from topicmill.operators.terms import drop_missing_text, term_stats
 from topicmill.sources import filesystem
-from topicmill.sources.sinks import write_table
+from topicmill.sources.scratch import cached, materialize
+from topicmill.sources.sinks import write_tables
 
 # A word keeps its case and inner hyphens here, which cleaning would destroy in a name like IL-6.
 _WORD = r"[\p{L}\p{Nd}]+(?:-[\p{L}\p{Nd}]+)*+"
 
-# Spelling conventions of biomedical names. The first that fits a whole word gives its label.
-SPELLINGS = {
-    "symbol": r"\p{L}{1,6}-?\p{Nd}{1,9}\p{L}?",
-    "acronym": r"\p{Lu}{3,8}",
-    "enzyme": r".{3,}ases?",
-    "cell": r".{3,}(?:cyte|blast|phage)s?",
-    "condition": r".{3,}(?:osis|itis|emia|oma|pathy)",
-    "chemical": r"\p{IsGreek}-.{3,}|.{3,}(?:mide|zole?|xin|mycin|mab)",
-}
-MIN_NAME_DOCUMENTS = 2
+# Letters with a number, as in IL-6 or p53, unless the letters only say what is being numbered.
+_NUMBERED = "table|tab|figure|fig|eq|ref|page|part|step|day|week|year|group|type|phase|top|mid"
+_SYMBOL = rf"\A(?!(?i:{_NUMBERED})-?\p{{Nd}})\p{{L}}{{1,6}}-?\p{{Nd}}{{1,9}}\p{{L}}?\z"
+_ACRONYM = r"\A\p{Lu}{3,8}\z"
+# Capitals where no sentence starts: after a word in lower case, perhaps with a comma.
+_CAPITALISED = r"\p{Lu}\p{Ll}\p{L}*+(?![-\p{Nd}])"
+_PROPER_NAME = rf"(?<!\S)\p{{Ll}}++,? ({_CAPITALISED}(?: {_CAPITALISED}){{0,5}})"
+# Some words and their abbreviation in brackets.
+_DEFINITION = r"(?<![\p{L}-])(?:\p{L}++ ){2,6}\(\p{Lu}{2,6}(?=\))"
 
 _NAME_SCHEMA = "entity STRING, label STRING"
 
@@ -81,35 +81,50 @@ def _words(text: Column | str) -> Column:
 
 
 def learn_names(documents: DataFrame) -> DataFrame:
-    """``entity, label`` for the words of a corpus that are spelled like names and used repeatedly.
+    """``entity, label`` for all that a corpus writes as a name, even if it does so only once.
 
-    A word in capitals is an acronym only if that is how it is mostly written, so that headings and
-    emphasis add none.
+    The label names the evidence, and claims nothing about what is named: a ``symbol`` of letters
+    and digits, an ``acronym``, a proper ``name`` with capitals inside a sentence, or a ``term``
+    that is defined with its initials. Acronyms and names of one word must be written that way
+    more often than not, so that headings and emphasis add none.
     """
-    forms = term_stats(drop_missing_text(documents).select(_words("text").alias("terms")))
-    label = F.coalesce(
-        *(F.when(F.col("term").rlike(rf"\A(?:{rule})\z"), name) for name, rule in SPELLINGS.items())
-    )
-    is_usual_form = 2 * F.col("tf") > F.sum("tf").over(Window.partitionBy(F.lower("term")))
-    return (
-        forms.withColumn("is_usual_form", is_usual_form)
-        .where(F.col("df") >= MIN_NAME_DOCUMENTS)
-        .withColumn("label", label)
-        .where(F.col("label").isNotNull())
-        .where(F.col("is_usual_form") | (F.col("label") != "acronym"))
-        .select(F.col("term").alias("entity"), "label")
-    )
+    with cached(drop_missing_text(documents).select("text")) as texts:
+        forms = term_stats(texts.select(_words("text").alias("terms")))
+        is_usual = 2 * F.col("tf") > F.sum("tf").over(Window.partitionBy(F.lower("term")))
+        forms = forms.select(F.col("term").alias("entity"), is_usual.alias("is_usual"))
+        entity = F.col("entity")
+        proper = _matches(texts, _PROPER_NAME, 1).where(~entity.rlike(rf"(?i)\A(?:{_NUMBERED})\z"))
+        label = (
+            F.when(entity.rlike(_SYMBOL), "symbol")
+            .when(entity.rlike(_ACRONYM) & F.col("is_usual"), "acronym")
+            .when(F.col("is_proper") & F.ifnull("is_usual", F.lit(True)), "name")
+        )
+        both = forms.join(proper.withColumn("is_proper", F.lit(True)), "entity", "full")
+        names = both.select(entity, label.alias("label")).dropna()
+        return materialize(names.union(_defined_terms(texts)), "names")
+
+
+def _matches(texts: DataFrame, pattern: str, group: int) -> DataFrame:
+    found = F.explode_outer(F.regexp_extract_all("text", F.lit(pattern), group))
+    return texts.select(found.alias("entity")).dropna().distinct()
+
+
+def _defined_terms(texts: DataFrame) -> DataFrame:
+    """The terms that are followed by their initials in brackets, and those initials."""
+    short = F.substring_index("entity", "(", -1)
+    before = F.substring_index("entity", " (", 1)
+    long = F.call_function("substring_index", before, F.lit(" "), -F.length(short))
+    initials = F.upper(F.regexp_replace(long, r"(\S)\S* ?", "$1"))
+    defined = _matches(texts, _DEFINITION, 0).where(initials == short)
+    return defined.select(F.stack(F.lit(2), long, F.lit("term"), short, F.lit("acronym")))
 
 
 def save_entity_model(names: DataFrame, folder: str) -> None:
     """Store ``entity, label`` rows as a model. A name with several labels keeps the smallest."""
-    spark = names.sparkSession
     spelled = names.select(F.array_join(_words("entity"), " ").alias("entity"), "label").dropna()
     distinct = spelled.where("entity != ''").groupBy("entity").agg(F.min("label").alias("label"))
-    filesystem.mark_unfinished(spark, folder)
-    stored = write_table(distinct, folder, "names")
-    longest = stored.agg(F.max(F.size(F.split("entity", " ")))).first()[0]
-    filesystem.write_manifest(spark, folder, {"max_words": longest or 1})
+    longest = spelled.agg(F.max(F.size(F.split("entity", " ")))).first()[0]
+    write_tables({"names": distinct}, folder, manifest={"max_words": longest or 1})
 
 
 def with_entity_terms(tokenized: DataFrame, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:

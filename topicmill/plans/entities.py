@@ -1,7 +1,7 @@
 """Named entities in the coded texts, on their own and as features for classification.
 
-Both jobs load the model in ``model_dir``. Without one they first learn a dictionary from the
-spelling of the coded texts, never from their codes, and save it as ``entity_model``.
+Both jobs load the model in ``model_dir``, which ``save_entity_model`` makes from a list of names.
+Without one they first learn names from how the texts write them, and save them as ``entity_model``.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.operators.coded import LINE_KEYS
 from topicmill.operators.entities import EntityModel, learn_names, save_entity_model
 from topicmill.plans import inputs
-from topicmill.plans.classification import classify_records
+from topicmill.plans.classification import classify_records, is_training
 from topicmill.settings import COMPACT_VOCABULARY
-from topicmill.sources.scratch import materialize, output_folder
+from topicmill.sources.scratch import output_folder
 from topicmill.sources.sinks import write_table
 
 
@@ -37,9 +37,12 @@ def tag_named_entities(
 def classify_with_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """As ``classify_coded_files``, with each record's named entities as further features."""
-    records = materialize(inputs.coded_texts(spark, data_dir), "records")
+    """As ``classify_coded_files``, with each record's named entities as further features.
+
+    Names are learned from the training records alone.
+    """
+    records = inputs.coded_texts(spark, data_dir)
     folder = output_folder(spark, output_dir, "entities")
-    model = _entity_model(records, folder, model_dir)
+    model = _entity_model(records.where(is_training("line_no")), folder, model_dir)
     stopwords = inputs.extra_stopwords(spark, data_dir)
     return classify_records(records, folder, COMPACT_VOCABULARY, stopwords, model).predictions
