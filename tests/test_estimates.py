@@ -49,7 +49,7 @@ def test_vocabulary_growth(spark, data_dir):
         assert row.year_terms == about_distinct(abstracts.terms[abstracts.name == row.pub_year])
 
 
-def test_frequent_terms(spark, data_dir):
+def test_frequent_terms(spark, data_dir, no_coalescing):
     counts = term_lists("articles", "journal", data_dir).terms.explode().value_counts()
     rows, total = frame(estimates.approx_frequent_terms(spark, data_dir)), counts.sum()
     assert set(rows.total) == {total}
@@ -75,3 +75,4 @@ def test_empty_tables(spark, empty_dir):
     assert estimates.approx_distinct_terms(spark, empty_dir).collect() == [(None, 0, 0, 0)]
     assert estimates.approx_frequent_terms(spark, empty_dir).isEmpty()
     assert estimates.approx_vocabulary_growth(spark, empty_dir).isEmpty()
+    assert estimates.approx_length_quantiles(spark, empty_dir).collect() == [(None, 0, *[None] * 4)]

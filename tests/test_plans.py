@@ -1,8 +1,12 @@
 """The shape of the physical plans, which results alone would not show."""
 
+import math
+
 import pytest
 
-from tests.support import physical_plan
+from tests.support import physical_plan, tuples
+from topicmill.operators import vectors as vector_operators
+from topicmill.operators.cooccurrence import grid
 from topicmill.operators.deliveries import delivered_documents
 from topicmill.operators.terms import term_stats, with_terms
 from topicmill.operators.vectors import count_vectors
@@ -44,3 +48,27 @@ def test_statistics_take_one_shuffle_and_vectors_none(spark, tiny_dir):
 
 def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir):
     assert "10, Partial" in physical_plan(associations.article_keywords(spark, tiny_dir))
+
+
+def test_sketches_are_merged_in_groups_before_one_task_sees_them(spark, tiny_dir):
+    plan = physical_plan(estimates.approx_frequent_terms(spark, tiny_dir))
+    assert plan.index("hashpartitioning(merger") < plan.index("partial_approx_top_k_combine")
+    quantiles = estimates.approx_length_quantiles(spark, tiny_dir)
+    assert "percentile" not in physical_plan(quantiles)
+
+
+def test_pairs_are_counted_on_all_cores_of_any_cluster():
+    for cores in (8, 800, 8000):
+        assert math.prod(grid(10_000, 8.5e9, cores)) == cores
+    assert math.prod(grid(10_000, 1000, 8000)) == 8
+
+
+def test_a_joined_vocabulary_meets_each_term_of_a_document_once(spark, monkeypatch):
+    joined, join = [], vector_operators.lookup_join
+    monkeypatch.setattr(
+        vector_operators, "lookup_join", lambda rows, *how: joined.append(rows) or join(rows, *how)
+    )
+    documents = spark.sql("SELECT 1 AS doc_id, split(repeat('b a b ', 100) || 'c', ' ') AS terms")
+    term_ids = spark.sql("SELECT * FROM VALUES ('a', 1), ('b', 0) AS ids (term, term_id)")
+    vectors = vector_operators.count_vectors_by_join(documents, term_ids)
+    assert tuples(vectors) == [(1, [0, 1], [200, 100], 300, 1)] and joined[0].count() == 3

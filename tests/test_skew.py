@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import physical_plan, tuples
 from topicmill.errors import TooManyRows
 from topicmill.operators import bounded, cooccurrence, neighbours
-from topicmill.operators.ranking import assign_ids_and_coverage, top_per_group
+from topicmill.operators.ranking import assign_ids_and_coverage, assign_offsets, top_per_group
 from topicmill.plans import inputs
 from topicmill.sources.scratch import materialize
 
@@ -53,6 +53,11 @@ def test_ids_and_running_totals_cross_partitions(lopsided, no_coalescing):
     assert "SinglePartition" not in physical_plan(numbered)
 
 
+def test_offsets_cross_partitions(lopsided, no_coalescing):
+    rows = assign_offsets(lopsided, ["key", "id"], "offset", "id").orderBy("key", "id").collect()
+    assert [row.offset + row.id for row in rows] == list(np.cumsum([row.id for row in rows]))
+
+
 def test_pair_counts_on_a_grid_of_many_tasks(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(cooccurrence, "CELLS_PER_TASK", 60)
     monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 100)

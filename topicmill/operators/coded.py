@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.arrays import evaluated_once
 from topicmill.functions.delimited import field_value, is_blank, split_fields
 from topicmill.operators.bounded import lookup_join
+from topicmill.sources.scratch import materialize
 
 LINE_KEYS = ("file_name", "line_no")
 RECORD_WIDTH = 2
@@ -18,17 +19,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     The header is the first line that is not blank. A file without one has 0 fields.
     """
-    candidate = F.when(~is_blank(F.col("line")), F.struct("line_no", "line"))
-    width = F.coalesce(F.array_size(split_fields("header.line")), F.lit(0))
-    return (
-        lines.groupBy("file_name")
-        .agg(F.min(candidate).alias("header"))
-        .select(
-            "file_name",
-            F.col("header.line_no").alias("header_line_no"),
-            width.alias("header_fields"),
-        )
-        .withColumn("accepted", F.col("header_fields") == RECORD_WIDTH)
+    first = F.min(F.when(~is_blank(F.col("line")), F.col("line_no"))).alias("line_no")
+    firsts = materialize(lines.groupBy("file_name").agg(first), "first_lines")
+    early = lines.where(F.col("line_no") <= firsts.agg(F.max("line_no")).scalar())
+    widths = early.select(*LINE_KEYS, F.size(split_fields("line")).alias("width")).distinct()
+    width = F.coalesce("width", F.lit(0))
+    return firsts.join(widths, list(LINE_KEYS), "left").select(
+        "file_name",
+        F.col("line_no").alias("header_line_no"),
+        width.alias("header_fields"),
+        (width == RECORD_WIDTH).alias("accepted"),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.articles import FILE_KEYS
-from topicmill.operators.deliveries import delivered_body, newest_version
+from topicmill.operators.bounded import lookup_join
+from topicmill.operators.deliveries import delivered_body, distinct_deliveries, newest_version
 from topicmill.operators.terms import drop_missing_text, term_and_document_counts, with_terms
 from topicmill.sources.keyed_table import FIRST_VERSION, KeyedTable
 from topicmill.sources.scratch import cached
@@ -58,22 +59,25 @@ def apply_deliveries(collection: KeyedTable, deliveries: DataFrame) -> None:
     """Insert, update and delete files in one new version, writing only the files that change.
 
     A delivery counts only if it outranks what is stored, so applying it again changes nothing.
+    Winners are chosen by their keys alone, and only their bodies are cut out.
     """
-    versions = deliveries.select(
+    rank = F.struct("modified_at", "delivery_id")
+    stored = collection.read().where(F.col("delivery_id").isNotNull())
+    winners = (
+        deliveries.groupBy(*FILE_KEYS)
+        .agg(newest_version().alias("rank"))
+        .join(stored.select(*FILE_KEYS, rank.alias("stored_rank")), list(FILE_KEYS), "left")
+        .where(F.col("stored_rank").isNull() | (F.col("rank") > F.col("stored_rank")))
+        .select("rank.delivery_id")
+    )
+    won = lookup_join(deliveries, winners, ["delivery_id"], spread_by=F.spark_partition_id())
+    changes = distinct_deliveries(won).select(
         *FILE_KEYS,
         "modified_at",
         "delivery_id",
         F.lit(False).alias("in_first_load"),
         delivered_body().alias("body"),
     )
-    rank = F.struct("modified_at", "delivery_id")
-    stored = collection.read().where(F.col("delivery_id").isNotNull())
-    changes = (
-        _newest_per_file(versions)
-        .join(stored.select(*FILE_KEYS, rank.alias("stored_rank")), list(FILE_KEYS), "left")
-        .where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank")))
-        .drop("stored_rank")
-    )
     with cached(changes):
         if not changes.isEmpty():
             collection.upsert(changes, collection.version() + 1)

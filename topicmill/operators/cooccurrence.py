@@ -19,18 +19,27 @@ from topicmill.operators.corpus import Corpus
 
 CELLS_PER_TASK = 1 << 24
 PAIRS_PER_TASK = 1 << 30
+# A task with fewer pairs than this is not worth starting, even for an idle core.
+_MIN_PAIRS_PER_TASK = 1 << 20
 _MIN_STRIPES = 8
 _PAIRS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 1 << 20
 
 
+def grid(n_terms: int, n_pairs: float, cores: int) -> tuple[int, int]:
+    """The numbers of stripes and shards: enough to bound each task, and to use every core."""
+    n_stripes = max(_MIN_STRIPES, math.ceil(n_terms * n_terms / CELLS_PER_TASK))
+    n_tasks = max(n_pairs / PAIRS_PER_TASK, min(cores, n_pairs / _MIN_PAIRS_PER_TASK))
+    return n_stripes, math.ceil(n_tasks / n_stripes)
+
+
 def pair_counts(corpus: Corpus, min_count: int) -> DataFrame:
     """``term_id, partner_id, n_both`` of pairs in at least ``min_count`` documents, each once."""
     n_terms = max(corpus.vocabulary.size, 1)
-    n_stripes = max(_MIN_STRIPES, math.ceil(n_terms * n_terms / CELLS_PER_TASK))
     length = F.size("term_ids").cast("double")
     n_pairs = corpus.vectors.agg(F.sum(length * (length - 1) / 2)).first()[0] or 1
-    n_shards = math.ceil(n_pairs / (n_stripes * PAIRS_PER_TASK))
+    cores = corpus.vectors.sparkSession.sparkContext.defaultParallelism
+    n_stripes, n_shards = grid(n_terms, n_pairs, cores)
     # With a single shard a task's counts are final, so the rare pairs need not leave it.
     floor = min_count if n_shards == 1 else 1
 

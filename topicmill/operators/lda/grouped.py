@@ -27,7 +27,7 @@ from topicmill.operators.ranking import assign_dense_ids
 from topicmill.operators.terms import drop_missing_text, with_terms
 from topicmill.operators.vectors import count_vectors_by_join
 from topicmill.operators.vocabulary import Vocabulary, group_vocabularies
-from topicmill.settings import EM, LdaSettings, VocabularyLimits
+from topicmill.settings import EM, LdaSettings, VocabularyLimits, check_top_n
 from topicmill.sources.scratch import cached, materialize
 
 # The most vector entries of a group that one task may hold: about 25 MB.
@@ -47,6 +47,7 @@ def group_topics(
     """
     if settings.algorithm != EM:
         raise InvalidSettings("topics per group are fitted by em only")
+    check_top_n(top_n, settings.k)
     terms, vectors = _prepare_groups(documents, by, limits)
     task = _GroupTask(by, settings, top_n)
     is_small = F.col("n_entries") <= MAX_ENTRIES_PER_TASK

@@ -35,6 +35,7 @@ _RESULT_FIELDS = [
 
 # A task with fewer vector entries than this spends longer starting than working.
 MIN_ENTRIES_PER_TASK = 40_000
+_SALTS_OF_FIRST_TERM = 1024
 
 
 def expected_term_counts(
@@ -126,9 +127,14 @@ def _join_factors(vectors: DataFrame, factors: Sequence[TermMatrix]) -> DataFram
     side_by_side = first.apply(lambda *rows: np.hstack(rows), *others) if others else first
     carried = [name for name in vectors.columns if name not in VECTOR_COLUMNS]
     entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "n", "weights"))
+    # Ids follow falling frequency, so the first terms are spread over the most join keys.
+    n_salts = F.ceil(_SALTS_OF_FIRST_TERM / (F.col("term_id") + 1))
+    copies = side_by_side.table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salt = F.pmod(F.xxhash64(*carried), F.ifnull(n_salts, F.lit(_SALTS_OF_FIRST_TERM)))
     return (
         vectors.select(*carried, F.inline_outer(zipped_entries()))
-        .join(side_by_side.table, "term_id", "left")
+        .withColumn("salt", salt)
+        .join(copies, ["term_id", "salt"], "left")
         .groupBy(*carried)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(

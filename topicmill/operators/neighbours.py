@@ -57,8 +57,15 @@ def nearest_mixtures(mixtures: DataFrame, width: int, n: int) -> DataFrame:
     answers = materialize(firsts.where(F.col("rank") == 1).join(best, "point_id"), "answers")
     others = F.slice(F.filter("matches", lambda match: match.related_id != F.col("doc_id")), 1, n)
     rank = (F.col("position") + 1).alias("rank")
+    # Only the documents beyond the first of their kind can be many, so only their join is salted.
+    answered = firsts.join(answers.select("shares", "matches"), "shares")
+    answered = answered.withColumnRenamed("point_id", "doc_id")
+    beyond = mixtures.join(firsts, F.col("doc_id") == F.col("point_id"), "left_anti")
+    crowded = answered.where(F.col("rank") == n + 1).select("shares", "matches")
     return (
-        mixtures.join(answers.select("shares", "matches"), "shares")
+        bounded.lookup_join(beyond, crowded, ["shares"], spread_by="doc_id")
+        .select("doc_id", "matches")
+        .union(answered.select("doc_id", "matches"))
         .select("doc_id", F.posexplode(others).alias("position", "match"))
         .select("doc_id", rank, "match.related_id", "match.similarity")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from topicmill.errors import TooManyRows
 from topicmill.functions.arrays import array_sum, evaluated_once
+from topicmill.operators.bounded import lookup_join
 from topicmill.operators.vocabulary import Vocabulary
 
 
@@ -23,7 +24,7 @@ def count_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A vocabulary that can be broadcast is applied in place; a larger one is joined.
     """
     if vocabulary.local is None or vocabulary.size == 0:
-        return count_vectors_by_join(documents, vocabulary.lookup("term", "term_id"))
+        return count_vectors_by_join(documents, vocabulary.table.select("term", "term_id"))
     featured = vectorizer(vocabulary).transform(documents)
     vectors = featured.withColumn("features", evaluated_once(F.unwrap_udt("features"))).withColumns(
         {
@@ -50,24 +51,29 @@ def vectorizer(vocabulary: Vocabulary) -> CountVectorizerModel:
 def count_vectors_by_join(documents: DataFrame, term_ids: DataFrame) -> DataFrame:
     """As ``count_vectors``, for a table of ``term_id`` keyed by ``term`` and any group columns.
 
-    Adaptive execution splits the join's partitions of frequent terms.
+    Terms are counted within their document first, so a row stands for all their occurrences.
     """
     on = [name for name in term_ids.columns if name != "term_id"]
     carried = [name for name in documents.columns if name != "terms"]
-    # In a document's sorted ids, each distinct id is a run whose length is its count.
-    places = F.transform("ids", lambda _, position: position + 1)
-    run_ends = F.filter(places, lambda end: ~F.get("ids", end).eqNullSafe(F.get("ids", end - 1)))
-    counts = F.transform("ends", lambda end, run: end - F.ifnull(F.get("ends", run - 1), F.lit(0)))
+    # In a document's sorted terms, each distinct term is a run whose length is its count.
+    places = F.transform("terms", lambda _, position: position + 1)
+    ends = F.filter(places, lambda end: ~F.get("terms", end).eqNullSafe(F.get("terms", end - 1)))
+    length = F.col("end") - F.ifnull(F.get("ends", F.col("run") - 1), F.lit(0))
+    counted = (
+        documents.withColumn("terms", evaluated_once(F.sort_array("terms")))
+        .withColumns({"n_terms": F.size("terms"), "ends": ends})
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .withColumns({"term": F.get("terms", F.col("end") - 1), "n": length.cast("bigint")})
+        .select(*carried, "n_terms", "term", "n")
+    )
+    known = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "n"))
     vectors = (
-        documents.withColumn("n_terms", F.size("terms"))
-        .select(*carried, "n_terms", F.explode_outer("terms").alias("term"))
-        .join(term_ids, on, "left")
-        .groupBy("n_terms", *carried)
-        .agg(F.sort_array(F.collect_list("term_id")).alias("ids"))
-        .withColumn("ends", evaluated_once(run_ends))
-        .withColumns({"term_ids": F.array_distinct("ids"), "counts": counts.cast("array<bigint>")})
+        lookup_join(counted, term_ids, on, F.struct(*carried), "left")
+        .groupBy(*carried, "n_terms")
+        .agg(F.sort_array(F.collect_list(known)).alias("entries"))
+        .withColumns({"term_ids": F.col("entries.term_id"), "counts": F.col("entries.n")})
     )
-    return _with_totals(vectors.drop("ids", "ends"))
+    return _with_totals(vectors.drop("entries"))
 
 
 def _with_totals(vectors: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.text import blank_stopwords, tokenize
 from topicmill.operators.articles import FILE_KEYS
+from topicmill.operators.bounded import lookup_join
 from topicmill.operators.cooccurrence import pair_counts
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.stopwords import english_stopwords
@@ -76,18 +77,17 @@ def phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     n_terms = stats.where(~is_pair).agg(F.sum("tf").cast("double")).first()[0]
     singles = stats.where(~is_pair & is_common).select("term", "tf")
     lift = F.col("n") * n_terms / (F.col("first_tf").cast("double") * F.col("second_tf"))
-    return (
-        stats.where(is_pair)
-        .select(
-            F.substring_index("term", " ", 1).alias("first_term"),
-            F.substring_index("term", " ", -1).alias("second_term"),
-            F.col("tf").alias("n"),
-            "df",
-        )
-        .join(singles.toDF("first_term", "first_tf"), "first_term")
-        .join(singles.toDF("second_term", "second_tf"), "second_term")
-        .select("first_term", "second_term", "n", "df", lift.alias("lift"))
+    pairs = stats.where(is_pair).select(
+        "term",
+        F.substring_index("term", " ", 1).alias("first_term"),
+        F.substring_index("term", " ", -1).alias("second_term"),
+        F.col("tf").alias("n"),
+        "df",
     )
+    for side in ("first", "second"):
+        own = singles.toDF(f"{side}_term", f"{side}_tf")
+        pairs = lookup_join(pairs, own, [f"{side}_term"], spread_by="term")
+    return pairs.select("first_term", "second_term", "n", "df", lift.alias("lift"))
 
 
 def term_trends(spark: SparkSession, data_dir: str) -> DataFrame:

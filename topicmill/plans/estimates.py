@@ -1,4 +1,4 @@
-"""Quick estimates from fixed-size sketches. None of them shuffles a row per term."""
+"""Quick estimates from sketches and histograms. None of them shuffles a row per term."""
 
 from __future__ import annotations
 
@@ -19,9 +19,9 @@ _MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "
 # overcounts by less than 0.00006 of them.
 DOMINANT_SHARE = 0.0005
 TRACKED_TERMS = 40_000
+# The tasks' sketches are merged in this many groups first, which bounds the last merge.
+SKETCH_MERGERS = 512
 
-# An estimated quantile is off by at most one in this many documents.
-QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -72,22 +72,39 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up 0.05% or more of the articles' text, with estimated counts."""
     articles = with_terms(inputs.articles(spark, data_dir))
     most_reported = 2 * int(1 / DOMINANT_SHARE)
-    sketched = articles.select(F.explode_outer("terms").alias("term")).dropna().agg(
-        F.expr(f"approx_top_k(term, {most_reported}, {TRACKED_TERMS})").alias("top"),
-        F.count("*").alias("total"),
+    occurrences = articles.select(F.explode_outer("terms").alias("term")).dropna()
+    merged = f"approx_top_k_combine(sketch, {TRACKED_TERMS})"
+    sketched = (
+        occurrences.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})").alias("sketch"),
+            F.count("*").alias("total"),
+        )
+        # Without a key, an idle task would send an empty sketch, which Spark cannot serialize.
+        .groupBy(F.col("merger") >= 0)
+        .agg(F.expr(f"approx_top_k_estimate({merged}, {most_reported}) AS top"), _total("total"))
     )
     estimates = sketched.select(F.inline("top").alias("term", "estimated_tf"), "total")
     return estimates.where(F.col("estimated_tf") >= DOMINANT_SHARE * F.col("total"))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme article lengths in terms, per journal and overall (journal null)."""
+    """Typical and extreme article lengths in terms, per journal and overall (journal null).
+
+    The overall row exists even without documents.
+    """
     articles = with_terms(inputs.articles(spark, data_dir))
-    lengths = articles.select("journal", F.size("terms").cast("bigint").alias("length"))
-    summary = lengths.rollup("journal").agg(
-        F.count("*").alias("n_docs"),
-        F.percentile_approx("length", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("cuts"),
-        F.max("length").alias("max_length"),
-    )
-    cuts = (F.col("cuts")[place].alias(name) for place, name in enumerate(QUANTILES))
-    return summary.select("journal", "n_docs", *cuts, "max_length")
+    lengths = articles.groupBy("journal", F.size("terms").cast("bigint").alias("length")).count()
+    # Only a count per length is summed, so no task meets the documents of a journal or of all.
+    histogram = lengths.groupingSets([["journal", "length"], ["length"]], "journal", "length")
+    nothing = spark.sql("SELECT NULL, NULL, 0")
+    counted = histogram.agg(F.sum("count").alias("n")).union(nothing)
+    group = Window.partitionBy("journal")
+    share = F.try_divide(F.sum("n").over(group.orderBy("length")), F.sum("n").over(group))
+    cuts = [
+        F.min(F.when(F.col("share") >= quantile, F.col("length"))).alias(name)
+        for name, quantile in QUANTILES.items()
+    ]
+    summary = counted.withColumn("share", share).groupBy("journal")
+    return summary.agg(F.sum("n").alias("n_docs"), *cuts, F.max("length").alias("max_length"))
