@@ -24,10 +24,12 @@ CASES = [
     ("Señor él über", "Señor  über", ["señor", "über"]),
     ("a_b gene", "a_b gene", ["a_b", "gene"]),
     ("𝔞bc 𝔞𝔟", "𝔞bc  ", ["𝔞bc"]),
+    ("e\u0301t \u0301ab", "e\u0301t \u0301 ", ["e\u0301t", "\u0301"]),
     ("of a", "  ", []),
     ("", "", []),
     (None, None, None),
 ]
+CHARACTERS = "abcXé𝔞İ_19٣𝟏.(\\-' \t\n\v\xa0\u0301\u0323\U0001d167"
 
 
 def clean_by_hand(text):
@@ -35,6 +37,8 @@ def clean_by_hand(text):
         if not 0 <= position < len(text):
             return False
         character = text[position]
+        if unicodedata.category(character) == "Mn":
+            return is_word_character(position - 1) and text[position - 1] != "_"
         return character.isalpha() or character == "_" or unicodedata.category(character) == "Nd"
 
     def noise_length(start):
@@ -65,7 +69,7 @@ def test_worked_examples(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.text("abcXé𝔞İ_19٣𝟏.(\\-' \t\n\v\xa0", max_size=14), min_size=100, max_size=100))
+@given(st.lists(st.text(CHARACTERS, max_size=14), min_size=100, max_size=100))
 def test_random_texts_against_a_scan_by_hand(spark, texts):
     cleaned = [clean_by_hand(text) for text in texts]
     assert evaluate(spark, clean_text, texts) == cleaned

@@ -16,8 +16,10 @@ _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 # letters. The look-behind spans two UTF-16 units so that it also sees supplementary characters.
 _PUNCTUATION = r"[?.,;!:\\()]"
 _FOUR_DIGITS = r"\p{Nd}{4}"
-_SHORT_WORD = rf"(?<!{_WORD_CHARACTER}{{1,2}})\p{{L}}{{1,2}}(?!{_WORD_CHARACTER})"
+_SHORT_WORD = rf"(?<!{_WORD_CHARACTER}{{1,2}})\p{{L}}{{1,2}}(?!{_WORD_CHARACTER}|\p{{Mn}})"
 _NOISE = f"{_PUNCTUATION}|{_FOUR_DIGITS}|{_SHORT_WORD}"
+# Combining marks after a letter or digit belong to its word, and so do the letters after them.
+_REST_OF_MARKED_WORD = r"(?=\p{Mn})(?<=[\p{L}\p{Nd}]{1,2})\p{Mn}+\p{L}*"
 
 
 def _blank_out(text: Column | str, noise: str) -> Column:
@@ -26,7 +28,7 @@ def _blank_out(text: Column | str, noise: str) -> Column:
     The pattern steps over ordinary words in one move instead of trying ``noise`` at every letter,
     which halves the time of the most expensive step in most jobs.
     """
-    kept = rf"(?:\p{{Alpha}}{{3,}} *|(?!{noise})(?s:.))*+"
+    kept = rf"(?:\p{{Alpha}}{{3,}} *|{_REST_OF_MARKED_WORD}|(?!{noise})(?s:.))*+"
     return F.regexp_replace(text, rf"\G({kept})(?:{noise})\s*", "$1 ")
 
 

@@ -41,7 +41,7 @@ def cleaned(text: str) -> str:
     """Cleaning without look-arounds: short words first become full stops."""
     return rf"""regexp_replace(
         coalesce(array_to_string(list_transform(
-            regexp_extract_all({text}, '[\p{{L}}\p{{Nd}}_]+|[^\p{{L}}\p{{Nd}}_]+'),
+            regexp_extract_all({text}, '(?:[\p{{L}}\p{{Nd}}]\p{{Mn}}*|_)+|[^\p{{L}}\p{{Nd}}_]+'),
             lambda run: if(regexp_full_match(run, '\p{{L}}{{1,2}}'), '.', run)), ''), ''),
         '([?.,;!:\\()]|\p{{Nd}}{{4}})[{SPACE}]*', ' ', 'g')"""
 
