@@ -1,5 +1,6 @@
 """The jobs that fit topics: exact corpus figures from SQL, and what must hold of any good fit."""
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -7,9 +8,11 @@ import pytest
 
 from tests.support import FinishedJobs, assert_same_table, frame, run_sql
 from topicmill.errors import EmptyCorpus
+from topicmill.operators.corpus import prepare_corpus
 from topicmill.operators.lda.model import TopicModel
+from topicmill.operators.lda.training import fit_topics
 from topicmill.plans import diagnostics, features_sql, inputs, inputs_sql, runs, runs_sql, topics
-from topicmill.settings import LdaSettings
+from topicmill.settings import SHARP_TOPICS, LdaSettings
 
 GLOBBED = "(FROM articles WHERE journal GLOB '[A-J]*' AND file_name GLOB '*.txt')"
 LINES = "(SELECT DISTINCT * RENAME (line AS text) FROM article_lines)"
@@ -207,3 +210,40 @@ def test_distinctive_terms_belong_to_few_topics(finished, small_dir):
     assert np.allclose(rows.lift, rows.weight * terms.tf.sum() / terms.tf[rows.term].values)
     assert rows.groupby("topic").relevance.is_monotonic_decreasing.all()
     assert len(rows) == 200 and rows.lift.min() > 1 and rows.term.nunique() > 150
+
+
+def test_files_without_a_body_count_as_matching_the_glob(finished, small_dir):
+    sql = """
+        SELECT DISTINCT journal, file_name FROM article_lines
+        WHERE journal GLOB '[A-J]*' AND file_name GLOB '*.txt'"""
+    rows = finished.rows(topics.journal_glob_topics)
+    assert set(rows.n_files) == {len(run_sql(sql, small_dir))} != set(rows.n_docs)
+
+
+def test_perplexities_equal_a_computation_by_hand(finished, spark, small_dir):
+    row = finished.rows(diagnostics.choose_topic_count).set_index("k").loc[5]
+    abstracts, held_out = inputs.abstracts(spark, small_dir), inputs.is_held_out("doc_id")
+    corpus = prepare_corpus(abstracts.where(~held_out), ["doc_id"])
+    model = fit_topics(corpus, replace(SHARP_TOPICS, k=5)).model
+    tested = model.infer(model.vectorize(abstracts.where(held_out)), keep_vectors=True).collect()
+    counts = np.concatenate([doc.counts for doc in tested])
+    mixed = np.concatenate([model.term_weights.values[doc.term_ids] @ doc.shares for doc in tested])
+    frequencies = corpus.vocabulary.local["tf"].to_numpy() / corpus.n_tokens
+    plain = np.concatenate([frequencies[doc.term_ids] for doc in tested])
+    expected = [np.exp(-np.average(np.log(p), weights=counts)) for p in (mixed, plain)]
+    assert row.n_test_tokens == counts.sum()
+    assert [row.perplexity, row.one_topic_perplexity] == pytest.approx(expected)
+
+
+def test_cosines_equal_those_of_the_fitted_weights(spark, awkward_dir, monkeypatch):
+    weights = {}
+
+    def recording(corpus, lda):
+        fit = fit_topics(corpus, lda)
+        weights[lda.algorithm] = fit.model.term_weights.values
+        return fit
+
+    monkeypatch.setattr(diagnostics, "fit_topics", recording)
+    rows = frame(diagnostics.match_em_online_topics(spark, awkward_dir))
+    em, online = (own / np.linalg.norm(own, axis=0) for own in (weights["em"], weights["online"]))
+    assert np.allclose(rows.cosine, (em.T @ online)[rows.em_topic, rows.online_topic])
