@@ -21,6 +21,7 @@ FORMS = [
     ("phone", "", "202.555.0143"),
     ("phone", "+44 ", "20 7946 0958"),
     ("card", "", "4111 1111 1111 1111"),
+    ("card", "", "9876543210987654"),
     ("card", "", "3782-822463-10005"),
     ("ssn", "", "078-05-1120"),
     ("iban", "", "GB82 WEST 1234 5698 7654 32"),
@@ -58,7 +59,7 @@ def test_a_surrogate_has_the_kind_and_format_of_its_entity(kind, prefix, written
 def test_ordinary_text_has_no_mentions():
     assert not find_mentions(
         "The General Public License 3.0 of 2007-06-29 costs 1234567.89 at 12:30:45. See v1.2.3.4.5,"
-        " 999.1.1.1, ISBN 9780306406157, order 1234567890123456, the password: required, or Maria."
+        " 999.1.1.1, ISBN 9780306406157, run 123456789012345678, the password: required, or Maria."
     )
 
 

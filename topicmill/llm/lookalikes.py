@@ -25,7 +25,7 @@ from topicmill.llm.personal_data import (
 Option = TypeVar("Option")
 
 # After this many collisions a value's own format is taken to be used up, and is widened.
-ATTEMPTS_PER_WIDTH = 16
+ATTEMPTS_PER_WIDTH = 64
 
 # Vowels and consonants of each script, and the endings of made-up names in it.
 _LETTERS = {

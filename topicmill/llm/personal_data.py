@@ -16,7 +16,7 @@ GIVEN_NAMES = {
     ("LATIN", FEMALE): (
         "alice amelia anna barbara camille carmen charlotte chloé claire elena elizabeth emily "
         "emma fatima hannah isabel jane jennifer jessica julia karen katrin laura linda lucía "
-        "margaret maria marie mary monika olivia patricia priya sabine sarah sofia sophie susan ursula"
+        "margaret maria marie mary monika olivia patricia priya sabine sarah sofia sophie susan"
     ).split(),
     ("LATIN", MALE): (
         "ahmed andrew antonio carlos charles daniel david diego françois george hans henry jacques "
@@ -46,12 +46,12 @@ _FORMS = {
     "secret": (
         "[0-9]",
         r"""(?:(?i:token|secret|password|api[_-]?key)["']?\s?[:=]\s?["']?|\b(?:AKIA|ghp_|sk-))"""
-        r"\K(?=[\w+/-]*[0-9])[A-Za-z0-9_+/-]{8,}",
+        r"\K[A-Za-z0-9_+/-]{8,}",
     ),
     "iban": ("[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "card": (
         "[0-9]",
-        rf"(?=[2-6]){_ALONE}[0-9]{{4}}([ -]?)(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}"
+        rf"(?=[0-9]){_ALONE}[0-9]{{4}}([ -]?)(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}"
         rf"|[0-9]{{6}}\1[0-9]{{5}}){_ENDS}",
     ),
     "ssn": ("[0-9]", rf"(?=[0-8]){_ALONE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_ENDS}"),
@@ -101,7 +101,7 @@ def _canonical(kind: str, written: str) -> str | None:
     bare = "".join(filter(str.isalnum, written)).lower()
     match kind:
         case "secret" | "ipv4":
-            return written
+            return written if any(map(str.isdigit, written)) else None
         case "email":
             return written.lower()
         case "ipv6":
@@ -112,9 +112,8 @@ def _canonical(kind: str, written: str) -> str | None:
         case "iban":
             return bare if iban_remainder(bare) == 1 else None
         case "card":
-            # A mistyped number of one of the two largest networks is as private as a valid one.
-            is_typical = len(bare) == 16 and bare[0] in "45"
-            return bare if is_typical or not luhn_remainder(bare) else None
+            # Sixteen digits need no valid check digit: a mistyped number is just as private.
+            return bare if len(bare) == 16 or not luhn_remainder(bare) else None
     return bare if len(bare) >= 7 else None
 
 
