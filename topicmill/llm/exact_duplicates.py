@@ -26,11 +26,8 @@ _MAX_NAMED_FILES = 2000
 _DOCUMENTS = "doc_id BIGINT, text STRING"
 _FINGERPRINTS = "digest BINARY, seen_at TIMESTAMP, doc_id BIGINT, file STRING, row BIGINT"
 _DECISIONS = f"{_FINGERPRINTS}, first_id BIGINT, other_text STRING"
-# The stores of an executor share one memory budget, and reserve no disk space ahead.
-_LEAN_STATE = {
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
+# The state stores of an executor share one memory budget, however many there are.
+_LEAN_STATE = {"spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
 
 Digest = Callable[[Column], Column]
 

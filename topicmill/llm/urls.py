@@ -94,7 +94,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def host_reputations(hosts: Stored, links: DataFrame, settings: Propagation) -> DataFrame:
-    """Add ``trust`` and ``distrust`` to hosts that have seed weights named ``allow`` and ``block``."""
+    """Add ``trust`` and ``distrust`` to hosts with the seed weights ``allow`` and ``block``."""
     host, target = F.col("host"), F.col("target")
     between = links.select(host, target).where((host != target) & (host != "") & (target != ""))
     edges = materialize(between.distinct(), "edges")
