@@ -57,6 +57,15 @@ def test_colliding_digests_and_a_hot_text(spark, tmp_path, as_if_large):
     assert sorted(tuples(found)) == expected + [(n, 1, 300, False) for n in range(5, 304)]
 
 
+def test_a_hit_is_not_taken_on_trust_when_the_first_text_is_gone(spark, tmp_path):
+    source, folder = f"{tmp_path}/source", f"{tmp_path}/state"
+    deliver(spark, source, [(1, "cat")])
+    deduplicate_stream(spark, source, folder)
+    documents(spark, [(2, "cat")]).write.parquet(source, mode="overwrite")
+    with pytest.raises(Exception, match="has lost documents"):
+        deduplicate_stream(spark, source, folder)
+
+
 def test_odd_rows(spark):
     assert sorted(tuples(deduplicate_table(documents(spark, ODD_ROWS)).select(COLUMNS))) == [
         (-7, -7, 1, True),

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.errors import InvalidInput
 from topicmill.llm.frames import Stored, group_size, id_and_text, join_groups
 from topicmill.session import default_options
 from topicmill.sources.scratch import ScratchTable, scratch_folder
@@ -117,7 +118,9 @@ def _decide(batch: DataFrame, source: str, table: str, batch_id: int) -> None:
     later = hits.select("digest", "slice", "file", "row", F.lit(False).alias("is_first"))
     firsts = hits.select("digest", "slice", "first.file", "first.row", F.lit(True))
     places = Stored(later.union(firsts.distinct()), "places")
-    texts = ScratchTable(_read_places(places, source), "texts")
+    texts = Stored(_read_places(places, source), "texts")
+    if texts.n_rows != places.n_rows:
+        raise InvalidInput(f"{source} has lost documents that new ones must be compared with")
 
     known = texts.rows.where("is_first").select("digest", "slice", F.col("text").alias("known"))
     compared = texts.rows.where(~F.col("is_first")).join(known.hint("merge"), ["digest", "slice"])
@@ -134,9 +137,9 @@ def _read_places(places: Stored, source: str) -> DataFrame:
     """Add the normalised text at each place. If they lie in few files, no other file is opened."""
     reader = places.rows.sparkSession.read.schema(_DOCUMENTS)
     rows = reader.parquet(source).select("text", *_place())
-    files = places.rows.select("file").distinct().limit(_MAX_NAMED_FILES + 1).toArrow()["file"]
+    files = [row.file for row in places.rows.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
     if len(files) <= _MAX_NAMED_FILES:
-        rows = rows.where(F.col("file").isin(files.to_pylist()))
+        rows = rows.where(F.col("file").isin(files))
     found = rows.join(places.for_join(), ["file", "row"])
     return found.withColumn("text", collapse_blanks(F.col("text")))
 
