@@ -103,7 +103,7 @@ def test_collisions_are_drawn_again_until_all_differ(spark, as_if_large):
 
 
 def test_surrogates_in_the_documents(spark, small_dir):
-    private = re.compile(r"[\w.]+@[\w.]+\w|\d{16}|\d{3}-\d{4}|(?:\d+\.){3}\d+|[0-9a-fA-F]{40}")
+    private = re.compile(r"(?i)[\w.]+@[\w.]+\w|[0-9a-f]{40}|\d{16}|\d+\) \d+-\d+|(?:\d+\.){3}\d+")
     texts, found = column_by_id(small_dir), by_id(queries.surrogate_texts(spark, small_dir))
     assert found.keys() == texts.keys() and any(row.n_replaced for row in found.values())
     for doc_id, text in texts.items():

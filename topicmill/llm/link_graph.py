@@ -76,6 +76,6 @@ def _with_inflow(ranks: Stored, links: DataFrame) -> DataFrame:
     )
     followed = links.join(F.broadcast(shares) if ranks.is_small else shares, [*_NODE, "slice"])
     arrived = followed.select("walk", F.col("target").alias("host"), "inflow")
-    both = ranks.rows.unionByName(arrived, allowMissingColumns=True).groupBy(*_NODE)
+    both = ranks.rows.drop("inflow").unionByName(arrived, allowMissingColumns=True).groupBy(*_NODE)
     amounts = ("group_size", "seed", "rank", "inflow")
     return both.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts))
