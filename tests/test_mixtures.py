@@ -91,7 +91,7 @@ def test_agreement_with_codes(finished):
     assert np.allclose(rows.purity, table.max().sum() / table.sum().sum())
 
 
-def test_related_abstracts_are_the_true_nearest(finished):
+def test_related_abstracts_are_the_true_nearest(finished, small_dir):
     rows = finished.rows(mixtures.related_abstracts)
     folder = finished.folder(mixtures.related_abstracts)
     documents, shares = stored_mixtures(folder)
@@ -99,7 +99,7 @@ def test_related_abstracts_are_the_true_nearest(finished):
     np.fill_diagonal(similarities, -1)
     found = rows.pivot(index="doc_id", columns="rank").similarity.loc[documents.doc_id]
     assert np.allclose(found, -np.sort(-similarities)[:, :5], rtol=0, atol=1e-10)
-    codes = documents.set_index("doc_id").code
+    codes = run_sql("FROM abstracts", small_dir).to_pandas().set_index("doc_id").code
     pairs = rows[["doc_id", "related_id"]].map(codes.get).dropna()
     by_chance = (codes.value_counts(normalize=True) ** 2).sum()
     assert (pairs.doc_id == pairs.related_id).mean() >= by_chance + 0.2
