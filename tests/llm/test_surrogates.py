@@ -27,6 +27,7 @@ FORMS = [
     ("iban", "", "GB82 WEST 1234 5698 7654 32"),
     ("ipv4", "", "192.0.2.17"),
     ("ipv6", "", "2001:db8::8a2e:370:7334"),
+    ("ipv6", "", "0000::ffff:c000:211"),
     ("secret", 'api_key = "', "9f86d081884c7d659a2f"),
     ("secret", "AKIA", "IOSFODNN7EXAMPLE"),
 ]

@@ -106,9 +106,10 @@ def _canonical(kind: str, written: str) -> str | None:
             return written.lower()
         case "ipv6":
             try:
-                return ipaddress.IPv6Address(written).compressed
+                address = ipaddress.IPv6Address(written)
             except ValueError:
                 return None
+            return address.packed.hex(":", 2) if address.ipv4_mapped else address.compressed
         case "iban":
             return bare if iban_remainder(bare) == 1 else None
         case "card":

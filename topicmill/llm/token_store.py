@@ -159,7 +159,7 @@ def write_token_store(
     dictionary_bytes: int = 110 << 10,
     level: int = 3,
 ) -> TokenStore:
-    """Encode every document, append ``end_id`` and write a store in a folder that does not exist.
+    """Encode every document, append ``end_id`` and write a store in a new or empty folder.
 
     The dictionary is trained on at most ``sample_size`` blocks of 4 KiB, from as many documents.
     Each task then writes one range of ids, so executors must reach the folder through PyArrow.
