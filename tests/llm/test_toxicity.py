@@ -75,6 +75,13 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     assert {row.score for row in model.score(docs).collect()} == {0}
 
 
+def test_labels_too_many_to_broadcast_teach_the_same(spark, as_if_large):
+    docs = documents(spark, [(n, invented_text(n, 3 * (n % 4 == 0))) for n in range(120)])
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(100)], LABELS)
+    kept = train_toxicity_model(docs, labels).without_toxic(docs)
+    assert sorted(by_id(kept)) == [n for n in range(120) if n % 4]
+
+
 def test_classes_without_any_word(spark):
     docs = documents(spark, ODD_ROWS)
     model = train_toxicity_model(docs, table(spark, [(1, 1), (2, 0)], LABELS))
