@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCUMENTS, ODD_ROWS, by_id, column_by_id, documents, prose, table
-from topicmill.llm import queries
+from topicmill.llm import decontamination, queries
 from topicmill.llm.decontamination import cut_spans, find_overlap, index_shards, search_shards
 from topicmill.llm.fm_index import NO_SYMBOL, FmIndex
 
@@ -102,6 +102,12 @@ def test_odd_rows(spark, items):
     assert spelled_out(found) == plain_overlap(ODD_DOCUMENTS, items)
 
 
+def test_a_benchmark_too_large_for_one_block(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 150)
+    found = find_overlap(documents(spark, ODD_ROWS), table(spark, ODD_ITEMS, ITEMS))
+    assert spelled_out(found) == plain_overlap(ODD_DOCUMENTS, ODD_ITEMS)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_words_at_all(spark, rows):
     found = find_overlap(documents(spark, rows), table(spark, ODD_ITEMS, ITEMS))

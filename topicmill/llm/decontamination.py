@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -31,18 +31,25 @@ _SHARD = (
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _FOUND = f"doc_id BIGINT, n_words BIGINT, spans {_SPANS}, item_ids ARRAY<STRING>"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def index_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One FM-index per row, each of about ``shard_bytes`` of whole documents. Nothing is shuffled.
 
     The table can be stored and searched for later benchmarks, without the texts.
     """
+    build = partial(_build_shards, shard_bytes=shard_bytes)
+    return unique_documents(id_and_text(docs)).mapInArrow(build, _SHARD)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_index_shard(batch[part]) for part in slices(batch["text"], shard_bytes))
 
-    return unique_documents(id_and_text(docs)).mapInArrow(build, _SHARD)
+def _build_shards(batches: Batches, shard_bytes: int = SHARD_BYTES) -> Batches:
+    for batch in batches:
+        yield from (_index_shard(batch[part]) for part in slices(batch["text"], shard_bytes))
+
+
+def _stored_shards(batches: Batches) -> Batches:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
 def _index_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -142,16 +149,6 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [placed.where(F.col("offset").between(at, at + block_bytes - 1)) for at in firsts]
 
 
-def _search_block(shards: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    windows = Shared(shards.sparkSession, partial(_Windows, items.toArrow(), width))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (windows.value.find(batch.slice(row, 1)) for row in range(len(batch)))
-
-    return shards.mapInArrow(search, _FOUND)
-
-
 def _merge_spans(spans: Column) -> Column:
     """Unite spans that overlap or touch. Sorted apart, starts and ends still show every gap."""
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
@@ -169,14 +166,24 @@ def search_shards(
     window_words: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """As ``find_overlap``, for a table of ``index_shards``.
+    """As ``find_overlap``, for a stored table of ``index_shards``.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, and each meets every shard.
     """
-    blocks = _blocks(benchmark, block_bytes)
-    if len(blocks) > 1:
-        shards = materialize(shards, "shards")
-    found = reduce(DataFrame.union, [_search_block(shards, b, window_words) for b in blocks])
+    return _search(shards, _blocks(benchmark, block_bytes), window_words)
+
+
+def _search(
+    rows: DataFrame,
+    blocks: list[DataFrame],
+    width: int,
+    shards_of: Callable[[Batches], Batches] = _stored_shards,
+) -> DataFrame:
+    def search_block(items: DataFrame) -> DataFrame:
+        windows = Shared(rows.sparkSession, partial(_Windows, items.toArrow(), width))
+        return rows.mapInArrow(lambda batches: map(windows.value.find, shards_of(batches)), _FOUND)
+
+    found = reduce(DataFrame.union, map(search_block, blocks))
     gathered = found.groupBy("doc_id", "n_words").agg(
         F.flatten(F.collect_list("spans")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
@@ -205,7 +212,11 @@ def find_overlap(
     count as one item, and one without an id hits words but is not listed. Other columns are
     ignored. No documents give no rows, and no items give no hits.
     """
-    return search_shards(index_shards(docs), benchmark, window_words)
+    blocks = _blocks(benchmark, BLOCK_BYTES)
+    if len(blocks) > 1:
+        return _search(materialize(index_shards(docs), "shards"), blocks, window_words)
+    # An index that only one block meets is searched by the worker that built it, and not stored.
+    return _search(unique_documents(id_and_text(docs)), blocks, window_words, _build_shards)
 
 
 def cut_spans(docs: DataFrame, overlap: DataFrame) -> DataFrame:

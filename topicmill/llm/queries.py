@@ -38,10 +38,20 @@ URL_RULES = [
 
 # A table below this size per core may be a single row group, which only one task would read.
 _SMALL_BYTES_PER_CORE = 4 << 20
+# Spark's batches of thousands of rows take hundreds of megabytes when each row is a document.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema, in small batches unless the session sets their size.
+
+    Results are lazy, so those sizes have to stay set in the session.
+    """
+    for option, value in _SMALL_BATCHES.items():
+        spark.conf.set(option, spark.conf.get(option, value))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

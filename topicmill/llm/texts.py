@@ -77,9 +77,11 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts, into parts of at most ``limit`` bytes and one more text."""
+    """Cut a batch between texts, into even parts of about ``limit`` bytes and one more text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1)).tolist()
+    n_parts = max(1, round(sizes.sum() / limit))
+    parts = bounds_of(sizes)[:-1] * n_parts // sizes.sum()
+    firsts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 

@@ -14,10 +14,12 @@ import pyarrow.compute as pc
 import tokenizers
 
 from topicmill.errors import InvalidSettings
-from topicmill.llm.texts import as_binaries, code_points, flat_bytes
+from topicmill.llm.texts import as_binaries, bounds_of, code_points, flat_bytes, slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_MEMO_BYTES = 48 << 20
+# Cutting takes over twenty bytes per character, so it is done for this much text at a time.
+_CUT_BYTES = 128 << 10
 
 # A text with every kind of place at which texts are cut, to try a tokenizer file on.
 PROBE = "Don't stop,  12345678901 times!!'s\n\nÉcole.\nWe'll\tsee é (a+b)   中文。 "
@@ -63,6 +65,8 @@ class PieceMemo:
         numbers = [array("i", compute(piece)).tobytes() for piece in texts]
         self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
         self._numbers = pa.concat_arrays([self._numbers, pa.array(numbers, pa.large_binary())])
+        # The pool cannot reuse the outgrown arrays for larger ones, and would pile them up.
+        pa.default_memory_pool().release_unused()
         return self._numbers.take(rows[:-1])
 
     def _forget(self) -> None:
@@ -116,13 +120,18 @@ class Tokenizer:
         self, texts: pa.Array, memo: PieceMemo, compute: Callable[[str], list[int]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers that ``compute`` gives for the texts' pieces, and each text's bounds."""
-        points, bounds = code_points(texts)
+        pieces, counts = zip(*(self._pieces(texts[part]) for part in slices(texts, _CUT_BYTES)))
+        numbered = pa.concat_arrays(pieces).dictionary_encode()
+        found = memo.look_up(numbered.dictionary, compute).take(numbered.indices)
+        values, offsets = flat_bytes(found)
+        return np.frombuffer(values, np.int32), offsets[bounds_of(np.concatenate(counts))] // 4
+
+    def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of some texts, and how many each has."""
+        (data, _), (points, bounds) = flat_bytes(texts), code_points(texts)
         cuts = self._cuts(points, bounds)
-        data, _ = flat_bytes(texts)
         first_bytes = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
-        pieces = as_binaries(data, first_bytes[cuts]).dictionary_encode()
-        values, offsets = flat_bytes(memo.look_up(pieces.dictionary, compute).take(pieces.indices))
-        return np.frombuffer(values, np.int32), offsets[np.searchsorted(cuts, bounds)] // 4
+        return as_binaries(data, first_bytes[cuts]), np.diff(np.searchsorted(cuts, bounds))
 
     def _encode_piece(self, piece: str) -> list[int]:
         if word := self.plain_word(piece):
