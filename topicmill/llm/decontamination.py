@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm.fm_index import NO_SYMBOL, FmIndex, RankedBits
-from topicmill.llm.frames import Shared, Stored, id_and_text, unique_documents
+from topicmill.llm.frames import Shared, Stored, id_and_text, join_texts, unique_documents
 from topicmill.llm.texts import NOT_PUNCTUATION, Words, as_lists, bounds_of, ranges, slices
 from topicmill.operators.ranking import assign_offsets
 from topicmill.sources.scratch import materialize
@@ -224,8 +224,8 @@ def cut_spans(docs: DataFrame, overlap: DataFrame) -> DataFrame:
 
     All rows and other columns stay, and texts without a hit are unchanged.
     """
-    hit = Stored(overlap.where(F.col("n_hit") > 0).select("doc_id", "spans"), "hit").for_join()
-    text, spans = docs["text"], hit["spans"]
+    hit = Stored(overlap.where(F.col("n_hit") > 0).select("doc_id", "spans"), "hit")
+    text, spans = F.col("row.text"), F.col("spans")
     firsts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
 
     def between_spans(words: Column) -> Column:
@@ -238,6 +238,6 @@ def cut_spans(docs: DataFrame, overlap: DataFrame) -> DataFrame:
     words = F.array(F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0))
     margin = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
     rest = F.concat(margin, F.transform(words, between_spans)[0])
-    joined = docs.join(hit, docs["doc_id"] == hit["doc_id"], "left")
-    cut = joined.withColumn("text", F.when(spans.isNull(), text).otherwise(rest))
-    return cut.drop(hit["doc_id"], spans)
+    joined = join_texts(docs.select("doc_id", F.struct("*").alias("row")), hit, ["doc_id"], "left")
+    cut = F.col("row").withField("text", F.when(spans.isNull(), text).otherwise(rest))
+    return joined.select(cut.alias("row")).select("row.*")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.errors import InvalidInput
-from topicmill.llm.frames import Stored, group_size, id_and_text, join_groups
+from topicmill.llm.frames import Stored, group_size, id_and_text, join_groups, join_texts
 from topicmill.session import default_options
 from topicmill.sources.scratch import ScratchTable, scratch_folder
 from topicmill.sources.tables import stream_parquet
@@ -140,7 +140,7 @@ def _read_places(places: Stored, source: str) -> DataFrame:
     files = [row.file for row in places.rows.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
     if len(files) <= _MAX_NAMED_FILES:
         rows = rows.where(F.col("file").isin(files))
-    found = rows.join(places.for_join(), ["file", "row"])
+    found = join_texts(rows, places, ["file", "row"])
     return found.withColumn("text", collapse_blanks(F.col("text")))
 
 

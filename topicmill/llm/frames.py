@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicmill.llm import sieve
 from topicmill.llm.texts import CHUNK_BYTES, slices
 from topicmill.operators.bounded import MAX_BROADCAST_BYTES
 from topicmill.sources.scratch import ScratchTable
@@ -86,6 +87,19 @@ def join_groups(rows: DataFrame, groups: Stored, on: list[str], how: str = "inne
     return rows.join(hot, on).unionByName(others)
 
 
+def join_texts(rows: DataFrame, table: Stored, on: list[str], how: str = "inner") -> DataFrame:
+    """Join wide rows to facts about some of them (``inner``, ``left`` or ``left_anti``).
+
+    A small table is broadcast. Of a larger one a Bloom filter is, so that hardly more rows are
+    shuffled than have a match. Only a table too large even for that shuffles them all.
+    """
+    if table.is_small or table.n_rows > sieve.CAPACITY:
+        return rows.join(table.for_join(), on, how)
+    likely, unmatched = sieve.sift(rows, table.rows, on, table.n_rows)
+    joined = likely.join(table.rows, on, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the two columns that an operator reads, so that no other can clash with its own."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -109,8 +123,9 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not among those of ``unwanted``, with their columns in order."""
-    ids = Stored(unwanted.select("doc_id"), "unwanted").for_join()
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    ids = Stored(unwanted.select("doc_id"), "unwanted")
+    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
+    return join_texts(wrapped, ids, ["doc_id"], "left_anti").select("row.*")
 
 
 def uniform_draw(*columns: Column | str) -> Column:

@@ -21,6 +21,7 @@ from topicmill.llm.frames import (
     group_size,
     id_and_text,
     join_groups,
+    join_texts,
     over_texts,
     unique_documents,
 )
@@ -110,9 +111,10 @@ def _neighbours(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 def _candidates(neighbours: DataFrame, sketches: DataFrame, docs: DataFrame) -> ScratchTable:
     """The signature and text of all that have a neighbour. The corpus is not read after this."""
     ids = neighbours.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
-    wanted = Stored(ids, "candidate_ids").for_join()
-    signatures = sketches.select("doc_id", "signature").join(wanted, "doc_id")
-    return ScratchTable(docs.join(wanted, "doc_id").join(signatures, "doc_id"), "candidates")
+    wanted = Stored(ids, "candidate_ids")
+    signatures = join_texts(sketches.select("doc_id", "signature"), wanted, ["doc_id"])
+    texts = join_texts(docs, wanted, ["doc_id"])
+    return ScratchTable(texts.join(signatures, "doc_id"), "candidates")
 
 
 def _n_blocks(n_docs: Column, n_shingles: Column) -> Column:

@@ -14,7 +14,14 @@ from pyspark.sql.types import StructType
 
 from topicmill.errors import InvalidInput
 from topicmill.llm import lookalikes
-from topicmill.llm.frames import Stored, group_size, id_and_text, join_groups, unique_documents
+from topicmill.llm.frames import (
+    Stored,
+    group_size,
+    id_and_text,
+    join_groups,
+    join_texts,
+    unique_documents,
+)
 from topicmill.llm.personal_data import GIVEN_NAME, LIST_OF_NAME, find_mentions
 from topicmill.sources.scratch import materialize
 
@@ -145,7 +152,7 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     made = F.col("replacements")
     data = F.array(F.col("text").cast("binary"))
     spliced = F.transform(data, lambda whole: _splice(whole, made))[0]
-    return docs.join(edits.for_join(), "doc_id", "left").select(
+    return join_texts(docs, edits, ["doc_id"], "left").select(
         "doc_id",
         F.when(made.isNull(), F.col("text")).otherwise(spliced).alias("text"),
         F.coalesce(made, F.array()).alias("replacements"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.arrays import array_sum
 from topicmill.llm.dictionaries import train_dictionary
 from topicmill.llm.features import FEATURE_CHUNK_BYTES, count_terms, terms_of
-from topicmill.llm.frames import Stored, id_and_text, over_texts, unique_documents
+from topicmill.llm.frames import Stored, id_and_text, join_texts, over_texts, unique_documents
 from topicmill.llm.texts import NOT_PUNCTUATION, Words, as_lists, bounds_of, mix, owners, ranges
 from topicmill.operators.ranking import top_per_group
 
@@ -158,15 +158,15 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame) -> Stored:
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     classes = Stored(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "classes")
     docs = unique_documents(id_and_text(docs))
-    joined = docs.join(classes.for_join(), "doc_id")
+    joined = join_texts(docs, classes, ["doc_id"])
     extremes = over_texts(F.col("text"), lambda: _extreme_shingles, "high BIGINT, low BIGINT")
     marks = Stored(joined.select("doc_id", "toxic", extremes.alias("marks")), "marks").rows
     by_high, by_low = (
         marks.groupBy("toxic", mark).agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
         for mark in ("marks.high", "marks.low")
     )
-    firsts = Stored(by_high.intersect(by_low), "firsts").for_join()
-    return Stored(docs.join(firsts, "doc_id"), "examples", n_toxic=F.count_if("toxic"))
+    firsts = Stored(by_high.intersect(by_low), "firsts")
+    return Stored(join_texts(docs, firsts, ["doc_id"]), "examples", n_toxic=F.count_if("toxic"))
 
 
 def _evidence(own: Column, other: Column, own_share: Column) -> Column:
