@@ -59,6 +59,13 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert found[2].score > 10 * found[1].score
 
 
+def test_one_insult_counts_at_any_place_among_unknown_words(spark, model):
+    unknown = [f"unseen{n}" for n in range(WINDOW_WORDS - 1)]
+    texts = {at: " ".join([*unknown[:at], "zarf", *unknown[at:]]) for at in range(WINDOW_WORDS)}
+    found = by_id(model.score(documents(spark, [*texts.items(), (-1, " ".join(unknown))])))
+    assert found[-1].savings[0] < model.threshold <= min(found[at].savings[0] for at in texts)
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, ODD_ROWS)
     scores = [row.score for row in model.score(docs).collect()]

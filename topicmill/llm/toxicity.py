@@ -37,6 +37,9 @@ FOLDS = 4
 THRESHOLDS = [1, 3, 5, 8, 11, 15, 20, 30]
 
 _CODE_BYTES, _LEVEL, _SAMPLE_BYTES = 16, 3, 256
+# Zstandard stores what hardly shrinks as it is, which would hide one known word among unknown
+# ones. After these bytes, every window shrinks enough.
+_LEAD_IN = bytes(64)
 _RIDGE = 0.01
 
 
@@ -78,7 +81,7 @@ class _WindowComparer:
         spelled, n_windows = _spell(terms_of(words)), -(-np.diff(words.bounds) // WINDOW_WORDS)
         firsts = np.repeat(words.bounds[:-1], n_windows) + WINDOW_WORDS * ranges(0, n_windows)
         cuts = [*(firsts * _CODE_BYTES).tolist(), len(spelled)]
-        windows = [spelled[first:end] for first, end in pairwise(cuts)]
+        windows = [_LEAD_IN + spelled[first:end] for first, end in pairwise(cuts)]
         ordinary, toxic = (
             np.fromiter(map(len, map(compressor.compress, windows)), np.int32)
             for compressor in self._compressors
