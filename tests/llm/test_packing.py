@@ -18,7 +18,7 @@ from tests.llm.support import (
     library_ids,
 )
 from tests.support import tuples
-from topicmill.llm import queries
+from topicmill.llm import packing, queries, retrieval
 from topicmill.llm.packing import assemble_sequences, pack_by_retrieval
 
 
@@ -62,6 +62,31 @@ def themed_texts(n_docs, n_themes):
     }
 
 
+def check_against_brute_force(pieces, texts):
+    """Every neighbour is the best of all unused documents or, when there is none, of all rests."""
+    counts = {doc_id: Counter(text.split()) for doc_id, text in texts.items()}
+    df = Counter(term for terms in counts.values() for term in terms)
+    idf = {term: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for term, n in df.items()}
+    mean_length = sum(terms.total() for terms in counts.values()) / len(counts)
+
+    def bm25(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * counts[doc].total() / mean_length)
+        shared = ((term, n) for term, n in counts[doc].items() if term in counts[seed])
+        return sum(idf[term] * 2.2 * n / (n + damping) for term, n in shared)
+
+    unused, unfinished = set(), set(texts)
+    for parts in grouped(pieces, "sequence_id", "offset").values():
+        seed, unused = parts[0].doc_id, unused or set(unfinished)
+        for piece in parts:
+            if piece.offset:
+                assert piece.doc_id in unused
+                assert piece.score == pytest.approx(bm25(seed, piece.doc_id), rel=1e-5)
+                assert piece.score == pytest.approx(max(bm25(seed, n) for n in unused), rel=1e-5)
+            unused.discard(piece.doc_id)
+            if piece.start + piece.length == piece.doc_tokens:
+                unfinished.remove(piece.doc_id)
+
+
 def test_packing_of_the_documents(spark, small_dir, byte_bpe):
     pieces = queries.packed_sequences(spark, small_dir).collect()
     lengths = check_layout(pieces, column_by_id(small_dir), byte_bpe, 2048)
@@ -93,6 +118,25 @@ def test_each_piece_is_the_best_unused_neighbour_of_its_seed(spark, byte_bpe):
             unused.remove(piece.doc_id)
 
 
+def test_neighbours_come_from_all_shards(spark, byte_bpe):
+    texts = themed_texts(120, 30)
+    docs = documents(spark, texts.items())
+    pieces = pack_by_retrieval(docs, byte_bpe, 1, 200, shard_bytes=2000).collect()
+    check_against_brute_force(pieces, texts)
+    assert set(check_layout(pieces, texts, byte_bpe, 200)[:-1]) == {200}
+
+
+def test_seeds_that_run_out_of_hits_search_again(spark, byte_bpe, monkeypatch):
+    monkeypatch.setattr(packing, "SEARCH_HITS", 1000)
+    monkeypatch.setattr(packing, "FIRST_DEPTH", 8)
+    monkeypatch.setattr(retrieval, "MAX_COLLECTED_TASKS", 0)
+    texts = themed_texts(130, 10) | dict.fromkeys(range(-40, 0), "one hot text")
+    docs = documents(spark, texts.items())
+    pieces = pack_by_retrieval(docs, byte_bpe, 1, 600, shard_bytes=5000).collect()
+    check_against_brute_force(pieces, texts)
+    assert sum(length < 600 for length in check_layout(pieces, texts, byte_bpe, 600)) <= 2
+
+
 def test_shards_keep_themes_together_and_split_copies(spark, byte_bpe, as_if_large, no_coalescing):
     texts = themed_texts(400, 20) | dict.fromkeys(range(1000, 1200), "one hot text")
     docs = documents(spark, texts.items())

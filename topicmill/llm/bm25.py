@@ -2,20 +2,97 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topicmill.llm.features import FEATURE_CHUNK_BYTES, Counts, corpus_frequencies, count_terms
-from topicmill.llm.texts import bounds_of, owners, ranges, run_sums, slices
+from topicmill.llm.features import (
+    FEATURE_CHUNK_BYTES,
+    Counts,
+    corpus_frequencies,
+    count_terms,
+    terms_of,
+)
+from topicmill.llm.texts import NOT_PUNCTUATION, Words, bounds_of, owners, ranges, slices
 
 K1, B = 1.2, 0.75
 # Document frequencies are counted in this many hash buckets, however many terms there are.
 DF_BUCKETS = 1 << 20
-# A posting list with more than this share of a shard's documents is kept as a dense row.
-_DENSE_SHARE = 1 / 16
+# A term in more than this share of all pairs of query and document is scored by a matrix product.
+_DENSE_SHARE = 1 / 512
+_TERMS_AT_ONCE, _PAIRS_AT_ONCE = 512, 1 << 16
+
+
+@dataclass(frozen=True)
+class InvertedIndex:
+    """For each of the rising ``terms``, a list of ``docs`` and ``weights``, cut by ``bounds``."""
+
+    terms: np.ndarray
+    bounds: np.ndarray
+    docs: np.ndarray
+    weights: np.ndarray
+    n_docs: int
+
+    @classmethod
+    def of(cls, terms: np.ndarray, lengths: np.ndarray) -> InvertedIndex:
+        """Index documents of ``lengths`` terms each. A weight is how often the term occurs."""
+        distinct, lists = np.unique(terms, return_inverse=True)
+        found = Counts.of((lists << 32) | owners(bounds_of(lengths)), 32, len(distinct))
+        docs, counts = found.features.astype(np.int32), found.counts.astype(np.float32)
+        return cls(distinct, found.bounds, docs, counts, len(lengths))
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> InvertedIndex:
+        """Index all words of some texts."""
+        parts = (Words(texts[p], NOT_PUNCTUATION) for p in slices(texts, FEATURE_CHUNK_BYTES))
+        columns = zip(*((terms_of(words), np.diff(words.bounds)) for words in parts))
+        return cls.of(*map(np.concatenate, columns))
+
+    def only(self, is_kept: np.ndarray) -> InvertedIndex:
+        """The index of some of the documents, which are numbered anew."""
+        stays, numbers = is_kept[self.docs], np.cumsum(is_kept) - 1
+        sizes, kept = np.diff(bounds_of(stays)[self.bounds]), np.flatnonzero(stays)
+        lists = np.flatnonzero(sizes)
+        postings = numbers[self.docs[kept]], self.weights[kept]
+        return InvertedIndex(self.terms[lists], bounds_of(sizes[lists]), *postings, is_kept.sum())
+
+    def terms_by_document(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms of all documents, and the bounds of each."""
+        terms = np.repeat(self.terms, np.diff(self.bounds))[np.argsort(self.docs)]
+        return terms, bounds_of(np.bincount(self.docs, minlength=self.n_docs))
+
+    def scores(self, queries: InvertedIndex) -> np.ndarray:
+        """A row per query, with each document's summed weights for the query's distinct terms."""
+        _, own, asked = np.intersect1d(self.terms, queries.terms, True, return_indices=True)
+        sizes = np.diff(self.bounds)[own]
+        n_pairs = sizes * np.diff(queries.bounds)[asked]
+        scores = np.zeros((queries.n_docs, self.n_docs), np.float32)
+        is_dense = n_pairs > _DENSE_SHARE * scores.size
+
+        dense, sparse = np.flatnonzero(is_dense), np.flatnonzero(~is_dense)
+        for part in np.split(dense, range(_TERMS_AT_ONCE, len(dense), _TERMS_AT_ONCE)):
+            scores += np.minimum(queries._matrix(asked[part]), 1).T @ self._matrix(own[part])
+        cuts = np.flatnonzero(np.diff(np.cumsum(n_pairs[sparse]) // _PAIRS_AT_ONCE))
+        for part in np.split(sparse, cuts):
+            term, uses = queries._postings(asked[part])
+            lengths = sizes[part][term]
+            postings = ranges(self.bounds[own[part]][term], lengths)
+            rows = np.repeat(queries.docs[uses] * np.int64(self.n_docs), lengths)
+            np.add.at(scores.ravel(), rows + self.docs[postings], self.weights[postings])
+        return scores
+
+    def _postings(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each posting of some lists, which of them it is in and where it is stored."""
+        sizes = self.bounds[lists + 1] - self.bounds[lists]
+        return owners(bounds_of(sizes)), ranges(self.bounds[lists], sizes)
+
+    def _matrix(self, lists: np.ndarray) -> np.ndarray:
+        rows, postings = self._postings(lists)
+        matrix = np.zeros((len(lists), self.n_docs), np.float32)
+        matrix.ravel()[rows * self.n_docs + self.docs[postings]] = self.weights[postings]
+        return matrix
 
 
 @dataclass(frozen=True)
@@ -33,51 +110,11 @@ class Bm25:
         idf = np.log1p((found.n_docs - df + 0.5) / (df + 0.5)).astype(np.float32)
         return cls(idf, max(found.n_occurrences, 1) / max(found.n_docs, 1))
 
-    def weights(self, terms: Counts) -> np.ndarray:
-        """What each term adds to its document's score, for a query that has the term."""
-        lengths = run_sums(terms.counts, terms.bounds)
-        damping = np.repeat(K1 * (1 - B + B * lengths / self.mean_length), np.diff(terms.bounds))
-        saturated = terms.counts * (K1 + 1) / (terms.counts + damping)
-        return self.idf[terms.features % DF_BUCKETS] * saturated
-
-    def key_terms(self, texts: pa.Array) -> pa.Array:
-        """Each text's most characteristic term, by count times IDF; 0 if it has no words."""
-        terms = count_terms(texts)
-        scores = terms.counts * self.idf[terms.features % DF_BUCKETS]
-        text_of, best, keys = owners(terms.bounds), np.zeros(len(texts)), np.zeros(len(texts), int)
-        np.maximum.at(best, text_of, scores)
-        winners = np.flatnonzero(scores == best[text_of])
-        np.maximum.at(keys, text_of[winners], terms.features[winners])
-        return pa.array(keys)
-
-
-class InvertedIndex:
-    """The posting lists of one shard, whose documents are also its queries."""
-
-    def __init__(self, texts: pa.Array, statistics: Bm25) -> None:
-        terms = Counts.joined([count_terms(texts[p]) for p in slices(texts, FEATURE_CHUNK_BYTES)])
-        lists = pa.array(terms.features).dictionary_encode().indices.to_numpy().astype(np.intp)
-        docs, weights, sizes = owners(terms.bounds), statistics.weights(terms), np.bincount(lists)
-        is_dense = sizes > _DENSE_SHARE * len(texts)
-
-        dense = np.flatnonzero(is_dense[lists])
-        self._rows = (np.cumsum(is_dense) - 1)[lists[dense]]
-        self._row_bounds = np.searchsorted(dense, terms.bounds)
-        self._dense = np.zeros((is_dense.sum(), len(texts)), np.float32)
-        self._dense[self._rows, docs[dense]] = weights[dense]
-
-        # A term of a single document leads to no other, so it needs no list.
-        sizes[is_dense | (sizes == 1)] = 0
-        sparse = np.flatnonzero(sizes[lists])
-        self._firsts, self._sizes = bounds_of(sizes)[lists[sparse]], sizes[lists[sparse]]
-        self._list_bounds = np.searchsorted(sparse, terms.bounds)
-        by_list = np.sort((lists[sparse] << 32) | sparse) & 0xFFFFFFFF
-        self._docs, self._weights = docs[by_list], weights[by_list]
-
-    def scores(self, query: int) -> np.ndarray:
-        """Every other document's BM25 score for all distinct terms of the document ``query``."""
-        rows = self._rows[self._row_bounds[query] : self._row_bounds[query + 1]]
-        own = slice(self._list_bounds[query], self._list_bounds[query + 1])
-        postings = ranges(self._firsts[own], self._sizes[own])
-        dense = self._dense.take(rows, axis=0).sum(axis=0)
-        return dense + np.bincount(self._docs[postings], self._weights[postings], len(dense))
+    def weigh(self, counted: InvertedIndex) -> InvertedIndex:
+        """Replace each count by what the term adds to the score, for a query that has the term."""
+        counts, idf = counted.weights, self.idf[counted.terms % DF_BUCKETS]
+        lengths = np.bincount(counted.docs, counts, counted.n_docs)
+        damping = K1 * (1 - B + B * lengths / self.mean_length)
+        saturated = counts / (counts + damping[counted.docs]) * (K1 + 1)
+        weights = np.repeat(idf, np.diff(counted.bounds)) * saturated
+        return replace(counted, weights=weights.astype(np.float32))

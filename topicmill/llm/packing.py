@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +14,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicmill.errors import InvalidSettings
 from topicmill.llm.bm25 import Bm25, InvertedIndex
-from topicmill.llm.features import FEATURE_CHUNK_BYTES
-from topicmill.llm.frames import Shared, Stored, id_and_text, over_texts, unique_documents
-from topicmill.llm.texts import ROW_BYTES, slices
+from topicmill.llm.frames import Shared, Stored, id_and_text, unique_documents
+from topicmill.llm.retrieval import INDEX_COLUMNS, ShardedIndex, index_row
+from topicmill.llm.texts import ROW_BYTES, as_binaries, bounds_of, slices
 from topicmill.llm.tokenizer import Tokenizer
 from topicmill.operators.ranking import assign_offsets
-from topicmill.sources.scratch import materialize
+from topicmill.sources.scratch import ScratchTable, materialize
 
 SHARD_BYTES = 4 << 20
+# One search is for this many hits and this much text of seeds. Further seeds wait for the next.
+SEARCH_HITS, SEARCH_BYTES = 1 << 20, 16 << 20
+# The hits asked for each seed at first. A seed that runs out of them is searched for again.
+FIRST_DEPTH = 256
+# One window is open at a time for this many documents.
+_DOCUMENTS_PER_SEED = 32
+_PIECES_AT_ONCE = 100_000
 _SEQUENCES_PER_SHARD = 1 << 32
-_PIECES = pa.schema(
+_PLACES = pa.schema(
     {
         "doc_id": pa.int64(),
         "start": pa.int64(),
@@ -30,66 +39,135 @@ _PIECES = pa.schema(
         "sequence_id": pa.int64(),
         "offset": pa.int64(),
         "score": pa.float64(),
-        "ids": pa.binary(),
     }
 )
+_PIECES = _PLACES.append(pa.field("ids", pa.binary()))
+_MEASURES = ["doc_ids", "sizes", "n_tokens"]
 
 
-def _retrieval_order(
-    index: InvertedIndex, lengths: list[int], window: int
-) -> Iterator[tuple[int, float | None]]:
-    """A shard's documents in packing order, each with the score that it was retrieved with.
+class _Layout:
+    """The windows filled so far, and how many tokens each document has ``left`` to place."""
 
-    A window's seed is the document that opens it: the rest of the one that overran the last
-    window, or else the first unused one. Its best unused neighbours follow until it is full.
-    """
-    is_used, filled, scores = np.zeros(len(lengths), bool), 0, None
-    for _ in lengths:
-        doc = int(scores.argmax() if filled else is_used.argmin())
-        yield doc, float(scores[doc]) if filled else None
-        is_used[doc] = True
-        is_seed = not filled or filled + lengths[doc] > window
-        filled = (filled + lengths[doc]) % window
-        if filled and is_seed:
-            scores = np.where(is_used, -1, index.scores(doc))
-        elif filled:
-            scores[doc] = -1
-
-
-def _pack_shard(
-    shard: pa.Table, tokenizer: Tokenizer, statistics: Bm25, end_id: int, window: int
-) -> pa.Table:
-    shard = shard.sort_by("doc_id")
-    texts, doc_ids = shard["text"].combine_chunks(), shard["doc_id"].to_pylist()
-    encoded = []
-    for part in slices(texts):
-        ids, bounds = tokenizer.encode_documents(texts[part], end_id)
-        encoded += np.split(ids, bounds[1:-1])
-    index = InvertedIndex(texts, statistics)
-    first_id, position, pieces = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD, 0, []
-    for doc, score in _retrieval_order(index, list(map(len, encoded)), window):
-        start, total = 0, len(encoded[doc])
-        while start < total:
-            sequence, offset = divmod(position + start, window)
-            ids = encoded[doc][start : start + window - offset]
-            place = (first_id + sequence, offset, score if offset else None)
-            pieces.append((doc_ids[doc], start, len(ids), total, *place, ids.tobytes()))
-            start += len(ids)
-        position += total
-    return pa.table(list(map(list, zip(*pieces))), schema=_PIECES)
-
-
-def _assign_shards(docs: DataFrame, statistics: Shared, shard_bytes: int) -> Stored:
-    """Line the documents up by key term, and cut that line into shards of equal size.
-
-    Documents about one thing thus meet, and a term or group of copies of any size is split.
+    def __init__(self, measures: pa.Table, window: int, shard_bytes: int) -> None:
+        self._doc_ids, self.sizes, self._n_tokens = (
+            measures[name].combine_chunks().flatten().to_numpy() for name in _MEASURES
+        )
+        self._window, self._shard_bytes = window, shard_bytes
+        self._sequence_id, self._placed_bytes = -1, 0
+        self.left, self.pieces = self._n_tokens.copy(), []
+        self.offer_all()
+
+    def offer_all(self) -> None:
+        """Let all that has tokens left count as unused."""
+        self.is_unused = self.left > 0
+        self.n_unused = int(self.is_unused.sum())
+
+    def fill(self, seed: int, docs: np.ndarray, scores: np.ndarray) -> int | None:
+        """Place a seed and its best unused neighbours, and give the last document placed.
+
+        If the ranking ends too early to tell which those are, nothing is placed.
+        """
+        free = np.flatnonzero(self.is_unused[docs] & (docs != seed))
+        room = -self.left[seed] % self._window
+        n_needed = np.searchsorted(bounds_of(self.left[docs[free]]), room)
+        if len(free) < min(n_needed, self.n_unused - int(self.is_unused[seed])):
+            return None
+        doc, offset, taken = seed, 0, free[:n_needed]
+        while self.left[seed]:
+            first_of_shard = self._placed_bytes // self._shard_bytes * _SEQUENCES_PER_SHARD
+            self._sequence_id = max(self._sequence_id + 1, first_of_shard)
+            offset = self._place(seed, 0, None)
+        for doc, score in zip(docs[taken].tolist(), scores[taken].tolist()):
+            offset = self._place(doc, offset, score)
+        return doc
+
+    def take_pieces(self) -> pa.Table:
+        """Hand over the pieces placed since the last call."""
+        pieces, self.pieces = self.pieces, []
+        return pa.table(list(map(list, zip(*pieces))), schema=_PLACES)
+
+    def _place(self, doc: int, offset: int, score: float | None) -> int:
+        left, total = int(self.left[doc]), int(self._n_tokens[doc])
+        length, place = min(left, self._window - offset), (self._sequence_id, offset, score)
+        self.pieces.append((int(self._doc_ids[doc]), total - left, length, total, *place))
+        self._placed_bytes += int(self.sizes[doc]) if left == total else 0
+        self.n_unused -= int(self.is_unused[doc])
+        self.left[doc], self.is_unused[doc] = left - length, False
+        return offset + length
+
+
+def _next_search(layout: _Layout, n_open: int, depth: int) -> tuple[np.ndarray, int]:
+    """The seeds to search for and the hits to ask for each; all of both if few documents are left.
+
+    A seed is the rest of a document that overran its window, or else the first unused document.
     """
-    text = F.col("text")
-    key = over_texts(text, lambda: statistics.value.key_terms, "BIGINT", FEATURE_CHUNK_BYTES)
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + ROW_BYTES
-    keyed = materialize(docs.select("doc_id", key.alias("key"), size.alias("size")), "keys")
-    placed = assign_offsets(keyed, ["key", "doc_id"], "offset", "size")
-    return Stored(placed.selectExpr("doc_id", f"offset DIV {shard_bytes} AS shard"), "shards")
+    rests = np.flatnonzero((layout.left > 0) & ~layout.is_unused)
+    seeds = np.concatenate([rests, np.flatnonzero(layout.is_unused)])
+    if len(seeds) ** 2 <= SEARCH_HITS and layout.sizes[seeds].sum() <= SEARCH_BYTES:
+        return seeds, layout.n_unused
+    depth = min(depth, layout.n_unused)
+    seeds = seeds[: max(1, min(n_open, SEARCH_HITS // depth))]
+    return seeds[bounds_of(layout.sizes[seeds])[:-1] < SEARCH_BYTES], depth
+
+
+def _fill_windows(index: ShardedIndex, layout: _Layout) -> Iterator[pa.Table]:
+    """The places of all pieces. Seeds are searched for in blocks, but take their turns singly."""
+    while layout.n_unused:
+        n_open, depth = layout.n_unused // _DOCUMENTS_PER_SEED, FIRST_DEPTH
+        while layout.n_unused:
+            seeds, n_hits = _next_search(layout, n_open, depth)
+            rankings, n_waiting = index.search(seeds, layout.is_unused, n_hits), 0
+            for seed in seeds.tolist():
+                while seed in rankings and layout.left[seed] and layout.n_unused:
+                    seed = layout.fill(seed, *rankings.pop(seed))
+                n_waiting += seed is None
+            if 4 * n_waiting > len(seeds):
+                depth *= 2
+            elif not n_waiting:
+                depth = max(depth // 2, FIRST_DEPTH)
+            if len(layout.pieces) >= _PIECES_AT_ONCE or not layout.left.any():
+                yield layout.take_pieces()
+        layout.offer_all()
+
+
+def _assign_shards(docs: DataFrame, shard_bytes: int) -> Stored:
+    """Line the documents up by id, and cut that line into shards of equal size."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
+    sized = materialize(docs.select("doc_id", size.alias("size")), "sizes")
+    placed = assign_offsets(sized, ["doc_id"], "offset", "size")
+    shard = F.expr(f"offset DIV {shard_bytes}").alias("shard")
+    return Stored(placed.select("doc_id", "size", shard), "shards")
+
+
+def _index_shards(docs: DataFrame, shards: Stored, tokenizer: Shared) -> ScratchTable:
+    """One row per shard, with its index and the ``_MEASURES`` of its documents, by rising id."""
+    fitted = Bm25.fit(docs)
+    statistics = Shared(docs.sparkSession, lambda: fitted)
+
+    def index(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("doc_id")
+        texts = shard["text"].combine_chunks()
+        n_tokens = [np.diff(tokenizer.value.encode(texts[part])[1]) + 1 for part in slices(texts)]
+        measures = shard["doc_id"].to_numpy(), shard["size"].to_numpy(), np.concatenate(n_tokens)
+        weighted = statistics.value.weigh(InvertedIndex.of_texts(texts))
+        row = {"shard": shard["shard"][0].as_py(), **dict(zip(_MEASURES, measures))}
+        return pa.Table.from_pylist([row | index_row(weighted)])
+
+    lists = ", ".join(f"{name} ARRAY<BIGINT>" for name in _MEASURES)
+    grouped = docs.join(shards.for_join(), "doc_id").groupBy("shard")
+    schema = f"shard BIGINT, {lists}, {INDEX_COLUMNS}"
+    return ScratchTable(grouped.applyInArrow(index, schema), "index")
+
+
+def _place_pieces(indexed: DataFrame, window: int, shard_bytes: int) -> Stored:
+    """Each ``doc_id`` with the ``places`` of its pieces, in their order."""
+    measures = indexed.select("shard", *_MEASURES).toArrow().sort_by("shard")
+    bounds = pairwise(measures["doc_ids"].combine_chunks().offsets.to_pylist())
+    spans = {shard: slice(*ends) for shard, ends in zip(measures["shard"].to_pylist(), bounds)}
+    filled = _fill_windows(ShardedIndex(indexed, spans), _Layout(measures, window, shard_bytes))
+    parts = [materialize(indexed.sparkSession.createDataFrame(part), "pieces") for part in filled]
+    places = F.sort_array(F.collect_list(F.struct(*_PLACES.names))).alias("places")
+    return Stored(reduce(DataFrame.union, parts).groupBy("doc_id").agg(places), "places")
 
 
 def pack_by_retrieval(
@@ -101,9 +179,14 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Pack all documents, each followed by ``end_id``, into sequences of ``window`` tokens.
 
-    The index is sharded by documents, and its term statistics cover the whole corpus. A seed is
-    scored exactly against every unused document of its shard. Only the last sequence of a shard
-    can be short. The result does not depend on how the input is partitioned.
+    A seed is scored against every unused document of the corpus, so the work grows with the square
+    of its size. It is followed by the best that no sequence with a smaller id has used. When all
+    are used, the rests of those that overran their windows are packed with each other by the same
+    rule. A sequence is short only if no candidate was left for it. The result does not depend on
+    how the input is partitioned.
+
+    The index is stored in shards of ``shard_bytes`` of text, and the upper 32 bits of a sequence's
+    id cut the result into shards of about that size. Neither limits the search.
 
     There is one row per piece of a document: ``doc_id``, its ``start`` and ``length`` among the
     document's ``doc_tokens``, its ``sequence_id`` and ``offset`` there, its BM25 ``score`` (null
@@ -116,16 +199,23 @@ def pack_by_retrieval(
     if window < 1 or shard_bytes < 1:
         raise InvalidSettings("window and shard_bytes must be positive")
     spark, docs = docs.sparkSession, unique_documents(id_and_text(docs))
-    fitted = Bm25.fit(docs)
-    statistics = Shared(spark, lambda: fitted)
+    docs, schema = docs.withColumn("text", F.make_valid_utf8("text")), from_arrow_schema(_PIECES)
+    shards = _assign_shards(docs, shard_bytes)
+    if not shards.n_rows:
+        return spark.createDataFrame([], schema)
     tokenizer = Shared(spark, lambda: Tokenizer(definition))
-
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, tokenizer.value, statistics.value, end_id, window)
-
-    shards = _assign_shards(docs, statistics, shard_bytes)
-    sharded = docs.withColumn("text", F.make_valid_utf8("text")).join(shards.for_join(), "doc_id")
-    return sharded.groupBy("shard").applyInArrow(pack, from_arrow_schema(_PIECES))
+    indexed = _index_shards(docs, shards, tokenizer)
+    placed = _place_pieces(indexed.rows, window, shard_bytes)
+    indexed.discard()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            ids, _ = tokenizer.value.encode_documents(rows["text"], end_id)
+            places = rows["places"].flatten()
+            pieces = as_binaries(ids, ids.itemsize * bounds_of(places.field("length").to_numpy()))
+            yield pa.record_batch([*places.flatten(), pieces.cast(pa.binary())], schema=_PIECES)
+
+    return docs.join(placed.for_join(), "doc_id").mapInArrow(cut, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
