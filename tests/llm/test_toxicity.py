@@ -52,6 +52,24 @@ def test_new_texts_are_told_apart_and_a_repeated_one_teaches_nothing(spark, mode
     assert [found[n].score >= 0.5 for n in texts] == [n % 2 == 1 for n in texts]
 
 
+def test_texts_that_only_share_a_passage_all_teach_their_words(spark):
+    # Made-up insults, each in only four texts, which all end in the same passage.
+    insults, passage = [f"zarf{n}" for n in range(10)], invented_text("passage", 0, 70)
+    rows = [(n, f"{invented_text(n, 0, 30)} {passage}") for n in range(600)]
+    rows[:40] = [(n, f"{insults[n % 10]} {text}") for n, text in rows[:40]]
+    labels = table(spark, [(n, int(n < 40)) for n, _ in rows], LABELS)
+    model = train_toxicity_model(documents(spark, rows), labels)
+    found = by_id(model.score(documents(spark, enumerate([*insults, "unseen"]))), "text")
+    assert min(found[word].savings[0] for word in insults) > found["unseen"].savings[0] + 5
+
+
+def test_calibration_counts_every_labelled_row(spark):
+    rows = [(n, invented_text(max(n, 59), 0)) for n in range(100)]
+    docs, labels = documents(spark, rows), [(n, int(n < 60)) for n in range(100)]
+    scored = train_toxicity_model(docs, table(spark, labels, LABELS)).score(docs)
+    assert np.mean([row.score for row in scored.collect()]) == pytest.approx(0.6, abs=0.05)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     clean = invented_text(1, 0, 500 * WINDOW_WORDS)
     found = by_id(model.score(documents(spark, [(1, clean), (2, f"{clean} ZARF, quug; vexx!")])))

@@ -22,8 +22,17 @@ from pyspark.sql import functions as F
 from topicmill.functions.arrays import array_sum
 from topicmill.llm.dictionaries import train_dictionary
 from topicmill.llm.features import FEATURE_CHUNK_BYTES, count_terms, terms_of
-from topicmill.llm.frames import Stored, id_and_text, join_texts, over_texts, unique_documents
-from topicmill.llm.texts import NOT_PUNCTUATION, Words, as_lists, bounds_of, mix, owners, ranges
+from topicmill.llm.frames import (
+    Stored,
+    group_size,
+    id_and_text,
+    join_groups,
+    join_texts,
+    over_texts,
+    unique_documents,
+)
+from topicmill.llm.near_duplicates import group_near_duplicates
+from topicmill.llm.texts import NOT_PUNCTUATION, Words, as_lists, bounds_of, mix, ranges
 from topicmill.operators.ranking import top_per_group
 
 WINDOW_WORDS = 32
@@ -126,19 +135,19 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all documents that ``labels`` of ``doc_id, toxic`` mark as 1 or 0.
 
-    Copies and near copies count about once, so that no repeated text passes its words off as its
-    class's. The threshold and the curve are calibrated on all of these documents, each scored by
-    dictionaries that were trained without its fold.
+    When words are counted, a group of confirmed near duplicates counts once in each class, so that
+    no repeated text passes its words off as its class's. The threshold and the curve are calibrated
+    on all labelled documents, copies included, each scored by dictionaries that were trained
+    without its fold. A group lies in one fold.
 
     Null labels and ids are ignored, as are other columns. A document with both labels is toxic.
     Unless both classes occur, nothing can be learned and every score is 0.
     """
-    examples = _distinct_examples(docs, labels)
+    examples = _labelled_examples(docs, labels)
     if not 0 < examples.figures["n_toxic"] < examples.n_rows:
         return ToxicityModel(Dictionaries(_train([]), _train([])), 1, -math.inf, ())
-    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS))
-    folded = examples.rows.withColumn("fold", fold)
-    *without_fold, of_all = _train_dictionaries(folded)
+    folded, fold = _with_folds(examples.rows), F.col("fold")
+    *without_fold, of_all = _train_dictionaries(folded.where("is_first"))
     unseen = [
         folded.where(fold == n).select("toxic", pair.savings(F.col("text")).alias("savings"))
         for n, pair in enumerate(without_fold)
@@ -148,28 +157,26 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(of_all, threshold, bias, tuple(weights))
 
 
-def _extreme_shingles(texts: pa.Array) -> pa.Array:
-    shingles, bounds = Words(texts, NOT_PUNCTUATION).shingles(5)
-    extremes = np.zeros((2, len(texts)), np.uint64)
-    for highest, hashes in zip(extremes, (shingles, ~shingles)):
-        np.maximum.at(highest, owners(bounds), hashes)
-    return pa.StructArray.from_arrays(list(extremes.view(np.int64)), ["high", "low"])
-
-
-def _distinct_examples(docs: DataFrame, labels: DataFrame) -> Stored:
-    """The labelled documents that are their class's first with their highest and lowest shingle."""
+def _labelled_examples(docs: DataFrame, labels: DataFrame) -> Stored:
+    """``doc_id, text, toxic`` for every document that has a label."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     classes = Stored(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "classes")
-    docs = unique_documents(id_and_text(docs))
-    joined = join_texts(docs, classes, ["doc_id"])
-    extremes = over_texts(F.col("text"), lambda: _extreme_shingles, "high BIGINT, low BIGINT")
-    marks = Stored(joined.select("doc_id", "toxic", extremes.alias("marks")), "marks").rows
-    by_high, by_low = (
-        marks.groupBy("toxic", mark).agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
-        for mark in ("marks.high", "marks.low")
-    )
-    firsts = Stored(by_high.intersect(by_low), "firsts")
-    return Stored(join_texts(docs, firsts, ["doc_id"]), "examples", n_toxic=F.count_if("toxic"))
+    joined = join_texts(unique_documents(id_and_text(docs)), classes, ["doc_id"])
+    return Stored(joined, "examples", n_toxic=F.count_if("toxic"))
+
+
+def _with_folds(examples: DataFrame) -> DataFrame:
+    """Add the ``fold`` of each example's group, and whether it ``is_first`` of its class there."""
+    doc_id, by = F.col("doc_id"), ["component_id", "toxic"]
+    grouped = group_near_duplicates(examples).join(examples.select("doc_id", "toxic"), "doc_id")
+    members = Stored(grouped.select("doc_id", *by), "members").rows
+    firsts = Stored(members.groupBy(*by).agg(F.min(doc_id).alias("first"), group_size()), "firsts")
+    later = join_groups(members.where(F.col("component_id") != doc_id), firsts, by)
+    copies = Stored(later.select("doc_id", "component_id", "first"), "copies")
+    fold = F.pmod(F.xxhash64(F.coalesce("component_id", doc_id)), F.lit(FOLDS))
+    is_first = F.coalesce("first", doc_id) == doc_id
+    joined = join_texts(examples, copies, ["doc_id"], "left")
+    return joined.select(*examples.columns, fold.alias("fold"), is_first.alias("is_first"))
 
 
 def _evidence(own: Column, other: Column, own_share: Column) -> Column:
