@@ -71,6 +71,15 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     assert found["promoter"].trust == found["victim"].distrust == 0
 
 
+def test_distrust_spreads_as_far_among_many_hosts(spark):
+    hosts = [*(f"{n}.bad" for n in range(2000)), *(f"{n}.other" for n in range(18_000))]
+    rows = [(n, f"http://{host}/", None) for n, host in enumerate([*hosts, "near", "far"])]
+    links = table(spark, [("near", "0.bad"), ("far", "near")], "host STRING, target STRING")
+    far = judge_pages(pages(spark, rows), [Rule(BLOCK, "bad")], links).where("host = 'far'").first()
+    assert far.verdict == BLOCK
+    assert abs(far.distrust - len(rows) * 0.85**2 / (2000 + 0.85 + 0.85**2)) < 1e-3
+
+
 def test_ranks_solve_the_linear_system(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(link_graph, "LINKS_PER_SLICE", 4)
     dice, n = random.Random(6), 30

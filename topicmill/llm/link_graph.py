@@ -18,7 +18,12 @@ _NODE = ["walk", "host"]
 
 
 def personalised_pagerank(
-    links: DataFrame, seeds: DataFrame, walks: Sequence[str], damping: float, tolerance: float
+    links: DataFrame,
+    seeds: DataFrame,
+    walks: Sequence[str],
+    damping: float,
+    tolerance: float,
+    scale: float = 1.0,
 ) -> DataFrame:
     """Run some random walks side by side, and give ``walk, host, rank``.
 
@@ -26,8 +31,9 @@ def personalised_pagerank(
     A walker follows a link with probability ``damping``. Otherwise, and at a dead end, it returns
     to a seed, in proportion to their weights. A walk's ranks sum to 1, or to 0 without seeds.
 
-    Steps are taken until the ranks change by less than ``tolerance`` in total. That change shrinks
-    by ``damping`` or more in each step, so no limit on their number is needed.
+    Steps are taken until the ranks change by less than ``tolerance`` in total, and so does every
+    single rank times ``scale``, the factor by which the caller turns ranks into scores. The total
+    shrinks by ``damping`` or more in each step, so no limit on their number is needed.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise InvalidSettings("damping must be in [0, 1), and tolerance positive")
@@ -40,7 +46,8 @@ def personalised_pagerank(
 
     def store(rows: DataFrame) -> Stored:
         moving = _sums_by_walk(F.when(F.col("group_size") > 0, F.col("rank")), walks)
-        return Stored(rows, "ranks", change=F.sum("change"), **moving)
+        change = F.greatest(F.sum("change"), F.max("change") * scale)
+        return Stored(rows, "ranks", change=change, **moving)
 
     seed = F.coalesce(F.try_divide("weight", _sum_of_own_walk(hosts, walks)), F.lit(0.0))
     ranks = store(hosts.rows.withColumns({"seed": seed, "rank": seed, "change": seed}))

@@ -50,7 +50,7 @@ class Propagation:
     """How reputation spreads, and when it blocks a host.
 
     Scores are scaled so that an even share is 1. A host is blocked if its distrust is above both
-    its trust and ``min_distrust``.
+    its trust and ``min_distrust``. Spreading goes on while any score changes by ``tolerance``.
     """
 
     damping: float = 0.85
@@ -102,7 +102,7 @@ def host_reputations(hosts: Stored, links: DataFrame, settings: Propagation) ->
     both_ways = forwards.union(edges.select(F.lit(BLOCK), target, host))
     seeds = hosts.rows.unpivot("host", [ALLOW, BLOCK], "walk", "weight").where("weight > 0")
     ranks = personalised_pagerank(
-        both_ways, seeds, [ALLOW, BLOCK], settings.damping, settings.tolerance
+        both_ways, seeds, [ALLOW, BLOCK], settings.damping, settings.tolerance, hosts.n_rows
     )
     scores = ranks.groupBy("host").pivot("walk", [ALLOW, BLOCK]).agg(F.sum("rank") * hosts.n_rows)
     named = scores.toDF("host", "trust", "distrust")
