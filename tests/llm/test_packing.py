@@ -137,6 +137,15 @@ def test_seeds_that_run_out_of_hits_search_again(spark, byte_bpe, monkeypatch):
     assert sum(length < 600 for length in check_layout(pieces, texts, byte_bpe, 600)) <= 2
 
 
+@pytest.mark.parametrize("shard_bytes", [packing.SHARD_BYTES, 200_000])
+def test_each_of_many_rare_words_has_its_own_frequency(spark, byte_bpe, shard_bytes):
+    texts = {n: " ".join(f"w{5000 * n + at}" for at in range(10_000)) for n in range(10)}
+    docs = documents(spark, texts.items())
+    pieces = pack_by_retrieval(docs, byte_bpe, 1, shard_bytes=shard_bytes).collect()
+    assert any(piece.score for piece in pieces)
+    check_against_brute_force(pieces, texts)
+
+
 def test_shards_keep_themes_together_and_split_copies(spark, byte_bpe, as_if_large, no_coalescing):
     texts = themed_texts(400, 20) | dict.fromkeys(range(1000, 1200), "one hot text")
     docs = documents(spark, texts.items())

@@ -6,20 +6,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from topicmill.llm.features import (
-    FEATURE_CHUNK_BYTES,
-    Counts,
-    corpus_frequencies,
-    count_terms,
-    terms_of,
-)
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from topicmill.llm.features import FEATURE_CHUNK_BYTES, Counts
+from topicmill.llm.frames import over_texts
 from topicmill.llm.texts import NOT_PUNCTUATION, Words, bounds_of, owners, ranges, slices
 
 K1, B = 1.2, 0.75
-# Document frequencies are counted in this many hash buckets, however many terms there are.
-DF_BUCKETS = 1 << 20
 # A term in more than this share of all pairs of query and document is scored by a matrix product.
 _DENSE_SHARE = 1 / 512
 _TERMS_AT_ONCE, _PAIRS_AT_ONCE = 512, 1 << 16
@@ -45,9 +39,9 @@ class InvertedIndex:
 
     @classmethod
     def of_texts(cls, texts: pa.Array) -> InvertedIndex:
-        """Index all words of some texts."""
+        """Index all words of some texts. A term is a word's 64-bit hash."""
         parts = (Words(texts[p], NOT_PUNCTUATION) for p in slices(texts, FEATURE_CHUNK_BYTES))
-        columns = zip(*((terms_of(words), np.diff(words.bounds)) for words in parts))
+        columns = zip(*((w.hashes().view(np.int64), np.diff(w.bounds)) for w in parts))
         return cls.of(*map(np.concatenate, columns))
 
     def only(self, is_kept: np.ndarray) -> InvertedIndex:
@@ -95,24 +89,48 @@ class InvertedIndex:
         return matrix
 
 
+def shared_frequencies(shards: GroupedData) -> DataFrame:
+    """``shard, term, df``: how many documents have each of a shard's terms that others have too.
+
+    Each shard counts its own texts first, so no term has more rows than there are shards.
+    """
+
+    def count(shard: pa.Table) -> pa.Table:
+        index = InvertedIndex.of_texts(shard["text"].combine_chunks())
+        number = pa.repeat(shard["shard"][0], len(index.terms))
+        return pa.table({"shard": number, "term": index.terms, "n": np.diff(index.bounds)})
+
+    counted = shards.applyInArrow(count, "shard BIGINT, term BIGINT, n BIGINT")
+    summed = counted.withColumn("df", F.sum("n").over(Window.partitionBy("term")))
+    return summed.where(F.col("df") > F.col("n")).drop("n")
+
+
+def _n_words(texts: pa.Array) -> pa.Array:
+    return pa.array(np.diff(Words(texts, NOT_PUNCTUATION).bounds))
+
+
 @dataclass(frozen=True)
 class Bm25:
     """The statistics that all shards share, so that their scores mean the same."""
 
-    idf: np.ndarray
+    n_docs: int
     mean_length: float
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Bm25:
         """Count over all documents."""
-        found = corpus_frequencies(docs, count_terms, DF_BUCKETS)
-        df = np.minimum(found.df, found.n_docs)
-        idf = np.log1p((found.n_docs - df + 0.5) / (df + 0.5)).astype(np.float32)
-        return cls(idf, max(found.n_occurrences, 1) / max(found.n_docs, 1))
-
-    def weigh(self, counted: InvertedIndex) -> InvertedIndex:
-        """Replace each count by what the term adds to the score, for a query that has the term."""
-        counts, idf = counted.weights, self.idf[counted.terms % DF_BUCKETS]
+        lengths = docs.select(over_texts(F.col("text"), lambda: _n_words, "BIGINT").alias("n"))
+        n_docs, n_words = lengths.agg(F.count("*"), F.sum("n")).first()
+        return cls(n_docs, (n_words or 1) / max(n_docs, 1))
+
+    def weigh(self, counted: InvertedIndex, shared: pa.Table) -> InvertedIndex:
+        """Replace each count by what the term adds to the score, for a query that has the term.
+
+        ``shared`` holds the shard's rows of ``shared_frequencies``.
+        """
+        counts, df = counted.weights, np.diff(counted.bounds)
+        df[np.searchsorted(counted.terms, shared["term"].to_numpy())] = shared["df"].to_numpy()
+        idf = np.log1p((self.n_docs - df + 0.5) / (df + 0.5))
         lengths = np.bincount(counted.docs, counts, counted.n_docs)
         damping = K1 * (1 - B + B * lengths / self.mean_length)
         saturated = counts / (counts + damping[counted.docs]) * (K1 + 1)

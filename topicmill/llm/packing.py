@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicmill.errors import InvalidSettings
-from topicmill.llm.bm25 import Bm25, InvertedIndex
+from topicmill.llm.bm25 import Bm25, InvertedIndex, shared_frequencies
 from topicmill.llm.frames import Shared, Stored, id_and_text, unique_documents
 from topicmill.llm.retrieval import INDEX_COLUMNS, ShardedIndex, index_row
 from topicmill.llm.texts import ROW_BYTES, as_binaries, bounds_of, slices
@@ -141,22 +141,22 @@ def _assign_shards(docs: DataFrame, shard_bytes: int) -> Stored:
 
 def _index_shards(docs: DataFrame, shards: Stored, tokenizer: Shared) -> ScratchTable:
     """One row per shard, with its index and the ``_MEASURES`` of its documents, by rising id."""
-    fitted = Bm25.fit(docs)
-    statistics = Shared(docs.sparkSession, lambda: fitted)
+    statistics = Bm25.fit(docs)
 
-    def index(shard: pa.Table) -> pa.Table:
+    def index(shard: pa.Table, frequencies: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         texts = shard["text"].combine_chunks()
         n_tokens = [np.diff(tokenizer.value.encode(texts[part])[1]) + 1 for part in slices(texts)]
         measures = shard["doc_id"].to_numpy(), shard["size"].to_numpy(), np.concatenate(n_tokens)
-        weighted = statistics.value.weigh(InvertedIndex.of_texts(texts))
+        weighted = statistics.weigh(InvertedIndex.of_texts(texts), frequencies)
         row = {"shard": shard["shard"][0].as_py(), **dict(zip(_MEASURES, measures))}
         return pa.Table.from_pylist([row | index_row(weighted)])
 
     lists = ", ".join(f"{name} ARRAY<BIGINT>" for name in _MEASURES)
     grouped = docs.join(shards.for_join(), "doc_id").groupBy("shard")
+    paired = grouped.cogroup(shared_frequencies(grouped).groupBy("shard"))
     schema = f"shard BIGINT, {lists}, {INDEX_COLUMNS}"
-    return ScratchTable(grouped.applyInArrow(index, schema), "index")
+    return ScratchTable(paired.applyInArrow(index, schema), "index")
 
 
 def _place_pieces(indexed: DataFrame, window: int, shard_bytes: int) -> Stored:
