@@ -20,6 +20,7 @@ from tests.llm.support import (
 from tests.support import tuples
 from topicmill.llm import packing, queries, retrieval
 from topicmill.llm.packing import assemble_sequences, pack_by_retrieval
+from topicmill.sources.scratch import ScratchTable
 
 
 def grouped(pieces, key, order):
@@ -146,6 +147,24 @@ def test_each_of_many_rare_words_has_its_own_frequency(spark, byte_bpe, shard_by
     check_against_brute_force(pieces, texts)
 
 
+def test_the_stored_index_takes_under_four_bytes_a_posting(spark, byte_bpe, monkeypatch):
+    sizes, discard = [], ScratchTable.discard
+    monkeypatch.setattr(
+        ScratchTable, "discard", lambda table: sizes.append(table.size_in_bytes()) or discard(table)
+    )
+    dice, words = random.Random(3), [f"w{n}" for n in range(2000)]
+    texts = {n: " ".join(dice.choices(words, k=dice.randint(100, 400))) for n in range(400)}
+    pack_by_retrieval(documents(spark, texts.items()), byte_bpe, 1)
+    assert max(sizes) < 4 * sum(len(set(text.split())) for text in texts.values())
+
+
+def test_counts_of_any_width_keep_their_scores(spark, byte_bpe):
+    texts = {n: "a " * count + "b" for n, count in enumerate([1, 255, 256, 65_536, 3])}
+    docs = documents(spark, texts.items())
+    pieces = pack_by_retrieval(docs, byte_bpe, 1, 100_000, shard_bytes=500).collect()
+    check_against_brute_force(pieces, texts)
+
+
 def test_shards_keep_themes_together_and_split_copies(spark, byte_bpe, as_if_large, no_coalescing):
     texts = themed_texts(400, 20) | dict.fromkeys(range(1000, 1200), "one hot text")
     docs = documents(spark, texts.items())
