@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -165,6 +166,18 @@ def test_counts_of_any_width_keep_their_scores(spark, byte_bpe):
     check_against_brute_force(pieces, texts)
 
 
+def test_merging_hits_needs_little_memory_beside_the_scores():
+    scores = np.random.default_rng(1).integers(0, 5000, (512, 8000)).astype(np.float32)
+    kept = np.full((512, 16), -1)
+    tracemalloc.start()
+    retrieval.keep_best(kept, scores, np.arange(8000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < scores.nbytes / 8
+    numbers = ~np.sort(kept)[:, ::-1] & 0xFFFFFFFF
+    assert (numbers == np.argsort(-scores, kind="stable")[:, :16]).all()
+
+
 def test_shards_keep_themes_together_and_split_copies(spark, byte_bpe, as_if_large, no_coalescing):
     texts = themed_texts(400, 20) | dict.fromkeys(range(1000, 1200), "one hot text")
     docs = documents(spark, texts.items())
