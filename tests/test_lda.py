@@ -14,7 +14,7 @@ from tests.support import assert_same_table, frame, session_options
 from topicmill.errors import CheckpointMismatch, InvalidInput
 from topicmill.operators import bounded
 from topicmill.operators.corpus import prepare_corpus
-from topicmill.operators.lda import grouped, kernels, passes
+from topicmill.operators.lda import em, grouped, kernels, passes
 from topicmill.operators.lda.em import EmTrainer
 from topicmill.operators.lda.kernels import digamma
 from topicmill.operators.lda.matrix import SmallTermMatrix
@@ -196,6 +196,30 @@ def test_a_long_fit_keeps_one_copy_of_the_documents_and_leaves_the_corpus(corpus
     assert [Path(urlparse(uri).path).exists() for uri in files] == [True, False, True]
 
 
+def test_a_large_fit_is_the_same_but_repeats_no_iteration(spark, corpus, monkeypatch, tmp_path):
+    settings = replace(EM, max_iterations=4, checkpoint_interval=3)
+    small = fit_topics(corpus, settings)
+    monkeypatch.setattr(em, "MAX_REPLAYED_ENTRIES", 0)
+    context, most = spark.sparkContext, []
+    alive, send, destroy = [], context.broadcast, Broadcast.destroy
+
+    def counted_send(value):
+        alive.append(send(value))
+        most.append(len(alive))
+        return alive[-1]
+
+    monkeypatch.setattr(context, "broadcast", counted_send)
+    monkeypatch.setattr(Broadcast, "destroy", lambda sent: alive.remove(sent) or destroy(sent))
+    scattered = replace(corpus, vectors=corpus.vectors.repartition(3))
+    large = fit_topics(scattered, settings, str(tmp_path))
+    assert max(most) == 1 and not alive
+    expected = values(small.model.term_counts)
+    assert values(large.model.term_counts) == pytest.approx(expected, rel=1e-9)
+    assert large.avg_log_likelihood == pytest.approx(small.avg_log_likelihood, rel=1e-9)
+    columns = corpus.vectors.columns
+    assert_same_table(large.trainer.documents(columns), small.trainer.documents(columns))
+
+
 def test_losing_all_that_executors_hold_changes_nothing(spark, corpus):
     held = replace(corpus, vectors=corpus.vectors.alias("held").cache())
     trainer = EmTrainer.from_random_start(held, EM).run_to(2)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from topicmill.operators.bounded import fits_one_machine
 from topicmill.operators.corpus import Corpus
 from topicmill.operators.lda.kernels import MixtureRule, uniform_draws
-from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms
+from topicmill.operators.lda.matrix import SmallTermMatrix, TermMatrix, matrix_of_terms
+from topicmill.operators.lda.packed import PackedPass
 from topicmill.operators.lda.passes import expected_term_counts, with_topic_counts
 from topicmill.settings import LdaSettings
 from topicmill.sources.scratch import ScratchTable, cached
@@ -24,6 +25,8 @@ from topicmill.sources.sinks import write_table
 
 # Beyond this many iterations, recomputing the documents' counts costs more than storing them.
 MAX_REPLAYED_ITERATIONS = 10
+# Beyond this many vector entries, it costs more than storing them in every iteration.
+MAX_REPLAYED_ENTRIES = 3_000_000
 
 
 def smoothed_columns(counts: np.ndarray, totals: np.ndarray, size: int, prior: float) -> np.ndarray:
@@ -46,9 +49,10 @@ def random_split(term_ids: np.ndarray, frequencies: np.ndarray, k: int, seed: in
 class EmTrainer:
     """A fit in progress.
 
-    Only the counts per term are brought up to date in every iteration. A task recomputes its
-    documents' counts from their last stored values and the term probabilities since. So an
-    iteration only reads the corpus, and a lost executor costs no more than its running tasks.
+    In a small corpus only the counts per term are brought up to date in every iteration. A task
+    recomputes its documents' counts from their last stored values and the term probabilities since.
+    In a large one the pass that sums the counts per term also stores those of the documents.
+    Either way, a lost executor costs no more than its running tasks.
     """
 
     def __init__(
@@ -68,6 +72,7 @@ class EmTrainer:
         self._since_stored: list[TermMatrix] = []
         self._in_use: list[TermMatrix] = []
         self._scratch: ScratchTable | None = None
+        self._packed: PackedPass | None = None
 
     @classmethod
     def from_random_start(cls, corpus: Corpus, settings: LdaSettings) -> EmTrainer:
@@ -79,7 +84,11 @@ class EmTrainer:
 
     def run_to(self, iteration: int) -> EmTrainer:
         """Iterate until that many iterations are finished."""
+        is_large = self._n_entries > MAX_REPLAYED_ENTRIES
         while self.iteration < iteration:
+            if is_large and isinstance(self.term_counts, SmallTermMatrix):
+                self._step_and_store()
+                continue
             if not self._can_replay_one_more():
                 self.store_documents()
             with cached(self._vectors):
@@ -100,12 +109,18 @@ class EmTrainer:
 
     def log_likelihood(self) -> float:
         """The sum over all occurrences of their log-probability under their document's mixture."""
-        total = self.documents().agg(F.sum("log_likelihood")).first()[0]
+        if self._packed is None:
+            total = self.documents().agg(F.sum("log_likelihood")).first()[0]
+        else:
+            self._in_use = [self._to_probabilities(self.term_counts)]
+            total = self._packed.log_likelihood(self._in_use[0], self._rule)
         self._release()
         return total
 
     def store_documents(self, folder: str | None = None) -> None:
         """Store the documents' counts, in a checkpoint or a scratch table, and go on from there."""
+        if folder is None and self._packed is not None:
+            return
         rows = self.documents(self._vectors.drop("topic_counts", "log_likelihood").columns)
         superseded, self._scratch = self._scratch, None
         if folder is None:
@@ -127,14 +142,25 @@ class EmTrainer:
         )
         self.iteration += 1
 
+    def _step_and_store(self) -> None:
+        self._since_stored.append(self._to_probabilities(self.term_counts))
+        source = self._packed or self._vectors.drop("log_likelihood")
+        done = PackedPass.run(source, self._since_stored, self._rule)
+        self.term_counts = done.term_counts()
+        self.iteration += 1
+        self._rebase(done.vectors(), done)
+        superseded, self._scratch = self._scratch, done.table
+        if superseded is not None:
+            superseded.discard()
+
     def _can_replay_one_more(self) -> bool:
         depth = len(self._since_stored) + 1
         cells = depth * self.term_counts.n_terms * self.term_counts.width
         return depth == 1 or (depth <= MAX_REPLAYED_ITERATIONS and fits_one_machine(cells))
 
-    def _rebase(self, stored: DataFrame) -> None:
+    def _rebase(self, stored: DataFrame, packed: PackedPass | None = None) -> None:
         self._release()
-        self._vectors, self._since_stored = stored, []
+        self._vectors, self._packed, self._since_stored = stored, packed, []
 
     def _release(self) -> None:
         for matrix in (*self._since_stored, *self._in_use):

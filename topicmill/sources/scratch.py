@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkFiles, StorageLevel
@@ -55,11 +55,13 @@ def scratch_folder(spark: SparkSession) -> filesystem.TemporaryFolder:
 class ScratchTable:
     """Rows that were computed once into the shared folder, and are read from there as ``rows``."""
 
-    def __init__(self, rows: DataFrame, label: str) -> None:
+    def __init__(
+        self, rows: DataFrame, label: str, write_options: Mapping[str, str] | None = None
+    ) -> None:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark)
         self.path = f"{self._folder.path}/{label}"
-        rows.write.parquet(self.path)
+        rows.write.options(**(write_options or {})).parquet(self.path)
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def size_in_bytes(self) -> int:
