@@ -21,6 +21,7 @@ from topicmill.operators.lda.matrix import SmallTermMatrix
 from topicmill.operators.lda.model import TopicModel
 from topicmill.operators.lda.online import in_mini_batch
 from topicmill.operators.lda.training import fit_topics
+from topicmill.operators.lda.transfer import refresh_topics
 from topicmill.operators.terms import with_terms
 from topicmill.operators.vectors import vectorizer
 from topicmill.plans import inputs
@@ -32,6 +33,7 @@ from topicmill.settings import (
     OnlineSchedule,
     VocabularyLimits,
 )
+from topicmill.sources import scratch
 
 EM = LdaSettings(k=3, max_iterations=3)
 ONLINE = replace(EM, algorithm="online", schedule=OnlineSchedule(offset=1, batch_fraction=0.4))
@@ -220,6 +222,24 @@ def test_a_large_fit_is_the_same_but_repeats_no_iteration(spark, corpus, monkeyp
     assert_same_table(large.trainer.documents(columns), small.trainer.documents(columns))
 
 
+@pytest.mark.parametrize("max_entries, n_tables", [(10**9, 0), (0, 3)], ids=["small", "large"])
+def test_a_refresh_needs_no_pass_for_its_start(corpus, monkeypatch, max_entries, n_tables):
+    old = fit_topics(corpus, EM).model
+    counts, weights = dense_counts(corpus.vectors, corpus.vocabulary.size), values(old.term_weights)
+    odds = weights[None]
+    for _ in range(1 + EM.max_iterations):
+        portions = counts[:, :, None] * odds / odds.sum(axis=2, keepdims=True)
+        by_term = portions.sum(axis=0) + EM.term_prior - 1
+        odds = by_term / by_term.sum(axis=0) * (portions.sum(axis=1) + EM.doc_prior - 1)[:, None]
+
+    made, make = [], scratch.scratch_folder
+    monkeypatch.setattr(scratch, "scratch_folder", lambda spark: made.append(spark) or make(spark))
+    monkeypatch.setattr(em, "MAX_REPLAYED_ENTRIES", max_entries)
+    new = refresh_topics(old, corpus, EM)
+    assert len(made) == n_tables
+    assert values(new.term_counts) == pytest.approx(portions.sum(axis=0), rel=1e-9)
+
+
 def test_losing_all_that_executors_hold_changes_nothing(spark, corpus):
     held = replace(corpus, vectors=corpus.vectors.alias("held").cache())
     trainer = EmTrainer.from_random_start(held, EM).run_to(2)

@@ -62,14 +62,18 @@ class EmTrainer:
         term_counts: TermMatrix,
         doc_prior: float,
         to_probabilities: Callable[[TermMatrix], TermMatrix],
+        first_split: TermMatrix | None = None,
     ) -> None:
-        """Start from ``term_counts`` and the vectors' ``topic_counts``, or equal ones."""
+        """Start from ``term_counts`` and the vectors' ``topic_counts``, or equal ones.
+
+        With ``first_split``, the documents take one step under those term factors beforehand.
+        """
         self.iteration = 0
         self.term_counts = term_counts
         self._vectors, self._n_entries = vectors, n_entries
         self._rule = MixtureRule(smoothing=doc_prior - 1)
         self._to_probabilities = to_probabilities
-        self._since_stored: list[TermMatrix] = []
+        self._since_stored: list[TermMatrix] = [] if first_split is None else [first_split]
         self._in_use: list[TermMatrix] = []
         self._scratch: ScratchTable | None = None
         self._packed: PackedPass | None = None

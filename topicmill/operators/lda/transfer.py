@@ -13,10 +13,10 @@ from topicmill.operators.lda.em import EmTrainer, random_split, term_probabiliti
 from topicmill.operators.lda.kernels import SAFETY_STEPS, MixtureRule
 from topicmill.operators.lda.matrix import TermMatrix, matrix_of_terms, sum_rows
 from topicmill.operators.lda.model import TopicModel
-from topicmill.operators.lda.passes import expected_term_counts, with_shares, with_topic_counts
+from topicmill.operators.lda.passes import expected_term_counts, with_shares
 from topicmill.operators.vocabulary import Vocabulary
 from topicmill.settings import DEFAULT_EM, LdaSettings
-from topicmill.sources.scratch import cached, materialize
+from topicmill.sources.scratch import cached
 
 # At the start, a further topic has the terms that the old topics know at this share of their count.
 _KNOWN_TERM_SHARE = 0.01
@@ -44,17 +44,14 @@ def refresh_topics(
     """
     vocabulary, settings = corpus.require_terms().vocabulary, replace(settings, k=old.settings.k)
     split = _weights_over(old, vocabulary).apply(_proportions)
-    one_split = MixtureRule(smoothing=1.0, max_steps=1)
-    started = with_topic_counts(corpus.vectors, [split], one_split, corpus.vectors.columns)
-    vectors = materialize(started.drop("log_likelihood"), "vectors")
-    split.release()
     frequencies = matrix_of_terms(vocabulary, 1, lambda _, tf: tf[:, None].astype(float))
     trainer = EmTrainer(
-        vectors,
+        corpus.vectors,
         corpus.n_nonzero,
         split.apply(np.multiply, frequencies),
         settings.doc_prior,
         partial(term_probabilities, prior=settings.term_prior),
+        first_split=split,
     )
     term_counts = trainer.run_to(settings.max_iterations).term_counts
     return TopicModel(vocabulary, term_counts, settings, corpus.extra_stopwords)
