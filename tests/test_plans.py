@@ -11,6 +11,7 @@ from topicmill.operators.deliveries import delivered_documents
 from topicmill.operators.terms import term_stats, with_terms
 from topicmill.operators.vectors import count_vectors
 from topicmill.plans import associations, classification, estimates, features, inputs
+from topicmill.sources.scratch import cached
 
 CLEANING_PATTERN = r"\G("
 
@@ -46,6 +47,23 @@ def test_statistics_take_one_shuffle_and_vectors_none(spark, tiny_dir):
     assert "Exchange" not in physical_plan(vectors)
 
 
+def test_a_large_file_is_cached_in_small_parts_unless_their_size_is_set(spark, tmp_path):
+    path, split_size = str(tmp_path / "wide"), "spark.sql.files.maxPartitionBytes"
+    texts = spark.range(70_000, numPartitions=1).selectExpr("rpad(string(id), 1000, 'x') AS text")
+    texts.write.option("parquet.block.size", 4 << 20).parquet(path, compression="none")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+
+    def largest_part():
+        with cached(session.read.parquet(path)) as rows:
+            parts = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+            return max(size for _, size in parts.collect())
+
+    assert largest_part() < 40_000 and session.conf.get(split_size, None) is None
+    session.conf.set(split_size, "1g")
+    assert largest_part() == 70_000
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir):
     assert "10, Partial" in physical_plan(associations.article_keywords(spark, tiny_dir))
 

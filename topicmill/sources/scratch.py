@@ -11,9 +11,12 @@ from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.errors import InvalidSettings
+from topicmill.session import default_options
 from topicmill.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Cached terms and vectors take several times the room of the files that they come from.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def _named_folder(spark: SparkSession) -> str | None:
@@ -82,13 +85,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them, then release them.
 
-    Rows that the caller has cached already stay as they are.
+    Meanwhile files are read in small splits, unless the session sets their size. Rows that the
+    caller has cached already stay as they are.
     """
     if rows.is_cached:
         yield rows
         return
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with default_options(rows.sparkSession, _SMALL_SPLITS):
+        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
