@@ -12,14 +12,14 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import argmax, evaluated_once
 from topicmill.operators.codes import code_array, distinct_codes
 from topicmill.operators.vectors import vectorizer
 from topicmill.operators.vocabulary import Vocabulary
-from topicmill.sources.scratch import cached
+from topicmill.sources.scratch import cached, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +75,22 @@ def train_logistic(
         model = estimator.fit(labelled)
     if model.summary.totalIterations >= max_iterations:
         log.warning("logistic regression did not converge in %d iterations", max_iterations)
+    if len(codes) == 2:
+        model = _without_summary(featured.sparkSession, model)
     return LogisticClassifier(codes, model)
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """A reloaded copy. The summary of two classes holds the session, which tasks cannot be sent."""
+    folder = scratch_folder(spark)
+    model.save(f"{folder.path}/model")
+    reloaded = LogisticRegressionModel.load(f"{folder.path}/model")
+    folder.remove()
+    return reloaded
+
+
 def with_tf_idf(tokenized: DataFrame, vocabulary: Vocabulary, n_docs: int) -> DataFrame:
     """Replace ``terms`` by ``features``: counts weighted by rarity, scaled to unit length."""
     if vocabulary.size == 0:
