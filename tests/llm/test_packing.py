@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import (
@@ -20,6 +21,7 @@ from tests.llm.support import (
 )
 from tests.support import tuples
 from topicmill.llm import packing, queries, retrieval
+from topicmill.llm.bm25 import Bm25, InvertedIndex
 from topicmill.llm.packing import assemble_sequences, pack_by_retrieval
 from topicmill.sources.scratch import ScratchTable
 
@@ -178,6 +180,40 @@ def test_merging_hits_needs_little_memory_beside_the_scores():
     assert (numbers == np.argsort(-scores, kind="stable")[:, :16]).all()
 
 
+def test_a_large_search_collects_only_the_best_hits(spark, monkeypatch):
+    n_shards, size, depth = 8, 512, 256
+    counted = InvertedIndex.of_texts(pa.array([f"w{n % 16}" for n in range(size)]))
+    row = retrieval.index_row(counted, n_shards * np.diff(counted.bounds))
+    rows = pa.Table.from_pylist([{"shard": n} | row for n in range(n_shards)])
+    shards = spark.createDataFrame(rows).repartition(n_shards)
+    spans = {n: slice(n * size, (n + 1) * size) for n in range(n_shards)}
+    docs, sizes, collect = np.arange(n_shards * size), [], type(shards).toArrow
+
+    def measured(frame):
+        table = collect(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(shards), "toArrow", measured)
+    index = retrieval.ShardedIndex(shards, spans, Bm25(len(docs), 1.0))
+    rankings = index.search(docs, np.ones(len(docs), bool), depth)
+    assert all(np.array_equal(rankings[seed][0], docs[seed % 16 :: 16]) for seed in docs)
+    assert max(sizes) < 9 * len(docs) * depth
+
+
+def test_waiting_pieces_take_little_more_than_their_numbers():
+    measures = pa.table({"doc_ids": [[1 << 40]], "sizes": [[1000]], "n_tokens": [[20_000_000]]})
+    layout = packing._Layout(measures, 1000, packing.SHARD_BYTES)
+    tracemalloc.start()
+    layout.fill(0, np.zeros(0, int), np.zeros(0))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    pieces = layout.take_pieces()
+    assert pieces["start"].to_pylist() == list(range(0, 20_000_000, 1000))
+    assert pieces["score"].null_count == len(pieces)
+    assert peak < 80 * len(pieces)
+
+
 def test_shards_keep_themes_together_and_split_copies(spark, byte_bpe, as_if_large, no_coalescing):
     texts = themed_texts(400, 20) | dict.fromkeys(range(1000, 1200), "one hot text")
     docs = documents(spark, texts.items())
