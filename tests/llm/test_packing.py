@@ -214,6 +214,29 @@ def test_waiting_pieces_take_little_more_than_their_numbers():
     assert peak < 80 * len(pieces)
 
 
+def test_used_documents_are_not_weighed_again(monkeypatch):
+    counted = InvertedIndex.of_texts(pa.array(themed_texts(100, 10).values()))
+    df, statistics, is_unused = np.diff(counted.bounds), Bm25(100, 20.0), np.arange(100) % 25 == 3
+    expected = statistics.weigh(counted, df).weights[is_unused[counted.docs]]
+    weighed, weigh = [], Bm25.weigh
+    monkeypatch.setattr(
+        Bm25, "weigh", lambda own, part, df: weighed.append(part.n_docs) or weigh(own, part, df)
+    )
+    rows = pa.Table.from_pylist([{"shard": 0} | retrieval.index_row(counted, df)]).to_batches()
+    [(numbers, index)] = retrieval._read_shards(rows, {0: slice(0, 100)}, is_unused, statistics)
+    assert numbers.tolist() == [3, 28, 53, 78] and np.array_equal(index.weights, expected)
+    assert weighed == [4]
+
+
+def test_equal_scores_go_to_the_smaller_number_in_any_order_of_shards():
+    dice, kept = np.random.default_rng(2), np.full((3, 10), -1)
+    scores = (dice.integers(0, 3, (3, 400)) * [[0], [1], [2]]).astype(np.float32)
+    for numbers in dice.permutation(np.arange(400).reshape(50, 8)):
+        retrieval.keep_best(kept, scores[:, numbers], numbers)
+    numbers = ~np.sort(kept)[:, ::-1] & 0xFFFFFFFF
+    assert (numbers == np.argsort(-scores, kind="stable")[:, :10]).all()
+
+
 def test_shards_keep_themes_together_and_split_copies(spark, byte_bpe, as_if_large, no_coalescing):
     texts = themed_texts(400, 20) | dict.fromkeys(range(1000, 1200), "one hot text")
     docs = documents(spark, texts.items())
