@@ -33,10 +33,14 @@ _MIN_DOCS_PER_TASK = 2500
 
 @dataclass(frozen=True)
 class LogisticClassifier:
-    """Codes in code point order, and a model if there are at least two to tell apart."""
+    """Codes in code point order, and a model if there are at least two to tell apart.
+
+    ``model`` has its training summary. ``scorer`` is the same model in a form fit for tasks.
+    """
 
     codes: list[str]
     model: LogisticRegressionModel | None
+    scorer: LogisticRegressionModel | None
 
     def predict(self, featured: DataFrame) -> DataFrame:
         """Replace ``features`` by ``probabilities``, one per code, and the ``predicted`` code.
@@ -49,7 +53,7 @@ class LogisticClassifier:
             scored = featured.where(F.lit(bool(self.codes))).select(*carried, certain)
         else:
             chances = evaluated_once(vector_to_array(F.col("probability")))
-            scored = self.model.transform(featured).select(*carried, chances.alias("probabilities"))
+            scored = self.scorer.transform(featured).select(*carried, chances.alias("probabilities"))
         return scored.withColumn("predicted", code_array(self.codes)[argmax("probabilities")])
 
 
@@ -60,7 +64,7 @@ def train_logistic(
     with cached(featured.where(F.col("code").isNotNull()).select("code", "features")) as training:
         codes = distinct_codes(training)
         if len(codes) < 2:
-            return LogisticClassifier(codes, None)
+            return LogisticClassifier(codes, None, None)
         label = F.array_position(code_array(codes), F.col("code")) - 1.0
         n_docs = training.count()
         n_tasks = math.ceil(n_docs / _MIN_DOCS_PER_TASK)
@@ -75,9 +79,8 @@ def train_logistic(
         model = estimator.fit(labelled)
     if model.summary.totalIterations >= max_iterations:
         log.warning("logistic regression did not converge in %d iterations", max_iterations)
-    if len(codes) == 2:
-        model = _without_summary(featured.sparkSession, model)
-    return LogisticClassifier(codes, model)
+    scorer = _without_summary(featured.sparkSession, model) if len(codes) == 2 else model
+    return LogisticClassifier(codes, model, scorer)
 
 
 def _without_summary(
