@@ -1,11 +1,14 @@
 """Retrieval packing: every token lies in one piece, and neighbours are those of plain BM25."""
 
 import math
+import platform
 import random
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from mmap import PAGESIZE
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from tests.llm.support import (
 from tests.support import tuples
 from topicmill.llm import packing, queries, retrieval
 from topicmill.llm.bm25 import Bm25, InvertedIndex
+from topicmill.llm.frames import release_memory
 from topicmill.llm.packing import assemble_sequences, pack_by_retrieval
 from topicmill.sources.scratch import ScratchTable
 
@@ -201,6 +205,34 @@ def test_a_large_search_collects_only_the_best_hits(spark, monkeypatch):
     assert max(sizes) < 9 * len(docs) * depth
 
 
+def test_workers_need_little_memory_for_the_seeds_of_a_search(spark):
+    n_docs, n_terms = 512, 1000
+    texts = [" ".join(f"w{n + at}" for at in range(n_terms)) for n in range(n_docs)]
+    counted = InvertedIndex.of_texts(pa.array(texts))
+    row = {"shard": 0} | retrieval.index_row(counted, np.diff(counted.bounds))
+    shards = spark.createDataFrame(pa.Table.from_pylist([row]))
+    index = retrieval.ShardedIndex(shards, {0: slice(0, n_docs)}, Bm25(n_docs, n_terms))
+    request = index._request(np.arange(n_docs), np.ones(n_docs, bool))
+    tracemalloc.start()
+    [block], _ = request.value
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(block.terms, counted.terms) and np.array_equal(block.docs, counted.docs)
+    assert peak < 12 * n_docs * n_terms
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc's heap can be trimmed")
+def test_freed_arrays_between_live_ones_are_given_back():
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * PAGESIZE
+
+    arrays = [np.ones(50_000, np.uint8) for _ in range(2000)]
+    before = resident_bytes()
+    arrays[:] = arrays[19::20]
+    release_memory()
+    assert before - resident_bytes() > 60_000_000
+
+
 def test_waiting_pieces_take_little_more_than_their_numbers():
     measures = pa.table({"doc_ids": [[1 << 40]], "sizes": [[1000]], "n_tokens": [[20_000_000]]})
     layout = packing._Layout(measures, 1000, packing.SHARD_BYTES)

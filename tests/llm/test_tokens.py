@@ -1,6 +1,7 @@
 """Encoding, prefix counts and the token store, against the tokenizers library itself."""
 
 import json
+import tracemalloc
 import zlib
 from itertools import accumulate
 
@@ -63,6 +64,19 @@ def test_a_full_memo_changes_nothing(counter, monkeypatch):
         assert ids.tolist() == counter.tokenizer.encode_whole(text)
 
 
+def test_a_large_memo_is_asked_without_room_for_all_its_pieces():
+    memo, n_pieces, computed = tokenizer.PieceMemo(), 200_000, []
+    pieces = pa.array([b"%d" % n for n in range(n_pieces)], pa.large_binary())
+    memo.look_up(pieces, lambda piece: [int(piece)])
+    asked = pa.array([b"199999", b"-1", b"7", b"54321"], pa.large_binary())
+    tracemalloc.start()
+    found = memo.look_up(asked, lambda piece: computed.append(piece) or [int(piece)])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.frombuffer(b"".join(found.to_pylist()), np.int32).tolist() == [199999, -1, 7, 54321]
+    assert computed == ["-1"] and peak < n_pieces
+
+
 def test_a_tokenizer_that_cannot_be_cut_is_refused(byte_bpe, tmp_path):
     changed = json.loads(byte_bpe)
     changed["pre_tokenizer"]["add_prefix_space"] = True
