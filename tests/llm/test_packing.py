@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -134,6 +135,23 @@ def test_neighbours_come_from_all_shards(spark, byte_bpe):
     assert set(check_layout(pieces, texts, byte_bpe, 200)[:-1]) == {200}
 
 
+def test_all_tasks_search_equally_many_shards(spark, byte_bpe, monkeypatch):
+    loads, collect = [], retrieval.ShardedIndex._collect
+
+    def measured(index, *arguments):
+        tasks = index._shards.select(F.spark_partition_id()).collect()
+        loads.append(list(Counter(tasks).values()))
+        return collect(index, *arguments)
+
+    monkeypatch.setattr(retrieval.ShardedIndex, "_collect", measured)
+    docs = documents(spark, themed_texts(120, 30).items())
+    pack_by_retrieval(docs, byte_bpe, 1, 200, shard_bytes=1000)
+    assert loads
+    for load in loads:
+        assert len(load) == min(spark.sparkContext.defaultParallelism, sum(load))
+        assert max(load) - min(load) <= 1
+
+
 def test_seeds_that_run_out_of_hits_search_again(spark, byte_bpe, monkeypatch):
     monkeypatch.setattr(packing, "SEARCH_HITS", 1000)
     monkeypatch.setattr(packing, "FIRST_DEPTH", 8)
